@@ -21,10 +21,12 @@ def values_of(entries: Column, types: Sequence[str]) -> Column:
 
 def first_count(entries: Column, types_by_priority: Sequence[str]) -> Column:
     """The first non-zero count among the types, else 0. Only a type's first entry is read."""
-    counts = [parse_integer(F.get(values_of(entries, [name]), 0)) for name in types_by_priority]
-    if len(counts) == 1:
-        return zero_if_null(counts[0])
-    return zero_if_null(F.get(F.filter(F.array(*counts), lambda count: count != 0), 0))
+    types, values = entries["action_type"], entries["value"]
+    *preferred, last = (
+        parse_integer(F.get(values, F.array_position(types, name).cast("int") - 1))
+        for name in types_by_priority
+    )
+    return F.coalesce(*map(F.nullifzero, preferred), last, F.lit(0))
 
 
 def first_positive_amount(entries: Column, types: Sequence[str]) -> Column:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +16,8 @@ from adwinnow.settings import Settings
 
 NAME_FEATURES = ("angle", "hook", "awareness")
 
-# The penalty on squared weights, against the summed loss: it matters only while examples are few.
-PENALTY = 4.0
+# The penalty on squared weights is shared among the examples: it matters while they are few.
+PENALTY = 30.0
 
 
 def labelled_launches(
@@ -61,22 +60,16 @@ def train(examples: DataFrame) -> tuple[PipelineModel, float]:
         statement = f"SELECT *, double({rate}) AS win_probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)]), rate
     stages = [
-        FeatureHasher(inputCols=list(NAME_FEATURES), outputCol="name_features", numFeatures=256),
+        FeatureHasher(inputCols=list(NAME_FEATURES), outputCol="name_features", numFeatures=128),
         VectorAssembler(inputCols=[*_early_features(), "name_features"], outputCol="features"),
-        LogisticRegression(regParam=PENALTY / count, standardization=False, tol=1e-4),
+        GeneralizedLinearRegression(
+            family="binomial", regParam=PENALTY / count, tol=1e-3, predictionCol="win_probability"
+        ),
     ]
     labelled = examples.withColumn("label", F.col("won").cast("double"))
     return Pipeline(stages=stages).fit(labelled), wins / count
 
 
-def score(model: PipelineModel, launches: DataFrame) -> DataFrame:
-    """Add ``win_probability`` to launches that have their features."""
-    scored = model.transform(launches)
-    if "probability" in scored.columns:
-        scored = scored.withColumn("win_probability", vector_to_array("probability")[1])
-    return scored.select(*launches.columns, "win_probability")
-
-
 def evaluate(scored: DataFrame, win_rate: float) -> DataFrame:
     """Area under the ROC curve and mean squared error, for the model and two plain predictors."""
     predictors = {

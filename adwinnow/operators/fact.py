@@ -15,6 +15,7 @@ from adwinnow.operators.joins import join_lookup
 from adwinnow.operators.taxonomy import with_campaign_taxonomy, with_name_attributes
 from adwinnow.operators.thumbnails import lookup_urls
 from adwinnow.settings import Settings
+from adwinnow.sources.workspace import materialize
 
 # Columns of the fact table that the import holds under another name.
 IMPORT_NAMES = {
@@ -73,18 +74,34 @@ def fact_rows(ad_daily: DataFrame, today: date) -> DataFrame:
     )
 
 
-def first_created_dates(rows: DataFrame) -> DataFrame:
-    """Each name's earliest creation date among fact rows; null names are one group."""
-    earliest = utc_date(F.min("ad_created_time"))
-    return rows.groupBy("ad_name").agg(earliest.alias("adset_first_created_time"))
+def first_created_dates(ad_daily: DataFrame, today: date) -> DataFrame:
+    """Each name's earliest creation date among its launched import rows; null is a name too.
+
+    An ad repeats its creation time on every day, so each distinct text is parsed only once.
+    """
+    earliest = utc_date(F.min(parse_moment(F.col("ad_created_time"))))
+    return (
+        ad_daily.select("ad_name", "ad_created_time")
+        .distinct()
+        .groupBy("ad_name")
+        .agg(F.when(earliest <= today, earliest).alias("adset_first_created_time"))
+    )
 
 
 def join_per_name(
     rows: DataFrame, per_name: DataFrame, count_from: DataFrame | None = None
 ) -> DataFrame:
-    """Put values computed per name on daily rows, spreading evergreen names over many tasks."""
+    """Put values computed per name on daily rows, spreading evergreen names over many tasks.
+
+    The values are stored first: if they turn out small, the daily rows need no shuffle at all.
+    """
     return join_lookup(
-        rows, per_name, ["ad_name"], ["ad_id", "date"], match_nulls=True, count_from=count_from
+        rows,
+        materialize(per_name),
+        ["ad_name"],
+        spread_by=["ad_id", "date"],
+        match_nulls=True,
+        count_from=count_from,
     )
 
 
@@ -99,10 +116,11 @@ def build_fact(
     All that depends on the name is worked out once per name and meets the rows in a single join.
     Pass ``first_created`` when the rows are only a part of their names' history.
     """
+    if first_created is None:
+        first_created = first_created_dates(ad_daily, settings.today)
+    names = first_created.join(lookup_urls(thumbnails), "ad_name", "left")
     rows = fact_rows(ad_daily, settings.today)
-    names = first_created_dates(rows) if first_created is None else first_created
-    per_name = with_name_attributes(names, settings).join(lookup_urls(thumbnails), "ad_name", "left")
-    joined = join_per_name(rows, per_name, count_from=ad_daily)
+    joined = join_per_name(rows, with_name_attributes(names, settings), count_from=ad_daily)
     return with_campaign_taxonomy(fill_urls(joined)).select(*FACT_COLUMNS)
 
 

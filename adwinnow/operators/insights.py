@@ -79,26 +79,32 @@ def with_video_metrics(insights: DataFrame, rules: ActionRules) -> DataFrame:
     )
 
 
+def with_list_metrics(insights: DataFrame, rules: ActionRules) -> DataFrame:
+    """Add all metrics that come from action lists: counts, values and video figures."""
+    return with_video_metrics(with_action_values(with_action_counts(insights, rules), rules), rules)
+
+
 def normalize_insights(insights: DataFrame, rules: ActionRules) -> DataFrame:
     """Add every typed metric. Spark computes only those that a later step selects."""
-    counted = with_action_counts(with_base_metrics(insights), rules)
-    return with_video_metrics(with_action_values(counted, rules), rules)
+    return with_list_metrics(with_base_metrics(insights), rules)
 
 
 def action_type_totals(insights: DataFrame) -> DataFrame:
     """Counts and values per campaign, day and action type, for every type that was reported."""
-
-    def tagged(name: str, is_count: bool) -> Column:
-        entries = F.array_compact(F.coalesce(name, F.array()))
-        return F.transform(entries, lambda entry: entry.withField("is_count", F.lit(is_count)))
-
-    both_lists = F.concat(tagged("actions", True), tagged("action_values", False))
-    entries = with_base_metrics(insights).select("campaign_id", "day", F.inline(both_lists))
-    parsed = entries.withColumns(
-        {
-            "action_count": F.when(F.col("is_count"), parse_integer(F.col("value"))),
-            "action_value": F.when(~F.col("is_count"), parse_money(F.col("value"))),
-        }
+    lists = F.posexplode(F.array("actions", "action_values")).alias("list_number", "entries")
+    is_count, text = F.col("list_number") == 0, F.col("entry.value")
+    parsed = (
+        with_base_metrics(insights)
+        .select("campaign_id", "day", lists)
+        .select("campaign_id", "day", "list_number", F.explode("entries").alias("entry"))
+        .where(F.col("entry").isNotNull())
+        .withColumns(
+            {
+                "action_type": F.col("entry.action_type"),
+                "action_count": F.when(is_count, parse_integer(text)),
+                "action_value": F.when(~is_count, parse_money(text)),
+            }
+        )
     )
     unusable = F.col("action_count").isNull() & F.col("action_value").isNull()
     return parsed.groupBy("campaign_id", "day", "action_type").agg(

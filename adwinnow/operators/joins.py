@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.sources.workspace import materialize
+from adwinnow.sources.workspace import estimated_bytes, materialize
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 10_000
@@ -25,6 +25,15 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(rows.select(*keys).dropna().distinct())
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is not wanted, if that needs no shuffle; otherwise keep them all.
+
+    This saves work ahead of an aggregation whose result is joined with ``wanted`` anyway.
+    """
+    keys = wanted.select(key)
+    return rows.join(keys, key, "left_semi") if _will_be_broadcast(keys) else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -60,9 +69,8 @@ def join_lookup(
 
 
 def _will_be_broadcast(lookup: DataFrame) -> bool:
-    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     session_state = lookup.sparkSession._jsparkSession.sessionState()
-    return estimated_bytes <= session_state.conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(lookup) <= session_state.conf().autoBroadcastJoinThreshold()
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

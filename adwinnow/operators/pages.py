@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +53,8 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_records(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where(F.col("position").isNotNull()).select(*RECORD_COLUMNS)
+def page_records(unpacked: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    return unpacked.where(F.col("position").isNotNull()).select(*columns)
 
 
 def bad_pages(unpacked: DataFrame) -> DataFrame:

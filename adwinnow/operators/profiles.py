@@ -37,7 +37,7 @@ PROFILE_COLUMNS = (
 
 
 def first_ad(parents: Sequence[str]) -> list[Column]:
-    """Aggregates for the ``ad_id`` of the earliest row that has one, and that row's parents.
+    """Aggregates for the earliest row with an ``ad_id``: that id, its ``first_date`` and parents.
 
     The queue's key holds this id, so it must not change as later days arrive.
     """
@@ -51,7 +51,7 @@ def first_ad(parents: Sequence[str]) -> list[Column]:
         )
     )
     known_parents = [F.coalesce(row[name], F.min(name)).alias(name) for name in parents]
-    return [row["ad_id"].alias("ad_id"), *known_parents]
+    return [row["ad_id"].alias("ad_id"), row["date"].alias("first_date"), *known_parents]
 
 
 def platform_link(link: Column, settings: Settings) -> Column:

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import utc_date, utc_midnight
 from adwinnow.functions.levels import SHORT_LABEL, labelled_level
-from adwinnow.functions.measures import sums
 from adwinnow.functions.text import empty_if_null
 from adwinnow.operators.fact import fact_rows
+from adwinnow.operators.joins import narrow_to
 from adwinnow.operators.profiles import first_ad, identify_creatives, platform_link
 from adwinnow.operators.taxonomy import with_name_attributes
-from adwinnow.operators.winners import CREATIVE, NEW_WINNER, highest_levels
+from adwinnow.operators.winners import CREATIVE, NEW_WINNER, daily_totals, highest_levels
 from adwinnow.settings import Settings, WinnerRules
 from adwinnow.sources.schemas import QUEUE
+from adwinnow.sources.workspace import materialize
 
 QUEUE_KEY = ("ad_id", "ad_name", "achieved_date", "winner_type")
 
@@ -40,18 +41,15 @@ _QUEUE_NAMES = {
 }
 
 
-def winner_candidates(
-    fact: DataFrame, thumbnails: DataFrame, settings: Settings, keys: Sequence[str] = CREATIVE
+def queue_rows(
+    winners: DataFrame, fact: DataFrame, thumbnails: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Each winner's highest level as a queue row, with its ``level_num`` and the ``keys``."""
-    identities = identify_creatives(fact, thumbnails, settings, ["campaign_name"], keys=keys)
-    winners = highest_levels(fact, settings.winners, keys).join(identities, list(keys))
-    return (
-        with_name_attributes(winners, settings, ["editor", "creativetype"])
-        .withColumnsRenamed(_QUEUE_NAMES)
-        .withColumns({name: F.lit(value).cast(QUEUE[name]) for name, value in _CONSTANTS.items()})
-        .select(*dict.fromkeys([*QUEUE, "level_num", *keys]))
-    )
+    """Add the queue's columns to rows of ``highest_levels``.
+
+    Filter the winners first: few of them are new, and only their fact rows are then looked at.
+    """
+    winners = materialize(winners)
+    return _describe(winners, narrow_to(fact, winners, "ad_name"), thumbnails, settings, CREATIVE)
 
 
 def not_yet_reported(candidates: DataFrame, history: DataFrame, rules: WinnerRules) -> DataFrame:
@@ -79,7 +77,7 @@ def not_yet_queued(
 ) -> DataFrame:
     """The rows that an insert-only merge adds. A null in the key matches nothing."""
     queued = queue.select(*key).dropna().distinct()
-    return candidates.join(queued, list(key), "left_anti").select(*QUEUE)
+    return candidates.join(queued, list(key), "left_anti")
 
 
 def known_levels(rules: WinnerRules, *tables: DataFrame) -> DataFrame:
@@ -91,56 +89,95 @@ def known_levels(rules: WinnerRules, *tables: DataFrame) -> DataFrame:
     return labels.groupBy("ad_name").agg(F.max(level).alias("known_level"))
 
 
-def above_known_level(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """The candidates that beat their ``known_level``, whatever their ids and dates."""
-    compared = candidates.join(known, "ad_name", "left").fillna(0, ["known_level"])
-    return compared.where(F.col("level_num") > F.col("known_level"))
+def with_known_level(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return rows.join(known, "ad_name", "left").fillna(0, ["known_level"])
+
+
+def above_known_level(winners: DataFrame, known: DataFrame) -> DataFrame:
+    """The winners that beat their ``known_level``, whatever their ids and dates."""
+    return with_known_level(winners, known).where(F.col("level_num") > F.col("known_level"))
 
 
-def condense(fact: DataFrame, settings: Settings, *keys: str) -> DataFrame:
-    """At most two rows per name, date and ``keys`` that give the same candidates as the fact rows.
+def identity_digest(fact: DataFrame, settings: Settings, *keys: str) -> DataFrame:
+    """At most two rows per name and ``keys`` that can stand for its fact rows in ``queue_rows``.
 
-    Condensed batches can be added to one another, which makes them the state of running jobs.
+    The digests of several batches, taken together, stand for all their rows.
     """
     link = F.col("creative_facebook_url_fixed")
     kept_link = F.when(link.isNotNull(), empty_if_null(platform_link(link, settings)))
     return (
-        fact.where(F.col("ad_name").isNotNull())
-        .groupBy("ad_name", "date", *keys, link.isNull().alias("lacks_link"))
-        .agg(
-            *sums("spend", "revenue", "purchases"),
-            *first_ad(["campaign_name"]),
-            F.max(kept_link).alias("creative_facebook_url_fixed"),
-        )
+        fact.groupBy("ad_name", *keys, link.isNull().alias("lacks_link"))
+        .agg(*first_ad(["campaign_name"]), F.max(kept_link).alias("creative_facebook_url_fixed"))
+        .withColumnRenamed("first_date", "date")
         .drop("lacks_link")
     )
 
 
-def candidates_by_run(
-    ad_daily: DataFrame, thumbnails: DataFrame, settings: Settings, first_run: date, last_run: date
-) -> DataFrame:
-    """The candidates of a series of daily runs, each valid from ``first_run`` to ``last_run``.
-
-    A run sees the rows synced, and the ads created, by its day. Instead of reading the import
-    once per run, a name is evaluated once for every day on which its visible rows change; most
-    names do not change at all.
-    """
+def visible_rows(ad_daily: DataFrame, first_run: date, last_run: date) -> DataFrame:
+    """Fact rows with ``visible_from``, the first daily run by which they were synced and created."""
     delivered = ad_daily.where(F.col("synced_at") < utc_midnight(last_run + timedelta(days=1)))
     visible_from = F.greatest(F.lit(first_run), utc_date("synced_at"), utc_date("ad_created_time"))
-    rows = fact_rows(delivered, last_run).withColumn("visible_from", visible_from)
-    changes = F.col("changes")
-    periods = F.transform(
-        changes,
-        lambda start, index: F.struct(
-            start.alias("first_run"),
-            F.coalesce(F.date_sub(F.get(changes, index + 1), 1), F.lit(last_run)).alias("last_run"),
-        ),
-    )
-    change_days = F.sort_array(F.collect_set("visible_from").over(Window.partitionBy("ad_name")))
+    return fact_rows(delivered, last_run).withColumn("visible_from", visible_from)
+
+
+def winners_by_run(visible: DataFrame, rules: WinnerRules, last_run: date) -> DataFrame:
+    """``highest_levels`` of a series of runs; each row holds from ``first_run`` to ``last_run``.
+
+    Instead of reading the import once per run, a name is judged once for every day on which its
+    visible rows change. Most names do not change at all.
+    """
+    change_days = F.collect_set("visible_from").over(Window.partitionBy("ad_name"))
+    next_change = F.get("changes", F.col("change") + 1)
     per_period = (
-        condense(rows, settings, "visible_from")
-        .withColumn("changes", change_days)
-        .select("*", F.inline(periods))
+        daily_totals(visible, ["ad_name", "visible_from"])
+        .withColumn("changes", F.sort_array(change_days))
+        .select("*", F.posexplode("changes").alias("change", "first_run"))
         .where(F.col("visible_from") <= F.col("first_run"))
+        .withColumn("last_run", F.coalesce(F.date_sub(next_change, 1), F.lit(last_run)))
+    )
+    return highest_levels(per_period, rules, ["ad_name", "first_run", "last_run"])
+
+
+def inserts_by_run(
+    winners: DataFrame,
+    visible: DataFrame,
+    thumbnails: DataFrame,
+    queue: DataFrame,
+    settings: Settings,
+) -> DataFrame:
+    """The queue rows that each ``run_date`` inserts, from unreported rows of ``winners_by_run``.
+
+    A key is inserted by the first run that finds it, and by every run if it holds a null.
+    """
+    period = ["ad_name", "first_run"]
+    winners = materialize(winners)
+    seen = (
+        identity_digest(narrow_to(visible, winners, "ad_name"), settings, "visible_from")
+        .join(winners.select(*period), "ad_name")
+        .where(F.col("visible_from") <= F.col("first_run"))
+    )
+    is_first = F.col("run_date") == F.min("run_date").over(Window.partitionBy(*QUEUE_KEY))
+    return (
+        not_yet_queued(_describe(winners, seen, thumbnails, settings, period), queue)
+        .withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
+        .withColumn("is_inserted", is_first | F.isnull("ad_id") | F.isnull("achieved_date"))
+        .where("is_inserted")
+        .select("run_date", *QUEUE)
+    )
+
+
+def _describe(
+    winners: DataFrame,
+    fact: DataFrame,
+    thumbnails: DataFrame,
+    settings: Settings,
+    keys: Sequence[str],
+) -> DataFrame:
+    thumbnails = narrow_to(thumbnails, winners, "ad_name")
+    identities = identify_creatives(fact, thumbnails, settings, ["campaign_name"], keys=keys)
+    identified = winners.join(identities, list(keys))
+    return (
+        with_name_attributes(identified, settings, ["editor", "creativetype"])
+        .withColumnsRenamed(_QUEUE_NAMES)
+        .withColumns({name: F.lit(value).cast(QUEUE[name]) for name, value in _CONSTANTS.items()})
     )
-    return winner_candidates(per_period, thumbnails, settings, ["ad_name", "first_run", "last_run"])

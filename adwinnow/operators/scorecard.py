@@ -37,7 +37,7 @@ _SHOWN_AS = {
 
 
 def scorecard(fact: DataFrame, thumbnails: DataFrame, settings: Settings) -> DataFrame:
-    """The ``SCORECARD_COLUMNS`` of every name in order, null first; it has only a profile."""
+    """The ``SCORECARD_COLUMNS`` of every name. The null name has only a profile."""
     rules = settings.winners
     results = winners.creative_outcomes(fact, rules).select(
         "ad_name", *winners.LIFETIME_TOTALS, *winners.milestone_columns(F.col("highest"))
@@ -57,5 +57,4 @@ def scorecard(fact: DataFrame, thumbnails: DataFrame, settings: Settings) -> Dat
             }
         )
         .select(*SCORECARD_COLUMNS)
-        .orderBy("ad_name")
     )

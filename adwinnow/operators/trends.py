@@ -59,8 +59,10 @@ def fatigue_curve(rows: DataFrame, settings: Settings) -> DataFrame:
     first_day = F.min("date").over(Window.partitionBy("ad_id"))
     curve = (
         daily.withColumn("age_week", F.floor(F.datediff("date", first_day) / 7))
+        .groupBy("ad_id", "angle", "age_week")
+        .agg(*measures)
         .groupBy("angle", "age_week")
-        .agg(F.count_distinct("ad_id").alias("ad_count"), *measures)
+        .agg(F.count("*").alias("ad_count"), *measures)
         .withColumns({"ctr": ratio("clicks", "impressions"), "roas": ratio("revenue", "spend")})
     )
     first_ctr = F.max(F.when(F.col("age_week") == 0, F.col("ctr"))).over(Window.partitionBy("angle"))

@@ -14,9 +14,10 @@ from adwinnow.functions.levels import earns_enough, next_spend_floor
 from adwinnow.functions.measures import MONEY_SUM, exact, money_sums, ratio, sum_where, zero_if_null
 from adwinnow.functions.naming import canonical_name
 from adwinnow.operators import winners
-from adwinnow.operators.joins import join_lookup
+from adwinnow.operators.joins import join_lookup, narrow_to
 from adwinnow.operators.taxonomy import with_name_attributes
 from adwinnow.settings import Amount, Settings, WinnerRules
+from adwinnow.sources.workspace import materialize
 
 HIT_RATE_DIMENSIONS = (
     "angle",
@@ -169,17 +170,17 @@ def launch_cohorts(fact: DataFrame, rules: WinnerRules) -> DataFrame:
 def variant_winners(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """Creatives split over several spellings of a name, with their level apart and merged."""
     names = fact.select("ad_name").dropna().distinct()
-    names = names.withColumn("canonical_name", canonical_name(F.col("ad_name")))
+    names = materialize(names.withColumn("canonical_name", canonical_name(F.col("ad_name"))))
     shared = (
         names.groupBy("canonical_name")
         .agg(F.count("*").alias("variant_count"))
         .where(F.col("variant_count") > 1)
     )
-    variants = join_lookup(names, shared, ["canonical_name"], ["ad_name"]).dropna()
+    variants = materialize(join_lookup(names, shared, ["canonical_name"], ["ad_name"]).dropna())
     # Each day counts twice: under its own spelling, and under the null spelling that merges all.
     spelling = F.col("spelling")
     days = (
-        winners.daily_totals(fact)
+        winners.daily_totals(narrow_to(fact, variants, "ad_name"))
         .join(variants, "ad_name")
         .withColumn("spelling", F.explode(F.array("ad_name", F.lit(None))))
     )

@@ -120,6 +120,16 @@ def highest_levels(
     )
 
 
+def judge_stored(daily: DataFrame, rules: WinnerRules, names: DataFrame | None = None) -> DataFrame:
+    """``highest_levels`` from stored batches of ``daily_totals``, for all names or the given ones.
+
+    Such totals have no hot name left, so they go straight to their name's task in one shuffle.
+    """
+    if names is not None:
+        daily = daily.join(names.select("ad_name"), "ad_name", "left_semi")
+    return highest_levels(daily.repartition("ad_name"), rules)
+
+
 def progressions(milestone_rows: DataFrame) -> DataFrame:
     """Each milestone described against the creative's next lower one."""
     by_level = Window.partitionBy("ad_name").orderBy("level_num")

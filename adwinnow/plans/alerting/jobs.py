@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwinnow.operators import alerts, queue
+from adwinnow.operators.winners import highest_levels
 from adwinnow.plans.inputs import read_fact, read_thumbnails
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.schemas import QUEUE
@@ -29,15 +30,18 @@ _WINNER_FIGURES = ("winner_type", "achieved_date", "spend", "revenue", "bonus")
 def merge_winners(
     warehouse: Warehouse,
     data_dir: DataDir,
-    candidates: DataFrame,
+    fact: DataFrame,
+    thumbnails: DataFrame,
     settings: Settings,
     label: str | None = None,
 ) -> DataFrame:
-    """Insert unreported, unqueued candidates. Returns the queue, with ``inserted`` on new rows."""
+    """Insert unreported, unqueued winners. Returns the queue, with ``inserted`` on the new rows."""
     stored = warehouse.copy_of(data_dir, QUEUE_TABLE)
     history = warehouse.current(data_dir, HISTORY_TABLE)
-    unreported = queue.not_yet_reported(candidates, history, settings.winners)
-    number = stored.append(queue.not_yet_queued(unreported, stored.read()), label)
+    winners = highest_levels(fact, settings.winners)
+    unreported = queue.not_yet_reported(winners, history, settings.winners)
+    candidates = queue.queue_rows(unreported, fact, thumbnails, settings)
+    number = stored.append(queue.not_yet_queued(candidates, stored.read()).select(*QUEUE), label)
     return stored.read_numbered().withColumn("inserted", F.col(WRITE) == number).drop(WRITE)
 
 
@@ -66,8 +70,9 @@ def enqueue_new_winners(
     Meant to run hourly or daily. The merge only inserts, keyed by ad id, name, date and label.
     Returns the whole queue, with ``inserted`` true on this run's rows.
     """
-    candidates = _candidates(spark, data_dir, settings, fact_table)
-    return merge_winners(Warehouse(spark, output_dir), data_dir, candidates, settings)
+    fact = read_fact(spark, data_dir, settings, fact_table)
+    thumbnails = read_thumbnails(spark, data_dir)
+    return merge_winners(Warehouse(spark, output_dir), data_dir, fact, thumbnails, settings)
 
 
 def enqueue_winners_strict(
@@ -86,10 +91,11 @@ def enqueue_winners_strict(
     stored = warehouse.copy_of(data_dir, QUEUE_TABLE)
     history = warehouse.current(data_dir, HISTORY_TABLE)
     known = queue.known_levels(settings.winners, history, stored.read())
-    candidates = _candidates(spark, data_dir, settings, fact_table)
-    inserted = materialize(queue.above_known_level(candidates, known))
-    stored.append(inserted.select(*QUEUE))
-    return inserted.select("ad_name", *_WINNER_FIGURES, "known_level")
+    fact = read_fact(spark, data_dir, settings, fact_table)
+    risen = queue.above_known_level(highest_levels(fact, settings.winners), known)
+    rows = queue.queue_rows(risen, fact, read_thumbnails(spark, data_dir), settings)
+    inserted = stored.read_write(stored.append(rows.select(*QUEUE)))
+    return queue.with_known_level(inserted.select("ad_name", *_WINNER_FIGURES), known)
 
 
 def scheduled_runs_catch_up(
@@ -111,17 +117,22 @@ def scheduled_runs_catch_up(
         raise ValueError(f"the first run, {first_run}, is after the last, {last_run}")
     warehouse = Warehouse(spark, output_dir)
     stored = warehouse.copy_of(data_dir, QUEUE_TABLE)
-    history = warehouse.current(data_dir, HISTORY_TABLE)
-    ad_daily, thumbnails = read_table(spark, data_dir, "ad_daily"), read_thumbnails(spark, data_dir)
-    by_run = queue.candidates_by_run(ad_daily, thumbnails, settings, first_run, last_run)
-    candidates = materialize(queue.not_yet_reported(by_run, history, settings.winners))
-
-    run_dates = []
-    for offset in range((last_run - first_run).days + 1):
-        run_date = first_run + timedelta(days=offset)
-        due = candidates.where(F.lit(run_date).between(F.col("first_run"), F.col("last_run")))
-        number = stored.append(queue.not_yet_queued(due, stored.read()), f"catch_up-{run_date}")
-        run_dates.append(F.when(F.col(WRITE) == number, F.lit(run_date)))
+    days = [first_run + timedelta(days=offset) for offset in range((last_run - first_run).days + 1)]
+    labels = {day: f"catch_up-{day}" for day in days}
+
+    if due := [day for day in days if labels[day] not in stored.labels()]:
+        visible = queue.visible_rows(read_table(spark, data_dir, "ad_daily"), due[0], last_run)
+        winners = queue.winners_by_run(visible, settings.winners, last_run)
+        history = warehouse.current(data_dir, HISTORY_TABLE)
+        unreported = queue.not_yet_reported(winners, history, settings.winners)
+        thumbnails = read_thumbnails(spark, data_dir)
+        inserts = materialize(
+            queue.inserts_by_run(unreported, visible, thumbnails, stored.read(), settings)
+        )
+        for day in due:
+            stored.append(inserts.where(F.col("run_date") == day).drop("run_date"), labels[day])
+
+    run_dates = [F.when(F.col(WRITE) == stored.number_of(labels[day]), F.lit(day)) for day in days]
     return (
         stored.read_numbered()
         .select(F.coalesce(*run_dates).alias("run_date"), "ad_name", "ad_id", *_WINNER_FIGURES)
@@ -160,10 +171,3 @@ def acknowledge_alerts(
     reported = history.read_numbered().withColumn("state", state).drop(WRITE)
     pending = stored.read().withColumn("state", F.lit("pending"))
     return reported.unionByName(pending, allowMissingColumns=True)
-
-
-def _candidates(
-    spark: SparkSession, data_dir: DataDir, settings: Settings, fact_table: str | None
-) -> DataFrame:
-    fact = read_fact(spark, data_dir, settings, fact_table)
-    return queue.winner_candidates(fact, read_thumbnails(spark, data_dir), settings)

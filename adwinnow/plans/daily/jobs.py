@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adwinnow.functions.dates import utc_midnight
 from adwinnow.operators.alerts import ALERT
 from adwinnow.operators.fact import build_fact
-from adwinnow.operators.queue import winner_candidates
 from adwinnow.operators.raw_layer import failover
 from adwinnow.operators.thumbnails import thumbnail_lookup
 from adwinnow.plans.alerting.jobs import QUEUE_TABLE, fill_outbox, merge_winners
@@ -64,8 +63,10 @@ class DailyRun:
 
     def queue(self) -> StageResult:
         fact = self.warehouse.table("ad_fact", MONTH).read()
-        candidates = winner_candidates(fact, thumbnail_lookup(self._raw_extract()), self.settings)
-        merged = merge_winners(self.warehouse, self.data_dir, candidates, self.settings, self.label)
+        thumbnails = thumbnail_lookup(self._raw_extract())
+        merged = merge_winners(
+            self.warehouse, self.data_dir, fact, thumbnails, self.settings, self.label
+        )
         return merged.where("inserted"), None
 
     def outbox(self) -> StageResult:

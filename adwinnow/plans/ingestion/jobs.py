@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from adwinnow.operators import creatives, fetches, insights, pages, raw_layer
 from adwinnow.operators.fetches import FetchRequest
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.tables import DataDir, enabled_accounts, read_landed_pages, read_table
+from adwinnow.sources.tables import (
+    DataDir,
+    enabled_accounts,
+    read_landed_pages,
+    read_table,
+    use_all_cores,
+)
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import cached
 
@@ -44,7 +50,8 @@ def load_fallback(
         request,
         settings,
     )
-    files = warehouse.table(f"extracts/{request.first_day}_{request.last_day}", "account_id")
+    name = f"extracts/{request.first_day}_{request.last_day}"
+    files = warehouse.table(name, partition_by="account_id", compression="zstd")
     # Spark reads the folder of an empty id back as null.
     written = files.read_write(files.append(extract, replacing=request.accounts)).fillna(
         {"account_id": ""}
@@ -107,7 +114,7 @@ def ingest_insight_pages(
         landed = read_table(spark, data_dir, "insight_pages")
     if records.exists():
         landed = landed.join(records.read().where(F.col("position") == 0), "page_id", "left_anti")
-    with cached(pages.unpack_pages(landed)) as unpacked:
+    with cached(pages.unpack_pages(use_all_cores(landed, "fetch_day"))) as unpacked:
         bad = pages.bad_pages(unpacked)
         quarantine.append(bad.subtract(quarantine.read()) if quarantine.exists() else bad)
         records.append(pages.page_records(unpacked))
@@ -148,7 +155,8 @@ def insight_video_metrics(
 
 def action_type_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Conversions and their values per campaign, day and action type, for every reported type."""
-    return insights.action_type_totals(read_table(spark, data_dir, "insights"))
+    records = use_all_cores(read_table(spark, data_dir, "insights"), "ingest_seq")
+    return insights.action_type_totals(records)
 
 
 def dedupe_insight_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:

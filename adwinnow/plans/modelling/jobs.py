@@ -87,7 +87,8 @@ def launched_ad_days(
     """Import rows of ads created by today, with creative age, week and first creation date."""
     ad_daily = read_table(spark, data_dir, "ad_daily")
     rows = fact.fact_rows(ad_daily, settings.today)
-    return fact.join_per_name(rows, fact.first_created_dates(rows), count_from=ad_daily).select(
+    first_created = fact.first_created_dates(ad_daily, settings.today)
+    return fact.join_per_name(rows, first_created, count_from=ad_daily).select(
         "ad_id",
         "ad_name",
         "date",

@@ -63,7 +63,7 @@ def predict_winners(
     model, win_rate = winner_prediction.train(launches.where(launch < train_before))
     model.save(model_path)
     new = launches.where(launch >= score_from).withColumn("evaluated", launch <= evaluate_until)
-    scored = winner_prediction.score(PipelineModel.load(model_path), new)
+    scored = PipelineModel.load(model_path).transform(new)
     figures = winner_prediction.evaluate(scored.where("evaluated"), win_rate)
     warehouse.publish("winner_model_evaluation", figures.withColumn("model", F.lit(model_path)))
     return scored.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adwinnow.operators import alerts, hierarchy, quality
 from adwinnow.plans.inputs import read_fact, read_hierarchy
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.tables import DataDir, read_table
+from adwinnow.sources.tables import DataDir, read_table, use_all_cores
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import cached
 
@@ -22,7 +22,8 @@ def validate_insight_records(
     """
     warehouse = Warehouse(spark, output_dir)
     is_clean = F.size("faults") == 0
-    with cached(quality.with_faults(read_table(spark, data_dir, "insights"))) as checked:
+    records = use_all_cores(read_table(spark, data_dir, "insights"), "ingest_seq")
+    with cached(quality.with_faults(records)) as checked:
         warehouse.publish("clean_insights", checked.where(is_clean).drop("faults"))
         faulty = warehouse.publish("quarantined_insights", checked.where(~is_clean))
     return faulty.select("ingest_seq", F.inline("faults"))

@@ -16,7 +16,7 @@ from adwinnow.sources.tables import DataDir, enabled_accounts, read_table
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import materialize
 from adwinnow.streaming.acknowledgements import AcknowledgementStream
-from adwinnow.streaming.batches import replay
+from adwinnow.streaming.batches import TableStream, replay
 from adwinnow.streaming.campaign_totals import CampaignTotalsStream
 from adwinnow.streaming.page_ingest import RECORD_KEY, PageIngestStream
 from adwinnow.streaming.sync_monitor import SyncMonitorStream
@@ -41,7 +41,7 @@ def stream_winner_queue(
         thumbnails=materialize(read_thumbnails(spark, data_dir)),
         settings=settings,
     )
-    stream.start(replay(warehouse, data_dir, "ad_daily", batches)).awaitTermination()
+    _catch_up(stream, data_dir, batches)
     return stream.winners.read().select(
         "ad_name", "ad_id", "winner_type", "achieved_date", "spend", "revenue", "bonus"
     )
@@ -57,7 +57,7 @@ def stream_page_ingest(
     """Ingest report pages as they land, keeping one typed record per fetch, ad and day."""
     warehouse = Warehouse(spark, output_dir)
     stream = PageIngestStream(warehouse, settings.actions)
-    stream.start(replay(warehouse, data_dir, "insight_pages", batches)).awaitTermination()
+    _catch_up(stream, data_dir, batches)
     return stream.records.read().select(
         *RECORD_KEY, "page_id", "ad_name", "amount_spent", "purchases", "purchases_conversion_value"
     )
@@ -69,7 +69,7 @@ def stream_campaign_daily_kpis(
     """Keep daily campaign totals in which a restated ad-day replaces its earlier figures."""
     warehouse = Warehouse(spark, output_dir)
     stream = CampaignTotalsStream(warehouse)
-    stream.start(replay(warehouse, data_dir, "ad_daily", batches)).awaitTermination()
+    _catch_up(stream, data_dir, batches)
     return stream.read()
 
 
@@ -85,7 +85,7 @@ def stream_sync_monitor(
     accounts = enabled_accounts(spark, data_dir)
     expected = FetchRequest(accounts, settings.history_start, settings.today)
     stream = SyncMonitorStream(warehouse, expected)
-    stream.start(replay(warehouse, data_dir, "ad_daily", batches)).awaitTermination()
+    _catch_up(stream, data_dir, batches)
     return stream.status.read()
 
 
@@ -97,5 +97,9 @@ def stream_alert_acknowledgements(
     stream = AcknowledgementStream(
         warehouse, warehouse.copy_of(data_dir, QUEUE_TABLE), read_table(spark, data_dir, QUEUE_TABLE)
     )
-    stream.start(replay(warehouse, data_dir, "alert_receipts", batches)).awaitTermination()
+    _catch_up(stream, data_dir, batches)
     return stream.states.read()
+
+
+def _catch_up(stream: TableStream, data_dir: DataDir, batches: int) -> None:
+    stream.start(replay(stream, data_dir, batches)).awaitTermination()

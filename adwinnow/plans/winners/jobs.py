@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adwinnow.operators import kpis, monthly, profiles, scorecard, winner_studies, winners
 from adwinnow.operators.fact import fact_rows
+from adwinnow.operators.joins import key_set
 from adwinnow.plans.inputs import read_fact, read_thumbnails
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.increments import SyncBatch, first_batch, next_batch
@@ -26,15 +27,14 @@ def winner_scorecard(
 ) -> DataFrame:
     """Every creative's profile, lifetime totals, winner level, bonus and months on top.
 
-    The scorecard is ordered by name and published as the session's view ``winner_scorecard``;
-    with ``output_dir`` it is also stored there as a table.
+    The scorecard is stored as ``winner_scorecard``, and the session's view of that name shows it
+    in order of ad name, null first. ``fact_table`` is the path of a stored fact table to read.
     """
     fact = read_fact(spark, data_dir, settings, fact_table)
     rows = scorecard.scorecard(fact, read_thumbnails(spark, data_dir), settings)
-    if output_dir:
-        rows = Warehouse(spark, output_dir).publish("winner_scorecard", rows).orderBy("ad_name")
-    rows.createOrReplaceTempView("winner_scorecard")
-    return rows
+    ordered = Warehouse(spark, output_dir).publish("winner_scorecard", rows).orderBy("ad_name")
+    ordered.createOrReplaceTempView("winner_scorecard")
+    return ordered
 
 
 def running_totals(
@@ -104,12 +104,11 @@ def refresh_winners_incrementally(
 
     if not levels.exists():
         first = first_batch(ad_daily, cutoff or settings.month_start)
-        levels.upsert(winners.highest_levels(add_daily_totals(first), settings.winners), first.label)
+        levels.upsert(winners.judge_stored(add_daily_totals(first), settings.winners), first.label)
 
     batch = next_batch(ad_daily, started=daily_totals.labels(), finished=levels.labels())
-    touched = add_daily_totals(batch).select("ad_name").distinct()
-    history = daily_totals.read().join(touched, "ad_name", "left_semi")
-    judged = winners.highest_levels(history, settings.winners)
+    touched = key_set(add_daily_totals(batch), ["ad_name"])
+    judged = winners.judge_stored(daily_totals.read(), settings.winners, touched)
     changes = winners.level_changes(touched, levels.read(only=touched), judged)
     changes = change_log.read_write(change_log.append(changes, batch.label))
     is_or_was_winner = (F.col("level_num") > 0) | (F.col("old_level") > 0)

@@ -14,4 +14,4 @@ SELECT * EXCLUDE (next_floor),
             WHEN 10 * spend >= 8 * next_floor AND 10 * revenue >= 16 * spend THEN 'close'
             WHEN level_num > 0 THEN 'holding' ELSE 'testing' END AS advice
 FROM (SELECT *, [1000, 5000, 20000][level_num + 1] AS next_floor FROM totals)
-WHERE recent_spend > 0
+WHERE ad_name IS NOT NULL AND recent_spend > 0

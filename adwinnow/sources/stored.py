@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.files import Folder
+from adwinnow.sources.workspace import NO_SUCCESS_FILE
 
 WRITE = "write"
 _REMOVED = "is_removed"
@@ -33,6 +34,7 @@ _REMOVED = "is_removed"
 class _Write:
     number: int
     label: str | None
+    partition_by: str | None
     replaces_all: bool
     replaces: Sequence[str]
     schema: dict
@@ -45,10 +47,13 @@ class StoredTable:
     they belong to, which makes it safe to repeat them after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, **options: object
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._write_options = {**NO_SUCCESS_FILE, **options}
         self._folder = Folder(spark, path)
         self._seen: list[_Write] = []
 
@@ -84,7 +89,7 @@ class StoredTable:
         if not last_replaced:
             return rows
         since = F.create_map(*(F.lit(item) for pair in last_replaced.items() for item in pair))
-        partition = F.col(self.partition_by).cast("string")
+        partition = F.col(writes[-1].partition_by).cast("string")
         return rows.where(F.col(WRITE) >= F.coalesce(since[partition], F.lit(0)))
 
     def read_write(self, number: int) -> DataFrame:
@@ -134,9 +139,10 @@ class StoredTable:
         number = writes[-1].number + 1 if writes else 1
         while self._folder.has(f"{WRITE}={number}"):
             number += 1
-        writer = rows.write.option("compression", "zstd")
+        writer = rows.write.options(**self._write_options)
         writer.parquet(self.folder_of(number), partitionBy=self.partition_by)
-        write = _Write(number, label, replaces_all, list(replaces), rows.schema.jsonValue())
+        schema = rows.schema.jsonValue()
+        write = _Write(number, label, self.partition_by, replaces_all, list(replaces), schema)
         self._folder.create_text(self._next_marker(), json.dumps(asdict(write)))
         return number
 

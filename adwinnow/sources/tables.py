@@ -10,11 +10,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from adwinnow.functions.measures import MONEY, MONEY_SUM
 from adwinnow.sources import schemas
+from adwinnow.sources.workspace import estimated_bytes
 
 # A folder that holds ``<table>.parquet`` for each table, or each table's own location.
 DataDir = str | Mapping[str, str]
 
 MAX_ACCOUNTS = 100_000
+_MIN_SPLIT_BYTES = 4 * 2**20
 
 # Stored types that the Parquet reader turns into a declared type without loss.
 _READABLE_AS = {"timestamp_ntz": "timestamp", "int": "bigint", "float": "double", MONEY: MONEY_SUM}
@@ -44,6 +46,15 @@ def load_declared(reader: DataFrameReader | DataStreamReader, path: str, name: s
     return rows
 
 
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a freshly read table by a key if its scan is too small to occupy every core.
+
+    A few megabytes of Parquet can hold minutes of text parsing. Larger tables are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+
+
 def check_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> None:
     """Raise ``SchemaMismatch`` unless the stored tables have their declared columns.
 

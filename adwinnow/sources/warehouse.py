@@ -22,8 +22,8 @@ class Warehouse:
         self.spark = spark
         self.path = str(output_dir) if output_dir else new_folder(spark, "output")
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
+    def table(self, name: str, partition_by: str | None = None, **options: object) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, **options)
 
     def keyed(self, name: str, keys: Sequence[str], partition_by: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/{name}", keys, partition_by)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 _SETTING = "spark.checkpoint.dir"
 
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -31,6 +33,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which the optimizer decides whether to broadcast the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
@@ -39,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

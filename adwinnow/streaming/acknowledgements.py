@@ -9,23 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 from adwinnow.operators.alerts import ALERT, is_delivery, names_an_alert
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.streaming.batches import drain, start_batches
+from adwinnow.streaming.batches import TableStream, drain
 
 
-class AcknowledgementStream:
+class AcknowledgementStream(TableStream):
     """Keeps the ``states`` of alerts, and takes delivered ones out of the stored queue.
 
     Attempts can be logged again days later, so Spark's state store remembers every attempt; that
     is a few short rows per alert.
     """
 
+    name = "acknowledgements"
+    table = "alert_receipts"
+    columns = (*ALERT, "status", "sent_at")
+    output_mode = "update"
+
     def __init__(self, warehouse: Warehouse, queue: StoredTable, queued: DataFrame) -> None:
-        self.warehouse = warehouse
+        super().__init__(warehouse)
         self.queue = queue
         self.queued = queued.where(names_an_alert()).select(*ALERT).distinct()
         self.states = warehouse.keyed("alert_states", ALERT)
 
-    def start(self, receipts: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         never, none = F.lit(None).cast("timestamp"), F.lit(0).cast("long")
         waiting = self.queued.withColumns(
             {
@@ -37,9 +42,12 @@ class AcknowledgementStream:
             }
         )
         self.states.upsert(_with_state(waiting), "queued")
-        tallies = (
-            receipts.where(names_an_alert())
-            .select(*ALERT, "status", "sent_at")
+        return super().start(rows, every)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.where(names_an_alert())
+            .select(*self.columns)
             .dropDuplicates()
             .groupBy(*ALERT)
             .agg(
@@ -49,15 +57,12 @@ class AcknowledgementStream:
                 F.min(F.when(is_delivery(), F.col("sent_at"))).alias("delivered_at"),
             )
         )
-        return start_batches(
-            tallies, self.apply, self.warehouse, "acknowledgements", every, output_mode="update"
-        )
 
-    def apply(self, tallies: DataFrame, label: str) -> None:
+    def apply(self, batch: DataFrame, label: str) -> None:
         if label in self.states.labels():
-            drain(tallies)
+            drain(batch)
         queued = self.queued.withColumn("was_queued", F.lit(True))
-        marked = tallies.join(queued, ALERT, "left").fillna({"was_queued": False})
+        marked = batch.join(queued, ALERT, "left").fillna({"was_queued": False})
         changed = self.states.read_write(self.states.upsert(_with_state(marked), label))
         queue = self.queue.read()
         pending = queue.join(changed.where(F.col("deliveries") > 0), ALERT, "left_anti")

@@ -1,10 +1,11 @@
-"""Opening a table as a stream, and running a handler on each of its batches."""
+"""What the streaming queries share: their life cycle and their sources."""
 
 from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,9 +14,40 @@ from adwinnow.sources.files import Folder
 from adwinnow.sources.tables import DataDir, load_declared, read_table, table_path
 from adwinnow.sources.warehouse import Warehouse
 
-ARRIVAL_COLUMNS = {"ad_daily": "synced_at", "insight_pages": "page_id", "alert_receipts": "receipt_id"}
 
-_REPLAY_FILE_BYTES = 8 * 2**20
+class TableStream(ABC):
+    """A streaming query that reads some ``columns`` of an input ``table`` and keeps stored tables.
+
+    Its checkpoint lies in the warehouse, beside the tables whose labels refer to its batches.
+    """
+
+    name: str
+    table: str
+    columns: Sequence[str]
+    output_mode = "append"
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+
+    @abstractmethod
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The streaming part of the query."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Store a batch of transformed rows. A replayed batch comes with the same label."""
+
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run at an interval such as '5 minutes'; without one, stop once caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.transform(rows)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(lambda batch, number: self.apply(batch, f"{self.name}-{number}"))
+            .option("checkpointLocation", f"{self.warehouse.path}/_checkpoints/{self.name}")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def read_stream(
@@ -29,22 +61,23 @@ def read_stream(
     return load_declared(reader, folder, table)
 
 
-def replay(warehouse: Warehouse, data_dir: DataDir, table: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to start a stream from history.
+def replay(stream: TableStream, data_dir: DataDir, batches: int) -> DataFrame:
+    """A stream's input table in about ``batches`` batches, to start the stream from history.
 
     A folder of files is streamed where it lies, so files that land later are picked up by the next
-    run. A table that is a single file is first cut into files in order of arrival.
+    run. Of a table that is a single file, the needed columns are first cut into several files,
+    in their stored order.
     """
-    spark, folder = warehouse.spark, table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table)
-    source = Folder(spark, folder)
-    if source.is_file():
-        pieces = batches * math.ceil(source.size_in_bytes() / (batches * _REPLAY_FILE_BYTES))
-        copy = warehouse.table(f"replayed_{table}")
-        number = copy.replace(rows.repartitionByRange(pieces, ARRIVAL_COLUMNS[table]), "history")
-        rows, folder = copy.read(), copy.folder_of(number)
+    warehouse, spark = stream.warehouse, stream.warehouse.spark
+    folder = table_path(data_dir, stream.table)
+    rows = read_table(spark, data_dir, stream.table)
+    if Folder(spark, folder).is_file():
+        rows_per_file = math.ceil(rows.count() / (2 * batches))
+        copy = warehouse.table(f"_replayed/{stream.name}", maxRecordsPerFile=rows_per_file)
+        folder = copy.folder_of(copy.replace(rows.select(*stream.columns), "history"))
+        rows = copy.read()
         _date_in_name_order(Folder(spark, folder), rows.inputFiles())
-    return read_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return read_stream(spark, folder, stream.table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def _date_in_name_order(folder: Folder, files: list[str]) -> None:
@@ -53,29 +86,6 @@ def _date_in_name_order(folder: Folder, files: list[str]) -> None:
         folder.set_modified(file.rpartition("/")[2], second)
 
 
-def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    warehouse: Warehouse,
-    name: str,
-    every: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call ``handle(rows, label)`` per batch; a replayed batch comes with the same label.
-
-    The query runs at the interval ``every``, such as '5 minutes'; without one it stops when it has
-    caught up. Its checkpoint lies with the tables whose labels refer to it.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, batch_id: handle(rows, f"{name}-{batch_id}"))
-        .option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-
-
 def drain(batch: DataFrame) -> None:
     """Evaluate a stateful batch whose rows are stored already; only then does its state advance."""
     batch.write.format("noop").mode("append").save()

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adwinnow.functions.measures import KPI_MEASURES, standard_ratios, sums
 from adwinnow.operators.ad_days import AD_DAY, PRECEDENCE, current_ad_days, has_ad_day
-from adwinnow.operators.fact import with_fact_names
+from adwinnow.operators.fact import IMPORT_NAMES, with_fact_names
 from adwinnow.operators.kpis import kpi_sums
 from adwinnow.sources.stored import WRITE
 from adwinnow.sources.warehouse import MONTH, Warehouse, partitions_of, with_month
-from adwinnow.sources.workspace import cached
-from adwinnow.streaming.batches import start_batches
+from adwinnow.sources.workspace import materialize
+from adwinnow.streaming.batches import TableStream
 
 CAMPAIGN_DAY = ["campaign_id", "date"]
 _PRECEDENCE = (*PRECEDENCE, "campaign_id")
@@ -22,17 +21,20 @@ _PRECEDENCE = (*PRECEDENCE, "campaign_id")
 _VALUE_COUNTS = {name: f"{name}_values" for name in KPI_MEASURES}
 
 
-class CampaignTotalsStream:
-    """Adds each batch's current ad-days to the totals and withdraws the ones they replace."""
+class CampaignTotalsStream(TableStream):
+    """Adds each batch's ad-days to the totals. Where one meets a stored row, the loser is withdrawn."""
+
+    name = "campaign_totals"
+    table = "ad_daily"
+    columns = tuple(IMPORT_NAMES.get(name, name) for name in (*AD_DAY, *_PRECEDENCE))
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
+        super().__init__(warehouse)
         self.ad_days = warehouse.table("live_ad_day_versions", partition_by=MONTH)
         self.totals = warehouse.keyed("live_campaign_totals", CAMPAIGN_DAY)
 
-    def start(self, ad_daily: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = with_fact_names(ad_daily).where(has_ad_day()).select(*AD_DAY, *_PRECEDENCE)
-        return start_batches(rows, self.apply, self.warehouse, "campaign_totals", every)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return with_fact_names(rows).where(has_ad_day()).select(*AD_DAY, *_PRECEDENCE)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         number = self.ad_days.append(with_month(_current(batch)), label)
@@ -40,12 +42,11 @@ class CampaignTotalsStream:
         earlier = self.ad_days.read_numbered().where(
             (F.col(WRITE) < number) & F.col(MONTH).isin(partitions_of(arrived, MONTH))
         )
-        replaced = _current(earlier.join(arrived.select(*AD_DAY), AD_DAY, "left_semi"))
-        with cached(_add_up(_signed_changes(arrived, replaced))) as changes:
-            totals = changes
-            if self.totals.exists():
-                totals = _add_up(changes.unionByName(self.totals.read(only=changes)))
-            self.totals.upsert(totals, label, remove_where=F.col("ad_count") == 0)
+        changes = _signed(arrived, 1).unionByName(_signed(_losers(arrived, earlier), -1))
+        if self.totals.exists():
+            changes = materialize(_add_up(changes))
+            changes = changes.unionByName(self.totals.read(only=changes))
+        self.totals.upsert(_add_up(changes), label, remove_where=F.col("ad_count") == 0)
 
     def read(self) -> DataFrame:
         """The totals and standard ratios of every campaign-day that has a current row."""
@@ -60,28 +61,21 @@ def _current(rows: DataFrame) -> DataFrame:
     return current_ad_days(rows, precedence=_PRECEDENCE)
 
 
-def _signed_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Arrived rows that take precedence as positive figures, the rows they beat as negative."""
-    new, old, sign = F.col("new"), F.col("old"), F.col("ad_count")
-
-    def signed(row: Column, value: int) -> Column:
-        return row.withField("ad_count", F.lit(value))
-
-    return (
-        arrived.select(*AD_DAY, F.struct(*_PRECEDENCE).alias("new"))
-        .join(stored.select(*AD_DAY, F.struct(*_PRECEDENCE).alias("old")), AD_DAY, "left")
-        .where(old.isNull() | (new > old))
-        .select("date", F.inline(F.array(signed(new, 1), signed(old, -1))))
-        .where(sign.isNotNull())
-        .select(
-            *CAMPAIGN_DAY,
-            sign,
-            *((F.col(name) * sign).alias(name) for name in KPI_MEASURES),
-            *(
-                F.when(F.isnull(name), 0).otherwise(sign).alias(count)
-                for name, count in _VALUE_COUNTS.items()
-            ),
-        )
+def _losers(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each ad-day on both sides, the lesser of the arrived row and the current earlier one."""
+    new = arrived.select(*AD_DAY, F.struct(*_PRECEDENCE).alias("new"))
+    contested = _current(earlier.join(new, AD_DAY))
+    return contested.select("date", F.least("new", F.struct(*_PRECEDENCE)).alias("loser")).select(
+        "date", "loser.*"
+    )
+
+
+def _signed(ad_days: DataFrame, sign: int) -> DataFrame:
+    return ad_days.select(
+        *CAMPAIGN_DAY,
+        F.lit(sign).alias("ad_count"),
+        *((F.col(name) * sign).alias(name) for name in KPI_MEASURES),
+        *(F.nvl2(name, F.lit(sign), F.lit(0)).alias(count) for name, count in _VALUE_COUNTS.items()),
     )
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adwinnow.operators import insights, pages
 from adwinnow.operators.ordering import first_per_key
 from adwinnow.settings import ActionRules
+from adwinnow.sources.schemas import INSIGHT_PAGES
 from adwinnow.sources.warehouse import Warehouse, partitions_of
 from adwinnow.sources.workspace import cached
-from adwinnow.streaming.batches import start_batches
+from adwinnow.streaming.batches import TableStream
 
 RECORD_KEY = ("account_id", "fetch_day", "ad_id", "day")
 ARRIVAL = ("page_id", "position")
@@ -25,28 +25,31 @@ RECORD_COLUMNS = (
 )
 
 
-class PageIngestStream:
+class PageIngestStream(TableStream):
     """Keeps ``records``, one typed record per fetch, ad and day, and quarantines bad pages.
 
     The record of the earliest page wins whichever batch brings it, which Spark's streaming
     ``dropDuplicates`` cannot promise. A batch rewrites only the fetch days that it touches.
     """
 
+    name = "page_ingest"
+    table = "insight_pages"
+    columns = tuple(INSIGHT_PAGES)
+
     def __init__(self, warehouse: Warehouse, rules: ActionRules) -> None:
-        self.warehouse = warehouse
+        super().__init__(warehouse)
         self.rules = rules
         self.records = warehouse.table("live_insight_records", partition_by="fetch_day")
         self.quarantine = warehouse.table("live_quarantined_pages")
 
-    def start(self, insight_pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        unpacked = pages.unpack_pages(insight_pages)
-        return start_batches(unpacked, self.apply, self.warehouse, "page_ingest", every)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        typed = insights.normalize_insights(pages.unpack_pages(rows), self.rules)
+        return typed.select(*dict.fromkeys([*RECORD_COLUMNS, *INSIGHT_PAGES, "reason"]))
 
-    def apply(self, unpacked: DataFrame, label: str) -> None:
-        with cached(unpacked):
-            self.quarantine.append(pages.bad_pages(unpacked), label)
-            typed = insights.normalize_insights(pages.page_records(unpacked), self.rules)
-            rows = typed.select(*RECORD_COLUMNS)
+    def apply(self, batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            self.quarantine.append(pages.bad_pages(batch), label)
+            rows = pages.page_records(batch, RECORD_COLUMNS)
             days = partitions_of(rows, "fetch_day")
             if self.records.exists():
                 rows = rows.unionByName(self.records.read().where(F.col("fetch_day").isin(days)))

@@ -4,50 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from adwinnow.functions.dates import is_late
 from adwinnow.operators.fetches import FetchRequest, date_spine
 from adwinnow.operators.raw_layer import SLICE
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.streaming.batches import start_batches
+from adwinnow.streaming.batches import TableStream
 
 
-class SyncMonitorStream:
+class SyncMonitorStream(TableStream):
     """Keeps the ``status`` of each expected account-day, and ``requests`` for the missing ones.
 
-    Spark's state store holds one row per expected account-day, so it needs no watermark, and a
-    row clears its day however late it is.
+    Spark's state store holds one row per delivered account-day, so it needs no watermark, and a
+    row clears its day however late it is. Days that are not expected yet are counted too, since a
+    later run may expect more accounts or days.
     """
 
+    name = "sync_monitor"
+    table = "ad_daily"
+    columns = (*SLICE, "synced_at")
+    output_mode = "complete"
+
     def __init__(self, warehouse: Warehouse, expected: FetchRequest) -> None:
-        self.warehouse = warehouse
+        super().__init__(warehouse)
         self.expected = expected
         self.status = warehouse.table("sync_status")
         self.requests = warehouse.table("fallback_requests")
 
-    def start(self, ad_daily: DataFrame, every: str | None = None) -> StreamingQuery:
-        deliveries = (
-            ad_daily.where(F.col("account_id").isin(*self.expected.accounts))
-            .where(F.col("date").between(self.expected.first_day, self.expected.last_day))
-            .groupBy(*SLICE)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(is_late("synced_at", "date")).alias("late_rows"),
-                F.min("synced_at").alias("first_synced_at"),
-                F.max("synced_at").alias("last_synced_at"),
-            )
-        )
-        return start_batches(
-            deliveries,
-            lambda totals, _: self.apply(totals),
-            self.warehouse,
-            "sync_monitor",
-            every,
-            output_mode="complete",
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SLICE).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_late("synced_at", "date")).alias("late_rows"),
+            F.min("synced_at").alias("first_synced_at"),
+            F.max("synced_at").alias("last_synced_at"),
         )
 
-    def apply(self, deliveries: DataFrame) -> None:
+    def apply(self, batch: DataFrame, label: str) -> None:
         """Each batch brings the complete totals, so doing this twice is harmless."""
         status = (
             F.when(F.col("row_count") == 0, "missing")
@@ -55,8 +47,8 @@ class SyncMonitorStream:
             .otherwise("on_time")
         )
         self.status.replace(
-            date_spine(deliveries.sparkSession, self.expected)
-            .join(deliveries, SLICE, "left")
+            date_spine(self.warehouse.spark, self.expected)
+            .join(batch, SLICE, "left")
             .fillna(0, ["row_count", "late_rows"])
             .withColumn("status", status)
         )

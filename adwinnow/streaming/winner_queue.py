@@ -1,26 +1,33 @@
 """Continuous winner detection.
 
 One late row can move every later running total of its creative, so there is no watermark. Each
-batch is condensed into a stored history, and only the names it touches are judged again.
+batch adds its daily totals to a stored history, and only the names it touches are judged again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from adwinnow.operators.fact import fact_rows
-from adwinnow.operators.queue import condense, not_yet_queued, not_yet_reported, winner_candidates
+from adwinnow.operators.fact import IMPORT_NAMES, fact_rows
+from adwinnow.operators.queue import identity_digest, not_yet_queued, not_yet_reported, queue_rows
+from adwinnow.operators.winners import daily_totals, judge_stored
 from adwinnow.settings import Settings
+from adwinnow.sources.schemas import QUEUE
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.streaming.batches import start_batches
+from adwinnow.streaming.batches import TableStream
 
+_COLUMNS = ("ad_name", "ad_id", "campaign_name", "date", "spend", "revenue", "purchases")
 
-class WinnerQueueStream:
+
+class WinnerQueueStream(TableStream):
     """Keeps ``winners``, the unreported winners of the moment, and adds new ones to the queue."""
 
+    name = "winner_queue"
+    table = "ad_daily"
+    columns = (*(IMPORT_NAMES.get(name, name) for name in _COLUMNS), "ad_created_time", "link_url")
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -29,32 +36,31 @@ class WinnerQueueStream:
         thumbnails: DataFrame,
         settings: Settings,
     ) -> None:
-        self.warehouse = warehouse
+        super().__init__(warehouse)
         self.queue = queue
         self.reported = reported
         self.thumbnails = thumbnails
         self.settings = settings
-        self.creative_days = warehouse.table("live_creative_days")
+        self.daily_totals = warehouse.table("live_daily_totals")
+        self.identities = warehouse.table("live_identities")
         self.winners = warehouse.keyed("live_winners", ["ad_name"])
 
-    def start(self, ad_daily: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = fact_rows(ad_daily, self.settings.today).select(
-            *("ad_name", "ad_id", "campaign_name", "creative_facebook_url_fixed"),
-            *("date", "spend", "revenue", "purchases"),
-        )
-        return start_batches(rows, self.apply, self.warehouse, "winner_queue", every)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        named = fact_rows(rows, self.settings.today).where(F.col("ad_name").isNotNull())
+        return named.select(*_COLUMNS, "creative_facebook_url_fixed")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Each step reads what the one before it stored, so a replay resumes between any two."""
-        added = self.creative_days.append(condense(batch, self.settings), label)
-        touched = self.creative_days.read_write(added).select("ad_name").distinct()
-        history = self.creative_days.read().join(touched, "ad_name", "left_semi")
-        candidates = not_yet_reported(
-            winner_candidates(history, self.thumbnails, self.settings),
-            self.reported,
-            self.settings.winners,
-        )
-        judged = self.winners.upsert(
-            touched.join(candidates, "ad_name", "left"), label, remove_where=F.isnull("level_num")
-        )
-        self.queue.append(not_yet_queued(self.winners.read_write(judged), self.queue.read()), label)
+        """Each step reads what the ones before it stored, so a replay resumes between any two."""
+        rules = self.settings.winners
+        self.daily_totals.append(daily_totals(batch), label)
+        number = self.identities.append(identity_digest(batch, self.settings), label)
+        touched = self.identities.read_write(number).select("ad_name")
+
+        winners = judge_stored(self.daily_totals.read(), rules, touched)
+        unreported = not_yet_reported(winners, self.reported, rules)
+        candidates = queue_rows(unreported, self.identities.read(), self.thumbnails, self.settings)
+        judged = touched.distinct().join(candidates, "ad_name", "left").select(*QUEUE)
+        number = self.winners.upsert(judged, label, remove_where=F.isnull("winner_type"))
+
+        new = not_yet_queued(self.winners.read_write(number), self.queue.read())
+        self.queue.append(new.select(*QUEUE), label)

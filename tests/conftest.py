@@ -4,11 +4,16 @@ from pathlib import Path
 
 import pytest
 
+from adwinnow.operators import joins
 from adwinnow.session import start_session
+from tests.odd_tables import odd_tables
+from tests.support import session_options
+from tests.tables import write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="folder of sample tables in TEST_DATA_DIR")
+    parser.addoption("--odd-seed", default=1, type=int, help="seed of the generated odd tables")
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +26,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Short queries finish before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -32,3 +39,33 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample"))
+
+
+@pytest.fixture
+def tables(tmp_path_factory):
+    """Writes the given rows as input tables, the other tables empty, and returns their folder."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(request, tmp_path_factory) -> str:
+    rows = odd_tables(request.config.getoption("--odd-seed"))
+    return write_tables(tmp_path_factory.mktemp("odd"), **rows)
+
+
+@pytest.fixture
+def large_scale_plans(spark, monkeypatch):
+    """Make small tables take the paths of large ones: no broadcasts, salted keys, many ranges."""
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with session_options(spark, options):
+        yield

@@ -43,7 +43,7 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"\n     got {got}\nexpected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 @contextmanager

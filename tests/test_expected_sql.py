@@ -3,9 +3,16 @@
 import pytest
 
 from adwinnow.plans.catalog import expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_options
 
 
 @pytest.mark.parametrize("name", expected_sql())
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(spark, name, sample_dir)
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+@pytest.mark.parametrize("name", expected_sql())
+def test_on_odd_rows_with_large_scale_plans_in_a_far_time_zone(spark, odd_dir, name):
+    with session_options(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        assert_matches_sql(spark, name, odd_dir)
