@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adwinnow.functions.text import ascii_lower, ascii_upper, null_if_empty, split_at, strip
 from adwinnow.settings import Convention, NamingRules
 
+CAMPAIGN_FIELDS = {"campaign_type": 1, "campaign_format": 2}
 NAME_FIELDS = (
     "brief_number",
     "hook",

@@ -74,9 +74,9 @@ def fit_segments(profiles: DataFrame, segments: int = 5) -> Segmentation:
     count, means, deviations = profiles.agg(
         F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
-    if count == 0:
+    if not any(deviations):
         origin = [0.0] * len(FEATURES)
-        return Segmentation(origin, origin, [origin])
+        return Segmentation(means if count else origin, origin, [origin])
     point = array_to_vector(F.array(*Segmentation(means, deviations).scaled()))
     points = profiles.select(point.alias("features"))
     starts = STARTS_FOR_FEW if count < FEW_POINTS else STARTS_FOR_MANY

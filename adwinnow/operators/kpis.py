@@ -23,6 +23,7 @@ from adwinnow.functions.measures import (
     sums,
     sums_or_zero,
 )
+from adwinnow.functions.naming import CAMPAIGN_FIELDS, NAME_FIELDS, NAME_TAGS
 from adwinnow.operators.joins import join_lookup
 from adwinnow.operators.ordering import top_per_key, with_running_sums
 from adwinnow.operators.taxonomy import with_campaign_taxonomy, with_name_attributes
@@ -66,6 +67,24 @@ def period_kpis(
     return kpis(daily.select("*", F.inline(F.array(*periods))), "grain", "period_start", *dimensions)
 
 
+def breakdown(
+    fact: DataFrame, settings: Settings, grain: str, dimensions: Sequence[str]
+) -> DataFrame:
+    """KPIs per period of one of the ``GRAINS`` and any hierarchy, campaign or name attributes.
+
+    Rows are first summed per name, so that attributes are not parsed from every daily row.
+    """
+    of_name = [name for name in dimensions if name in NAME_FIELDS + NAME_TAGS]
+    sources = dict.fromkeys(of_name, "ad_name") | dict.fromkeys(CAMPAIGN_FIELDS, "campaign_name")
+    keys = list(dict.fromkeys(sources.get(name, name) for name in dimensions))
+    totals = fact.groupBy(GRAINS[grain]("date").alias("period_start"), *keys).agg(*kpi_sums())
+    if of_name:
+        totals = with_name_attributes(totals, settings, of_name)
+    if "campaign_name" in keys:
+        totals = with_campaign_taxonomy(totals)
+    return kpis(totals, "period_start", *dimensions)
+
+
 def taxonomy_monthly_kpis(fact: DataFrame, settings: Settings) -> DataFrame:
     """Monthly KPIs and creative counts by campaign type and format, product and iteration."""
     tags = ["product", "iteration_x_netnew"]
@@ -92,6 +111,10 @@ def hierarchy_rollup(rows: DataFrame) -> DataFrame:
         .rollup(*HIERARCHY)
         .agg(levels_kept.alias("depth"), *kpi_sums())
     )
+    if nodes.isEmpty():
+        # Spark's rollup has no grand total over no rows.
+        grand_total = rows.sparkSession.range(1).toDF("depth")
+        nodes = nodes.unionByName(grand_total, allowMissingColumns=True)
 
     def path(length: Column) -> Column:
         return F.when(length >= 0, F.slice(F.array(*HIERARCHY), 1, length.cast("int")))

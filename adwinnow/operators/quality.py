@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adwinnow.functions import naming
+from adwinnow.functions.actions import first_positive_amount
 from adwinnow.functions.dates import is_late, month_start
-from adwinnow.functions.measures import exact, sums, zero_if_null
+from adwinnow.functions.measures import exact, ratio, sum_where, sums, zero_if_null
 from adwinnow.functions.parsing import is_integer, is_number, parse_day, parse_number
 from adwinnow.functions.text import is_filled
-from adwinnow.operators.ad_days import current_ad_days, has_ad_day
+from adwinnow.operators.ad_days import PRECEDENCE, current_ad_days, has_ad_day
 from adwinnow.operators.fact import is_launched, with_fact_names
+from adwinnow.operators.insights import with_action_counts, with_action_values
 from adwinnow.operators.joins import key_set
 from adwinnow.operators.raw_layer import SLICE, conform_extract
-from adwinnow.settings import Amount, NamingRules, Settings
+from adwinnow.operators.winners import highest_levels
+from adwinnow.settings import ActionRules, Amount, NamingRules, Settings, WinnerRules
 from adwinnow.sources.schemas import ACTION_LIST, REPORT_FIELDS
 
 REQUIRED_FIELDS = ("ad_id", "ad_name", "date_start", "spend")
@@ -154,3 +157,63 @@ def naming_problems(ad_daily: DataFrame, rules: NamingRules) -> DataFrame:
         .withColumn("tokens", naming.name_tokens(name, is_new, rules))
         .select("ad_name", F.explode(found).alias("problem"), "row_count", "spend")
     )
+
+
+def cost_valued_revenue(records: DataFrame, rules: ActionRules) -> DataFrame:
+    """Per campaign, how much of the extracted purchase revenue is really count times cost."""
+    reported = first_positive_amount(F.col("action_values"), rules.purchase.value_types)
+    revenue, at_cost = F.col("purchases_conversion_value"), F.col("at_cost")
+    return (
+        with_action_values(with_action_counts(records, rules), rules)
+        .withColumn("at_cost", reported.isNull() & (revenue != 0))
+        .groupBy("account_id", "campaign_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(at_cost).alias("records_at_cost"),
+            F.sum(revenue).alias("revenue"),
+            sum_where(at_cost, "purchases_conversion_value").alias("revenue_at_cost"),
+        )
+        .withColumn("share_at_cost", ratio("revenue_at_cost", "revenue"))
+    )
+
+
+def partly_delivered_days(ad_daily: DataFrame) -> DataFrame:
+    """Delivered account-days that lack ads which have rows on the day before and the day after."""
+    by_date = Window.partitionBy("account_id", "ad_id").orderBy("date")
+    skips_a_day = F.datediff(F.lead("date").over(by_date), "date") == 2
+    own_and_skipped = F.array_compact(F.array("date", "skipped_date"))
+    return (
+        ad_daily.where(has_ad_day())
+        .select(*SLICE, "ad_id")
+        .distinct()
+        .withColumn("skipped_date", F.when(skips_a_day, F.date_add("date", 1)))
+        .select("account_id", F.posexplode(own_and_skipped).alias("skipped", "date"))
+        .groupBy(*SLICE)
+        .agg(F.sum(1 - F.col("skipped")).alias("ads_present"), F.sum("skipped").alias("ads_missing"))
+        .where("ads_present > 0 AND ads_missing > 0")
+        .withColumn("missing_share", ratio("ads_missing", F.expr("ads_present + ads_missing")))
+    )
+
+
+def repeat_inflated_winners(fact: DataFrame, rules: WinnerRules) -> DataFrame:
+    """Creatives whose level or its date changes once each ad-day counts only its current row.
+
+    Rows without an ad id or date cannot be restated, and count on both sides.
+    """
+    keyed = current_ad_days(fact, precedence=[*PRECEDENCE, "ad_name"])
+    current = keyed.unionByName(fact.where(~has_ad_day()))
+
+    def levels(rows: DataFrame, side: str) -> DataFrame:
+        return highest_levels(rows, rules).select(
+            "ad_name",
+            F.col("level_num").alias(f"{side}_level"),
+            F.col("achieved_date").alias(f"{side}_date"),
+            F.col("bonus").alias(f"{side}_bonus"),
+        )
+
+    return (
+        levels(fact, "counted")
+        .join(levels(current, "deduplicated"), "ad_name", "full")
+        .fillna(0)
+        .where("counted_level <> deduplicated_level OR NOT counted_date <=> deduplicated_date")
+    )

@@ -80,6 +80,20 @@ def not_yet_queued(
     return candidates.join(queued, list(key), "left_anti")
 
 
+def merge_outcomes(
+    candidates: DataFrame, history: DataFrame, queue: DataFrame, rules: WinnerRules
+) -> DataFrame:
+    """Each candidate with the ``outcome`` that a merge would have: 'reported', 'queued' or 'new'."""
+    candidates = materialize(candidates.select(*QUEUE, "level_num"))
+    unreported = not_yet_reported(candidates, history, rules)
+    new = not_yet_queued(unreported, queue)
+    return (
+        candidates.join(new.select("ad_name", F.lit("new").alias("if_new")), "ad_name", "left")
+        .join(unreported.select("ad_name", F.lit("queued").alias("if_queued")), "ad_name", "left")
+        .select(*QUEUE, F.coalesce("if_new", "if_queued", F.lit("reported")).alias("outcome"))
+    )
+
+
 def known_levels(rules: WinnerRules, *tables: DataFrame) -> DataFrame:
     """Each name's highest level in the queue or history tables, read from both label forms."""
     labels = tables[0].select("ad_name", "winner_type")

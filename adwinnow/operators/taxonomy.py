@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions import naming
-from adwinnow.functions.naming import NAME_FIELDS, NAME_TAGS
+from adwinnow.functions.naming import CAMPAIGN_FIELDS, NAME_FIELDS, NAME_TAGS
 from adwinnow.settings import Settings
 
 
@@ -19,7 +19,7 @@ def with_campaign_taxonomy(rows: DataFrame, campaign: str = "campaign_name") ->
     """Add ``campaign_type`` and ``campaign_format``, the name's second and third token."""
     return (
         rows.withColumn("_tokens", naming.campaign_tokens(F.col(campaign)))
-        .withColumns({"campaign_type": F.get("_tokens", 1), "campaign_format": F.get("_tokens", 2)})
+        .withColumns({name: F.get("_tokens", token) for name, token in CAMPAIGN_FIELDS.items()})
         .drop("_tokens")
     )
 

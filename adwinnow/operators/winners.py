@@ -65,13 +65,7 @@ def outcomes(
     which refunds do not lower), ``milestones`` (the first day in each level reached, lowest level
     first), the ``highest`` of those, its ``level_num`` (0 for none) and any ``extra`` aggregates.
     """
-    day = F.struct(
-        "level_num",
-        F.col("date").alias("achieved_date"),
-        F.col("lifetime_spend").alias("spend_at_level"),
-        F.col("lifetime_revenue").alias("revenue_at_level"),
-        F.col("lifetime_conversions").alias("conversions_at_level"),
-    )
+    day = _as_milestone()
     first_days = [F.min(F.when(F.col("level_num") == level, day)) for level in rules.levels]
     totals = rated.groupBy(*keys).agg(
         *money_sums("spend", "revenue"),
@@ -104,6 +98,12 @@ def milestone_columns(milestone: Column) -> list[Column]:
     ]
 
 
+def qualifying_days(fact: DataFrame, rules: WinnerRules) -> DataFrame:
+    """Every day on which a creative qualified, with the level and its cumulative figures."""
+    qualifying = rated_days(fact, rules).where(F.col("level_num").isNotNull())
+    return qualifying.select("ad_name", *milestone_columns(_as_milestone()))
+
+
 def milestones(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """The first qualifying day of each creative in each level."""
     reached = _winner_outcomes(fact, rules, CREATIVE).withColumn("step", F.explode("milestones"))
@@ -184,6 +184,15 @@ def level_changes(names: DataFrame, before: DataFrame, after: DataFrame) -> Data
     )
 
 
+def _as_milestone() -> Column:
+    """A row of ``rated_days`` as a struct that, within a level, sorts by date."""
+    return F.expr(
+        """struct(level_num, date AS achieved_date, lifetime_spend AS spend_at_level,
+                  lifetime_revenue AS revenue_at_level,
+                  lifetime_conversions AS conversions_at_level)"""
+    )
+
+
 def _winner_outcomes(fact: DataFrame, rules: WinnerRules, keys: Sequence[str]) -> DataFrame:
     qualifying = rated_days(fact, rules, keys).where(F.col("level_num").isNotNull())
     return outcomes(qualifying, rules, keys=keys)

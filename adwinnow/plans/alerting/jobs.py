@@ -58,6 +58,27 @@ def fill_outbox(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
     return pending
 
 
+def winner_candidates(
+    spark: SparkSession,
+    data_dir: DataDir,
+    settings: Settings = DEFAULTS,
+    fact_table: str | None = None,
+) -> DataFrame:
+    """A dry run of the merge: every winner as a queue row, and whether it would be inserted.
+
+    ``outcome`` is 'reported', 'queued' or 'new'. No table is changed.
+    """
+    rules = settings.winners
+    fact = read_fact(spark, data_dir, settings, fact_table)
+    thumbnails = read_thumbnails(spark, data_dir)
+    return queue.merge_outcomes(
+        queue.queue_rows(highest_levels(fact, rules), fact, thumbnails, settings),
+        read_table(spark, data_dir, HISTORY_TABLE),
+        read_table(spark, data_dir, QUEUE_TABLE),
+        rules,
+    )
+
+
 def enqueue_new_winners(
     spark: SparkSession,
     data_dir: DataDir,

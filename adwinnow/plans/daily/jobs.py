@@ -13,10 +13,11 @@ from adwinnow.operators.fact import build_fact
 from adwinnow.operators.raw_layer import failover
 from adwinnow.operators.thumbnails import thumbnail_lookup
 from adwinnow.plans.alerting.jobs import QUEUE_TABLE, fill_outbox, merge_winners
-from adwinnow.plans.ingestion.jobs import load_fallback, month_to_date
+from adwinnow.plans.ingestion.jobs import load_fallback
+from adwinnow.plans.inputs import month_to_date
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.stored import WRITE
-from adwinnow.sources.tables import DataDir, check_tables, enabled_accounts, read_table
+from adwinnow.sources.tables import DataDir, check_tables, read_table
 from adwinnow.sources.warehouse import MONTH, Warehouse
 
 # A stage returns the rows that it wrote and, if there is anything to report, a note.
@@ -43,7 +44,7 @@ class DailyRun:
                 self._run_and_record(stage, label)
 
     def fallback_load(self) -> StageResult:
-        request = month_to_date(enabled_accounts(self.spark, self.data_dir), self.settings)
+        request = month_to_date(self.spark, self.data_dir, self.settings)
         loaded_at = utc_midnight(self.settings.today)
         load = load_fallback(
             self.warehouse, self.data_dir, request, self.settings, loaded_at, self.label

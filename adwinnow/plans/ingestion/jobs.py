@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adwinnow.operators import creatives, fetches, insights, pages, raw_layer
 from adwinnow.operators.fetches import FetchRequest
+from adwinnow.plans.inputs import month_to_date
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.tables import (
     DataDir,
@@ -65,10 +66,6 @@ def load_fallback(
     return FallbackLoad(written.drop("ingest_seq"), blocked_by)
 
 
-def month_to_date(accounts: Sequence[str], settings: Settings) -> FetchRequest:
-    return FetchRequest(accounts, settings.month_start, settings.today)
-
-
 def fallback_extract_load(
     spark: SparkSession,
     data_dir: DataDir,
@@ -168,7 +165,7 @@ def missing_account_days(
     spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Days of the month to date for which an enabled account's range fetch returned nothing."""
-    request = month_to_date(enabled_accounts(spark, data_dir), settings)
+    request = month_to_date(spark, data_dir, settings)
     return fetches.missing_day_report(_records(spark, data_dir), request)
 
 
@@ -176,7 +173,7 @@ def backfill_missing_days(
     spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The month's range fetches without repeats, completed by refetches of wholly missing days."""
-    request = month_to_date(enabled_accounts(spark, data_dir), settings)
+    request = month_to_date(spark, data_dir, settings)
     kept = fetches.backfill(_records(spark, data_dir), request)
     return kept.select("ingest_seq", "account_id", "ad_id", "day", "amount_spent", "backfilled")
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adwinnow.operators.fact import fact_rows, with_fact_names
+from adwinnow.operators.fetches import FetchRequest
 from adwinnow.operators.hierarchy import current_hierarchy
 from adwinnow.operators.thumbnails import thumbnail_lookup
 from adwinnow.settings import Settings
 from adwinnow.sources.stored import StoredTable
-from adwinnow.sources.tables import DataDir, read_table
+from adwinnow.sources.tables import DataDir, enabled_accounts, read_table
 
 
 def read_import(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -34,3 +35,8 @@ def read_hierarchy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return current_hierarchy(
         *(read_table(spark, data_dir, name) for name in ("ads", "adsets", "campaigns"))
     )
+
+
+def month_to_date(spark: SparkSession, data_dir: DataDir, settings: Settings) -> FetchRequest:
+    """The fallback's usual request: the enabled accounts, from the start of the month to today."""
+    return FetchRequest(enabled_accounts(spark, data_dir), settings.month_start, settings.today)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwinnow.operators import alerts, hierarchy, quality
-from adwinnow.plans.inputs import read_fact, read_hierarchy
+from adwinnow.operators.fetches import backfill
+from adwinnow.operators.insights import with_base_metrics
+from adwinnow.plans.inputs import month_to_date, read_fact, read_hierarchy
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.tables import DataDir, read_table, use_all_cores
 from adwinnow.sources.warehouse import Warehouse
@@ -62,3 +64,24 @@ def reported_winner_audit(
     """The alert history against today's data: repeats, bad labels and unsupported levels."""
     history = read_table(spark, data_dir, "reported_winners")
     return alerts.audit_history(history, read_fact(spark, data_dir, settings), settings.winners)
+
+
+def cost_valued_revenue(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much of each campaign's fallback revenue is cost, standing in for unreported values."""
+    records = with_base_metrics(read_table(spark, data_dir, "insights"))
+    request = month_to_date(spark, data_dir, settings)
+    return quality.cost_valued_revenue(backfill(records, request), settings.actions)
+
+
+def partly_delivered_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Account-days on which the connector skipped running ads. Failover never tops those up."""
+    return quality.partly_delivered_days(read_table(spark, data_dir, "ad_daily"))
+
+
+def repeat_inflated_winners(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Winners whose level, date or bonus is owed to repeated and restated import rows."""
+    return quality.repeat_inflated_winners(read_fact(spark, data_dir, settings), settings.winners)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adwinnow.operators import hierarchy, kpis, sketches, trends
@@ -22,6 +24,17 @@ def campaign_period_kpis(
     return Warehouse(spark, output_dir).publish("campaign_period_kpis", series, partition_by="grain")
 
 
+def performance_breakdown(
+    spark: SparkSession,
+    data_dir: DataDir,
+    settings: Settings = DEFAULTS,
+    grain: str = "week",
+    dimensions: Sequence[str] = ("account_id", "campaign_type", "angle"),
+) -> DataFrame:
+    """The standard ratios by day, week or month and any hierarchy or taxonomy columns."""
+    return kpis.breakdown(read_fact(spark, data_dir, settings), settings, grain, dimensions)
+
+
 def taxonomy_monthly_kpis(
     spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:

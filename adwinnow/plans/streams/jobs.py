@@ -12,7 +12,7 @@ from adwinnow.operators.fetches import FetchRequest
 from adwinnow.plans.alerting.jobs import HISTORY_TABLE, QUEUE_TABLE
 from adwinnow.plans.inputs import read_thumbnails
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.tables import DataDir, enabled_accounts, read_table
+from adwinnow.sources.tables import DataDir, enabled_accounts
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import materialize
 from adwinnow.streaming.acknowledgements import AcknowledgementStream
@@ -92,11 +92,10 @@ def stream_sync_monitor(
 def stream_alert_acknowledgements(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Track each alert's attempts and deliveries, and take delivered alerts out of the queue."""
+    """Track each alert's attempts and deliveries, and move delivered alerts to the history."""
     warehouse = Warehouse(spark, output_dir)
-    stream = AcknowledgementStream(
-        warehouse, warehouse.copy_of(data_dir, QUEUE_TABLE), read_table(spark, data_dir, QUEUE_TABLE)
-    )
+    queue, history = (warehouse.copy_of(data_dir, name) for name in (QUEUE_TABLE, HISTORY_TABLE))
+    stream = AcknowledgementStream(warehouse, queue, history)
     _catch_up(stream, data_dir, batches)
     return stream.states.read()
 

@@ -57,6 +57,13 @@ def lifetime_totals(
     )
 
 
+def qualifying_days(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every day on which a creative met the winner rule, to see how long it held each level."""
+    return winners.qualifying_days(read_fact(spark, data_dir, settings), settings.winners)
+
+
 def winner_milestones(
     spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -40,9 +40,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._root).isFile()
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._root).getLength()
-
     def set_modified(self, name: str, epoch_seconds: int) -> None:
         self._files.setTimes(self._child(name), epoch_seconds * 1000, -1)
 

@@ -172,7 +172,9 @@ class KeyedTable:
     def labels(self) -> list[str]:
         return self._changes.labels()
 
-    def upsert(self, rows: DataFrame, label: str, remove_where: Column | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, remove_where: Column | None = None
+    ) -> int:
         """Store one row per key, at most once per label. Rows that meet ``remove_where`` delete."""
         if self.exists() and len(self._changes._live_writes()) >= self.compact_after:
             self._changes.replace(self.read().withColumn(_REMOVED, F.lit(False)))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adwinnow.operators.alerts import ALERT, is_delivery, names_an_alert
+from adwinnow.sources.schemas import QUEUE
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.streaming.batches import TableStream, drain
 
 
 class AcknowledgementStream(TableStream):
-    """Keeps the ``states`` of alerts, and takes delivered ones out of the stored queue.
+    """Keeps the ``states`` of alerts, and moves delivered ones from the queue to the history.
 
     Attempts can be logged again days later, so Spark's state store remembers every attempt; that
     is a few short rows per alert.
@@ -24,24 +25,22 @@ class AcknowledgementStream(TableStream):
     columns = (*ALERT, "status", "sent_at")
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse, queue: StoredTable, queued: DataFrame) -> None:
+    def __init__(self, warehouse: Warehouse, queue: StoredTable, history: StoredTable) -> None:
         super().__init__(warehouse)
         self.queue = queue
-        self.queued = queued.where(names_an_alert()).select(*ALERT).distinct()
+        self.history = history
         self.states = warehouse.keyed("alert_states", ALERT)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Also gives the queued alerts that have no state yet the state 'waiting'."""
+        queued = self._queued()
+        if self.states.exists():
+            queued = queued.join(self.states.read(), ALERT, "left_anti")
         never, none = F.lit(None).cast("timestamp"), F.lit(0).cast("long")
-        waiting = self.queued.withColumns(
-            {
-                "was_queued": F.lit(True),
-                "attempts": none,
-                "deliveries": none,
-                "first_attempt_at": never,
-                "delivered_at": never,
-            }
+        waiting = queued.withColumns(
+            {"attempts": none, "deliveries": none, "first_attempt_at": never, "delivered_at": never}
         )
-        self.states.upsert(_with_state(waiting), "queued")
+        self.states.upsert(_with_state(waiting.withColumn("was_queued", F.lit(True))))
         return super().start(rows, every)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -61,12 +60,24 @@ class AcknowledgementStream(TableStream):
     def apply(self, batch: DataFrame, label: str) -> None:
         if label in self.states.labels():
             drain(batch)
-        queued = self.queued.withColumn("was_queued", F.lit(True))
-        marked = batch.join(queued, ALERT, "left").fillna({"was_queued": False})
+        ever_queued = self.states.read().where("was_queued").select(*ALERT).union(self._queued())
+        marks = ever_queued.distinct().withColumn("was_queued", F.lit(True))
+        marked = batch.join(marks, ALERT, "left").fillna({"was_queued": False})
         changed = self.states.read_write(self.states.upsert(_with_state(marked), label))
+        delivered = changed.where(F.col("deliveries") > 0).select(*ALERT, "delivered_at")
+
         queue = self.queue.read()
-        pending = queue.join(changed.where(F.col("deliveries") > 0), ALERT, "left_anti")
-        self.queue.replace(pending.select(*queue.columns), label)
+        moved = (
+            queue.join(delivered, ALERT)
+            .distinct()
+            .join(self.history.read().select(*ALERT).distinct(), ALERT, "left_anti")
+            .select(*QUEUE, F.col("delivered_at").alias("reported_at"))
+        )
+        self.history.append(moved, label)
+        self.queue.replace(queue.join(delivered, ALERT, "left_anti").select(*QUEUE), label)
+
+    def _queued(self) -> DataFrame:
+        return self.queue.read().where(names_an_alert()).select(*ALERT).distinct()
 
 
 def _with_state(tallies: DataFrame) -> DataFrame:

@@ -7,10 +7,14 @@ import math
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from adwinnow.plans.catalog import expected_sql, jobs
+from adwinnow.sources.files import Folder
 from adwinnow.sources.schemas import TABLES
 
 
@@ -46,6 +50,38 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def keyed(rows, *key: str) -> dict:
+    """A DataFrame's rows by a key that must be unique."""
+    collected = rows.collect()
+    by_key = {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in collected}
+    assert len(by_key) == len(collected)
+    return by_key
+
+
+def values(rows, *columns: str) -> list:
+    """A DataFrame's values in its order: plain for one column, tuples for several."""
+    return [row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect()]
+
+
+class Stopped(Exception):
+    """Stands for a lost cluster."""
+
+
+@contextmanager
+def stopping_at(table: str, write: int = 1):
+    """Expect a job to be stopped when it has written, but not finished, a table's nth write."""
+    create_text = Folder.create_text
+
+    def stop_or_create(folder, name, text):
+        if str(folder._child(name)).endswith(f"/{table}/_finished/{write}.json"):
+            raise Stopped("stopped on purpose")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", stop_or_create):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 @contextmanager
 def session_options(spark, options: dict[str, str]):
     before = {name: spark.conf.get(name) for name in options}
