@@ -1 +1,6 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Expressions, all built from Spark's own functions.
+
+The large ones (``parsing``, ``actions``, ``naming``) take and return Spark SQL text, for
+``selectExpr`` or ``expr``. That reaches the JVM in one call, where the same tree of ``Column``
+objects takes thousands, and seconds. The others take column names or ``Column`` objects.
+"""

@@ -7,53 +7,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from adwinnow.functions.measures import MONEY, zero_if_null
+from adwinnow.functions.measures import MONEY
 from adwinnow.functions.parsing import parse_integer, parse_money, parse_number
+from adwinnow.functions.sql_text import quoted, quoted_list
 
 
-def values_of(entries: Column, types: Sequence[str]) -> Column:
+def values_of(entries: str, types: Sequence[str]) -> str:
     """The texts of the entries of these types, in list order."""
-    return F.filter(entries, lambda entry: entry["action_type"].isin(*types))["value"]
+    return f"filter({entries}, entry -> entry.action_type IN {quoted_list(types)}).value"
 
 
-def first_count(entries: Column, types_by_priority: Sequence[str]) -> Column:
+def first_count(entries: str, types_by_priority: Sequence[str]) -> str:
     """The first non-zero count among the types, else 0. Only a type's first entry is read."""
-    types, values = entries["action_type"], entries["value"]
-    *preferred, last = (
-        parse_integer(F.get(values, F.array_position(types, name).cast("int") - 1))
-        for name in types_by_priority
-    )
-    return F.coalesce(*map(F.nullifzero, preferred), last, F.lit(0))
+
+    def count(action_type: str) -> str:
+        position = f"array_position({entries}.action_type, {quoted(action_type)})"
+        return parse_integer(f"get({entries}.value, int({position}) - 1)")
+
+    *preferred, last = map(count, types_by_priority)
+    return f"coalesce({''.join(f'nullif({one}, 0), ' for one in preferred)}{last}, 0)"
 
 
-def first_positive_amount(entries: Column, types: Sequence[str]) -> Column:
+def first_positive_amount(entries: str, types: Sequence[str]) -> str:
     """The first readable amount above zero among entries of these types, else null."""
-    amounts = F.transform(values_of(entries, types), parse_money)
-    return F.get(F.filter(amounts, lambda amount: amount > 0), 0)
+    amounts = f"transform({values_of(entries, types)}, text -> {parse_money('text')})"
+    return f"get(filter({amounts}, amount -> amount > 0), 0)"
 
 
-def amount_at_cost(count: Column, costs: Column, types: Sequence[str]) -> Column:
+def amount_at_cost(count: str, costs: str, types: Sequence[str]) -> str:
     """A positive count times the first readable cost, to the cent; a missing cost reads as 0."""
-    amounts = F.transform(
-        values_of(costs, types), lambda text: parse_money(F.coalesce(text, F.lit("0")))
-    )
-    product = count.cast("decimal(11,0)") * F.get(F.array_compact(amounts), 0)
-    return F.when(count > 0, F.bround(product, 2).try_cast(MONEY))
+    read = f"text -> if(text IS NULL, 0, {parse_money('text')})"
+    cost = f"get(array_compact(transform({values_of(costs, types)}, {read})), 0)"
+    product = f"bround(cast({count} AS decimal(11, 0)) * {cost}, 2)"
+    return f"CASE WHEN {count} > 0 THEN try_cast({product} AS {MONEY}) END"
 
 
-def integer_total(texts: Column) -> Column:
+def integer_total(texts: str) -> str:
     """The sum of the integers among the texts; 0 for a null or empty array."""
-    start = F.lit(0).cast("long")
-    return zero_if_null(
-        F.aggregate(texts, start, lambda total, text: total + zero_if_null(parse_integer(text)))
-    )
+    return _total(texts, parse_integer("text"), "0L")
 
 
-def number_total(texts: Column) -> Column:
+def number_total(texts: str) -> str:
     """The sum of the readable numbers among the texts; 0 for a null or empty array."""
-    return zero_if_null(
-        F.aggregate(texts, F.lit(0.0), lambda total, text: total + zero_if_null(parse_number(text)))
-    )
+    return _total(texts, parse_number("text"), "0D")
+
+
+def _total(texts: str, term: str, zero: str) -> str:
+    return f"coalesce(aggregate({texts}, {zero}, (total, text) -> total + coalesce({term}, 0)), 0)"

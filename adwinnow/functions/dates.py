@@ -15,21 +15,20 @@ def utc_midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
-def utc_date(moment: Column | str) -> Column:
-    days = F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+def utc_date(moment: str) -> Column:
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({moment}) / {_SECONDS_PER_DAY})))")
 
 
-def week_start(day: Column | str) -> Column:
+def week_start(day: str) -> Column:
     """The Sunday on or before the day."""
-    return F.date_sub(day, F.dayofweek(day) - 1)
+    return F.expr(f"date_sub({day}, dayofweek({day}) - 1)")
 
 
-def month_start(day: Column | str) -> Column:
+def month_start(day: str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_label(day: Column | str) -> Column:
+def month_label(day: str) -> Column:
     """The day's month as 'YYYY-MM'."""
     return F.substring_index(month_start(day).cast("string"), "-", 2)
 
@@ -46,6 +45,6 @@ def days_from_to(first_day: date, last_day: date) -> Column:
     return F.sequence(F.lit(first_day), F.lit(last_day))
 
 
-def is_late(synced_at: Column | str, report_day: Column | str) -> Column:
+def is_late(synced_at: str, report_day: str) -> Column:
     """Whether a row was delivered more than one calendar day after the day it reports on."""
     return F.datediff(utc_date(synced_at), report_day) > 1

@@ -30,16 +30,16 @@ def zero_if_null(value: Column | str) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """Each column's sum under its own name; null if it has only nulls."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def money_sums(*names: str) -> list[Column]:
     """Like ``sums``, but a sum of sums keeps the type of a sum instead of widening further."""
-    return [F.sum(name).cast(MONEY_SUM).alias(name) for name in names]
+    return [F.expr(f"cast(sum({name}) AS {MONEY_SUM}) AS {name}") for name in names]
 
 
 def sums_or_zero(*names: str) -> list[Column]:
-    return [zero_if_null(F.sum(name)).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
 def sum_where(condition: Column, name: str) -> Column:
@@ -71,4 +71,4 @@ def standard_ratios() -> dict[str, Column]:
 
 
 def _as_double(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.expr(f"double({value})") if isinstance(value, str) else value.cast("double")

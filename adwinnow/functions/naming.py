@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from adwinnow.functions.text import ascii_lower, ascii_upper, null_if_empty, split_at, strip
-from adwinnow.settings import Convention, NamingRules
+from adwinnow.functions.sql_text import quoted
+from adwinnow.functions.text import WHITE_SPACE
+from adwinnow.settings import NamingRules
 
 CAMPAIGN_FIELDS = {"campaign_type": 1, "campaign_format": 2}
 NAME_FIELDS = (
@@ -39,53 +38,57 @@ NAME_TAGS = (
 )
 
 
-def campaign_tokens(campaign: Column) -> Column:
-    """A campaign name split at '>' if it has one, else at '-'. Tokens keep their spaces."""
-    name = strip(campaign)
-    return F.when(campaign.contains(">"), split_at(name, ">")).otherwise(split_at(name, "-"))
+def split_at(text: str, delimiter: str) -> str:
+    """All tokens between literal delimiters, empty ones included."""
+    return f"split({text}, {quoted(re.escape(delimiter))})"
 
 
-def is_new_name(name: Column, rules: NamingRules) -> Column:
-    return name.rlike(rules.new_name)
+def campaign_tokens(campaign: str) -> str:
+    """A campaign name split at '>' if it has one, else at '-'. Tokens keep their spaces."""
+    name = f"btrim({campaign}, {quoted(WHITE_SPACE)})"
+    return f"if(contains({campaign}, '>'), {split_at(name, '>')}, {split_at(name, '-')})"
 
 
-def name_tokens(name: Column, is_new: Column, rules: NamingRules) -> Column:
-    new_tokens = split_at(name, rules.new.delimiter)
-    return F.when(is_new, new_tokens).otherwise(split_at(name, rules.old.delimiter))
+def is_new_name(name: str, rules: NamingRules) -> str:
+    return f"({name} RLIKE {quoted(rules.new_name)})"
 
 
-def name_field(field: str, tokens: Column, is_new: Column, rules: NamingRules) -> Column:
-    """The token that holds a field; null if the convention or the name lacks it."""
+def name_tokens(name: str, is_new: str, rules: NamingRules) -> str:
+    new, old = (split_at(name, convention.delimiter) for convention in (rules.new, rules.old))
+    return f"if({is_new}, {new}, {old})"
 
-    def token(convention: Convention) -> Column:
-        position = convention.positions.get(field)
-        return F.lit(None).cast("string") if position is None else F.get(tokens, position)
 
-    return F.when(is_new, token(rules.new)).otherwise(token(rules.old))
+def name_field(field: str, tokens: str, is_new: str, rules: NamingRules) -> str:
+    """The token that holds a field; null if the convention or the name lacks it."""
+    new, old = (convention.positions.get(field, -1) for convention in (rules.new, rules.old))
+    return f"get({tokens}, if({is_new}, {new}, {old}))"
 
 
-def tag(name: Column, pattern: str) -> Column:
+def tag(name: str, pattern: str) -> str:
     """The pattern's leftmost match in any ASCII case, upper-cased; null without one."""
-    return ascii_upper(null_if_empty(F.regexp_extract(name, f"(?i){pattern}", 1)))
+    match = f"nullif(regexp_extract({name}, {quoted('(?i)' + pattern)}, 1), '')"
+    return f"translate({match}, '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
-def strategist_by_code(name: Column, rules: NamingRules) -> Column:
+def strategist(name: str, otherwise: str, rules: NamingRules) -> str:
+    """The label of the first listed code that the name contains."""
     labels = [
-        F.when(name.rlike(f"(?i){re.escape(code)}"), label)
+        f"CASE WHEN {name} RLIKE {quoted('(?i)' + re.escape(code))} THEN {quoted(label)} END"
         for code, label in rules.strategists.items()
     ]
-    return F.coalesce(*labels, F.lit(None).cast("string"))
+    return f"coalesce({', '.join([*labels, otherwise])})"
 
 
-def launch_date(name: Column, year: int, rules: NamingRules) -> Column:
+def launch_date(name: str, year: int, rules: NamingRules) -> str:
     """The start of the name's week, week 1 starting on 1 January; null beyond the calendar."""
     new_year = date(year, 1, 1)
     last_week = (date.max - new_year).days // 7 + 1
-    week = null_if_empty(F.regexp_extract(name, rules.launch_week, 1)).try_cast("int")
-    return F.when(week <= last_week, F.date_add(F.lit(new_year), (week - 1) * 7))
+    week = f"try_cast(nullif(regexp_extract({name}, {quoted(rules.launch_week)}, 1), '') AS int)"
+    return f"CASE WHEN {week} <= {last_week} THEN date_add(DATE '{new_year}', ({week} - 1) * 7) END"
 
 
-def canonical_name(name: Column) -> Column:
+def canonical_name(name: str) -> str:
     """The name without differences in ASCII case and spacing or trailing ' - Copy N' suffixes."""
-    evenly_spaced = F.trim(F.regexp_replace(ascii_lower(name), r"[ \t\r\n]+", " "))
-    return F.regexp_replace(evenly_spaced, r"(?: - copy(?: [0-9]+)?)++\z", "")
+    lowered = f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    evenly_spaced = rf"trim(regexp_replace({lowered}, r'[ \t\r\n]+', ' '))"
+    return rf"regexp_replace({evenly_spaced}, r'(?: - copy(?: [0-9]+)?)++\z', '')"

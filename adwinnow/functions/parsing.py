@@ -6,77 +6,73 @@ the form of the text.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from adwinnow.functions.dates import utc_date
 from adwinnow.functions.measures import MONEY
+from adwinnow.functions.sql_text import quoted
 
-_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_INTEGER = r"\A *([+-]?[0-9]{1,11}) *\z"
-_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_PLAIN_NUMBER = quoted(r"\A-?[0-9]{1,11}(?:\.[0-9]*)?\z")
+_NUMBER = quoted(r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z")
+_INTEGER = quoted(r"\A *([+-]?[0-9]{1,11}) *\z")
+_DAY = quoted(r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z")
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _ZONE = r"Z|[+-](?:(?:0[0-9]|1[0-7]):?[0-5][0-9]|18:?00)"
-_MOMENT = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]{_TIME}(?:{_ZONE})?)?\z"
-
-_DATE_LENGTH = len("yyyy-MM-dd")
-_TOO_LARGE = 1e11
-_TOO_SMALL_FOR_MONEY = 1e-7
+_MOMENT = quoted(rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]{_TIME}(?:{_ZONE})?)?\z")
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> str:
     """Whether the text is an ASCII decimal number below 10^11 in magnitude."""
-    return text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < _TOO_LARGE)
+    return f"({text} RLIKE {_PLAIN_NUMBER} OR {_is_number_below(text, 1e11)})"
 
 
-def is_integer(text: Column) -> Column:
+def is_integer(text: str) -> str:
     """Whether the text is an optional sign and 1 to 11 digits; '3.0' is not."""
-    return text.rlike(_INTEGER)
+    return f"({text} RLIKE {_INTEGER})"
 
 
-def parse_number(text: Column) -> Column:
-    return F.when(is_number(text), text.try_cast("double"))
+def parse_number(text: str) -> str:
+    return f"CASE WHEN {is_number(text)} THEN try_cast({text} AS double) END"
 
 
-def parse_money(text: Column) -> Column:
+def parse_money(text: str) -> str:
     """The number, rounded half up to six places without passing through a float."""
-    # Rescaling a value like '1e-999999999' as a decimal would take minutes.
-    negligible = F.abs(text.try_cast("double")) < _TOO_SMALL_FOR_MONEY
-    return F.when(is_number(text), F.when(negligible, "0").otherwise(text).try_cast(MONEY))
+    # Rescaling a tiny value like '1e-999999999' as a decimal would take minutes.
+    return f"""try_cast(CASE WHEN {text} RLIKE {_PLAIN_NUMBER} THEN {text}
+                             WHEN {_is_number_below(text, 1e-7)} THEN '0'
+                             WHEN {_is_number_below(text, 1e11)} THEN {text} END AS {MONEY})"""
 
 
-def parse_integer(text: Column) -> Column:
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("long")
+def parse_integer(text: str) -> str:
+    return f"try_cast(regexp_extract({text}, {_INTEGER}, 1) AS bigint)"
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: str) -> str:
     """The first ten characters as year-month-day; a time or zone after them is ignored."""
-    day = F.substring(text, 1, _DATE_LENGTH)
-    return F.when(day.rlike(_DAY), day.try_cast("date"))
+    day = f"substring({text}, 1, 10)"
+    return f"CASE WHEN {day} RLIKE {_DAY} THEN try_cast({day} AS date) END"
 
 
-def parse_moment(text: Column) -> Column:
+def parse_moment(text: str) -> str:
     """An ISO date with optional time and zone. Without a zone it is UTC in any session."""
-    suffix = (
-        F.when(F.length(text) == _DATE_LENGTH, "T00:00:00Z")
-        .when(F.substr(text, F.lit(_DATE_LENGTH + 1)).rlike("[Z+-]"), "")
-        .otherwise("Z")
-    )
-    return F.when(text.rlike(_MOMENT), F.concat(text, suffix).try_cast("timestamp"))
+    return f"CASE WHEN {text} RLIKE {_MOMENT} THEN {_checked_moment(text)} END"
 
 
-def is_moment_by(text: Column, last_day: date) -> Column:
-    """Whether the text is a readable moment on or before a UTC day.
+def is_moment_by(text: str, last_day: date) -> str:
+    """Whether the text is a readable moment on or before a UTC day; null if it is unreadable.
 
-    A zone moves the date by one day at most, so the costly full parse is only needed for moments
-    written on that day or the next.
+    A zone moves the date by one day at most, so earlier dates need no costly parse of the rest.
     """
-    days_after = F.datediff(F.substring(text, 1, _DATE_LENGTH).try_cast("date"), F.lit(last_day))
-    return F.when(
-        text.rlike(_MOMENT),
-        F.when(days_after < 0, True).when(
-            days_after <= 1, utc_date(parse_moment(text)) <= F.lit(last_day)
-        ),
-    )
+    next_day = last_day + timedelta(days=1)
+    return f"""CASE WHEN {text} RLIKE {_MOMENT} THEN
+                   try_cast(substring({text}, 1, 10) AS date) < DATE '{last_day}'
+                   OR {_checked_moment(text)} < TIMESTAMP '{next_day} 00:00:00Z' END"""
+
+
+def _is_number_below(text: str, magnitude: float) -> str:
+    return f"({text} RLIKE {_NUMBER} AND abs(try_cast({text} AS double)) < {magnitude:e})"
+
+
+def _checked_moment(text: str) -> str:
+    zone = f"""CASE WHEN octet_length({text}) = 10 THEN 'T00:00:00Z'
+                    WHEN substring({text}, 20) RLIKE '[Z+-]' THEN '' ELSE 'Z' END"""
+    return f"try_cast({text} || {zone} AS timestamp)"

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import operator
-import re
-import string
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property. Spark's trim only removes plain spaces.
-_WHITE_SPACE = (
+WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
@@ -20,7 +18,7 @@ _WHITE_SPACE = (
 
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -33,21 +31,8 @@ def empty_if_null(text: Column | str) -> Column:
 
 def is_filled(name: str) -> Column:
     """Whether a column is neither null nor ''. Never null itself."""
-    return F.col(name).isNotNull() & (F.col(name) != "")
-
-
-def split_at(text: Column, delimiter: str) -> Column:
-    """All tokens between literal delimiters, empty ones included."""
-    return F.split(text, re.escape(delimiter))
+    return F.expr(f"{name} IS NOT NULL AND {name} <> ''")
 
 
 def starts_with_any(text: Column, prefixes: Sequence[str]) -> Column:
     return reduce(operator.or_, (text.startswith(prefix) for prefix in prefixes), F.lit(False))
-
-
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def ascii_upper(text: Column) -> Column:
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)

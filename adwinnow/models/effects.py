@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -61,9 +62,8 @@ def trait_effects(observed: DataFrame, min_names: int = 5, penalty: float = 10.0
     direct = len(common) <= MAX_DIRECT_EFFECTS
     deviation_of = F.stddev_pop if direct else F.stddev_samp
     size, deviation = observed.agg(F.count("*"), deviation_of("roas")).first()
-    encoder = CountVectorizerModel.from_vocabulary(
-        [trait for trait, _ in common], inputCol="traits", outputCol="features"
-    )
+    traits, names = zip(*common)
+    encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
     model = LinearRegression(
         labelCol="roas",
         regParam=penalty * (deviation or 0.0) / size,
@@ -72,8 +72,12 @@ def trait_effects(observed: DataFrame, min_names: int = 5, penalty: float = 10.0
         tol=1e-15,
         maxIter=2000,
     ).fit(encoder.transform(observed))
-    effects = [
-        (*trait.split("=", 1), names, effect, model.intercept)
-        for (trait, names), effect in zip(common, model.coefficients.toArray().tolist())
-    ]
-    return spark.createDataFrame(effects, _SCHEMA)
+    effects = pa.table({"trait": traits, "name_count": names, "effect": model.coefficients.toArray()})
+    dimension_and_value = F.split("trait", "=", 2)
+    return spark.createDataFrame(effects).select(
+        dimension_and_value[0].alias("dimension"),
+        dimension_and_value[1].alias("value"),
+        "name_count",
+        "effect",
+        F.lit(model.intercept).alias("baseline"),
+    )

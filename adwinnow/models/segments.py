@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +19,7 @@ from adwinnow.settings import Amount
 FEATURES = ("ctr", "cpm", "hook_rate", "roas")
 
 # Poor local optima are common among few points and rare among many.
-FEW_POINTS, STARTS_FOR_FEW, STARTS_FOR_MANY = 400, 10, 2
+FEW_POINTS, STARTS_FOR_FEW, STARTS_FOR_MANY = 400, 10, 3
 
 
 @dataclass(frozen=True)
@@ -27,19 +30,21 @@ class Segmentation:
     deviations: Sequence[float]
     centres: Sequence[Sequence[float]] = ()
 
-    def scaled(self) -> list[Column]:
-        return [
+    def scaled(self) -> Column:
+        """A profile as an array of standardised features; a constant feature is 0."""
+        features = [
             (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
             for name, mean, deviation in zip(FEATURES, self.means, self.deviations)
         ]
+        return F.array(*features)
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add ``segment``, the number of the nearest centre, to old or new creatives."""
-        point = self.scaled()
-        distances = F.array(
-            *(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres)
-        )
-        return profiles.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
+        squares = "zip_with(point, centre, (x, c) -> (x - c) * (x - c))"
+        distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
+        nearest = f"array_min(transform(centres, (centre, n) -> struct({distance}, n))).n"
+        located = profiles.withColumns({"point": self.scaled(), "centres": F.lit(self.centres)})
+        return located.selectExpr(*profiles.columns, f"bigint({nearest}) AS segment")
 
     def to_row(self, spark: SparkSession) -> DataFrame:
         columns = [F.lit(list(values)).alias(name) for name, values in asdict(self).items()]
@@ -77,9 +82,15 @@ def fit_segments(profiles: DataFrame, segments: int = 5) -> Segmentation:
     if not any(deviations):
         origin = [0.0] * len(FEATURES)
         return Segmentation(means if count else origin, origin, [origin])
-    point = array_to_vector(F.array(*Segmentation(means, deviations).scaled()))
+    point = array_to_vector(Segmentation(means, deviations).scaled())
     points = profiles.select(point.alias("features"))
     starts = STARTS_FOR_FEW if count < FEW_POINTS else STARTS_FOR_MANY
-    runs = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points) for seed in range(starts)]
-    best = min(runs, key=lambda run: run.summary.trainingCost)
-    return Segmentation(means, deviations, sorted(centre.tolist() for centre in best.clusterCenters()))
+
+    @inheritable_thread_target(profiles.sparkSession)
+    def run(seed: int) -> tuple[float, list[list[float]]]:
+        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
+        return model.summary.trainingCost, sorted(map(np.ndarray.tolist, model.clusterCenters()))
+
+    with ThreadPoolExecutor(starts) as pool:
+        _, centres = min(pool.map(run, range(starts)))
+    return Segmentation(means, deviations, centres)

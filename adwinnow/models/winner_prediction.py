@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adwinnow.functions.measures import MONEY_SUM, ratio, sum_where
+from adwinnow.functions.sql_text import columns
 from adwinnow.operators import winners
 from adwinnow.operators.ordering import with_running_sums
 from adwinnow.operators.taxonomy import with_name_attributes
 from adwinnow.settings import Settings
 
 NAME_FEATURES = ("angle", "hook", "awareness")
+EARLY_FEATURES = {
+    "log_spend": "log1p(greatest(early_spend, 0))",
+    "log_revenue": "log1p(greatest(early_revenue, 0))",
+    "log_purchases": "log1p(greatest(early_purchases, 0))",
+    # The 50 damps the return of tiny budgets; the 4 brings it to the scale of the others.
+    "log_return": "4 * log1p(greatest(early_revenue, 0) / (greatest(early_spend, 0) + 50))",
+}
 
 # The penalty on squared weights is shared among the examples: it matters while they are few.
 PENALTY = 30.0
@@ -44,12 +52,16 @@ def labelled_launches(
 
 
 def with_features(launches: DataFrame, settings: Settings) -> DataFrame:
-    """Add the model's inputs. They come from the name and the early sums alone."""
-    return with_name_attributes(launches, settings, NAME_FEATURES).withColumns(_early_features())
+    """Add the ``features`` vector. It comes from the name and the early sums of its own row."""
+    described = with_name_attributes(launches, settings, NAME_FEATURES)
+    hasher = FeatureHasher(inputCols=list(NAME_FEATURES), outputCol="traits", numFeatures=128)
+    assembler = VectorAssembler(inputCols=[*EARLY_FEATURES, "traits"], outputCol="features")
+    encoded = assembler.transform(hasher.transform(described.withColumns(columns(EARLY_FEATURES))))
+    return encoded.select(*launches.columns, "features")
 
 
 def train(examples: DataFrame) -> tuple[PipelineModel, float]:
-    """A logistic regression, and the examples' win rate.
+    """A logistic regression that adds ``win_probability``, and the examples' win rate.
 
     Without examples of both outcomes there is nothing to learn, and the model gives every creative
     the same smoothed rate.
@@ -59,15 +71,11 @@ def train(examples: DataFrame) -> tuple[PipelineModel, float]:
         rate = (wins + 1) / (count + 2)
         statement = f"SELECT *, double({rate}) AS win_probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)]), rate
-    stages = [
-        FeatureHasher(inputCols=list(NAME_FEATURES), outputCol="name_features", numFeatures=128),
-        VectorAssembler(inputCols=[*_early_features(), "name_features"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial", regParam=PENALTY / count, tol=1e-3, predictionCol="win_probability"
-        ),
-    ]
-    labelled = examples.withColumn("label", F.col("won").cast("double"))
-    return Pipeline(stages=stages).fit(labelled), wins / count
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=PENALTY / count, tol=1e-2, predictionCol="win_probability"
+    )
+    fitted = regression.fit(examples.selectExpr("features", "double(won) AS label"))
+    return PipelineModel([fitted]), wins / count
 
 
 def evaluate(scored: DataFrame, win_rate: float) -> DataFrame:
@@ -94,17 +102,3 @@ def evaluate(scored: DataFrame, win_rate: float) -> DataFrame:
         ratio(outranked, F.sum(wins).cast("double") * F.sum(losses)).alias("area_under_roc"),
         F.when(F.col("predictor") != "early_revenue", squared_error).alias("mean_squared_error"),
     )
-
-
-def _early_features() -> dict[str, Column]:
-    spend, revenue, purchases = (
-        F.greatest(F.col(f"early_{name}").cast("double"), F.lit(0.0))
-        for name in ("spend", "revenue", "purchases")
-    )
-    return {
-        "log_spend": F.log1p(spend),
-        "log_revenue": F.log1p(revenue),
-        "log_purchases": F.log1p(purchases),
-        # The 50 damps the return of tiny budgets; the 4 brings it to the scale of the others.
-        "log_return": 4 * F.log1p(revenue / (spend + 50)),
-    }

@@ -18,6 +18,7 @@ from adwinnow.operators.ordering import first_per_key
 from adwinnow.operators.winners import creative_outcomes
 from adwinnow.settings import WinnerRules
 from adwinnow.sources.schemas import QUEUE
+from adwinnow.sources.workspace import materialize
 
 ALERT = ["ad_name", "winner_type"]
 ALERT_DETAILS = (
@@ -79,9 +80,9 @@ def pending_alerts(queue: DataFrame, history: DataFrame, receipts: DataFrame) ->
 
 
 def with_alert_status(queue: DataFrame, history: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Every queue row with its ``alert_status``."""
+    """Every queue row with its ``alert_status``, stored for the two writes that follow."""
     status = alert_status(history, receipts)
-    return join_lookup(queue, status, ALERT, spread_by=["ad_id", "achieved_date", "spend"])
+    return materialize(join_lookup(queue, status, ALERT, spread_by=["ad_id", "achieved_date"]))
 
 
 def rows_to_report(queue_with_status: DataFrame) -> DataFrame:
@@ -94,6 +95,33 @@ def rows_still_pending(queue_with_status: DataFrame) -> DataFrame:
     return queue_with_status.where(_is_pending()).select(*QUEUE)
 
 
+def alert_states(events: DataFrame) -> DataFrame:
+    """Each alert's attempts, deliveries and ``state``.
+
+    ``events`` are receipts, of which equal ones are one attempt, and rows without ``sent_at`` that
+    say an alert was queued.
+    """
+    state = (
+        F.when(F.col("attempts") == 0, "waiting")
+        .when(F.col("deliveries") == 0, "failing")
+        .when(F.col("deliveries") == 1, "delivered")
+        .otherwise("delivered_again")
+    )
+    return (
+        events.select(*ALERT, "status", "sent_at")
+        .distinct()
+        .groupBy(*ALERT)
+        .agg(
+            F.bool_or(F.isnull("sent_at")).alias("was_queued"),
+            F.count("sent_at").alias("attempts"),
+            F.count_if(is_delivery()).alias("deliveries"),
+            F.min("sent_at").alias("first_attempt_at"),
+            F.min(F.when(is_delivery(), F.col("sent_at"))).alias("delivered_at"),
+        )
+        .withColumn("state", state)
+    )
+
+
 def audit_history(history: DataFrame, fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """Judge each reported name and level against today's figures."""
     level = labelled_level(F.col("winner_type"), rules)

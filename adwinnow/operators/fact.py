@@ -50,8 +50,7 @@ def with_fact_names(ad_daily: DataFrame) -> DataFrame:
 
 def is_launched(today: date) -> Column:
     """Whether an import row's ad was created by today, or has no creation time. Never null."""
-    created = F.col("ad_created_time")
-    return F.coalesce(is_moment_by(created, today), created.isNull())
+    return F.expr(f"coalesce({is_moment_by('ad_created_time', today)}, ad_created_time IS NULL)")
 
 
 def fact_rows(ad_daily: DataFrame, today: date) -> DataFrame:
@@ -62,9 +61,8 @@ def fact_rows(ad_daily: DataFrame, today: date) -> DataFrame:
     """
     launched = with_fact_names(ad_daily.where(is_launched(today)))
     age = F.datediff(F.lit(today), utc_date("ad_created_time"))
-    return launched.withColumn(
-        "ad_created_time", parse_moment(F.col("ad_created_time"))
-    ).withColumns(
+    timed = launched.withColumn("ad_created_time", F.expr(parse_moment("ad_created_time")))
+    return timed.withColumns(
         {
             **_own_urls(),
             "adset_created_time": F.col("ad_created_time"),
@@ -79,7 +77,7 @@ def first_created_dates(ad_daily: DataFrame, today: date) -> DataFrame:
 
     An ad repeats its creation time on every day, so each distinct text is parsed only once.
     """
-    earliest = utc_date(F.min(parse_moment(F.col("ad_created_time"))))
+    earliest = utc_date(f"min({parse_moment('ad_created_time')})")
     return (
         ad_daily.select("ad_name", "ad_created_time")
         .distinct()
@@ -121,7 +119,7 @@ def build_fact(
     names = first_created.join(lookup_urls(thumbnails), "ad_name", "left")
     rows = fact_rows(ad_daily, settings.today)
     joined = join_per_name(rows, with_name_attributes(names, settings), count_from=ad_daily)
-    return with_campaign_taxonomy(fill_urls(joined)).select(*FACT_COLUMNS)
+    return with_campaign_taxonomy(fill_urls(joined)).selectExpr(*FACT_COLUMNS)
 
 
 def fill_urls(rows: DataFrame) -> DataFrame:
@@ -181,7 +179,7 @@ def fact_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
         F.count("*").alias("added_rows"),
         F.sum("spend").alias("added_spend"),
         F.min("date").alias("oldest_added_date"),
-        utc_date(F.min("ad_created_time")).alias("first_created_added"),
+        utc_date("min(ad_created_time)").alias("first_created_added"),
     )
     rows_before = zero_if_null("stored_rows")
     first_after = F.least("first_created_before", "first_created_added")
@@ -199,14 +197,22 @@ def fact_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def correct_first_created(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored fact rows with the dates that ``fact_changes`` found, marked ``corrected`` or not."""
-    moved = changes.where(F.col("rows_corrected") > 0).select("ad_name", "first_created_after")
-    correction = {
-        "adset_first_created_time": F.coalesce("first_created_after", "adset_first_created_time"),
-        "corrected": F.col("first_created_after").isNotNull(),
-    }
-    return join_per_name(stored, moved).withColumns(correction).drop("first_created_after")
+def moved_names(changes: DataFrame) -> DataFrame:
+    """The rows of ``fact_changes`` whose stored fact rows have gone stale."""
+    return changes.where(F.col("rows_corrected") > 0).select("ad_name", "first_created_after")
+
+
+def correct_first_created(stored: DataFrame, moved: DataFrame) -> DataFrame:
+    """Stored fact rows with the new earliest creation dates of the ``moved_names``."""
+    joined = join_lookup(stored, moved, ["ad_name"], ["ad_id", "date"], match_nulls=True)
+    corrected = F.coalesce("first_created_after", "adset_first_created_time")
+    return joined.withColumn("adset_first_created_time", corrected).drop("first_created_after")
+
+
+def stale_partitions(stored: DataFrame, moved: DataFrame, partition: str) -> DataFrame:
+    """The partitions of the stored fact table that hold rows of the ``moved_names``."""
+    placed = stored.select(F.col("ad_name").alias("stored_name"), partition).distinct()
+    return placed.join(moved, F.col("stored_name").eqNullSafe(F.col("ad_name")), "left_semi")
 
 
 def _own_urls() -> dict[str, Column]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adwinnow.functions.dates import days_from_to
 from adwinnow.functions.measures import zero_if_null
 from adwinnow.functions.text import null_if_empty
-from adwinnow.operators.joins import MAX_BROADCAST_ROWS
+from adwinnow.operators.joins import BYTES_PER_ENTRY, broadcast_within_bound
 from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.workspace import materialize
 
@@ -32,8 +32,8 @@ class FetchRequest:
     last_day: date
 
     @property
-    def account_days(self) -> int:
-        return len(self.accounts) * ((self.last_day - self.first_day).days + 1)
+    def day_count(self) -> int:
+        return (self.last_day - self.first_day).days + 1
 
 
 def date_spine(spark: SparkSession, request: FetchRequest) -> DataFrame:
@@ -94,8 +94,8 @@ def backfill(records: DataFrame, request: FetchRequest) -> DataFrame:
     A partly loaded day is never topped up. ``backfilled`` marks the added records.
     """
     gaps = missing_days(records, request).withColumnRenamed("day", "refetch_day")
-    if request.account_days <= MAX_BROADCAST_ROWS:
-        gaps = F.broadcast(gaps)
+    bytes_per_day = sum(len(account) + BYTES_PER_ENTRY for account in request.accounts)
+    gaps = broadcast_within_bound(gaps, request.day_count * bytes_per_day)
     requested = _requested(records, request)
     ranged = requested.where(_is_range_record(request.first_day, request.last_day))
     refetched = requested.where(F.coalesce("day", "refetch_day") == F.col("refetch_day")).join(

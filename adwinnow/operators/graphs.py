@@ -7,13 +7,15 @@ hubs with millions of neighbours are both safe. Every pass is stored in the shar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.functions.measures import zero_if_null
+from adwinnow.functions.measures import sums
+from adwinnow.functions.sql_text import columns
 from adwinnow.operators.joins import join_lookup
-from adwinnow.sources.workspace import materialize, materialize_counting
+from adwinnow.sources.workspace import materialize, materialize_summing
 
 
 def trace_forest(nodes: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
@@ -31,12 +33,12 @@ def trace_forest(nodes: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     # ``root`` is the ancestor ``span`` steps up, or the true root if that is nearer. Depths have
     # no gaps, so a pass that brings no node to its root leaves only loops.
     span, climbing_before = 1, None
-    state, climbing = materialize_counting(nodes.withColumns(start), depth == span)
+    state, climbing = materialize_summing(nodes.withColumns(start), depth == span)
     while climbing not in (0, climbing_before):
         summed = _add_descendants(state, span, measures) if measures else state
         doubled = _double_pointers(summed, state, span)
         span, climbing_before = span * 2, climbing
-        state, climbing = materialize_counting(doubled, depth == span)
+        state, climbing = materialize_summing(doubled, depth == span)
 
     arrived = depth < span
     return state.withColumns(
@@ -45,12 +47,9 @@ def trace_forest(nodes: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
 
 
 def _double_pointers(nodes: DataFrame, pointers: DataFrame, span: int) -> DataFrame:
-    onward = pointers.select(
-        F.col("node").alias("via"), F.col("root").alias("next_root"), F.col("depth").alias("steps")
-    )
+    onward = pointers.selectExpr("node AS via", "root AS next_root", "depth AS steps")
     # Nodes that have arrived look themselves up, which keeps them from crowding on their root.
-    is_climbing = F.col("depth") == span
-    via = F.when(is_climbing, F.col("root")).otherwise(F.col("node"))
+    via = F.expr(f"if(depth = {span}, root, node)")
     joined = join_lookup(
         nodes.withColumn("via", via),
         onward,
@@ -59,33 +58,26 @@ def _double_pointers(nodes: DataFrame, pointers: DataFrame, span: int) -> DataFr
         count_from=pointers.withColumn("via", via),
     )
     moved = {
-        "root": F.coalesce("next_root", "root"),
-        "depth": F.col("depth") + zero_if_null(F.when(is_climbing, F.col("steps"))),
+        "root": "coalesce(next_root, root)",
+        "depth": f"if(depth = {span}, depth + coalesce(steps, 0), depth)",
     }
-    return joined.withColumns(moved).drop("via", "next_root", "steps")
+    return joined.withColumns(columns(moved)).drop("via", "next_root", "steps")
 
 
 def _add_descendants(state: DataFrame, span: int, measures: Sequence[str]) -> DataFrame:
     """Extend sums that cover ``span`` generations by those of the nodes exactly ``span`` below."""
     below = (
-        state.where(F.col("depth") == span)
-        .groupBy(F.col("root").alias("node"))
-        .agg(
-            F.struct(
-                (F.max("height") + span).alias("height"),
-                *(F.sum(name).alias(name) for name in measures),
-            ).alias("below")
-        )
+        state.where(f"depth = {span}")
+        .groupBy(F.expr("root AS node"))
+        .agg(F.struct(F.expr("max(height) AS height"), *sums(*measures)).alias("below"))
     )
-    types = dict(state.dtypes)
     totals = {
-        name: (F.col(name) + zero_if_null(f"below.{name}")).cast(types[name]) for name in measures
+        name: f"cast({name} + coalesce(below.{name}, 0) AS {kind})"
+        for name, kind in state.dtypes
+        if name in measures
     }
-    return (
-        state.join(below, "node", "left")
-        .withColumns({**totals, "height": F.greatest("height", "below.height")})
-        .drop("below")
-    )
+    totals["height"] = f"greatest(height, below.height + {span})"
+    return state.join(below, "node", "left").withColumns(columns(totals)).drop("below")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -96,26 +88,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014): both steps keep components intact and pull edges towards smaller nodes, until every
     component is a star.
     """
-    high, low, smallest = F.col("high"), F.col("low"), F.col("smallest")
-    moved = F.col("moved")
     edges = materialize(edges.select("high", "low").distinct())
-    while True:
-        # Small star: a node's smaller neighbours are handed over to the smallest of them.
-        handed_over = _with_smallest_neighbour(edges, "high", spread_by="low").select(
-            F.when(low == smallest, high).otherwise(low).alias("high"),
-            smallest.alias("low"),
-            (low != smallest).alias("moved"),
-        )
-        merged = handed_over.groupBy("high", "low").agg(F.bool_or(moved).alias("moved"))
-        edges, small_moves = materialize_counting(merged, moved)
-
-        # Large star: a node's larger neighbours are handed over to its smallest one.
-        handed_over = _with_smallest_neighbour(edges, "low", spread_by="high").select(
-            high, F.coalesce(smallest, low).alias("low"), smallest.isNotNull().alias("moved")
-        )
-        edges, large_moves = materialize_counting(handed_over, moved)
-        if small_moves == large_moves == 0:
-            return edges.select(high.alias("node"), low.alias("component"))
+    steps, quiet_steps = cycle([_large_star, _small_star]), 0
+    while quiet_steps < 2:
+        edges, moves = materialize_summing(next(steps)(edges), F.col("moved"))
+        quiet_steps = 0 if moves else quiet_steps + 1
+    return edges.selectExpr("high AS node", "low AS component")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours over to its smallest one."""
+    return _with_smallest_neighbour(edges, "low", spread_by="high").selectExpr(
+        "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's smaller neighbours over to the smallest of them, and merge equal edges."""
+    handed_over = _with_smallest_neighbour(edges, "high", spread_by="low").selectExpr(
+        "if(low = smallest, high, low) AS high", "smallest AS low", "low <> smallest AS moved"
+    )
+    return handed_over.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
 def _with_smallest_neighbour(edges: DataFrame, end: str, spread_by: str) -> DataFrame:

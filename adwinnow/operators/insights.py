@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions import actions
-from adwinnow.functions.measures import sums_or_zero, zero_if_null
+from adwinnow.functions.measures import sums_or_zero
 from adwinnow.functions.parsing import parse_day, parse_integer, parse_money, parse_number
-from adwinnow.functions.text import empty_if_null
+from adwinnow.functions.sql_text import columns
 from adwinnow.settings import ActionRules, Conversion
 
 IDENTIFIERS = ("campaign_id", "campaign_name", "adset_id", "adset_name", "ad_id", "ad_name")
@@ -20,63 +20,55 @@ VIDEO_METRICS = ("video_plays", "video_plays_at_100_percent", "video_average_pla
 
 def with_base_metrics(insights: DataFrame) -> DataFrame:
     """Type the plain fields: missing text is '', unreadable numbers 0, an unreadable day null."""
-    return insights.withColumns(
-        {
-            **{name: empty_if_null(name) for name in IDENTIFIERS},
-            "clicks_all": zero_if_null(parse_number(F.col("clicks"))),
-            "link_clicks": zero_if_null(parse_number(F.col("inline_link_clicks"))),
-            "amount_spent": zero_if_null(parse_money(F.col("spend"))),
-            "impressions": zero_if_null(parse_number(F.col("impressions"))),
-            "day": parse_day(F.col("date_start")),
-        }
-    )
+    typed = {
+        **{name: f"coalesce({name}, '')" for name in IDENTIFIERS},
+        "clicks_all": f"coalesce({parse_number('clicks')}, 0)",
+        "link_clicks": f"coalesce({parse_number('inline_link_clicks')}, 0)",
+        "amount_spent": f"coalesce({parse_money('spend')}, 0)",
+        "impressions": f"coalesce({parse_number('impressions')}, 0)",
+        "day": parse_day("date_start"),
+    }
+    return insights.withColumns(columns(typed))
 
 
 def with_action_counts(insights: DataFrame, rules: ActionRules) -> DataFrame:
     """Add the ``ACTION_COUNTS`` from each record's ``actions`` list."""
-    entries = F.col("actions")
-    return insights.withColumns(
-        {
-            "purchases": actions.first_count(entries, rules.purchase.count_types),
-            "initiated_checkout": actions.first_count(entries, rules.checkout.count_types),
-            "add_to_cart": actions.first_count(entries, rules.cart.count_types),
-            "three_second_video_plays": actions.first_count(entries, [rules.video_view]),
-        }
-    )
+    counts = {
+        "purchases": actions.first_count("actions", rules.purchase.count_types),
+        "initiated_checkout": actions.first_count("actions", rules.checkout.count_types),
+        "add_to_cart": actions.first_count("actions", rules.cart.count_types),
+        "three_second_video_plays": actions.first_count("actions", [rules.video_view]),
+    }
+    return insights.withColumns(columns(counts))
 
 
 def with_action_values(counted: DataFrame, rules: ActionRules) -> DataFrame:
     """Add the ``ACTION_VALUES`` to records that already have their counts."""
 
-    def value(conversion: Conversion, count: str) -> Column:
-        types = conversion.value_types
-        sources = [actions.first_positive_amount(F.col("action_values"), types)]
-        if rules.cost_fallback:
-            costs = F.col("cost_per_action_type")
-            sources.append(actions.amount_at_cost(F.col(count), costs, types))
-        return F.coalesce(*sources, F.lit(0))
-
-    return counted.withColumns(
-        {
-            "purchases_conversion_value": value(rules.purchase, "purchases"),
-            "initiated_checkout_value": value(rules.checkout, "initiated_checkout"),
-            "add_to_cart_value": value(rules.cart, "add_to_cart"),
-        }
-    )
+    def value(conversion: Conversion, count: str) -> str:
+        reported = actions.first_positive_amount("action_values", conversion.value_types)
+        at_cost = actions.amount_at_cost(count, "cost_per_action_type", conversion.value_types)
+        return f"coalesce({reported}, {at_cost if rules.cost_fallback else 'NULL'}, 0)"
+
+    values = {
+        "purchases_conversion_value": value(rules.purchase, "purchases"),
+        "initiated_checkout_value": value(rules.checkout, "initiated_checkout"),
+        "add_to_cart_value": value(rules.cart, "add_to_cart"),
+    }
+    return counted.withColumns(columns(values))
 
 
 def with_video_metrics(insights: DataFrame, rules: ActionRules) -> DataFrame:
     """Add the ``VIDEO_METRICS``. The play time is the sum of its entries, in seconds."""
-    plays = actions.values_of(F.col("video_play_actions"), [rules.video_view])
-    completions = F.col("video_p100_watched_actions")
-    play_times = F.col("video_avg_time_watched_actions")["value"]
-    return insights.withColumns(
-        {
-            "video_plays": actions.integer_total(plays),
-            "video_plays_at_100_percent": actions.first_count(completions, [rules.video_complete]),
-            "video_average_play_time": actions.number_total(play_times) / rules.play_time_divisor,
-        }
-    )
+    plays = actions.values_of("video_play_actions", [rules.video_view])
+    completions = actions.first_count("video_p100_watched_actions", [rules.video_complete])
+    play_time = actions.number_total("video_avg_time_watched_actions.value")
+    metrics = {
+        "video_plays": actions.integer_total(plays),
+        "video_plays_at_100_percent": completions,
+        "video_average_play_time": f"{play_time} / {rules.play_time_divisor:d}",
+    }
+    return insights.withColumns(columns(metrics))
 
 
 def with_list_metrics(insights: DataFrame, rules: ActionRules) -> DataFrame:
@@ -91,19 +83,17 @@ def normalize_insights(insights: DataFrame, rules: ActionRules) -> DataFrame:
 
 def action_type_totals(insights: DataFrame) -> DataFrame:
     """Counts and values per campaign, day and action type, for every type that was reported."""
-    lists = F.posexplode(F.array("actions", "action_values")).alias("list_number", "entries")
-    is_count, text = F.col("list_number") == 0, F.col("entry.value")
     parsed = (
         with_base_metrics(insights)
-        .select("campaign_id", "day", lists)
-        .select("campaign_id", "day", "list_number", F.explode("entries").alias("entry"))
-        .where(F.col("entry").isNotNull())
-        .withColumns(
-            {
-                "action_type": F.col("entry.action_type"),
-                "action_count": F.when(is_count, parse_integer(text)),
-                "action_value": F.when(~is_count, parse_money(text)),
-            }
+        .selectExpr("*", "stack(2, true, actions, false, action_values) AS (is_count, entries)")
+        .withColumn("entry", F.explode("entries"))
+        .where("entry IS NOT NULL")
+        .selectExpr(
+            "campaign_id",
+            "day",
+            "entry.action_type",
+            f"if(is_count, {parse_integer('entry.value')}, NULL) AS action_count",
+            f"if(is_count, NULL, {parse_money('entry.value')}) AS action_value",
         )
     )
     unusable = F.col("action_count").isNull() & F.col("action_value").isNull()

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.sources.workspace import estimated_bytes, materialize
+from adwinnow.sources.workspace import estimated_bytes, materialize_summing
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_ENTRY = 64
 
-MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 65_536
 MAX_HOT_KEYS = 1_000
@@ -18,11 +20,17 @@ MAX_HOT_KEYS = 1_000
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct non-null keys, ready to be the right side of a semi or anti join.
 
-    Stored, their true size is known before the large side is shuffled. Spark broadcasts them if
-    they are few; otherwise adaptive execution splits the hot partitions of the join, which it
-    cannot do while one side is still an aggregate.
+    They are stored and measured before the large side is touched, and broadcast if they take at
+    most ``MAX_BROADCAST_BYTES``. Otherwise adaptive execution splits the hot partitions of the
+    join, which it cannot do while one side is still an aggregate.
     """
-    return materialize(rows.select(*keys).dropna().distinct())
+    row_bytes = F.octet_length(F.concat_ws("", *keys)) + BYTES_PER_ENTRY
+    stored, size = materialize_summing(rows.select(*keys).dropna().distinct(), row_bytes)
+    return broadcast_within_bound(stored, size)
+
+
+def broadcast_within_bound(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -46,10 +54,10 @@ def join_lookup(
     """Left join with a lookup that has at most one row per key.
 
     A lookup within the session's broadcast threshold is left to Spark, which then broadcasts it.
-    Beyond that the join is salted: the rows of each hot key are spread over slices by a hash of
-    ``spread_by``, and only the lookup rows of those keys are repeated. The salt depends on a row's
-    values alone, so a task that runs again sends its rows to the same slices. Rows that agree in
-    ``spread_by`` too are split by adaptive execution.
+    Beyond that the join is salted: the rows of each hot key are spread over slices, and only the
+    lookup rows of those keys are repeated. The salt is a hash of ``spread_by`` and, to part exact
+    copies too, of the input partition. It does not depend on the order of rows, so a task that runs
+    again sends its rows to the same slices.
 
     ``count_from`` is a cheaper DataFrame with about the same keys as ``rows``, such as its
     unfiltered source. With ``match_nulls`` a null key finds the lookup's null key.
@@ -60,7 +68,8 @@ def join_lookup(
     if not _will_be_broadcast(lookup):
         hot = F.broadcast(_hot_keys(rows if count_from is None else count_from, keys))
         slices = F.coalesce("_slices", F.lit(1))
-        rows = _with_slice(rows, hot, keys, "_slice", F.pmod(F.xxhash64(*spread_by), slices))
+        salt = F.xxhash64(*spread_by, F.spark_partition_id())
+        rows = _with_slice(rows, hot, keys, "_slice", F.pmod(salt, slices))
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         lookup = _with_slice(lookup, hot, keys, "_lookup_slice", every_slice)
         condition.append(F.col("_slice") == F.col("_lookup_slice"))

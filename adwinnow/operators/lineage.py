@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions.measures import MONEY_SUM, money_sums, sums, zero_if_null
-from adwinnow.functions.text import is_filled, split_at, strip
+from adwinnow.functions.naming import split_at
+from adwinnow.functions.text import is_filled, strip
 from adwinnow.operators.fact import is_launched, with_fact_names
 from adwinnow.operators.graphs import connected_components, trace_forest
 from adwinnow.operators.joins import join_lookup
@@ -73,7 +74,7 @@ def _briefs(names: DataFrame, rules: NamingRules, *figures: Column) -> DataFrame
     # Exploding drops other names here; a filter would be pushed down and run on every daily row.
     own_code = F.explode(F.array_compact(F.array(code("brief_number"))))
     return (
-        names.withColumn("tokens", split_at(F.col("ad_name"), rules.new.delimiter))
+        names.withColumn("tokens", F.expr(split_at("ad_name", rules.new.delimiter)))
         .withColumn("node", own_code)
         .groupBy("node")
         .agg(F.min(F.nullif(code("parent_brief_id"), "node")).alias("parent"), *figures)

@@ -41,16 +41,9 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     records = checked.select(
         *INSIGHT_PAGES, "reason", F.posexplode_outer(data).alias("position", "record")
     )
-    fields = [
-        _action_list(F.col("record")[name]) if kind == ACTION_LIST else F.col("record")[name]
-        for name, kind in REPORT_FIELDS.items()
-    ]
-    return records.select(
-        *INSIGHT_PAGES,
-        "reason",
-        F.col("position").cast("long"),
-        *(field.alias(name) for field, name in zip(fields, REPORT_FIELDS)),
-    )
+    fields = records.selectExpr(*INSIGHT_PAGES, "reason", "bigint(position)", "record.*")
+    lists = [name for name, kind in REPORT_FIELDS.items() if kind == ACTION_LIST]
+    return fields.withColumns({name: _action_list(F.col(name)) for name in lists})
 
 
 def page_records(unpacked: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:

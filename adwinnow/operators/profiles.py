@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adwinnow.functions.sql_text import aggregates
 from adwinnow.functions.text import starts_with_any
 from adwinnow.operators.fact import fill_urls
 from adwinnow.operators.taxonomy import with_name_attributes
@@ -41,17 +42,10 @@ def first_ad(parents: Sequence[str]) -> list[Column]:
 
     The queue's key holds this id, so it must not change as later days arrive.
     """
-    row = F.min(
-        F.struct(
-            F.isnull("ad_id").alias("unidentified"),
-            F.isnull("date").alias("undated"),
-            "date",
-            "ad_id",
-            *parents,
-        )
-    )
-    known_parents = [F.coalesce(row[name], F.min(name)).alias(name) for name in parents]
-    return [row["ad_id"].alias("ad_id"), row["date"].alias("first_date"), *known_parents]
+    fields = ", ".join(["date", "ad_id", *parents])
+    row = f"min(struct(ad_id IS NULL AS unidentified, date IS NULL AS undated, {fields}))"
+    known_parents = {name: f"coalesce({row}.{name}, min({name}))" for name in parents}
+    return aggregates(ad_id=f"{row}.ad_id", first_date=f"{row}.date", **known_parents)
 
 
 def platform_link(link: Column, settings: Settings) -> Column:
@@ -89,9 +83,8 @@ def creative_profiles(fact: DataFrame, thumbnails: DataFrame, settings: Settings
         "creative_thumbnail_url_fixed",
         "creative_facebook_url_fixed",
     )
-    creatives = identify_creatives(
-        fact, thumbnails, settings, PARENTS, *(F.max(name).alias(name) for name in greatest)
-    )
+    maxima = aggregates(**{name: f"max({name})" for name in greatest})
+    creatives = identify_creatives(fact, thumbnails, settings, PARENTS, *maxima)
     is_named = F.col("ad_name").isNotNull()
     links = {name: F.when(is_named, F.col(name)) for name in ("ad_creative_link", "platform_url")}
     described = with_name_attributes(fill_urls(creatives), settings, _ATTRIBUTES)

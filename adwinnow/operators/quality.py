@@ -11,7 +11,7 @@ from adwinnow.functions import naming
 from adwinnow.functions.actions import first_positive_amount
 from adwinnow.functions.dates import is_late, month_start
 from adwinnow.functions.measures import exact, ratio, sum_where, sums, zero_if_null
-from adwinnow.functions.parsing import is_integer, is_number, parse_day, parse_number
+from adwinnow.functions.parsing import is_integer, is_number, parse_day
 from adwinnow.functions.text import is_filled
 from adwinnow.operators.ad_days import PRECEDENCE, current_ad_days, has_ad_day
 from adwinnow.operators.fact import is_launched, with_fact_names
@@ -29,39 +29,32 @@ COUNT_LISTS = ("actions", "video_play_actions", "video_p100_watched_actions")
 
 def with_faults(insights: DataFrame) -> DataFrame:
     """Add ``faults``, an array of ``(field, position, problem, raw_value)``; empty if clean."""
-    plain = [_field_fault(name) for name in dict.fromkeys(REQUIRED_FIELDS + NUMBER_FIELDS)]
-    lists = [_entry_faults(name) for name, kind in REPORT_FIELDS.items() if kind == ACTION_LIST]
-    return insights.withColumn("faults", F.array_compact(F.concat(F.array(*plain), *lists)))
+    plain = ", ".join(map(_field_check, dict.fromkeys(REQUIRED_FIELDS + NUMBER_FIELDS)))
+    lists = [_entry_checks(name) for name, kind in REPORT_FIELDS.items() if kind == ACTION_LIST]
+    checks = f"concat(array({plain}), {', '.join(lists)})"
+    return insights.withColumn("faults", F.expr(f"filter({checks}, one -> one.problem IS NOT NULL)"))
 
 
-def _fault(field: str, position: Column, problem: Column, raw_value: Column) -> Column:
-    return F.struct(
-        F.lit(field).alias("field"),
-        position.cast("long").alias("position"),
-        problem.alias("problem"),
-        raw_value.alias("raw_value"),
-    )
+def _check(field: str, position: str, problem: str, raw_value: str) -> str:
+    return f"""struct('{field}' AS field, bigint({position}) AS position, {problem} AS problem,
+                      {raw_value} AS raw_value)"""
 
 
-def _field_fault(field: str) -> Column:
-    text = F.col(field)
-    problem = F.when(~is_filled(field), "missing" if field in REQUIRED_FIELDS else None)
+def _field_check(field: str) -> str:
+    if_empty = "'missing'" if field in REQUIRED_FIELDS else "NULL"
+    cases = [f"WHEN coalesce({field}, '') = '' THEN {if_empty}"]
     if field == "date_start":
-        problem = problem.when(parse_day(text).isNull(), "unreadable")
+        cases.append(f"WHEN {parse_day(field)} IS NULL THEN 'unreadable'")
     if field in NUMBER_FIELDS:
-        problem = problem.when(~is_number(text), "unreadable")
-        problem = problem.when(text.contains("-") & (parse_number(text) < 0), "negative")
-    return F.when(problem.isNotNull(), _fault(field, F.lit(0), problem, text))
+        cases.append(f"WHEN NOT {is_number(field)} THEN 'unreadable'")
+        cases.append(f"WHEN try_cast({field} AS double) < 0 THEN 'negative'")
+    return _check(field, "0", f"CASE {' '.join(cases)} END", field)
 
 
-def _entry_faults(field: str) -> Column:
+def _entry_checks(field: str) -> str:
     is_usable = is_integer if field in COUNT_LISTS else is_number
-
-    def check(entry: Column, position: Column) -> Column:
-        fault = _fault(field, position, F.lit("bad_entry"), entry["value"])
-        return F.when(is_usable(entry["value"]), None).otherwise(fault)
-
-    return F.transform(F.coalesce(field, F.array()), check)
+    check = _check(field, "position", f"if({is_usable('text')}, NULL, 'bad_entry')", "text")
+    return f"transform(coalesce({field}.value, array()), (text, position) -> {check})"
 
 
 def import_quality(ad_daily: DataFrame, settings: Settings) -> DataFrame:
@@ -94,8 +87,9 @@ def import_quality(ad_daily: DataFrame, settings: Settings) -> DataFrame:
 def _fingerprint(columns: list[str]) -> list[Column]:
     """128 bits that stand for a whole row in a shuffle, compared only within one ad-day."""
     # The hash skips nulls, so it is also told where they are.
-    values = [*columns, *map(F.isnull, columns)]
-    return [F.xxhash64(*values).alias("hash_1"), F.xxhash64(*reversed(values)).alias("hash_2")]
+    nulls = " + ".join(f"if({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(columns))
+    values = ", ".join([nulls, *columns])
+    return [F.expr(f"xxhash64({seed}, {values}) AS hash_{seed}") for seed in (1, 2)]
 
 
 def reconcile(
@@ -138,7 +132,7 @@ def reconcile(
 def naming_problems(ad_daily: DataFrame, rules: NamingRules) -> DataFrame:
     """One row per ad name and way in which it breaks its convention, with the name's spend."""
     name, is_new, tokens = F.col("ad_name"), F.col("is_new"), F.col("tokens")
-    week = naming.name_field("week_tag", tokens, is_new, rules)
+    week = F.expr(naming.name_field("week_tag", "tokens", "is_new", rules))
     problems = {
         "too_few_tokens": F.size(tokens)
         < F.when(is_new, rules.new.min_tokens).otherwise(rules.old.min_tokens),
@@ -153,15 +147,15 @@ def naming_problems(ad_daily: DataFrame, rules: NamingRules) -> DataFrame:
         ad_daily.where(name.isNotNull())
         .groupBy("ad_name")
         .agg(F.count("*").alias("row_count"), *sums("spend"))
-        .withColumn("is_new", naming.is_new_name(name, rules))
-        .withColumn("tokens", naming.name_tokens(name, is_new, rules))
+        .withColumn("is_new", F.expr(naming.is_new_name("ad_name", rules)))
+        .withColumn("tokens", F.expr(naming.name_tokens("ad_name", "is_new", rules)))
         .select("ad_name", F.explode(found).alias("problem"), "row_count", "spend")
     )
 
 
 def cost_valued_revenue(records: DataFrame, rules: ActionRules) -> DataFrame:
     """Per campaign, how much of the extracted purchase revenue is really count times cost."""
-    reported = first_positive_amount(F.col("action_values"), rules.purchase.value_types)
+    reported = F.expr(first_positive_amount("action_values", rules.purchase.value_types))
     revenue, at_cost = F.col("purchases_conversion_value"), F.col("at_cost")
     return (
         with_action_values(with_action_counts(records, rules), rules)

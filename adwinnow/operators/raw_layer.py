@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions.measures import MONEY
@@ -63,21 +63,21 @@ def as_next_load(extract: DataFrame, raw_extract: DataFrame, loaded_at: datetime
     first_arrived = extract.agg(F.min("ingest_seq")).scalar()
     load_seq = F.col("ingest_seq") - first_arrived + 1 + F.coalesce(last_loaded, F.lit(0))
     numbered = extract.withColumns({"load_seq": load_seq, "loaded_at": F.lit(loaded_at)})
-    return numbered.select(*(F.col(name).cast(kind) for name, kind in RAW_EXTRACT.items()))
+    return numbered.selectExpr(*(f"cast({name} AS {kind})" for name, kind in RAW_EXTRACT.items()))
 
 
 def conform_extract(raw_extract: DataFrame) -> DataFrame:
     """The newest load of each ad and day, in the primary schema. Unreadable metrics are null."""
 
-    def conformed(name: str, kind: str) -> Column:
-        source = F.col(FALLBACK_NAMES.get(name, name))
+    def conformed(name: str, kind: str) -> str:
+        source = FALLBACK_NAMES.get(name, name)
         if kind == MONEY:
             return parse_money(source)
-        return parse_number(source).cast(kind) if kind in ("bigint", "double") else source
+        return f"{kind}({parse_number(source)})" if kind in ("bigint", "double") else source
 
     newest = first_per_key(raw_extract, ["account_id", "ad_id", "day"], [F.desc("load_seq")])
-    return newest.withColumn("ad_created_time", F.lit(None).cast("string")).select(
-        *(conformed(name, kind).alias(name) for name, kind in AD_DAILY.items())
+    return newest.withColumn("ad_created_time", F.lit(None).cast("string")).selectExpr(
+        *(f"{conformed(name, kind)} AS {name}" for name, kind in AD_DAILY.items())
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions.levels import level_bonus
 from adwinnow.functions.measures import zero_if_null
+from adwinnow.functions.sql_text import columns
 from adwinnow.operators import monthly, winners
 from adwinnow.operators.profiles import creative_profiles
 from adwinnow.settings import Settings
@@ -40,7 +41,7 @@ def scorecard(fact: DataFrame, thumbnails: DataFrame, settings: Settings) -> Dat
     """The ``SCORECARD_COLUMNS`` of every name. The null name has only a profile."""
     rules = settings.winners
     results = winners.creative_outcomes(fact, rules).select(
-        "ad_name", *winners.LIFETIME_TOTALS, *winners.milestone_columns(F.col("highest"))
+        "ad_name", *winners.LIFETIME_TOTALS, *winners.milestone_columns("highest")
     )
     leaders = monthly.month_leaders(monthly.monthly_performance(fact, rules))
     return (
@@ -49,12 +50,12 @@ def scorecard(fact: DataFrame, thumbnails: DataFrame, settings: Settings) -> Dat
         .join(monthly.top_performer_months(leaders), "ad_name", "left")
         .withColumns(
             {
-                **{name: F.col(source) for name, source in _SHOWN_AS.items()},
+                **columns(_SHOWN_AS),
                 # The highest level ever is also the highest of its month, if it has a month.
                 "is_monthly_highest_flag": F.col("achieved_date").isNotNull().cast("long"),
                 "bonus_amount": zero_if_null(level_bonus(F.col("level_num"), rules)),
                 "was_monthly_top_performer": zero_if_null("was_monthly_top_performer"),
             }
         )
-        .select(*SCORECARD_COLUMNS)
+        .selectExpr(*SCORECARD_COLUMNS)
     )

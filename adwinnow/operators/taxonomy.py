@@ -7,56 +7,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions import naming
 from adwinnow.functions.naming import CAMPAIGN_FIELDS, NAME_FIELDS, NAME_TAGS
+from adwinnow.functions.sql_text import columns, quoted
 from adwinnow.settings import Settings
 
 
 def with_campaign_taxonomy(rows: DataFrame, campaign: str = "campaign_name") -> DataFrame:
     """Add ``campaign_type`` and ``campaign_format``, the name's second and third token."""
-    return (
-        rows.withColumn("_tokens", naming.campaign_tokens(F.col(campaign)))
-        .withColumns({name: F.get("_tokens", token) for name, token in CAMPAIGN_FIELDS.items()})
-        .drop("_tokens")
-    )
+    fields = {name: f"get(_tokens, {position})" for name, position in CAMPAIGN_FIELDS.items()}
+    split = rows.withColumn("_tokens", F.expr(naming.campaign_tokens(campaign)))
+    return split.withColumns(columns(fields)).drop("_tokens")
 
 
 def with_name_attributes(
     rows: DataFrame, settings: Settings, attributes: Sequence[str] = NAME_FIELDS + NAME_TAGS
 ) -> DataFrame:
     """Add the chosen ``NAME_FIELDS`` and ``NAME_TAGS`` of each row's ``ad_name``."""
-    name = F.col("ad_name")
+    rules, known = settings.naming, _attributes(settings)
     return (
-        rows.withColumn("_is_new", naming.is_new_name(name, settings.naming))
-        .withColumn("_tokens", naming.name_tokens(name, F.col("_is_new"), settings.naming))
-        .withColumns({attribute: _attribute(attribute, settings) for attribute in attributes})
+        rows.withColumn("_is_new", F.expr(naming.is_new_name("ad_name", rules)))
+        .withColumn("_tokens", F.expr(naming.name_tokens("ad_name", "_is_new", rules)))
+        .withColumns(columns({name: known[name] for name in attributes}))
         .drop("_is_new", "_tokens")
     )
 
 
-def _attribute(attribute: str, settings: Settings) -> Column:
+def _attributes(settings: Settings) -> dict[str, str]:
     rules = settings.naming
-    name, is_new, tokens = F.col("ad_name"), F.col("_is_new"), F.col("_tokens")
-    match attribute:
-        case "na_col":
-            return F.when(is_new, "NA")
-        case "iteration_x_netnew":
-            return F.coalesce(naming.tag(name, rules.iteration), F.lit(rules.default_iteration))
-        case "creativetype":
-            new_type = naming.tag(name, rules.new.creative_type)
-            return F.when(is_new, new_type).otherwise(naming.tag(name, rules.old.creative_type))
-        case "editor":
-            return naming.tag(name, rules.editor)
-        case "product":
-            return naming.tag(name, rules.product)
-        case "creativestrategist":
-            by_position = naming.name_field(attribute, tokens, is_new, rules)
-            return F.coalesce(naming.strategist_by_code(name, rules), by_position)
-        case "ad_launch_date":
-            return F.when(is_new, naming.launch_date(name, settings.today.year, rules))
-        case _ if attribute in NAME_FIELDS:
-            return naming.name_field(attribute, tokens, is_new, rules)
-    raise ValueError(f"ad names have no attribute {attribute!r}")
+
+    def field(name: str) -> str:
+        return naming.name_field(name, "_tokens", "_is_new", rules)
+
+    def tag(pattern: str) -> str:
+        return naming.tag("ad_name", pattern)
+
+    new_type, old_type = tag(rules.new.creative_type), tag(rules.old.creative_type)
+    default_iteration = quoted(rules.default_iteration)
+    launch_date = naming.launch_date("ad_name", settings.today.year, rules)
+    return {
+        **{name: field(name) for name in NAME_FIELDS},
+        "na_col": "if(_is_new, 'NA', NULL)",
+        "iteration_x_netnew": f"coalesce({tag(rules.iteration)}, {default_iteration})",
+        "creativetype": f"if(_is_new, {new_type}, {old_type})",
+        "editor": tag(rules.editor),
+        "product": tag(rules.product),
+        "creativestrategist": naming.strategist("ad_name", field("creativestrategist"), rules),
+        "ad_launch_date": f"if(_is_new, {launch_date}, NULL)",
+    }

@@ -53,10 +53,12 @@ def threshold_sweep(
     All pairs are tested in one pass over the running totals.
     """
     pairs = list(product(min_spends, min_roas_percents))
-    spend, revenue = F.col("lifetime_spend"), F.col("lifetime_revenue")
-    day = F.struct("date", spend.alias("spend"), revenue.alias("revenue"))
     first_wins = [
-        F.min(F.when((spend >= floor) & (revenue * 100 >= spend * percent), day))
+        F.expr(
+            f"""min(struct(date, lifetime_spend AS spend, lifetime_revenue AS revenue)) FILTER (
+                    WHERE lifetime_spend >= {floor:d}
+                      AND lifetime_revenue * 100 >= lifetime_spend * {percent:d})"""
+        )
         for floor, percent in pairs
     ]
     wins = (
@@ -170,7 +172,7 @@ def launch_cohorts(fact: DataFrame, rules: WinnerRules) -> DataFrame:
 def variant_winners(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """Creatives split over several spellings of a name, with their level apart and merged."""
     names = fact.select("ad_name").dropna().distinct()
-    names = materialize(names.withColumn("canonical_name", canonical_name(F.col("ad_name"))))
+    names = materialize(names.withColumn("canonical_name", F.expr(canonical_name("ad_name"))))
     shared = (
         names.groupBy("canonical_name")
         .agg(F.count("*").alias("variant_count"))

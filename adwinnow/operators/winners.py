@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adwinnow.functions.dates import calendar_months_between, month_start
 from adwinnow.functions.levels import level_bonus, level_earned, level_label
 from adwinnow.functions.measures import MONEY_SUM, money_sums, ratio, sums, zero_if_null
+from adwinnow.functions.sql_text import aggregates
 from adwinnow.settings import WinnerRules
 
 CREATIVE = ("ad_name",)
@@ -28,9 +29,13 @@ LIFETIME_TOTALS = (
     "total_lifetime_conversions",
     "lifetime_roas",
 )
-AT_LEVEL = ("spend_at_level", "revenue_at_level", "conversions_at_level", "roas_at_level")
 NEW_WINNER = "New Winner"
 
+# A row of ``rated_days`` as a struct that, within a level, sorts by date.
+_MILESTONE = """struct(
+    level_num, date AS achieved_date, lifetime_spend AS spend_at_level,
+    lifetime_revenue AS revenue_at_level, lifetime_conversions AS conversions_at_level)"""
+
 
 def daily_totals(fact: DataFrame, keys: Sequence[str] = CREATIVE) -> DataFrame:
     """Spend, revenue and purchases per creative and date."""
@@ -65,18 +70,16 @@ def outcomes(
     which refunds do not lower), ``milestones`` (the first day in each level reached, lowest level
     first), the ``highest`` of those, its ``level_num`` (0 for none) and any ``extra`` aggregates.
     """
-    day = _as_milestone()
-    first_days = [F.min(F.when(F.col("level_num") == level, day)) for level in rules.levels]
-    totals = rated.groupBy(*keys).agg(
-        *money_sums("spend", "revenue"),
-        F.max("lifetime_spend").alias("total_lifetime_spend"),
-        F.max("lifetime_revenue").alias("total_lifetime_revenue"),
-        F.max("lifetime_conversions").alias("total_lifetime_conversions"),
-        zero_if_null(F.max("level_num")).alias("level_num"),
-        F.array_compact(F.array(*first_days)).alias("milestones"),
-        F.coalesce(*reversed(first_days)).alias("highest"),
-        *extra,
+    first_days = [f"min({_MILESTONE}) FILTER (WHERE level_num = {n})" for n in rules.levels]
+    figures = aggregates(
+        total_lifetime_spend="max(lifetime_spend)",
+        total_lifetime_revenue="max(lifetime_revenue)",
+        total_lifetime_conversions="max(lifetime_conversions)",
+        level_num="coalesce(max(level_num), 0)",
+        milestones=f"array_compact(array({', '.join(first_days)}))",
+        highest=f"coalesce({', '.join(reversed(first_days))})",
     )
+    totals = rated.groupBy(*keys).agg(*money_sums("spend", "revenue"), *figures, *extra)
     return totals.withColumn(
         "lifetime_roas", ratio("total_lifetime_revenue", "total_lifetime_spend")
     )
@@ -87,27 +90,29 @@ def creative_outcomes(fact: DataFrame, rules: WinnerRules, *extra: Column) -> Da
     return outcomes(rated_days(fact, rules), rules, *extra)
 
 
-def milestone_columns(milestone: Column) -> list[Column]:
-    """A milestone as ``level_num``, ``winner_type``, ``achieved_date`` and ``AT_LEVEL``."""
+def milestone_columns(milestone: str) -> list[Column]:
+    """A milestone struct as ``level_num``, ``winner_type``, ``achieved_date`` and its figures."""
     fields = ("achieved_date", "spend_at_level", "revenue_at_level", "conversions_at_level")
+    level = F.expr(f"{milestone}.level_num")
+    roas = ratio(f"{milestone}.revenue_at_level", f"{milestone}.spend_at_level")
     return [
-        milestone["level_num"].alias("level_num"),
-        level_label(milestone["level_num"]).alias("winner_type"),
-        *(milestone[name].alias(name) for name in fields),
-        ratio(milestone["revenue_at_level"], milestone["spend_at_level"]).alias("roas_at_level"),
+        level.alias("level_num"),
+        level_label(level).alias("winner_type"),
+        *(F.expr(f"{milestone}.{name} AS {name}") for name in fields),
+        roas.alias("roas_at_level"),
     ]
 
 
 def qualifying_days(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """Every day on which a creative qualified, with the level and its cumulative figures."""
     qualifying = rated_days(fact, rules).where(F.col("level_num").isNotNull())
-    return qualifying.select("ad_name", *milestone_columns(_as_milestone()))
+    return qualifying.select("ad_name", *milestone_columns(_MILESTONE))
 
 
 def milestones(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """The first qualifying day of each creative in each level."""
     reached = _winner_outcomes(fact, rules, CREATIVE).withColumn("step", F.explode("milestones"))
-    return reached.select("ad_name", *milestone_columns(F.col("step")))
+    return reached.select("ad_name", *milestone_columns("step"))
 
 
 def highest_levels(
@@ -116,7 +121,7 @@ def highest_levels(
     """Each winner's highest milestone, and the bonus of that level alone."""
     bonus = level_bonus(F.col("highest.level_num"), rules)
     return _winner_outcomes(fact, rules, keys).select(
-        *keys, *milestone_columns(F.col("highest")), bonus.alias("bonus")
+        *keys, *milestone_columns("highest"), bonus.alias("bonus")
     )
 
 
@@ -184,15 +189,6 @@ def level_changes(names: DataFrame, before: DataFrame, after: DataFrame) -> Data
     )
 
 
-def _as_milestone() -> Column:
-    """A row of ``rated_days`` as a struct that, within a level, sorts by date."""
-    return F.expr(
-        """struct(level_num, date AS achieved_date, lifetime_spend AS spend_at_level,
-                  lifetime_revenue AS revenue_at_level,
-                  lifetime_conversions AS conversions_at_level)"""
-    )
-
-
 def _winner_outcomes(fact: DataFrame, rules: WinnerRules, keys: Sequence[str]) -> DataFrame:
     qualifying = rated_days(fact, rules, keys).where(F.col("level_num").isNotNull())
     return outcomes(qualifying, rules, keys=keys)

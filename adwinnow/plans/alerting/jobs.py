@@ -153,12 +153,10 @@ def scheduled_runs_catch_up(
         for day in due:
             stored.append(inserts.where(F.col("run_date") == day).drop("run_date"), labels[day])
 
-    run_dates = [F.when(F.col(WRITE) == stored.number_of(labels[day]), F.lit(day)) for day in days]
-    return (
-        stored.read_numbered()
-        .select(F.coalesce(*run_dates).alias("run_date"), "ad_name", "ad_id", *_WINNER_FIGURES)
-        .where(F.col("run_date").isNotNull())
-    )
+    runs = {stored.number_of(label): day for day, label in labels.items()}
+    run_date = F.coalesce(*(F.when(F.col(WRITE) == number, day) for number, day in runs.items()))
+    inserted = stored.read_writes(list(runs))
+    return inserted.select(run_date.alias("run_date"), "ad_name", "ad_id", *_WINNER_FIGURES)
 
 
 def dispatch_winner_alerts(

@@ -111,7 +111,7 @@ def ingest_insight_pages(
         landed = read_table(spark, data_dir, "insight_pages")
     if records.exists():
         landed = landed.join(records.read().where(F.col("position") == 0), "page_id", "left_anti")
-    with cached(pages.unpack_pages(use_all_cores(landed, "fetch_day"))) as unpacked:
+    with cached(pages.unpack_pages(use_all_cores(landed, "page_id"))) as unpacked:
         bad = pages.bad_pages(unpacked)
         quarantine.append(bad.subtract(quarantine.read()) if quarantine.exists() else bad)
         records.append(pages.page_records(unpacked))

@@ -14,6 +14,7 @@ from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.increments import first_batch, next_batch
 from adwinnow.sources.tables import DataDir, check_tables, read_table
 from adwinnow.sources.warehouse import MONTH, Warehouse, partitions_of, with_month
+from adwinnow.sources.workspace import materialize
 
 
 def build_ad_fact(
@@ -47,7 +48,7 @@ def refresh_fact_incrementally(
     table = warehouse.table("incremental_ad_fact", MONTH)
     change_log = warehouse.table("ad_fact_changes")
     ad_daily = read_table(spark, data_dir, "ad_daily")
-    thumbnails = read_thumbnails(spark, data_dir)
+    thumbnails = materialize(read_thumbnails(spark, data_dir))
     if not table.exists():
         first = first_batch(ad_daily, cutoff or settings.month_start)
         table.replace(with_month(fact.build_fact(first.rows, thumbnails, settings)), first.label)
@@ -60,9 +61,9 @@ def refresh_fact_incrementally(
         "ad_name", F.col("first_created_after").alias("adset_first_created_time")
     )
     added = with_month(fact.build_fact(batch.rows, thumbnails, settings, first_created))
-    checked = fact.correct_first_created(stored, changes)
-    stale_months = partitions_of(checked.where("corrected"), MONTH)
-    rewritten = checked.where(F.col(MONTH).isin(stale_months)).drop("corrected")
+    moved = fact.moved_names(changes)
+    stale_months = partitions_of(fact.stale_partitions(stored, moved, MONTH), MONTH)
+    rewritten = fact.correct_first_created(stored.where(F.col(MONTH).isin(stale_months)), moved)
     table.append(added.unionByName(rewritten), batch.label, replacing=stale_months)
     return changes
 

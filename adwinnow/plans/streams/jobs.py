@@ -37,7 +37,7 @@ def stream_winner_queue(
     stream = WinnerQueueStream(
         warehouse,
         queue=warehouse.copy_of(data_dir, QUEUE_TABLE),
-        reported=warehouse.current(data_dir, HISTORY_TABLE),
+        read_history=lambda: warehouse.current(data_dir, HISTORY_TABLE),
         thumbnails=materialize(read_thumbnails(spark, data_dir)),
         settings=settings,
     )

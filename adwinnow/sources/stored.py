@@ -15,7 +15,7 @@ time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,8 @@ from adwinnow.sources.files import Folder
 from adwinnow.sources.workspace import NO_SUCCESS_FILE
 
 WRITE = "write"
+MAX_LIVE_WRITES = 32
+
 _REMOVED = "is_removed"
 
 
@@ -78,6 +80,15 @@ class StoredTable:
         """Add rows, dropping the earlier rows of the ``replacing`` partitions in the same step."""
         return self._write(rows, label, replaces=replacing)
 
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Once ``MAX_LIVE_WRITES`` writes have piled up, rewrite them, or their ``fold``, as one."""
+        if self.exists() and self.live_write_count() >= MAX_LIVE_WRITES:
+            rows = self.read_numbered()
+            self.replace((fold(rows) if fold else rows).drop(WRITE))
+
+    def live_write_count(self) -> int:
+        return len(self._live_writes())
+
     def read(self) -> DataFrame:
         return self.read_numbered().drop(WRITE)
 
@@ -93,8 +104,12 @@ class StoredTable:
         return rows.where(F.col(WRITE) >= F.coalesce(since[partition], F.lit(0)))
 
     def read_write(self, number: int) -> DataFrame:
-        """Only the rows that one write brought."""
-        return self._scan([write for write in self._writes() if write.number == number]).drop(WRITE)
+        """The rows that one write brought, even if they have been replaced since."""
+        return self.read_writes([number]).drop(WRITE)
+
+    def read_writes(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows that several writes brought, with the column ``write``."""
+        return self._scan([write for write in self._writes() if write.number in numbers])
 
     def folder_of(self, number: int) -> str:
         return f"{self.path}/{WRITE}={number}"
@@ -150,21 +165,12 @@ class StoredTable:
 class KeyedTable:
     """A table of one row per key, changed by batches that are small beside it.
 
-    An upsert writes only the changed rows, and reading keeps the newest row of each key. Once
-    ``compact_after`` upserts have piled up they are folded into one write.
+    An upsert writes only the changed rows, and reading keeps the newest row of each key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        partition_by: str | None = None,
-        compact_after: int = 32,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self._changes = StoredTable(spark, path, partition_by)
+        self._changes = StoredTable(spark, path)
 
     def exists(self) -> bool:
         return self._changes.exists()
@@ -176,8 +182,7 @@ class KeyedTable:
         self, rows: DataFrame, label: str | None = None, remove_where: Column | None = None
     ) -> int:
         """Store one row per key, at most once per label. Rows that meet ``remove_where`` delete."""
-        if self.exists() and len(self._changes._live_writes()) >= self.compact_after:
-            self._changes.replace(self.read().withColumn(_REMOVED, F.lit(False)))
+        self._changes.compact(self._current)
         removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
         return self._changes.append(rows.withColumn(_REMOVED, removed), label)
 
@@ -188,10 +193,13 @@ class KeyedTable:
             wanted = only.select(*(F.col(key).alias(f"wanted_{key}") for key in self.keys))
             same_key = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self.keys]
             rows = rows.join(wanted, same_key, "left_semi")
-        if len(self._changes._live_writes()) > 1:
-            rows = first_per_key(rows, self.keys, [F.desc(WRITE)])
-        return rows.where(~F.col(_REMOVED)).drop(WRITE, _REMOVED)
+        return self._current(rows).drop(WRITE, _REMOVED)
 
     def read_write(self, number: int) -> DataFrame:
         """The rows that one upsert inserted or updated."""
         return self._changes.read_write(number).where(~F.col(_REMOVED)).drop(_REMOVED)
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        if self._changes.live_write_count() > 1:
+            changes = first_per_key(changes, self.keys, [F.desc(WRITE)])
+        return changes.where(~F.col(_REMOVED))

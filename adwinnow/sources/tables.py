@@ -47,12 +47,13 @@ def load_declared(reader: DataFrameReader | DataStreamReader, path: str, name: s
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a freshly read table by a key if its scan is too small to occupy every core.
+    """Spread a freshly read table by a unique key if its scan is too small to occupy every core.
 
     A few megabytes of Parquet can hold minutes of text parsing. Larger tables are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+    is_small = estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES
+    return rows.repartitionByRange(cores, key) if is_small else rows
 
 
 def check_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> None:

@@ -25,8 +25,8 @@ class Warehouse:
     def table(self, name: str, partition_by: str | None = None, **options: object) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", partition_by, **options)
 
-    def keyed(self, name: str, keys: Sequence[str], partition_by: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys, partition_by)
+    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{name}", keys)
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table with the rows and return them as stored."""

@@ -50,11 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, also counting the rows that meet a condition while they are written."""
+def materialize_summing(rows: DataFrame, term: Column) -> tuple[DataFrame, int]:
+    """``materialize``, also summing a whole number or a condition while the rows are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
-    return stored, observation.get["matches"]
+    stored = materialize(rows.observe(observation, F.sum(term.cast("long")).alias("total")))
+    return stored, observation.get["total"] or 0
 
 
 @contextmanager

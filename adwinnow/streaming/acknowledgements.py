@@ -3,92 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from adwinnow.operators.alerts import ALERT, is_delivery, names_an_alert
-from adwinnow.sources.schemas import QUEUE
+from adwinnow.operators import alerts
+from adwinnow.operators.alerts import ALERT
+from adwinnow.operators.joins import narrow_to
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.streaming.batches import TableStream, drain
+from adwinnow.streaming.batches import TableStream
 
 
 class AcknowledgementStream(TableStream):
     """Keeps the ``states`` of alerts, and moves delivered ones from the queue to the history.
 
-    Attempts can be logged again days later, so Spark's state store remembers every attempt; that
-    is a few short rows per alert.
+    An attempt can be logged again any number of days later, so attempts are remembered in a table
+    rather than behind a watermark.
     """
 
     name = "acknowledgements"
     table = "alert_receipts"
     columns = (*ALERT, "status", "sent_at")
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, queue: StoredTable, history: StoredTable) -> None:
         super().__init__(warehouse)
         self.queue = queue
         self.history = history
+        self.events = warehouse.table("live_alert_events")
         self.states = warehouse.keyed("alert_states", ALERT)
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Also gives the queued alerts that have no state yet the state 'waiting'."""
-        queued = self._queued()
-        if self.states.exists():
-            queued = queued.join(self.states.read(), ALERT, "left_anti")
-        never, none = F.lit(None).cast("timestamp"), F.lit(0).cast("long")
-        waiting = queued.withColumns(
-            {"attempts": none, "deliveries": none, "first_attempt_at": never, "delivered_at": never}
-        )
-        self.states.upsert(_with_state(waiting.withColumn("was_queued", F.lit(True))))
-        return super().start(rows, every)
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(names_an_alert())
-            .select(*self.columns)
-            .dropDuplicates()
-            .groupBy(*ALERT)
-            .agg(
-                F.count("*").alias("attempts"),
-                F.count_if(is_delivery()).alias("deliveries"),
-                F.min("sent_at").alias("first_attempt_at"),
-                F.min(F.when(is_delivery(), F.col("sent_at"))).alias("delivered_at"),
-            )
-        )
+        return rows.select(*self.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if label in self.states.labels():
-            drain(batch)
-        ever_queued = self.states.read().where("was_queued").select(*ALERT).union(self._queued())
-        marks = ever_queued.distinct().withColumn("was_queued", F.lit(True))
-        marked = batch.join(marks, ALERT, "left").fillna({"was_queued": False})
-        changed = self.states.read_write(self.states.upsert(_with_state(marked), label))
-        delivered = changed.where(F.col("deliveries") > 0).select(*ALERT, "delivered_at")
-
         queue = self.queue.read()
-        moved = (
-            queue.join(delivered, ALERT)
-            .distinct()
-            .join(self.history.read().select(*ALERT).distinct(), ALERT, "left_anti")
-            .select(*QUEUE, F.col("delivered_at").alias("reported_at"))
-        )
-        self.history.append(moved, label)
-        self.queue.replace(queue.join(delivered, ALERT, "left_anti").select(*QUEUE), label)
-
-    def _queued(self) -> DataFrame:
-        return self.queue.read().where(names_an_alert()).select(*ALERT).distinct()
-
-
-def _with_state(tallies: DataFrame) -> DataFrame:
-    state = (
-        F.when(F.col("attempts") == 0, "waiting")
-        .when(F.col("deliveries") == 0, "failing")
-        .when(F.col("deliveries") == 1, "delivered")
-        .otherwise("delivered_again")
-    )
-    return tallies.select(
-        *ALERT,
-        *("was_queued", "attempts", "deliveries", "first_attempt_at", "delivered_at"),
-        state.alias("state"),
-    )
+        new = batch.unionByName(queue.select(*ALERT), allowMissingColumns=True)
+        number = self.events.append(new.where(alerts.names_an_alert()).distinct(), label)
+        events = narrow_to(self.events.read(), self.events.read_write(number), "ad_name")
+        self.states.upsert(alerts.alert_states(events), label)
+
+        history = narrow_to(self.history.read(), queue, "ad_name")
+        checked = alerts.with_alert_status(queue, history, events)
+        self.history.append(alerts.rows_to_report(checked), label)
+        self.queue.replace(alerts.rows_still_pending(checked), label)
+
+        self.events.compact(lambda rows: rows.select(*self.columns).distinct())
+        self.history.compact()

@@ -14,6 +14,8 @@ from adwinnow.sources.files import Folder
 from adwinnow.sources.tables import DataDir, load_declared, read_table, table_path
 from adwinnow.sources.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class TableStream(ABC):
     """A streaming query that reads some ``columns`` of an input ``table`` and keeps stored tables.
@@ -25,6 +27,7 @@ class TableStream(ABC):
     table: str
     columns: Sequence[str]
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -40,14 +43,21 @@ class TableStream(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '5 minutes'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(rows)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self.apply(batch, f"{self.name}-{number}"))
             .option("checkpointLocation", f"{self.warehouse.path}/_checkpoints/{self.name}")
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts, and its state is never coalesced.
+        conf = rows.sparkSession.conf
+        partitions = conf.get(_SHUFFLE_PARTITIONS)
+        try:
+            conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or partitions)
+            return writer.start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, partitions)
 
 
 def read_stream(
@@ -84,8 +94,3 @@ def _date_in_name_order(folder: Folder, files: list[str]) -> None:
     """A file stream takes the oldest files first."""
     for second, file in enumerate(sorted(files), start=int(time.time()) - len(files)):
         folder.set_modified(file.rpartition("/")[2], second)
-
-
-def drain(batch: DataFrame) -> None:
-    """Evaluate a stateful batch whose rows are stored already; only then does its state advance."""
-    batch.write.format("noop").mode("append").save()

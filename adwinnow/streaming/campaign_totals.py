@@ -47,6 +47,7 @@ class CampaignTotalsStream(TableStream):
             changes = materialize(_add_up(changes))
             changes = changes.unionByName(self.totals.read(only=changes))
         self.totals.upsert(_add_up(changes), label, remove_where=F.col("ad_count") == 0)
+        self.ad_days.compact(_current)
 
     def read(self) -> DataFrame:
         """The totals and standard ratios of every campaign-day that has a current row."""

@@ -24,6 +24,7 @@ class SyncMonitorStream(TableStream):
     table = "ad_daily"
     columns = (*SLICE, "synced_at")
     output_mode = "complete"
+    state_partitions = 4
 
     def __init__(self, warehouse: Warehouse, expected: FetchRequest) -> None:
         super().__init__(warehouse)

@@ -6,6 +6,8 @@ batch adds its daily totals to a stored history, and only the names it touches a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,13 @@ class WinnerQueueStream(TableStream):
         self,
         warehouse: Warehouse,
         queue: StoredTable,
-        reported: DataFrame,
+        read_history: Callable[[], DataFrame],
         thumbnails: DataFrame,
         settings: Settings,
     ) -> None:
         super().__init__(warehouse)
         self.queue = queue
-        self.reported = reported
+        self.read_history = read_history
         self.thumbnails = thumbnails
         self.settings = settings
         self.daily_totals = warehouse.table("live_daily_totals")
@@ -57,10 +59,14 @@ class WinnerQueueStream(TableStream):
         touched = self.identities.read_write(number).select("ad_name")
 
         winners = judge_stored(self.daily_totals.read(), rules, touched)
-        unreported = not_yet_reported(winners, self.reported, rules)
+        unreported = not_yet_reported(winners, self.read_history(), rules)
         candidates = queue_rows(unreported, self.identities.read(), self.thumbnails, self.settings)
         judged = touched.distinct().join(candidates, "ad_name", "left").select(*QUEUE)
         number = self.winners.upsert(judged, label, remove_where=F.isnull("winner_type"))
 
         new = not_yet_queued(self.winners.read_write(number), self.queue.read())
         self.queue.append(new.select(*QUEUE), label)
+
+        self.daily_totals.compact(daily_totals)
+        self.identities.compact(lambda digests: identity_digest(digests, self.settings))
+        self.queue.compact()

@@ -4,10 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from adwinnow.operators import joins
 from adwinnow.session import start_session
 from tests.odd_tables import odd_tables
-from tests.support import session_options
 from tests.tables import write_tables
 
 
@@ -56,16 +54,3 @@ def output_dir(tmp_path) -> str:
 def odd_dir(request, tmp_path_factory) -> str:
     rows = odd_tables(request.config.getoption("--odd-seed"))
     return write_tables(tmp_path_factory.mktemp("odd"), **rows)
-
-
-@pytest.fixture
-def large_scale_plans(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, salted keys, many ranges."""
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
-    options = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_options(spark, options):
-        yield

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +14,7 @@ import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adwinnow.operators import joins
 from adwinnow.plans.catalog import expected_sql, jobs
 from adwinnow.sources.files import Folder
 from adwinnow.sources.schemas import TABLES
@@ -50,6 +52,16 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def run_side_by_side(request, check) -> dict[str, Future]:
+    """Run ``check(name)`` for all selected cases of a test class, several at a time.
+
+    Jobs on small tables mostly wait for their own scheduling, so this saves most of the time.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def keyed(rows, *key: str) -> dict:
     """A DataFrame's rows by a key that must be unique."""
     collected = rows.collect()
@@ -94,6 +106,19 @@ def session_options(spark, options: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_scale_plans(spark):
+    """Make small tables take the paths of large ones: no broadcasts, salted keys, many ranges."""
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with session_options(spark, options):
+        with patch.multiple(joins, ROWS_PER_SLICE=3, MAX_BROADCAST_BYTES=0):
+            yield
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -3,17 +3,20 @@
 import pytest
 
 from adwinnow.plans.catalog import jobs
+from tests.support import run_side_by_side
 from tests.tables import write_tables
 
 # Reports that have rows for a grand total or a fixed grid.
 FIXED_ROWS = {"winner_threshold_sweep": 16, "approx_active_ads": 1, "hierarchy_rollup": 1}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tmp_path_factory):
+        empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+        return run_side_by_side(request, lambda name: jobs()[name](spark, empty_dir).collect())
 
-
-@pytest.mark.parametrize("name", jobs())
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+    @pytest.mark.parametrize("name", jobs())
+    def test_job_finishes(self, results, name):
+        assert len(results[name].result()) == FIXED_ROWS.get(name, 0)

@@ -3,16 +3,30 @@
 import pytest
 
 from adwinnow.plans.catalog import expected_sql
-from tests.support import assert_matches_sql, session_options
+from tests.support import assert_matches_sql, large_scale_plans, run_side_by_side, session_options
 
 
-@pytest.mark.parametrize("name", expected_sql())
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, sample_dir):
+        return run_side_by_side(request, lambda name: assert_matches_sql(spark, name, sample_dir))
 
+    @pytest.mark.parametrize("name", expected_sql())
+    def test_job_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
 
-@pytest.mark.usefixtures("large_scale_plans")
-@pytest.mark.parametrize("name", expected_sql())
-def test_on_odd_rows_with_large_scale_plans_in_a_far_time_zone(spark, odd_dir, name):
-    with session_options(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(spark, name, odd_dir)
+
+class TestOnOddRows:
+    """With the plans of large tables, in a session far from UTC."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, odd_dir):
+        far_zone = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+        with large_scale_plans(spark), session_options(spark, far_zone):
+            return run_side_by_side(request, lambda name: assert_matches_sql(spark, name, odd_dir))
+
+    @pytest.mark.parametrize("name", expected_sql())
+    def test_job_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()

@@ -16,7 +16,7 @@ from adwinnow.plans.planning import jobs
 from adwinnow.plans.reports.jobs import approx_active_ads, approx_kpi_percentiles
 from adwinnow.sources.tables import read_table
 from adwinnow.sources.warehouse import Warehouse
-from tests.support import duckdb_over, keyed, values
+from tests.support import duckdb_over, keyed, large_scale_plans, values
 from tests.tables import ad_day
 
 
@@ -92,7 +92,6 @@ def test_win_probabilities_match_sampling(spark, sample_dir):
     assert_near_sampled_probabilities(rows, draws=60_000, tolerance=0.01)
 
 
-@pytest.mark.usefixtures("large_scale_plans")
 def test_win_probabilities_of_extreme_and_split_briefs(spark, tables):
     briefs = {
         "wide and narrow": [(1, 0), (10**9, 3 * 10**8), (10**9, 3 * 10**8 + 15_000)],
@@ -107,7 +106,8 @@ def test_win_probabilities_of_extreme_and_split_briefs(spark, tables):
         for number, (clicks, purchases) in enumerate(members)
     ]
     imported = read_import(spark, tables(ad_daily=rows))
-    found = variants.win_probabilities(imported, DEFAULTS, chunk_size=3).collect()
+    with large_scale_plans(spark):
+        found = variants.win_probabilities(imported, DEFAULTS, chunk_size=3).collect()
     assert {row.brief_number for row in found} == set(briefs) - {"alone"}
     assert_near_sampled_probabilities(found, draws=150_000, tolerance=0.005)
 

@@ -51,8 +51,9 @@ def test_partitions_are_replaced_emptied_or_appended_to(spark, output_dir):
     assert table.read().isEmpty()
 
 
-def test_upserts_survive_compaction(spark, output_dir):
-    table = KeyedTable(spark, output_dir, ["k"], compact_after=2)
+def test_upserts_survive_compaction(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("adwinnow.sources.stored.MAX_LIVE_WRITES", 2)
+    table = KeyedTable(spark, output_dir, ["k"])
     batches = ["('a', 1), ('b', 1), (NULL, 1)", "('a', 2), ('b', -1)", "(NULL, 3), ('c', NULL)"]
     for batch in [*batches, batches[0]]:
         table.upsert(pairs(spark, batch), label=batch, remove_where=F.col("v") < 0)

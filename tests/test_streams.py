@@ -48,6 +48,12 @@ def test_a_stream_stopped_within_a_batch_resumes(spark, odd_dir, output_dir, nam
     assert_matches_sql(spark, name, odd_dir, output_dir=output_dir, batches=2)
 
 
+@pytest.mark.parametrize("name", ["stream_winner_queue", "stream_campaign_daily_kpis"])
+def test_compacting_between_batches_changes_nothing(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("adwinnow.sources.stored.MAX_LIVE_WRITES", 2)
+    assert_matches_sql(spark, name, odd_dir, batches=4)
+
+
 def test_the_queue_follows_each_batch(spark, tables, tmp_path, output_dir):
     landing = Landing(tmp_path, tables(), "ad_daily")
     queue = Warehouse(spark, output_dir).table("unreported_winners")
