@@ -15,6 +15,8 @@ from adwinnow.plans.catalog import jobs
 from adwinnow.session import start_session
 from adwinnow.settings import DEFAULTS, Settings
 
+_RESULT_FORMATS = ("parquet", "orc", "json", "csv")
+
 # How an option is read, by the annotation of the job's parameter.
 _OPTION_TYPES = {
     "str": {"type": str},
@@ -33,12 +35,12 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--result", help="new folder for the returned rows; else some are shown")
-        command.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+        command.add_argument("--result", help="new folder for the rows; else some are shown")
+        command.add_argument("--format", default="parquet", choices=_RESULT_FORMATS)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name == "settings":
                 command.add_argument("--settings", type=Path, help="TOML file of changed settings")
-                command.add_argument("--today", help="the day to report on", **_OPTION_TYPES["date"])
+                command.add_argument("--today", help="day to report on", **_OPTION_TYPES["date"])
             else:
                 kind = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
                 option = "--" + parameter.name.replace("_", "-")

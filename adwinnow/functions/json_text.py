@@ -22,7 +22,7 @@ def parse_whole_object(text: Column, members: str) -> Column:
     """
     length = F.octet_length(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"length":'), length.cast("string"), F.lit("}")),
+        F.concat(F.lit('{"values":['), text, F.format_string('],"length":%d}', length)),
         f"values array<struct<{members}>>, length long, fault string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"},
     )

@@ -72,7 +72,8 @@ def trait_effects(observed: DataFrame, min_names: int = 5, penalty: float = 10.0
         tol=1e-15,
         maxIter=2000,
     ).fit(encoder.transform(observed))
-    effects = pa.table({"trait": traits, "name_count": names, "effect": model.coefficients.toArray()})
+    weights = model.coefficients.toArray()
+    effects = pa.table({"trait": traits, "name_count": names, "effect": weights})
     dimension_and_value = F.split("trait", "=", 2)
     return spark.createDataFrame(effects).select(
         dimension_and_value[0].alias("dimension"),

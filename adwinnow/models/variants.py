@@ -52,9 +52,10 @@ def win_probabilities(rows: DataFrame, settings: Settings, chunk_size: int = 256
     chunk_log_cdf, chunk_shares = _integrators(GRID_POINTS, REACH_IN_DEVIATIONS)
     counts = [F.col("members")[name].alias(name) for name in ("clicks", "purchases")]
     inputs = [*counts, "low", "high", "finest"]
+    parts = F.posexplode(chunk_log_cdf(F.struct(*inputs))).alias("point", "part")
     split_briefs = (
         chunks.where(F.col("variants") > chunk_size)
-        .select("brief_number", F.posexplode(chunk_log_cdf(F.struct(*inputs))).alias("point", "part"))
+        .select("brief_number", parts)
         .groupBy("brief_number", "point")
         .agg(F.sum("part").alias("total"))
         .groupBy("brief_number")

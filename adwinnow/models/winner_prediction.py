@@ -46,8 +46,10 @@ def labelled_launches(
     )
     first_win = F.array_min("milestones.achieved_date")
     won = (F.datediff(first_win, "launch_date") < horizon_days).eqNullSafe(True)
-    return creatives.where(F.col("launch_date").isNotNull()).select(
-        "ad_name", "launch_date", "early_spend", "early_revenue", "early_purchases", won.alias("won")
+    return (
+        creatives.where(F.col("launch_date").isNotNull())
+        .withColumn("won", won)
+        .select("ad_name", "launch_date", "early_spend", "early_revenue", "early_purchases", "won")
     )
 
 

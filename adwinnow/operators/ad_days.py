@@ -25,9 +25,12 @@ def has_ad_day() -> Column:
 
 
 def current_ad_days(
-    rows: DataFrame, keys: Sequence[str] = tuple(AD_DAY), precedence: Sequence[str] = PRECEDENCE
+    rows: DataFrame, keys: Sequence[str] = ("date", "ad_id"), precedence: Sequence[str] = PRECEDENCE
 ) -> DataFrame:
-    """The current row of each ad-day, from rows that carry the fact table's column names."""
+    """The current row of each ad-day, from rows that carry the fact table's column names.
+
+    The date leads the key because ids share their first digits, which makes them slow to sort by.
+    """
     return first_per_key(rows.where(has_ad_day()), keys, [F.desc(name) for name in precedence])
 
 
@@ -39,7 +42,8 @@ def merge_ad_days(stored: DataFrame | None, arriving: DataFrame) -> DataFrame:
     """
     order = _import_precedence()
     old, new = F.col("old"), F.col("new")
-    both = current_ad_days(arriving, precedence=order).select(*AD_DAY, F.struct(*order).alias("new"))
+    latest = current_ad_days(arriving, precedence=order)
+    both = latest.select(*AD_DAY, F.struct(*order).alias("new"))
     if stored is None:
         both = both.withColumn("old", F.when(F.lit(False), new))
     else:

@@ -17,7 +17,9 @@ URLS = ("creative_facebook_url", "creative_thumbnail_url")
 
 REPLY_SCHEMA = """
     creative struct<
-        object_story_spec: struct<link_data: struct<link: string>, video_data: struct<link: string>>,
+        object_story_spec: struct<
+            link_data: struct<link: string>,
+            video_data: struct<link: string>>,
         effective_object_story_id: string,
         thumbnail_url: string,
         image_url: string>

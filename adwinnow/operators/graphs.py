@@ -41,9 +41,8 @@ def trace_forest(nodes: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
         state, climbing = materialize_summing(doubled, depth == span)
 
     arrived = depth < span
-    return state.withColumns(
-        {"root": F.when(arrived, F.col("root")), "depth": F.when(arrived, depth), "in_loop": ~arrived}
-    )
+    ends = {name: F.when(arrived, F.col(name)) for name in ("root", "depth")}
+    return state.withColumns({**ends, "in_loop": ~arrived})
 
 
 def _double_pointers(nodes: DataFrame, pointers: DataFrame, span: int) -> DataFrame:

@@ -64,7 +64,8 @@ def period_kpis(
         for grain in grains
     ]
     daily = rows.groupBy("date", *dimensions).agg(*kpi_sums())
-    return kpis(daily.select("*", F.inline(F.array(*periods))), "grain", "period_start", *dimensions)
+    in_each_grain = daily.select("*", F.inline(F.array(*periods)))
+    return kpis(in_each_grain, "grain", "period_start", *dimensions)
 
 
 def breakdown(

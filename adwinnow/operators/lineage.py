@@ -111,4 +111,5 @@ def identity_groups(ad_daily: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("group_size"), *money_sums("spend", "revenue"))
         .withColumnsRenamed({"spend": "group_spend", "revenue": "group_revenue"})
     )
-    return join_lookup(names, groups, ["group_name"], ["ad_name"]).select("ad_name", *groups.columns)
+    members = join_lookup(names, groups, ["group_name"], spread_by=["ad_name"])
+    return members.select("ad_name", *groups.columns)

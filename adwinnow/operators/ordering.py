@@ -46,6 +46,10 @@ def with_running_sums(
     A running sum of 1 is a rank. ``order`` must leave no ties within a key, and without keys the
     sums are global. With ``totals``, each sum's last value is added as ``final_<name>``.
     """
+    if not keys:
+        as_one_key = rows.withColumn("_key", F.lit(0))
+        return with_running_sums(as_one_key, ["_key"], order, terms, totals).drop("_key")
+
     # The range bounds come from a sample, so they are fixed by storing the rows before reuse.
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())

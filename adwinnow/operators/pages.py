@@ -12,6 +12,9 @@ from adwinnow.sources.schemas import ACTION_LIST, INSIGHT_PAGES, REPORT_FIELDS
 
 RECORD_COLUMNS = ("page_id", "position", "account_id", "fetch_day", "page_no", *REPORT_FIELDS)
 
+# Far more than the 500 records that the platform puts on a page.
+_POSITIONS_PER_PAGE = 2**20
+
 # Action lists are first taken as text, so that a list of the wrong shape spoils only itself.
 _PAGE_MEMBERS = f"data array<struct<{', '.join(f'{name}: string' for name in REPORT_FIELDS)}>>"
 
@@ -50,6 +53,12 @@ def page_records(unpacked: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -
     return unpacked.where(F.col("position").isNotNull()).select(*columns)
 
 
+def as_insights(records: DataFrame) -> DataFrame:
+    """``page_records`` as one range fetch per account, numbered in their order of arrival."""
+    ingest_seq = f"page_id * {_POSITIONS_PER_PAGE} + position AS ingest_seq"
+    return records.selectExpr(ingest_seq, "account_id", "date(NULL) AS refetch_day", *REPORT_FIELDS)
+
+
 def bad_pages(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("reason").isNotNull()).select(*INSIGHT_PAGES, "reason")
 

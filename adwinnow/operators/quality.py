@@ -12,6 +12,7 @@ from adwinnow.functions.actions import first_positive_amount
 from adwinnow.functions.dates import is_late, month_start
 from adwinnow.functions.measures import exact, ratio, sum_where, sums, zero_if_null
 from adwinnow.functions.parsing import is_integer, is_number, parse_day
+from adwinnow.functions.sql_text import aggregates
 from adwinnow.functions.text import is_filled
 from adwinnow.operators.ad_days import PRECEDENCE, current_ad_days, has_ad_day
 from adwinnow.operators.fact import is_launched, with_fact_names
@@ -32,7 +33,8 @@ def with_faults(insights: DataFrame) -> DataFrame:
     plain = ", ".join(map(_field_check, dict.fromkeys(REQUIRED_FIELDS + NUMBER_FIELDS)))
     lists = [_entry_checks(name) for name, kind in REPORT_FIELDS.items() if kind == ACTION_LIST]
     checks = f"concat(array({plain}), {', '.join(lists)})"
-    return insights.withColumn("faults", F.expr(f"filter({checks}, one -> one.problem IS NOT NULL)"))
+    faults = f"filter({checks}, checked -> checked.problem IS NOT NULL)"
+    return insights.withColumn("faults", F.expr(faults))
 
 
 def _check(field: str, position: str, problem: str, raw_value: str) -> str:
@@ -183,7 +185,7 @@ def partly_delivered_days(ad_daily: DataFrame) -> DataFrame:
         .withColumn("skipped_date", F.when(skips_a_day, F.date_add("date", 1)))
         .select("account_id", F.posexplode(own_and_skipped).alias("skipped", "date"))
         .groupBy(*SLICE)
-        .agg(F.sum(1 - F.col("skipped")).alias("ads_present"), F.sum("skipped").alias("ads_missing"))
+        .agg(*aggregates(ads_present="sum(1 - skipped)", ads_missing="sum(skipped)"))
         .where("ads_present > 0 AND ads_missing > 0")
         .withColumn("missing_share", ratio("ads_missing", F.expr("ads_present + ads_missing")))
     )

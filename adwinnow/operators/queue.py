@@ -83,7 +83,7 @@ def not_yet_queued(
 def merge_outcomes(
     candidates: DataFrame, history: DataFrame, queue: DataFrame, rules: WinnerRules
 ) -> DataFrame:
-    """Each candidate with the ``outcome`` that a merge would have: 'reported', 'queued' or 'new'."""
+    """Each candidate with its ``outcome`` in a merge: 'reported', 'queued' or 'new'."""
     candidates = materialize(candidates.select(*QUEUE, "level_num"))
     unreported = not_yet_reported(candidates, history, rules)
     new = not_yet_queued(unreported, queue)
@@ -128,7 +128,7 @@ def identity_digest(fact: DataFrame, settings: Settings, *keys: str) -> DataFram
 
 
 def visible_rows(ad_daily: DataFrame, first_run: date, last_run: date) -> DataFrame:
-    """Fact rows with ``visible_from``, the first daily run by which they were synced and created."""
+    """Fact rows with ``visible_from``, the first run by which they were synced and created."""
     delivered = ad_daily.where(F.col("synced_at") < utc_midnight(last_run + timedelta(days=1)))
     visible_from = F.greatest(F.lit(first_run), utc_date("synced_at"), utc_date("ad_created_time"))
     return fact_rows(delivered, last_run).withColumn("visible_from", visible_from)

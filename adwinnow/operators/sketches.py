@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import month_start
-from adwinnow.functions.measures import ratio, zero_if_null
+from adwinnow.functions.measures import ratio, sums_or_zero, zero_if_null
 from adwinnow.functions.text import null_if_empty
 
 # 2^14 registers take at most 16 kB and give a standard error below 1%.
@@ -40,7 +40,7 @@ def active_counts(sketches: DataFrame) -> DataFrame:
     def estimate(name: str) -> Column:
         return zero_if_null(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(f"active_{name}")
 
-    figures = [zero_if_null(F.sum("row_count")).alias("row_count"), *map(estimate, ("ads", "names"))]
+    figures = [*sums_or_zero("row_count"), estimate("ads"), estimate("names")]
     result, *wider = (
         sketches.groupBy(*keys).agg(*figures).select(F.lit(scope).alias("scope"), "*")
         for scope, keys in SCOPES.items()

@@ -65,7 +65,8 @@ def fatigue_curve(rows: DataFrame, settings: Settings) -> DataFrame:
         .agg(F.count("*").alias("ad_count"), *measures)
         .withColumns({"ctr": ratio("clicks", "impressions"), "roas": ratio("revenue", "spend")})
     )
-    first_ctr = F.max(F.when(F.col("age_week") == 0, F.col("ctr"))).over(Window.partitionBy("angle"))
+    same_angle = Window.partitionBy("angle")
+    first_ctr = F.max(F.when(F.col("age_week") == 0, F.col("ctr"))).over(same_angle)
     return curve.withColumn("ctr_index", ratio("ctr", first_ctr))
 
 

@@ -18,7 +18,7 @@ from adwinnow.plans.inputs import month_to_date
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.stored import WRITE
 from adwinnow.sources.tables import DataDir, check_tables, read_table
-from adwinnow.sources.warehouse import MONTH, Warehouse
+from adwinnow.sources.warehouse import Warehouse
 
 # A stage returns the rows that it wrote and, if there is anything to report, a note.
 StageResult = tuple[DataFrame, str | None]
@@ -46,8 +46,9 @@ class DailyRun:
     def fallback_load(self) -> StageResult:
         request = month_to_date(self.spark, self.data_dir, self.settings)
         loaded_at = utc_midnight(self.settings.today)
+        records = read_table(self.spark, self.data_dir, "insights")
         load = load_fallback(
-            self.warehouse, self.data_dir, request, self.settings, loaded_at, self.label
+            self.warehouse, self.data_dir, records, request, self.settings, loaded_at, self.label
         )
         if load.blocked_by:
             return load.rows, f"not loaded: no records for accounts {', '.join(load.blocked_by)}"
@@ -58,12 +59,12 @@ class DailyRun:
         return self.warehouse.publish_by_month("raw_layer", combined), None
 
     def ad_fact(self) -> StageResult:
-        rows = self.warehouse.table("raw_layer", MONTH).read()
+        rows = self.warehouse.table("raw_layer").read()
         fact = build_fact(rows, thumbnail_lookup(self._raw_extract()), self.settings)
         return self.warehouse.publish_by_month("ad_fact", fact), None
 
     def queue(self) -> StageResult:
-        fact = self.warehouse.table("ad_fact", MONTH).read()
+        fact = self.warehouse.table("ad_fact").read()
         thumbnails = thumbnail_lookup(self._raw_extract())
         merged = merge_winners(
             self.warehouse, self.data_dir, fact, thumbnails, self.settings, self.label

@@ -8,7 +8,8 @@ WITH latest AS (
 SELECT ad_id,
        coalesce(nullif(reply ->> '$.object_story_spec.link_data.link', ''),
                 nullif(reply ->> '$.object_story_spec.video_data.link', ''),
-                'https://www.social.example/' || nullif(reply ->> '$.effective_object_story_id', ''),
+                'https://www.social.example/'
+                    || nullif(reply ->> '$.effective_object_story_id', ''),
                 '') AS creative_facebook_url,
        coalesce(nullif(reply ->> '$.thumbnail_url', ''), reply ->> '$.image_url', '')
            AS creative_thumbnail_url

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,19 +38,15 @@ class FallbackLoad:
 def load_fallback(
     warehouse: Warehouse,
     data_dir: DataDir,
+    records: DataFrame,
     request: FetchRequest,
     settings: Settings,
     loaded_at: datetime,
     label: str | None = None,
 ) -> FallbackLoad:
     """Write a request's extract files, then append them to the raw table, once per ``label``."""
-    spark = warehouse.spark
-    extract = raw_layer.build_extract(
-        read_table(spark, data_dir, "insights"),
-        read_table(spark, data_dir, "creatives"),
-        request,
-        settings,
-    )
+    replies = read_table(warehouse.spark, data_dir, "creatives")
+    extract = raw_layer.build_extract(records, replies, request, settings)
     name = f"extracts/{request.first_day}_{request.last_day}"
     files = warehouse.table(name, partition_by="account_id", compression="zstd")
     # Spark reads the folder of an empty id back as null.
@@ -87,8 +83,8 @@ def fallback_extract_load(
         first_day or settings.month_start,
         last_day or settings.today,
     )
-    warehouse = Warehouse(spark, output_dir)
-    return load_fallback(warehouse, data_dir, request, settings, datetime.now(UTC)).rows
+    warehouse, records = Warehouse(spark, output_dir), read_table(spark, data_dir, "insights")
+    return load_fallback(warehouse, data_dir, records, request, settings, datetime.now(UTC)).rows
 
 
 def ingest_insight_pages(
@@ -118,6 +114,30 @@ def ingest_insight_pages(
     return records.read()
 
 
+def load_insight_pages(
+    spark: SparkSession,
+    data_dir: DataDir,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Take JSON report pages all the way into the fallback's raw table.
+
+    This is ``ingest_insight_pages`` followed by ``fallback_extract_load`` of the enabled accounts'
+    records, by default for the previous month. Returns the typed rows.
+    """
+    last_day = last_day or settings.month_start - timedelta(days=1)
+    accounts = enabled_accounts(spark, data_dir)
+    request = FetchRequest(accounts, first_day or last_day.replace(day=1), last_day)
+    warehouse = Warehouse(spark, output_dir)
+    stored = ingest_insight_pages(spark, data_dir, warehouse.path, landing_dir)
+    asked_for = F.col("fetch_day").between(request.first_day, request.last_day)
+    records = pages.as_insights(stored.where(asked_for))
+    return load_fallback(warehouse, data_dir, records, request, settings, datetime.now(UTC)).rows
+
+
 def insight_base_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each report record's identifiers, day, spend, clicks and impressions."""
     return _records(spark, data_dir).select(
@@ -136,7 +156,7 @@ def insight_action_counts(
 def insight_action_revenue(
     spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each report record's purchase, checkout and cart value: as reported, else count times cost."""
+    """Each record's purchase, checkout and cart value: as reported, else count times cost."""
     counted = insights.with_action_counts(read_table(spark, data_dir, "insights"), settings.actions)
     valued = insights.with_action_values(counted, settings.actions)
     return valued.select("ingest_seq", *insights.ACTION_VALUES)

@@ -14,7 +14,8 @@ WITH RECURSIVE uses AS (
     SELECT ad_name, min(other) AS group_name FROM reachable GROUP BY ad_name
 )
 SELECT ad_name, group_name, count(*) OVER together AS group_size,
-       sum(sum(spend)) OVER together AS group_spend, sum(sum(revenue)) OVER together AS group_revenue
+       sum(sum(spend)) OVER together AS group_spend,
+       sum(sum(revenue)) OVER together AS group_revenue
 FROM members JOIN repaired_rows USING (ad_name)
 GROUP BY ad_name, group_name
 WINDOW together AS (PARTITION BY group_name)

@@ -24,5 +24,5 @@ def brief_family_performance(
 
 
 def creative_identity_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Names that are really one creative, linked by renamed ads or thumbnails, with their totals."""
+    """Names that are really one creative, linked by renamed ads or thumbnails, with totals."""
     return lineage.identity_groups(read_table(spark, data_dir, "ad_daily"))

@@ -23,7 +23,7 @@ def build_ad_fact(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish ``ad_fact``: launched import rows with taxonomy, repaired URLs and calendar columns."""
+    """Publish ``ad_fact``: launched rows with taxonomy, repaired URLs and calendar columns."""
     check_tables(spark, data_dir, "ad_daily", "raw_extract")
     ad_daily = read_table(spark, data_dir, "ad_daily")
     rows = fact.build_fact(ad_daily, read_thumbnails(spark, data_dir), settings)

@@ -1,6 +1,7 @@
 -- uses: import_rows, thumbnail_lookup
 SELECT own.*,
-       nullif(regexp_replace(own.creative_thumbnail_url, '^[\pZ\s\v\x85]+|[\pZ\s\v\x85]+$', '', 'g'),
+       nullif(regexp_replace(own.creative_thumbnail_url,
+           '^[\pZ\s\v\x85]+|[\pZ\s\v\x85]+$', '', 'g'),
               '') AS own_thumbnail,
        nullif(regexp_replace(link_url, '^[\pZ\s\v\x85]+|[\pZ\s\v\x85]+$', '', 'g'), '') AS own_link,
        coalesce(own_thumbnail, lookup.creative_thumbnail_url) AS creative_thumbnail_url_fixed,

@@ -17,4 +17,5 @@ WITH RECURSIVE recent AS (
     GROUP BY account_id, rate, step
 )
 SELECT recent.*, least(greatest(rate * revenue, spend / 2), 2 * spend) AS new_budget
-FROM recent JOIN (SELECT account_id, max(rate) AS rate FROM bisection GROUP BY ALL) USING (account_id)
+FROM recent JOIN (SELECT account_id, max(rate) AS rate FROM bisection GROUP BY ALL)
+    USING (account_id)

@@ -25,7 +25,7 @@ def conform_raw_extract(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def failover_raw_layer(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``raw_layer``: the primary import, with fallback rows for undelivered account-days."""
+    """Publish ``raw_layer``: the import, with fallback rows for undelivered account-days."""
     warehouse = Warehouse(spark, output_dir)
     combined = raw_layer.failover(
         read_table(spark, data_dir, "ad_daily"), warehouse.current(data_dir, "raw_extract")

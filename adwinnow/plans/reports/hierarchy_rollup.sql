@@ -16,6 +16,6 @@ SELECT depth, path[1] AS account_id, path[2] AS campaign_id, path[3] AS adset_id
        clicks / nullif(impressions, 0) AS ctr, spend / nullif(clicks, 0) AS cpc,
        spend / nullif(purchases, 0) AS cpa, revenue / nullif(spend, 0) AS roas,
        purchases / nullif(clicks, 0) AS conversion_rate,
-       if(depth > 0, spend / nullif(sum(spend) OVER (PARTITION BY depth, path[:depth - 1]), 0), NULL)
-           AS share_of_parent
+       if(depth > 0, spend, NULL)
+           / nullif(sum(spend) OVER (PARTITION BY depth, path[:depth - 1]), 0) AS share_of_parent
 FROM totals

@@ -21,7 +21,8 @@ def campaign_period_kpis(
 ) -> DataFrame:
     """Publish the standard ratios per campaign by day, Sunday week and month."""
     series = kpis.period_kpis(read_fact(spark, data_dir, settings), ["campaign_id"])
-    return Warehouse(spark, output_dir).publish("campaign_period_kpis", series, partition_by="grain")
+    warehouse = Warehouse(spark, output_dir)
+    return warehouse.publish("campaign_period_kpis", series, partition_by="grain")
 
 
 def performance_breakdown(
@@ -63,7 +64,7 @@ def spend_concentration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def rolling_ad_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each creative's trailing seven-day spend, return and click-through, against the week before."""
+    """Each creative's last seven days of spend, return and click-through, and the seven before."""
     return trends.rolling_kpis(read_import(spark, data_dir))
 
 

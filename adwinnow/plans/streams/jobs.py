@@ -1,7 +1,8 @@
-"""Jobs that run a streaming query over a table until it has caught up, and return its state.
+"""Jobs that run a streaming query until it has caught up, and return its state.
 
-Run again with the same ``output_dir``, a job resumes from its checkpoint. To keep a query running,
-start its class from ``adwinnow.streaming`` with an interval.
+A job reads the Parquet files that have arrived in ``landing_dir``, or else replays its input table
+in ``batches``. Run again with the same ``output_dir``, it resumes from its checkpoint. To keep a
+query running, start its class from ``adwinnow.streaming`` with an interval.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from adwinnow.sources.tables import DataDir, enabled_accounts
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import materialize
 from adwinnow.streaming.acknowledgements import AcknowledgementStream
-from adwinnow.streaming.batches import TableStream, replay
+from adwinnow.streaming.batches import TableStream, read_stream, replay
 from adwinnow.streaming.campaign_totals import CampaignTotalsStream
 from adwinnow.streaming.page_ingest import RECORD_KEY, PageIngestStream
 from adwinnow.streaming.sync_monitor import SyncMonitorStream
@@ -30,6 +31,7 @@ def stream_winner_queue(
     data_dir: DataDir,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    landing_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
     """Queue winners as import rows arrive. Returns the current winners that are unreported."""
@@ -41,7 +43,7 @@ def stream_winner_queue(
         thumbnails=materialize(read_thumbnails(spark, data_dir)),
         settings=settings,
     )
-    _catch_up(stream, data_dir, batches)
+    _catch_up(stream, data_dir, landing_dir, batches)
     return stream.winners.read().select(
         "ad_name", "ad_id", "winner_type", "achieved_date", "spend", "revenue", "bonus"
     )
@@ -52,24 +54,29 @@ def stream_page_ingest(
     data_dir: DataDir,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    landing_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
     """Ingest report pages as they land, keeping one typed record per fetch, ad and day."""
     warehouse = Warehouse(spark, output_dir)
     stream = PageIngestStream(warehouse, settings.actions)
-    _catch_up(stream, data_dir, batches)
+    _catch_up(stream, data_dir, landing_dir, batches)
     return stream.records.read().select(
         *RECORD_KEY, "page_id", "ad_name", "amount_spent", "purchases", "purchases_conversion_value"
     )
 
 
 def stream_campaign_daily_kpis(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep daily campaign totals in which a restated ad-day replaces its earlier figures."""
     warehouse = Warehouse(spark, output_dir)
     stream = CampaignTotalsStream(warehouse)
-    _catch_up(stream, data_dir, batches)
+    _catch_up(stream, data_dir, landing_dir, batches)
     return stream.read()
 
 
@@ -78,6 +85,7 @@ def stream_sync_monitor(
     data_dir: DataDir,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    landing_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
     """Track which account-days the connector delivered, and keep requests for the missing ones."""
@@ -85,20 +93,30 @@ def stream_sync_monitor(
     accounts = enabled_accounts(spark, data_dir)
     expected = FetchRequest(accounts, settings.history_start, settings.today)
     stream = SyncMonitorStream(warehouse, expected)
-    _catch_up(stream, data_dir, batches)
+    _catch_up(stream, data_dir, landing_dir, batches)
     return stream.status.read()
 
 
 def stream_alert_acknowledgements(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Track each alert's attempts and deliveries, and move delivered alerts to the history."""
     warehouse = Warehouse(spark, output_dir)
     queue, history = (warehouse.copy_of(data_dir, name) for name in (QUEUE_TABLE, HISTORY_TABLE))
     stream = AcknowledgementStream(warehouse, queue, history)
-    _catch_up(stream, data_dir, batches)
+    _catch_up(stream, data_dir, landing_dir, batches)
     return stream.states.read()
 
 
-def _catch_up(stream: TableStream, data_dir: DataDir, batches: int) -> None:
-    stream.start(replay(stream, data_dir, batches)).awaitTermination()
+def _catch_up(
+    stream: TableStream, data_dir: DataDir, landing_dir: str | None, batches: int
+) -> None:
+    if landing_dir:
+        rows = read_stream(stream.warehouse.spark, landing_dir, stream.table)
+    else:
+        rows = replay(stream, data_dir, batches)
+    stream.start(rows).awaitTermination()

@@ -1,6 +1,7 @@
 WITH expected AS (
     SELECT account_id,
-           unnest(generate_series(DATE '2024-10-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS date
+           unnest(generate_series(DATE '2024-10-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE
+               AS date
     FROM ad_accounts
     WHERE enabled
 )

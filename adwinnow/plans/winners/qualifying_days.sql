@@ -5,4 +5,5 @@ SELECT ad_name,
        spend_at_level: lifetime_spend, revenue_at_level: lifetime_revenue,
        conversions_at_level: lifetime_conversions, roas_at_level: lifetime_revenue / lifetime_spend
 FROM running_totals
-WHERE ad_name IS NOT NULL AND lifetime_spend >= 1000 AND 10 * lifetime_revenue >= 16 * lifetime_spend
+WHERE ad_name IS NOT NULL AND lifetime_spend >= 1000
+    AND 10 * lifetime_revenue >= 16 * lifetime_spend

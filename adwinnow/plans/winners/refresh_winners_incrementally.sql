@@ -2,7 +2,8 @@
 WITH earlier AS (
     WITH ad_daily AS (FROM rows_before_december) FROM {highest_winner_level}
 )
-SELECT ad_name, coalesce(earlier.level_num, 0) AS old_level, coalesce(later.level_num, 0) AS new_level,
+SELECT ad_name, coalesce(earlier.level_num, 0) AS old_level,
+       coalesce(later.level_num, 0) AS new_level,
        earlier.achieved_date AS old_date, later.achieved_date AS new_date,
        later.spend_at_level AS new_spend,
        CASE WHEN new_level > old_level THEN if(old_level = 0, 'new_winner', 'promoted')

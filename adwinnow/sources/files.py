@@ -37,9 +37,6 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"another job has written {self._child(name)}")
 
-    def is_file(self) -> bool:
-        return self._files.getFileStatus(self._root).isFile()
-
     def set_modified(self, name: str, epoch_seconds: int) -> None:
         self._files.setTimes(self._child(name), epoch_seconds * 1000, -1)
 

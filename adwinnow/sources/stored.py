@@ -81,7 +81,7 @@ class StoredTable:
         return self._write(rows, label, replaces=replacing)
 
     def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Once ``MAX_LIVE_WRITES`` writes have piled up, rewrite them, or their ``fold``, as one."""
+        """Once ``MAX_LIVE_WRITES`` have piled up, rewrite them, or their ``fold``, as one."""
         if self.exists() and self.live_write_count() >= MAX_LIVE_WRITES:
             rows = self.read_numbered()
             self.replace((fold(rows) if fold else rows).drop(WRITE))

@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from adwinnow.sources.files import Folder
 from adwinnow.sources.tables import DataDir, load_declared, read_table, table_path
 from adwinnow.sources.warehouse import Warehouse
+from adwinnow.sources.workspace import estimated_bytes
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_PIECE_BYTES = 2**19
 
 
 class TableStream(ABC):
@@ -72,18 +74,18 @@ def read_stream(
 
 
 def replay(stream: TableStream, data_dir: DataDir, batches: int) -> DataFrame:
-    """A stream's input table in about ``batches`` batches, to start the stream from history.
+    """A stream's input table in about ``batches`` batches, to run the stream over history.
 
-    A folder of files is streamed where it lies, so files that land later are picked up by the next
-    run. Of a table that is a single file, the needed columns are first cut into several files,
-    in their stored order.
+    A table of many files is streamed where it lies. Of one with too few, the needed columns are
+    first cut into pieces in their stored order, which takes no shuffle.
     """
-    warehouse, spark = stream.warehouse, stream.warehouse.spark
-    folder = table_path(data_dir, stream.table)
+    spark, folder = stream.warehouse.spark, table_path(data_dir, stream.table)
     rows = read_table(spark, data_dir, stream.table)
-    if Folder(spark, folder).is_file():
-        rows_per_file = math.ceil(rows.count() / (2 * batches))
-        copy = warehouse.table(f"_replayed/{stream.name}", maxRecordsPerFile=rows_per_file)
+    if len(rows.inputFiles()) <= batches:
+        cores = spark.sparkContext.defaultParallelism
+        pieces_per_batch = max(2, min(cores, estimated_bytes(rows) // (batches * _MIN_PIECE_BYTES)))
+        rows_per_piece = math.ceil(rows.count() / (batches * pieces_per_batch))
+        copy = stream.warehouse.table(f"replayed/{stream.name}", maxRecordsPerFile=rows_per_piece)
         folder = copy.folder_of(copy.replace(rows.select(*stream.columns), "history"))
         rows = copy.read()
         _date_in_name_order(Folder(spark, folder), rows.inputFiles())

@@ -22,7 +22,7 @@ _VALUE_COUNTS = {name: f"{name}_values" for name in KPI_MEASURES}
 
 
 class CampaignTotalsStream(TableStream):
-    """Adds each batch's ad-days to the totals. Where one meets a stored row, the loser is withdrawn."""
+    """Adds each batch's ad-days to the totals, and withdraws the lesser of two versions."""
 
     name = "campaign_totals"
     table = "ad_daily"
@@ -52,7 +52,8 @@ class CampaignTotalsStream(TableStream):
     def read(self) -> DataFrame:
         """The totals and standard ratios of every campaign-day that has a current row."""
         measures = [
-            F.when(F.col(count) > 0, F.col(name)).alias(name) for name, count in _VALUE_COUNTS.items()
+            F.when(F.col(count) > 0, F.col(name)).alias(name)
+            for name, count in _VALUE_COUNTS.items()
         ]
         totals = self.totals.read().select(*CAMPAIGN_DAY, "ad_count", *measures)
         return totals.withColumns(standard_ratios())
@@ -66,17 +67,16 @@ def _losers(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """For each ad-day on both sides, the lesser of the arrived row and the current earlier one."""
     new = arrived.select(*AD_DAY, F.struct(*_PRECEDENCE).alias("new"))
     contested = _current(earlier.join(new, AD_DAY))
-    return contested.select("date", F.least("new", F.struct(*_PRECEDENCE)).alias("loser")).select(
-        "date", "loser.*"
-    )
+    loser = F.least("new", F.struct(*_PRECEDENCE))
+    return contested.withColumn("loser", loser).select("date", "loser.*")
 
 
 def _signed(ad_days: DataFrame, sign: int) -> DataFrame:
-    return ad_days.select(
+    return ad_days.selectExpr(
         *CAMPAIGN_DAY,
-        F.lit(sign).alias("ad_count"),
-        *((F.col(name) * sign).alias(name) for name in KPI_MEASURES),
-        *(F.nvl2(name, F.lit(sign), F.lit(0)).alias(count) for name, count in _VALUE_COUNTS.items()),
+        f"{sign} AS ad_count",
+        *(f"{name} * {sign} AS {name}" for name in KPI_MEASURES),
+        *(f"if({name} IS NULL, 0, {sign}) AS {count}" for name, count in _VALUE_COUNTS.items()),
     )
 
 

@@ -19,9 +19,12 @@ NAMES = [
     *("77_img_x_Night_y_Pain_Kim_z_Ann_S1_M2_SS3_HT4_Diet", "78__x___Calm________", "a IT\n"),
     *("Été\U0001f600", "Été～", "été～", "ſhtſ İT"),
     *("Twin", "twin - Copy", " TWIN\t- copy 2 - Copy ", "twin - copy x", "aDDo\vIT"),
-    *(f"B{100 + n} - H{n % 2} - IT - B{99 + n} - A{n % 3} - V - Lo - NA - B - WK{9 * n} - Up" for n in range(1, 11)),
-    *("B300 - a - IT - B301", "B301 - a - IT - B300", "B302 - a - IT - B301", "B303 - a - IT - B303"),
-    *("B105 - other - IT - B001", "B106"),
+    *(
+        f"B{100 + n} - H{n % 2} - IT - B{99 + n} - A{n % 3} - V - Lo - NA - B - WK{9 * n} - Up"
+        for n in range(1, 11)
+    ),
+    *("B300 - a - IT - B301", "B301 - a - IT - B300", "B302 - a - IT - B301"),
+    *("B303 - a - IT - B303", "B105 - other - IT - B001", "B106"),
 ]
 ACCOUNTS = ["007", "7", "a/b=c", "off", "stranger"]
 DAYS = [

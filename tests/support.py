@@ -7,6 +7,7 @@ import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 from unittest.mock import patch
 
@@ -57,7 +58,8 @@ def run_side_by_side(request, check) -> dict[str, Future]:
 
     Jobs on small tables mostly wait for their own scheduling, so this saves most of the time.
     """
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    cases = [item for item in request.session.items if item.cls is request.cls]
+    names = [case.callspec.params["name"] for case in cases]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, name) for name in names}
 
@@ -65,7 +67,7 @@ def run_side_by_side(request, check) -> dict[str, Future]:
 def keyed(rows, *key: str) -> dict:
     """A DataFrame's rows by a key that must be unique."""
     collected = rows.collect()
-    by_key = {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in collected}
+    by_key = {itemgetter(*key)(row): row for row in collected}
     assert len(by_key) == len(collected)
     return by_key
 

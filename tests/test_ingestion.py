@@ -113,7 +113,8 @@ def test_only_wholly_missing_days_are_backfilled(spark, tables):
         record("2025-01-02", "4", refetch_day="2025-01-02"),
         record("2025-01-03", "5", refetch_day="2025-01-03", ad_id="2"),
     ]
-    kept = jobs.backfill_missing_days(spark, tables(insights=insights, ad_accounts=[{}]), THREE_DAYS)
+    data = tables(insights=insights, ad_accounts=[{}])
+    kept = jobs.backfill_missing_days(spark, data, THREE_DAYS)
     assert values(kept.orderBy("day"), "amount_spent", "backfilled") == [
         (1, False),
         (4, True),

@@ -89,7 +89,8 @@ def test_blank_urls_come_from_the_lookup(spark, tables):
         ad_daily=[{"ad_name": name, "link_url": link} for name, link in own.items()],
         raw_extract=[{"ad_name": name, "creative_facebook_url": link} for name, link in lookup],
     )
-    repaired = values(jobs.repair_creative_urls(spark, data), "ad_name", "creative_facebook_url_fixed")
+    rows = jobs.repair_creative_urls(spark, data)
+    repaired = values(rows, "ad_name", "creative_facebook_url_fixed")
     assert dict(repaired) == {"padded": "u", "blank": "v", "blank lookup": "", "unknown": None}
     assert len(repaired) == len(own)
 
@@ -97,7 +98,8 @@ def test_blank_urls_come_from_the_lookup(spark, tables):
 def test_inputs_are_checked_against_their_schemas(spark, tables):
     data = tables(ad_daily=[ad_day("a", None, three_second_video_plays=5)])
     file = Path(data, "ad_daily.parquet")
-    export = pq.read_table(file).rename_columns({"three_second_video_plays": "3-second video plays"})
+    header = {"three_second_video_plays": "3-second video plays"}
+    export = pq.read_table(file).rename_columns(header)
     pq.write_table(export, file)
     check_tables(spark, data, "ad_daily")
     assert values(read_table(spark, data, "ad_daily"), "three_second_video_plays") == [5]
@@ -139,7 +141,8 @@ def test_upserts_rewrite_only_the_months_they_touch(spark, tables, output_dir):
     ]
 
     def upsert(*later):
-        table = upsert_restated_ad_days(spark, tables(ad_daily=[*rows, *later]), DEFAULTS, output_dir)
+        data = tables(ad_daily=[*rows, *later])
+        table = upsert_restated_ad_days(spark, data, output_dir=output_dir)
         return values(table.orderBy("date"), "spend", "revenue", "change", "previous_spend")
 
     with stopping_at("current_ad_days", write=2):

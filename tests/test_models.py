@@ -55,14 +55,16 @@ def test_active_counts_are_near_the_exact_ones(spark, data_dir):
 def test_percentiles_are_near_in_rank(spark, data_dir):
     exact = duckdb_over(data_dir).sql(
         """SELECT account_id, month, metric, list(value ORDER BY value)
-           FROM (SELECT account_id, date_trunc('month', date)::DATE AS month, spend::DOUBLE AS spend,
+           FROM (SELECT account_id, date_trunc('month', date)::DATE AS month,
+                        spend::DOUBLE AS spend,
                         if(impressions > 0, clicks / impressions, NULL) AS ctr,
                         if(clicks > 0, spend / clicks, NULL) AS cpc,
                         if(spend > 0, action_values_omni_purchase / spend, NULL) AS roas
                  FROM ad_daily WHERE date IS NOT NULL)
            UNPIVOT (value FOR metric IN (spend, ctr, cpc, roas)) GROUP BY ALL"""
     )
-    estimates = keyed(approx_kpi_percentiles(spark, data_dir), "account_id", "month_start", "metric")
+    percentiles = approx_kpi_percentiles(spark, data_dir)
+    estimates = keyed(percentiles, "account_id", "month_start", "metric")
     for *key, ordered in exact.fetchall():
         row, n = estimates.pop(tuple(key)), len(ordered)
         assert row.observations == n
@@ -121,7 +123,8 @@ def test_winner_prediction_beats_plain_predictors(spark, sample_dir, output_dir,
     area = area_under_roc([row.win_probability for row in held_out], won)
     assert area >= area_under_roc([row.early_revenue for row in held_out], won) - 0.03
 
-    figures = keyed(Warehouse(spark, output_dir).table("winner_model_evaluation").read(), "predictor")
+    evaluation = Warehouse(spark, output_dir).table("winner_model_evaluation")
+    figures = keyed(evaluation.read(), "predictor")
     squared_error = np.mean([(row.win_probability - row.won) ** 2 for row in held_out])
     assert figures["model"].area_under_roc == pytest.approx(area)
     assert figures["model"].mean_squared_error == pytest.approx(squared_error)
@@ -160,7 +163,8 @@ def test_the_forecast_beats_the_naive_one_without_peeking(spark, sample_dir, out
         """SELECT campaign_id,
                   coalesce(sum(action_values_omni_purchase) FILTER (date <= '2025-12-17'), 0),
                   coalesce(sum(action_values_omni_purchase) FILTER (date > '2025-12-17'), 0)
-           FROM ad_daily WHERE campaign_id IS NOT NULL AND date BETWEEN '2025-12-04' AND '2025-12-31'
+           FROM ad_daily
+           WHERE campaign_id IS NOT NULL AND date BETWEEN '2025-12-04' AND '2025-12-31'
            GROUP BY campaign_id HAVING min(date) <= '2025-12-17' ORDER BY campaign_id"""
     )
     rows = sorted(forecasts.collect())

@@ -8,8 +8,12 @@ import pytest
 from adwinnow import DEFAULTS
 from adwinnow.operators.fetches import FetchRequest
 from adwinnow.plans.catalog import jobs
-from adwinnow.plans.streams.jobs import stream_campaign_daily_kpis, stream_page_ingest
-from adwinnow.sources.schemas import TABLES
+from adwinnow.plans.streams.jobs import (
+    stream_alert_acknowledgements,
+    stream_campaign_daily_kpis,
+    stream_page_ingest,
+    stream_winner_queue,
+)
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.streaming.batches import read_stream
 from adwinnow.streaming.sync_monitor import SyncMonitorStream
@@ -18,18 +22,16 @@ from tests.tables import ad_day, page, winner, write_file
 
 
 class Landing:
-    """Input tables of which one is a folder where files keep arriving."""
+    """A folder where files of one table keep arriving."""
 
-    def __init__(self, folder: Path, data_dir: str, table: str) -> None:
-        self.folder, self.table, self.files = folder / "landing", table, 0
-        self.locations = {name: f"{data_dir}/{name}.parquet" for name in TABLES}
-        self.locations[table] = str(self.folder)
+    def __init__(self, parent: Path, table: str) -> None:
+        self.folder, self.table, self.files = parent / "landing", table, 0
 
-    def deliver(self, *rows: dict) -> dict[str, str]:
+    def deliver(self, *rows: dict) -> str:
         self.files += 1
         write_file(self.folder / "_arriving", self.table, list(rows))
         (self.folder / "_arriving").rename(self.folder / f"{self.files}.parquet")
-        return self.locations
+        return str(self.folder)
 
 
 @pytest.mark.parametrize(
@@ -55,11 +57,11 @@ def test_compacting_between_batches_changes_nothing(spark, odd_dir, monkeypatch,
 
 
 def test_the_queue_follows_each_batch(spark, tables, tmp_path, output_dir):
-    landing = Landing(tmp_path, tables(), "ad_daily")
+    landing = Landing(tmp_path, "ad_daily")
     queue = Warehouse(spark, output_dir).table("unreported_winners")
 
     def after(row):
-        winners = jobs()["stream_winner_queue"](spark, landing.deliver(row), DEFAULTS, output_dir)
+        winners = stream_winner_queue(spark, tables(), DEFAULTS, output_dir, landing.deliver(row))
         return values(winners, "bonus"), sorted(values(queue.read(), "bonus"))
 
     assert after(ad_day("a", "2025-03-01", 1000, 1600)) == ([25], [25])
@@ -68,10 +70,10 @@ def test_the_queue_follows_each_batch(spark, tables, tmp_path, output_dir):
 
 
 def test_a_restatement_withdraws_the_earlier_figures(spark, tables, tmp_path, output_dir):
-    landing = Landing(tmp_path, tables(), "ad_daily")
+    landing = Landing(tmp_path, "ad_daily")
 
     def after(*rows):
-        totals = stream_campaign_daily_kpis(spark, landing.deliver(*rows), output_dir)
+        totals = stream_campaign_daily_kpis(spark, tables(), output_dir, landing.deliver(*rows))
         return sorted(values(totals, "campaign_id", "ad_count", "spend", "revenue"))
 
     def version(ad_id, synced, campaign, spend, revenue):
@@ -88,26 +90,36 @@ def test_a_restatement_withdraws_the_earlier_figures(spark, tables, tmp_path, ou
 
 
 def test_an_earlier_page_wins_even_if_it_lands_later(spark, tables, tmp_path, output_dir):
-    landing = Landing(tmp_path, tables(), "insight_pages")
+    landing = Landing(tmp_path, "insight_pages")
     for page_id, kept in ((5, 5), (2, 2), (9, 2)):
-        data = landing.deliver(page({"ad_id": "1", "spend": page_id}, page_id=page_id))
-        records = stream_page_ingest(spark, data, output_dir=output_dir)
+        folder = landing.deliver(page({"ad_id": "1", "spend": page_id}, page_id=page_id))
+        records = stream_page_ingest(spark, tables(), DEFAULTS, output_dir, folder)
         assert values(records, "page_id", "amount_spent") == [(kept, kept)]
 
 
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, output_dir):
+    landing = Landing(tmp_path, "ad_daily")
+    for spend in (1, 4, 3, 2):
+        folder = landing.deliver(ad_day("a", "2025-03-01", spend))
+    totals = stream_campaign_daily_kpis(spark, {"ad_daily": folder}, output_dir, batches=2)
+    assert values(totals, "spend") == [4]
+    assert len(Warehouse(spark, output_dir).table("live_campaign_totals").labels()) == 2
+    assert not Path(output_dir, "replayed").exists()
+
+
 def test_delivered_alerts_leave_the_queue(spark, tables, output_dir):
     data = tables(
         unreported_winners=[winner(name, "Level 1 Winner") for name in "abc"],
         alert_receipts=[winner("a", "Level 1 Winner", status=200), winner("b", "Level 1 Winner")],
     )
-    jobs()["stream_alert_acknowledgements"](spark, data, output_dir)
+    stream_alert_acknowledgements(spark, data, output_dir)
     warehouse = Warehouse(spark, output_dir)
     assert sorted(values(warehouse.table("unreported_winners").read(), "ad_name")) == ["b", "c"]
     assert values(warehouse.table("reported_winners").read(), "ad_name") == ["a"]
 
 
-def test_a_running_monitor_withdraws_a_request_when_rows_arrive(spark, tables, tmp_path, output_dir):
-    landing = Landing(tmp_path, tables(), "ad_daily")
+def test_a_running_monitor_withdraws_a_request_when_rows_arrive(spark, tmp_path, output_dir):
+    landing = Landing(tmp_path, "ad_daily")
     landing.deliver(ad_day("a", "2025-01-01", synced_at="2025-01-02T23:59:59"))
     expected = FetchRequest(["007"], date(2025, 1, 1), date(2025, 1, 2))
     monitor = SyncMonitorStream(Warehouse(spark, output_dir), expected)

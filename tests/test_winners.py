@@ -111,7 +111,7 @@ def test_progressions(spark, careers):
 
 def test_criteria_are_inclusive_and_exact(spark, tables):
     limits = {"spend": 1250, "revenue": 2500, "purchases": 50, "clicks": 20, "impressions": 1000}
-    misses = {"spend": "1250.000001", "revenue": "2499.999999", "purchases": 49, "impressions": 1001}
+    misses = dict(spend="1250.000001", revenue="2499.999999", purchases=49, impressions=1001)
     rows = [ad_day(name, None, **{**limits, name: value}) for name, value in misses.items()]
     data = tables(ad_daily=[*rows, ad_day("on the limits", None, **limits)])
     assert values(jobs.criteria_winners(spark, data), "ad_name") == ["on the limits"]
@@ -127,7 +127,8 @@ def test_late_rows_move_raise_lower_and_revoke_levels(spark, tables, output_dir)
         "unchanged": ((1000, 2000), (1, 2)),
     }
     late = {"synced_at": "2025-12-05"}
-    rows = [ad_day("untouched", "2025-05-01", 1000, 2000), ad_day("lowered", "2025-04-02", 9, **late)]
+    rows = [ad_day("untouched", "2025-05-01", 1000, 2000)]
+    rows += [ad_day("lowered", "2025-04-02", 9, **late)]
     for name, (stored, added) in stored_and_late.items():
         rows += [ad_day(name, "2025-05-01", *stored), ad_day(name, "2025-04-01", *added, **late)]
     data = tables(ad_daily=rows)
