@@ -55,10 +55,14 @@ def load_settings(path: Path | None, today: date | None) -> Settings:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job, result, result_format = (options.pop(name) for name in ("job", "result", "format"))
     if "settings" in options:
-        options["settings"] = load_settings(options["settings"], options.pop("today"))
+        try:
+            options["settings"] = load_settings(options["settings"], options.pop("today"))
+        except (OSError, TypeError, ValueError) as problem:
+            parser.exit(2, f"{parser.prog}: error: --settings: {problem}\n")
     rows = jobs()[job](start_session(), **options)
     if result:
         rows.write.format(result_format).option("header", True).save(result)

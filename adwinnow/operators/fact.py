@@ -30,6 +30,7 @@ IMPORT_NAMES = {
     "video_plays": "video_play_actions_video_view",
 }
 
+# The columns of the fact table, in order.
 FACT_COLUMNS = """
     ad_id ad_name campaign_id campaign_name adset_id adset_name adset_created_time
     campaign_type campaign_format
@@ -48,6 +49,16 @@ def with_fact_names(ad_daily: DataFrame) -> DataFrame:
     return ad_daily.withColumnsRenamed({source: name for name, source in IMPORT_NAMES.items()})
 
 
+def with_own_urls(rows: DataFrame) -> DataFrame:
+    """Start the two ``_fixed`` URLs from the row's own, stripped, and null where blank."""
+    return rows.withColumns(
+        {
+            "creative_thumbnail_url_fixed": null_if_empty(strip("creative_thumbnail_url")),
+            "creative_facebook_url_fixed": null_if_empty(strip("ad_creative_link")),
+        }
+    )
+
+
 def is_launched(today: date) -> Column:
     """Whether an import row's ad was created by today, or has no creation time. Never null."""
     return F.expr(f"coalesce({is_moment_by('ad_created_time', today)}, ad_created_time IS NULL)")
@@ -59,12 +70,11 @@ def fact_rows(ad_daily: DataFrame, today: date) -> DataFrame:
     This takes no shuffle, and it is all that the winner and KPI operators need. The two
     ``_fixed`` URLs are so far the row's own, null where blank.
     """
-    launched = with_fact_names(ad_daily.where(is_launched(today)))
+    launched = with_own_urls(with_fact_names(ad_daily.where(is_launched(today))))
     age = F.datediff(F.lit(today), utc_date("ad_created_time"))
     timed = launched.withColumn("ad_created_time", F.expr(parse_moment("ad_created_time")))
     return timed.withColumns(
         {
-            **_own_urls(),
             "adset_created_time": F.col("ad_created_time"),
             "days_till_creative_launched": age.cast("long"),
             "week_first_day": week_start("date"),
@@ -144,7 +154,7 @@ def url_repairs(ad_daily: DataFrame, thumbnails: DataFrame) -> DataFrame:
             .alias(f"{url}_source")
         )
 
-    rows = with_fact_names(ad_daily).withColumns(_own_urls())
+    rows = with_own_urls(with_fact_names(ad_daily))
     joined = join_per_name(rows, lookup_urls(thumbnails)).withColumns(
         {
             "own_thumbnail": F.col("creative_thumbnail_url_fixed"),
@@ -213,10 +223,3 @@ def stale_partitions(stored: DataFrame, moved: DataFrame, partition: str) -> Dat
     """The partitions of the stored fact table that hold rows of the ``moved_names``."""
     placed = stored.select(F.col("ad_name").alias("stored_name"), partition).distinct()
     return placed.join(moved, F.col("stored_name").eqNullSafe(F.col("ad_name")), "left_semi")
-
-
-def _own_urls() -> dict[str, Column]:
-    return {
-        "creative_thumbnail_url_fixed": null_if_empty(strip("creative_thumbnail_url")),
-        "creative_facebook_url_fixed": null_if_empty(strip("ad_creative_link")),
-    }

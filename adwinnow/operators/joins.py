@@ -62,6 +62,8 @@ def join_lookup(
     ``count_from`` is a cheaper DataFrame with about the same keys as ``rows``, such as its
     unfiltered source. With ``match_nulls`` a null key finds the lookup's null key.
     """
+    if any(rows.schema[key].simpleString() != lookup.schema[key].simpleString() for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, to be hashed alike")
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = Column.eqNullSafe if match_nulls else Column.__eq__
     condition = [equal(F.col(key), F.col(theirs[key])) for key in keys]

@@ -60,7 +60,7 @@ def period_kpis(
 ) -> DataFrame:
     """KPIs per grain, period and dimensions. Weeks and months are summed from the daily sums."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), GRAINS[grain]("date").alias("period_start"))
+        F.struct(F.lit(grain).alias("grain"), _period_start(grain))
         for grain in grains
     ]
     daily = rows.groupBy("date", *dimensions).agg(*kpi_sums())
@@ -78,7 +78,7 @@ def breakdown(
     of_name = [name for name in dimensions if name in NAME_FIELDS + NAME_TAGS]
     sources = dict.fromkeys(of_name, "ad_name") | dict.fromkeys(CAMPAIGN_FIELDS, "campaign_name")
     keys = list(dict.fromkeys(sources.get(name, name) for name in dimensions))
-    totals = fact.groupBy(GRAINS[grain]("date").alias("period_start"), *keys).agg(*kpi_sums())
+    totals = fact.groupBy(_period_start(grain), *keys).agg(*kpi_sums())
     if of_name:
         totals = with_name_attributes(totals, settings, of_name)
     if "campaign_name" in keys:
@@ -222,3 +222,9 @@ def spend_concentration(
         ratio("cumulative_revenue", "final_cumulative_revenue").alias("cumulative_revenue_share"),
         tier.alias("tier"),
     )
+
+
+def _period_start(grain: str) -> Column:
+    if grain not in GRAINS:
+        raise ValueError(f"the grain must be one of {', '.join(GRAINS)}, not {grain!r}")
+    return GRAINS[grain]("date").alias("period_start")

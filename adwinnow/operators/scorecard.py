@@ -12,6 +12,7 @@ from adwinnow.operators import monthly, winners
 from adwinnow.operators.profiles import creative_profiles
 from adwinnow.settings import Settings
 
+# The columns of the scorecard, in order.
 SCORECARD_COLUMNS = """
     ad_name ad_id campaign_id campaign_name adset_id adset_name
     ad_creative_link creative_thumbnail_url_fixed creative_facebook_url_fixed

@@ -1,4 +1,4 @@
-"""How figures move over time. Rows are first summed by day, which bounds every window."""
+"""How figures move over time. Rows are first summed by period, which bounds every window."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions.measures import MONEY_SUM, exact, money_sums, ratio, sums
 from adwinnow.operators.ad_days import has_ad_day
+from adwinnow.operators.joins import join_lookup
 from adwinnow.operators.taxonomy import with_name_attributes
 from adwinnow.settings import Amount, Settings
+from adwinnow.sources.workspace import materialize
 
 
 def rolling_kpis(rows: DataFrame) -> DataFrame:
@@ -51,18 +53,18 @@ def rolling_kpis(rows: DataFrame) -> DataFrame:
 def fatigue_curve(rows: DataFrame, settings: Settings) -> DataFrame:
     """Click-through rate and return per angle, by whole weeks since each ad's first day."""
     measures = [*money_sums("spend", "revenue"), *sums("clicks", "impressions")]
-    daily = (
-        with_name_attributes(rows.where(has_ad_day()), settings, ["angle"])
-        .groupBy("ad_id", "angle", "date")
+    rows = rows.where(has_ad_day())
+    first_days = materialize(rows.groupBy("ad_id").agg(F.min("date").alias("first_day")))
+    weekly = (
+        join_lookup(rows, first_days, ["ad_id"], spread_by=["ad_name", "date"])
+        .withColumn("age_week", F.floor(F.datediff("date", "first_day") / 7))
+        .groupBy("ad_id", "ad_name", "age_week")
         .agg(*measures)
     )
-    first_day = F.min("date").over(Window.partitionBy("ad_id"))
     curve = (
-        daily.withColumn("age_week", F.floor(F.datediff("date", first_day) / 7))
-        .groupBy("ad_id", "angle", "age_week")
-        .agg(*measures)
+        with_name_attributes(weekly, settings, ["angle"])
         .groupBy("angle", "age_week")
-        .agg(F.count("*").alias("ad_count"), *measures)
+        .agg(F.count_distinct("ad_id").alias("ad_count"), *measures)
         .withColumns({"ctr": ratio("clicks", "impressions"), "roas": ratio("revenue", "spend")})
     )
     same_angle = Window.partitionBy("angle")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adwinnow.operators.fact import fact_rows, with_fact_names
+from adwinnow.operators.fact import fact_rows, is_launched, with_fact_names
 from adwinnow.operators.fetches import FetchRequest
 from adwinnow.operators.hierarchy import current_hierarchy
 from adwinnow.operators.thumbnails import thumbnail_lookup
 from adwinnow.settings import Settings
+from adwinnow.sources.increments import SyncBatch
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.tables import DataDir, enabled_accounts, read_table
 
@@ -40,3 +42,12 @@ def read_hierarchy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def month_to_date(spark: SparkSession, data_dir: DataDir, settings: Settings) -> FetchRequest:
     """The fallback's usual request: the enabled accounts, from the start of the month to today."""
     return FetchRequest(enabled_accounts(spark, data_dir), settings.month_start, settings.today)
+
+
+def unapplied_rows(ad_daily: DataFrame, batch: SyncBatch, last_label: str) -> DataFrame:
+    """A batch's import rows, and earlier ones whose ad had not launched by the last run's day."""
+    rows, last = batch.rows_of(ad_daily), SyncBatch.from_label(last_label)
+    if batch.today == last.today:
+        return rows
+    held_back = ad_daily.where((F.col("synced_at") < last.end) & ~is_launched(last.today))
+    return rows.unionByName(held_back)

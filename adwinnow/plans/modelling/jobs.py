@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions.naming import NAME_FIELDS, NAME_TAGS
 from adwinnow.operators import ad_days, fact, hierarchy, taxonomy
-from adwinnow.plans.inputs import read_hierarchy, read_thumbnails
+from adwinnow.plans.inputs import read_hierarchy, read_thumbnails, unapplied_rows
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.increments import first_batch, next_batch
 from adwinnow.sources.tables import DataDir, check_tables, read_table
@@ -41,8 +41,8 @@ def refresh_fact_incrementally(
 
     The first run builds the table from the rows synced before ``cutoff``, by default the start of
     the month. New rows are appended; a stored month is rewritten only if it holds a name whose
-    earliest creation date has moved. Stored rows keep the ``today`` and the thumbnails of the run
-    that added them.
+    earliest creation date has moved. Stored rows keep the creative age and the thumbnails of the
+    run that added them.
     """
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table("incremental_ad_fact", MONTH)
@@ -50,17 +50,20 @@ def refresh_fact_incrementally(
     ad_daily = read_table(spark, data_dir, "ad_daily")
     thumbnails = materialize(read_thumbnails(spark, data_dir))
     if not table.exists():
-        first = first_batch(ad_daily, cutoff or settings.month_start)
-        table.replace(with_month(fact.build_fact(first.rows, thumbnails, settings)), first.label)
+        first = first_batch(cutoff or settings.month_start, settings.today)
+        built = fact.build_fact(first.rows_of(ad_daily), thumbnails, settings)
+        table.replace(with_month(built), first.label)
 
-    batch = next_batch(ad_daily, started=change_log.labels(), finished=table.labels())
+    batch = next_batch(ad_daily, settings.today, change_log.labels(), table.labels())
+    settings = settings.updated({"today": batch.today})
+    rows = unapplied_rows(ad_daily, batch, table.labels()[-1])
     stored = table.read()
-    changes = fact.fact_changes(stored, fact.fact_rows(batch.rows, settings.today))
+    changes = fact.fact_changes(stored, fact.fact_rows(rows, settings.today))
     changes = change_log.read_write(change_log.append(changes, batch.label))
     first_created = changes.select(
         "ad_name", F.col("first_created_after").alias("adset_first_created_time")
     )
-    added = with_month(fact.build_fact(batch.rows, thumbnails, settings, first_created))
+    added = with_month(fact.build_fact(rows, thumbnails, settings, first_created))
     moved = fact.moved_names(changes)
     stale_months = partitions_of(fact.stale_partitions(stored, moved, MONTH), MONTH)
     rewritten = fact.correct_first_created(stored.where(F.col(MONTH).isin(stale_months)), moved)

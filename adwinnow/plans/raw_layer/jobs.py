@@ -11,7 +11,7 @@ from adwinnow.functions.measures import KPI_MEASURES
 from adwinnow.operators import ad_days, raw_layer
 from adwinnow.operators.fact import with_fact_names
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.increments import SyncBatch, first_batch, next_batch
+from adwinnow.sources.increments import first_batch, next_batch
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.tables import DataDir, read_table
 from adwinnow.sources.warehouse import MONTH, Warehouse, partitions_of, with_month
@@ -51,9 +51,10 @@ def upsert_restated_ad_days(
     quarantine = warehouse.table("quarantined_import_rows")
     ad_daily = read_table(spark, data_dir, "ad_daily")
     if not table.exists():
-        _upsert(table, quarantine, first_batch(ad_daily, cutoff or settings.month_start))
-    batch = next_batch(ad_daily, started=quarantine.labels(), finished=table.labels())
-    _upsert(table, quarantine, batch)
+        first = first_batch(cutoff or settings.month_start, settings.today)
+        _upsert(table, quarantine, first.rows_of(ad_daily), first.label)
+    batch = next_batch(ad_daily, settings.today, quarantine.labels(), table.labels())
+    _upsert(table, quarantine, batch.rows_of(ad_daily), batch.label)
 
     in_this_run = F.col("batch") == batch.label
     previous = ("previous_spend", "previous_revenue")
@@ -66,11 +67,11 @@ def upsert_restated_ad_days(
     )
 
 
-def _upsert(table: StoredTable, quarantine: StoredTable, batch: SyncBatch) -> None:
-    quarantine.append(batch.rows.where(~ad_days.has_ad_day()), batch.label)
+def _upsert(table: StoredTable, quarantine: StoredTable, rows: DataFrame, label: str) -> None:
+    quarantine.append(rows.where(~ad_days.has_ad_day()), label)
     months, stored = [], None
     if table.exists():
-        months = partitions_of(with_month(batch.rows), MONTH)
+        months = partitions_of(with_month(rows), MONTH)
         stored = table.read().where(F.col(MONTH).isin(months))
-    merged = ad_days.merge_ad_days(stored, batch.rows).withColumn("batch", F.lit(batch.label))
-    table.append(with_month(merged), batch.label, replacing=months)
+    merged = ad_days.merge_ad_days(stored, rows).withColumn("batch", F.lit(label))
+    table.append(with_month(merged), label, replacing=months)

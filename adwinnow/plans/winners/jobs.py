@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adwinnow.operators import kpis, monthly, profiles, scorecard, winner_studies, winners
 from adwinnow.operators.fact import fact_rows
 from adwinnow.operators.joins import key_set
-from adwinnow.plans.inputs import read_fact, read_thumbnails
+from adwinnow.plans.inputs import read_fact, read_thumbnails, unapplied_rows
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.increments import SyncBatch, first_batch, next_batch
 from adwinnow.sources.tables import DataDir, read_table
@@ -104,17 +104,19 @@ def refresh_winners_incrementally(
     levels = warehouse.keyed("winner_levels", ["ad_name"])
     ad_daily = read_table(spark, data_dir, "ad_daily")
 
-    def add_daily_totals(batch: SyncBatch) -> DataFrame:
-        named = fact_rows(batch.rows, settings.today).where(F.col("ad_name").isNotNull())
+    def add_daily_totals(rows: DataFrame, batch: SyncBatch) -> DataFrame:
+        named = fact_rows(rows, batch.today).where(F.col("ad_name").isNotNull())
         number = daily_totals.append(winners.daily_totals(named), batch.label)
         return daily_totals.read_write(number)
 
     if not levels.exists():
-        first = first_batch(ad_daily, cutoff or settings.month_start)
-        levels.upsert(winners.judge_stored(add_daily_totals(first), settings.winners), first.label)
+        first = first_batch(cutoff or settings.month_start, settings.today)
+        totals = add_daily_totals(first.rows_of(ad_daily), first)
+        levels.upsert(winners.judge_stored(totals, settings.winners), first.label)
 
-    batch = next_batch(ad_daily, started=daily_totals.labels(), finished=levels.labels())
-    touched = key_set(add_daily_totals(batch), ["ad_name"])
+    batch = next_batch(ad_daily, settings.today, daily_totals.labels(), levels.labels())
+    added = add_daily_totals(unapplied_rows(ad_daily, batch, levels.labels()[-1]), batch)
+    touched = key_set(added, ["ad_name"])
     judged = winners.judge_stored(daily_totals.read(), settings.winners, touched)
     changes = winners.level_changes(touched, levels.read(only=touched), judged)
     changes = change_log.read_write(change_log.append(changes, batch.label))

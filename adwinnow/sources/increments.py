@@ -21,31 +21,46 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class SyncBatch:
-    label: str
-    rows: DataFrame
+    """The rows synced from ``start`` up to ``end``, as applied by the run for ``today``."""
 
+    start: datetime | None
+    end: datetime
+    today: date
 
-def first_batch(ad_daily: DataFrame, cutoff: date) -> SyncBatch:
-    """The rows synced before a day."""
-    end = utc_midnight(cutoff)
-    return SyncBatch(f"../{end.isoformat()}", ad_daily.where(F.col("synced_at") < end))
+    @property
+    def label(self) -> str:
+        start = self.start.isoformat() if self.start else ""
+        return f"{start}/{self.end.isoformat()}/{self.today}"
 
+    @classmethod
+    def from_label(cls, label: str) -> SyncBatch:
+        start, end, today = label.split("/")
+        start = datetime.fromisoformat(start) if start else None
+        return cls(start, datetime.fromisoformat(end), date.fromisoformat(today))
 
-def next_batch(ad_daily: DataFrame, started: Sequence[str], finished: Sequence[str]) -> SyncBatch:
-    """The batch that a stopped run left unfinished, else all rows synced since the last one.
+    def rows_of(self, ad_daily: DataFrame) -> DataFrame:
+        before_end = ad_daily.where(F.col("synced_at") < self.end)
+        return before_end.where(F.col("synced_at") >= self.start) if self.start else before_end
+
+
+def first_batch(cutoff: date, today: date) -> SyncBatch:
+    """Everything synced before a day."""
+    return SyncBatch(None, utc_midnight(cutoff), today)
+
+
+def next_batch(
+    ad_daily: DataFrame, today: date, started: Sequence[str], finished: Sequence[str]
+) -> SyncBatch:
+    """The batch that a stopped run left unfinished, else everything synced since the last one.
 
     ``started`` and ``finished`` are the labels of the tables that a job writes first and last.
     """
-    synced_at = F.col("synced_at")
-    start = _end_of(finished[-1])
-    newer = ad_daily.where(synced_at >= start)
     if started and started[-1] not in finished:
-        end = _end_of(started[-1])
-    else:
-        newest = newer.agg(F.unix_micros(F.max(synced_at))).first()[0]
-        end = start if newest is None else _EPOCH + timedelta(microseconds=newest + 1)
-    return SyncBatch(f"{start.isoformat()}/{end.isoformat()}", newer.where(synced_at < end))
-
-
-def _end_of(label: str) -> datetime:
-    return datetime.fromisoformat(label.split("/")[1])
+        return SyncBatch.from_label(started[-1])
+    last = SyncBatch.from_label(finished[-1])
+    if today < last.today:
+        raise ValueError(f"the stored tables are as of {last.today} and cannot go back to {today}")
+    newer = ad_daily.where(F.col("synced_at") >= last.end)
+    newest = newer.agg(F.unix_micros(F.max("synced_at"))).first()[0]
+    end = last.end if newest is None else _EPOCH + timedelta(microseconds=newest + 1)
+    return SyncBatch(last.end, end, today)

@@ -52,11 +52,14 @@ class TableStream(ABC):
             .option("checkpointLocation", f"{self.warehouse.path}/_checkpoints/{self.name}")
             .trigger(**trigger)
         )
+        if self.state_partitions is None:
+            return writer.start()
+
         # A query copies the session's settings as it starts, and its state is never coalesced.
         conf = rows.sparkSession.conf
         partitions = conf.get(_SHUFFLE_PARTITIONS)
         try:
-            conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or partitions)
+            conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
             return writer.start()
         finally:
             conf.set(_SHUFFLE_PARTITIONS, partitions)

@@ -7,11 +7,12 @@ batch adds its daily totals to a stored history, and only the names it touches a
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.operators.fact import IMPORT_NAMES, fact_rows
+from adwinnow.operators.fact import IMPORT_NAMES, is_launched, with_fact_names, with_own_urls
 from adwinnow.operators.queue import identity_digest, not_yet_queued, not_yet_reported, queue_rows
 from adwinnow.operators.winners import daily_totals, judge_stored
 from adwinnow.settings import Settings
@@ -24,7 +25,11 @@ _COLUMNS = ("ad_name", "ad_id", "campaign_name", "date", "spend", "revenue", "pu
 
 
 class WinnerQueueStream(TableStream):
-    """Keeps ``winners``, the unreported winners of the moment, and adds new ones to the queue."""
+    """Keeps ``winners``, the unreported winners of the moment, and adds new ones to the queue.
+
+    Rows of ads created after today are dropped. A query that runs for days therefore needs a
+    ``clock``, such as ``lambda: datetime.now(UTC).date()``, in place of ``settings.today``.
+    """
 
     name = "winner_queue"
     table = "ad_daily"
@@ -37,23 +42,26 @@ class WinnerQueueStream(TableStream):
         read_history: Callable[[], DataFrame],
         thumbnails: DataFrame,
         settings: Settings,
+        clock: Callable[[], date] | None = None,
     ) -> None:
         super().__init__(warehouse)
         self.queue = queue
         self.read_history = read_history
         self.thumbnails = thumbnails
         self.settings = settings
+        self.clock = clock or (lambda: settings.today)
         self.daily_totals = warehouse.table("live_daily_totals")
         self.identities = warehouse.table("live_identities")
         self.winners = warehouse.keyed("live_winners", ["ad_name"])
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        named = fact_rows(rows, self.settings.today).where(F.col("ad_name").isNotNull())
-        return named.select(*_COLUMNS, "creative_facebook_url_fixed")
+        named = with_own_urls(with_fact_names(rows)).where(F.col("ad_name").isNotNull())
+        return named.select(*_COLUMNS, "ad_created_time", "creative_facebook_url_fixed")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Each step reads what the ones before it stored, so a replay resumes between any two."""
         rules = self.settings.winners
+        batch = batch.where(is_launched(self.clock()))
         self.daily_totals.append(daily_totals(batch), label)
         number = self.identities.append(identity_digest(batch, self.settings), label)
         touched = self.identities.read_write(number).select("ad_name")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,13 +35,7 @@ def assert_matches_sql(spark, name: str, data_dir, **options) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(expected_sql()[name])
         assert result.columns == expected.columns
-        actual_rows, expected_rows = result.collect(), expected.fetchall()
-    if result.columns[-1] == "message":
-        actual_rows, expected_rows = (
-            [(*row[:-1], sorted(json.loads(row[-1]).items())) for row in rows]
-            for rows in (actual_rows, expected_rows)
-        )
-    assert_same_rows(actual_rows, expected_rows)
+        assert_same_rows(result.collect(), expected.fetchall())
 
 
 def assert_same_rows(actual, expected) -> None:

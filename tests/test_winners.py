@@ -144,6 +144,20 @@ def test_late_rows_move_raise_lower_and_revoke_levels(spark, tables, output_dir)
     assert_same_rows(levels.collect(), jobs.highest_winner_level(spark, data).collect())
 
 
+def test_a_refresh_picks_up_ads_that_have_launched_since(spark, tables, output_dir):
+    data = tables(ad_daily=[ad_day("a", "2025-05-01", 1000, 1600, ad_created_time="2026-01-01")])
+
+    def refresh(today):
+        as_of = DEFAULTS.updated({"today": today})
+        return values(jobs.refresh_winners_incrementally(spark, data, as_of, output_dir), "change")
+
+    assert refresh(date(2025, 12, 31)) == []
+    assert refresh(date(2026, 1, 1)) == ["new_winner"]
+    assert refresh(date(2026, 1, 2)) == []
+    with pytest.raises(ValueError, match="cannot go back"):
+        refresh(date(2026, 1, 1))
+
+
 AMOUNTS = st.sampled_from([-800, 0, 500, 800, 1000, 1600, 4000, 8000, 32000]).map(Decimal)
 CAREER = st.lists(st.tuples(st.integers(0, 5), AMOUNTS, AMOUNTS), min_size=1, max_size=8)
 
