@@ -71,7 +71,7 @@ def win_probabilities(rows: DataFrame, settings: Settings, chunk_size: int = 256
             "variants",
             "members.clicks",
             "members.purchases",
-            F.round("share", 6).alias("p_best"),
+            F.round("share", 12).alias("p_best"),
         )
     )
 

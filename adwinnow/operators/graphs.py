@@ -7,7 +7,6 @@ hubs with millions of neighbours are both safe. Every pass is stored in the shar
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from adwinnow.functions.measures import sums
 from adwinnow.functions.sql_text import columns
 from adwinnow.operators.joins import join_lookup
-from adwinnow.sources.workspace import materialize, materialize_summing
+from adwinnow.sources.workspace import materialize_summing
 
 
 def trace_forest(nodes: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
@@ -82,35 +81,26 @@ def _add_descendants(state: DataFrame, span: int, measures: Sequence[str]) -> Da
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for edges ``(high, low)`` with ``high > low``.
 
-    A component is named after its smallest node, which gets no row itself. This is the
-    large-star/small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014): both steps keep components intact and pull edges towards smaller nodes, until every
-    component is a star.
+    A component is named after its smallest node, which gets no row itself. Each pass keeps the
+    components intact and pulls edges towards smaller nodes, until every component is a star. It
+    does the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+    from one aggregation.
     """
-    edges = materialize(edges.select("high", "low").distinct())
-    steps, quiet_steps = cycle([_large_star, _small_star]), 0
-    while quiet_steps < 2:
-        edges, moves = materialize_summing(next(steps)(edges), F.col("moved"))
-        quiet_steps = 0 if moves else quiet_steps + 1
+    edges, moves = materialize_summing(edges.select("high", "low").distinct(), F.lit(1))
+    while moves:
+        edges, moves = materialize_summing(_contract(edges), F.col("moved"))
     return edges.selectExpr("high AS node", "low AS component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its smallest one."""
-    return _with_smallest_neighbour(edges, "low", spread_by="high").selectExpr(
-        "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's smaller neighbours over to the smallest of them, and merge equal edges."""
-    handed_over = _with_smallest_neighbour(edges, "high", spread_by="low").selectExpr(
+def _contract(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    # A node's smaller neighbours are handed over to the smallest of them ...
+    gathered = join_lookup(edges, smallest, ["high"], spread_by=["low"]).selectExpr(
         "if(low = smallest, high, low) AS high", "smallest AS low", "low <> smallest AS moved"
     )
-    return handed_over.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-
-
-def _with_smallest_neighbour(edges: DataFrame, end: str, spread_by: str) -> DataFrame:
-    """Add the ``smallest`` neighbour below one end of each edge; null if there is none."""
-    smallest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("smallest"))
-    return join_lookup(edges, smallest, [end], [spread_by])
+    # ... and from there on to that node's own smallest neighbour, which halves long chains.
+    onward = smallest.withColumnRenamed("high", "low")
+    shortened = join_lookup(gathered, onward, ["low"], spread_by=["high"]).selectExpr(
+        "high", "coalesce(smallest, low) AS low", "moved OR smallest IS NOT NULL AS moved"
+    )
+    return shortened.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

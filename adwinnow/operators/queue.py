@@ -41,15 +41,33 @@ _QUEUE_NAMES = {
 }
 
 
+def describe_winners(
+    winners: DataFrame,
+    fact: DataFrame,
+    thumbnails: DataFrame,
+    settings: Settings,
+    keys: Sequence[str] = CREATIVE,
+) -> DataFrame:
+    """Add the queue's columns to rows of ``highest_levels``, from the fact rows of their keys."""
+    identities = identify_creatives(fact, thumbnails, settings, ["campaign_name"], keys=keys)
+    identified = winners.join(identities, list(keys))
+    return (
+        with_name_attributes(identified, settings, ["editor", "creativetype"])
+        .withColumnsRenamed(_QUEUE_NAMES)
+        .withColumns({name: F.lit(value).cast(QUEUE[name]) for name, value in _CONSTANTS.items()})
+    )
+
+
 def queue_rows(
     winners: DataFrame, fact: DataFrame, thumbnails: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Add the queue's columns to rows of ``highest_levels``.
+    """``describe_winners``, looking only at the winners' own fact rows if they are few.
 
-    Filter the winners first: few of them are new, and only their fact rows are then looked at.
+    Filter the winners first: on most days nearly all of them are reported already.
     """
     winners = materialize(winners)
-    return _describe(winners, narrow_to(fact, winners, "ad_name"), thumbnails, settings, CREATIVE)
+    fact, thumbnails = (narrow_to(rows, winners, "ad_name") for rows in (fact, thumbnails))
+    return describe_winners(winners, fact, thumbnails, settings)
 
 
 def not_yet_reported(candidates: DataFrame, history: DataFrame, rules: WinnerRules) -> DataFrame:
@@ -172,26 +190,9 @@ def inserts_by_run(
     )
     is_first = F.col("run_date") == F.min("run_date").over(Window.partitionBy(*QUEUE_KEY))
     return (
-        not_yet_queued(_describe(winners, seen, thumbnails, settings, period), queue)
+        not_yet_queued(describe_winners(winners, seen, thumbnails, settings, period), queue)
         .withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
         .withColumn("is_inserted", is_first | F.isnull("ad_id") | F.isnull("achieved_date"))
         .where("is_inserted")
         .select("run_date", *QUEUE)
     )
-
-
-def _describe(
-    winners: DataFrame,
-    fact: DataFrame,
-    thumbnails: DataFrame,
-    settings: Settings,
-    keys: Sequence[str],
-) -> DataFrame:
-    thumbnails = narrow_to(thumbnails, winners, "ad_name")
-    identities = identify_creatives(fact, thumbnails, settings, ["campaign_name"], keys=keys)
-    identified = winners.join(identities, list(keys))
-    return (
-        with_name_attributes(identified, settings, ["editor", "creativetype"])
-        .withColumnsRenamed(_QUEUE_NAMES)
-        .withColumns({name: F.lit(value).cast(QUEUE[name]) for name, value in _CONSTANTS.items()})
-    )

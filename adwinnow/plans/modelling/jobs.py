@@ -12,7 +12,7 @@ from adwinnow.operators import ad_days, fact, hierarchy, taxonomy
 from adwinnow.plans.inputs import read_hierarchy, read_thumbnails, unapplied_rows
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.increments import first_batch, next_batch
-from adwinnow.sources.tables import DataDir, check_tables, read_table
+from adwinnow.sources.tables import DataDir, check_tables, read_table, use_all_cores
 from adwinnow.sources.warehouse import MONTH, Warehouse, partitions_of, with_month
 from adwinnow.sources.workspace import materialize
 
@@ -26,7 +26,7 @@ def build_ad_fact(
     """Publish ``ad_fact``: launched rows with taxonomy, repaired URLs and calendar columns."""
     check_tables(spark, data_dir, "ad_daily", "raw_extract")
     ad_daily = read_table(spark, data_dir, "ad_daily")
-    rows = fact.build_fact(ad_daily, read_thumbnails(spark, data_dir), settings)
+    rows = _whole_fact(ad_daily, read_thumbnails(spark, data_dir), settings)
     return Warehouse(spark, output_dir).publish_by_month("ad_fact", rows)
 
 
@@ -51,7 +51,7 @@ def refresh_fact_incrementally(
     thumbnails = materialize(read_thumbnails(spark, data_dir))
     if not table.exists():
         first = first_batch(cutoff or settings.month_start, settings.today)
-        built = fact.build_fact(first.rows_of(ad_daily), thumbnails, settings)
+        built = _whole_fact(first.rows_of(ad_daily), thumbnails, settings)
         table.replace(with_month(built), first.label)
 
     batch = next_batch(ad_daily, settings.today, change_log.labels(), table.labels())
@@ -141,5 +141,11 @@ def ad_rename_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return ad_days.name_history(read_table(spark, data_dir, "ad_daily"))
 
 
+def _whole_fact(ad_daily: DataFrame, thumbnails: DataFrame, settings: Settings) -> DataFrame:
+    first_created = fact.first_created_dates(ad_daily, settings.today)
+    rows = use_all_cores(ad_daily, "date", "ad_id")
+    return fact.build_fact(rows, thumbnails, settings, first_created)
+
+
 def _names(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "ad_daily").select("ad_name").distinct()

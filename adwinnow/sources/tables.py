@@ -46,14 +46,14 @@ def load_declared(reader: DataFrameReader | DataStreamReader, path: str, name: s
     return rows
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a freshly read table by a unique key if its scan is too small to occupy every core.
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a freshly read table by ranges of keys if its scan is too small to occupy every core.
 
-    A few megabytes of Parquet can hold minutes of text parsing. Larger tables are not shuffled.
+    A few megabytes of Parquet can hold much parsing and writing. Larger tables are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES
-    return rows.repartitionByRange(cores, key) if is_small else rows
+    return rows.repartitionByRange(cores, *keys) if is_small else rows
 
 
 def check_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> None:

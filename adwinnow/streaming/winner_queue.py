@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.operators.fact import IMPORT_NAMES, is_launched, with_fact_names, with_own_urls
-from adwinnow.operators.queue import identity_digest, not_yet_queued, not_yet_reported, queue_rows
+from adwinnow.operators.joins import narrow_to
+from adwinnow.operators.queue import (
+    describe_winners,
+    identity_digest,
+    not_yet_queued,
+    not_yet_reported,
+)
 from adwinnow.operators.winners import daily_totals, judge_stored
 from adwinnow.settings import Settings
 from adwinnow.sources.schemas import QUEUE
@@ -68,7 +74,8 @@ class WinnerQueueStream(TableStream):
 
         winners = judge_stored(self.daily_totals.read(), rules, touched)
         unreported = not_yet_reported(winners, self.read_history(), rules)
-        candidates = queue_rows(unreported, self.identities.read(), self.thumbnails, self.settings)
+        identities = narrow_to(self.identities.read(), touched, "ad_name")
+        candidates = describe_winners(unreported, identities, self.thumbnails, self.settings)
         judged = touched.distinct().join(candidates, "ad_name", "left").select(*QUEUE)
         number = self.winners.upsert(judged, label, remove_where=F.isnull("winner_type"))
 

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from adwinnow.operators.graphs import connected_components, trace_forest
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, large_scale_plans, values
 
 
 def test_forest_with_a_long_chain_a_hub_and_loops(spark):
@@ -52,4 +52,5 @@ def test_components(spark, shape):
 
     edges = spark.createDataFrame([(max(link), min(link)) for link in links], "high int, low int")
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert_same_rows(connected_components(edges).collect(), expected)
+    with large_scale_plans(spark):
+        assert_same_rows(connected_components(edges).collect(), expected)
