@@ -58,7 +58,7 @@ class Segmentation:
 def performance_profiles(
     rows: DataFrame, min_spend: Amount = 100, min_impressions: int = 1000
 ) -> DataFrame:
-    """The ``FEATURES`` of each creative with enough delivery to judge."""
+    """The ``FEATURES`` of each creative with enough spend and impressions."""
     return (
         rows.where(F.col("ad_name").isNotNull())
         .groupBy("ad_name")

@@ -123,7 +123,7 @@ def alert_states(events: DataFrame) -> DataFrame:
 
 
 def audit_history(history: DataFrame, fact: DataFrame, rules: WinnerRules) -> DataFrame:
-    """Judge each reported name and level against today's figures."""
+    """Check each reported name and level against today's figures."""
     level = labelled_level(F.col("winner_type"), rules)
     reported = history.groupBy("ad_name", level.alias("reported_level")).agg(
         F.count("*").alias("times_reported"),

@@ -12,6 +12,7 @@ from adwinnow.operators import ad_days, fact, hierarchy, taxonomy
 from adwinnow.plans.inputs import read_hierarchy, read_thumbnails, unapplied_rows
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.increments import first_batch, next_batch
+from adwinnow.sources.schemas import BOOKKEEPING
 from adwinnow.sources.tables import DataDir, check_tables, read_table, use_all_cores
 from adwinnow.sources.warehouse import MONTH, Warehouse, partitions_of, with_month
 from adwinnow.sources.workspace import materialize
@@ -24,7 +25,7 @@ def build_ad_fact(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish ``ad_fact``: launched rows with taxonomy, repaired URLs and calendar columns."""
-    check_tables(spark, data_dir, "ad_daily", "raw_extract")
+    check_tables(spark, data_dir, "ad_daily", "raw_extract", optional=BOOKKEEPING)
     ad_daily = read_table(spark, data_dir, "ad_daily")
     rows = _whole_fact(ad_daily, read_thumbnails(spark, data_dir), settings)
     return Warehouse(spark, output_dir).publish_by_month("ad_fact", rows)

@@ -186,6 +186,9 @@ TABLES: Mapping[str, Schema] = {
     "alert_receipts": ALERT_RECEIPTS,
 }
 
+# Columns that say where and when a row arrived. The fact table can be built without them.
+BOOKKEEPING = ("account_id", "synced_at", "load_seq", "loaded_at")
+
 # Other headers under which the primary connector exports a column.
 OTHER_HEADERS: Mapping[str, Mapping[str, str]] = {
     "ad_daily": {"three_second_video_plays": "3-second video plays"},

@@ -18,13 +18,11 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.files import Folder
-from adwinnow.sources.workspace import NO_SUCCESS_FILE
 
 WRITE = "write"
 MAX_LIVE_WRITES = 32
@@ -46,7 +44,7 @@ class StoredTable:
     """A Parquet table that is replaced or appended to, wholly or by partition.
 
     A write with a ``label`` happens at most once. Jobs label their writes with the batch or run
-    they belong to, which makes it safe to repeat them after a stop.
+    they belong to, which makes it safe to repeat them after a stop. ``options`` go to the writer.
     """
 
     def __init__(
@@ -55,7 +53,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._write_options = {**NO_SUCCESS_FILE, **options}
+        self._write_options = options
         self._folder = Folder(spark, path)
         self._seen: list[_Write] = []
 
@@ -201,5 +199,6 @@ class KeyedTable:
 
     def _current(self, changes: DataFrame) -> DataFrame:
         if self._changes.live_write_count() > 1:
-            changes = first_per_key(changes, self.keys, [F.desc(WRITE)])
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(WRITE)))
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
         return changes.where(~F.col(_REMOVED))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ from adwinnow.functions.measures import MONEY, MONEY_SUM
 from adwinnow.sources import schemas
 from adwinnow.sources.workspace import estimated_bytes
 
-# A folder that holds ``<table>.parquet`` for each table, or each table's own location.
-DataDir = str | Mapping[str, str]
+# A folder that holds ``<table>.parquet`` for each table, or each table's own path or DataFrame.
+DataDir = str | Mapping[str, str | DataFrame]
 
 MAX_ACCOUNTS = 100_000
+
+_MIN_TASK_BYTES = 96 * 2**10
 _MIN_SPLIT_BYTES = 4 * 2**20
 
 # Stored types that the Parquet reader turns into a declared type without loss.
@@ -26,13 +28,30 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
-def table_path(data_dir: DataDir, name: str) -> str:
+def table_source(data_dir: DataDir, name: str) -> str | DataFrame:
     return data_dir[name] if isinstance(data_dir, Mapping) else f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """A table with its declared columns. Timestamps stored without a zone are taken as UTC."""
-    return load_declared(spark.read, table_path(data_dir, name), name)
+    source = table_source(data_dir, name)
+    if isinstance(source, DataFrame):
+        return cast_to_declared(source, name)
+    return load_declared(spark.read, source, name)
+
+
+def cast_to_declared(rows: DataFrame, name: str) -> DataFrame:
+    """Rows from any source, such as a catalog table or a CSV export, as the named table."""
+    found = _find_columns(rows, name)
+
+    def value(column: str) -> str:
+        if column not in found:
+            return "NULL"
+        header, kind = found[column]
+        return f"string(`{header}`) || 'Z'" if kind == "timestamp_ntz" else f"`{header}`"
+
+    declared = schemas.TABLES[name].items()
+    return rows.selectExpr(*(f"cast({value(col)} AS {kind}) AS {col}" for col, kind in declared))
 
 
 def load_declared(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
@@ -51,28 +70,32 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
     A few megabytes of Parquet can hold much parsing and writing. Larger tables are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES
-    return rows.repartitionByRange(cores, *keys) if is_small else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    is_worthwhile = tasks > 1 and size < cores * _MIN_SPLIT_BYTES
+    return rows.repartitionByRange(tasks, *keys) if is_worthwhile else rows
 
 
-def check_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> None:
-    """Raise ``SchemaMismatch`` unless the stored tables have their declared columns.
+def check_tables(
+    spark: SparkSession, data_dir: DataDir, *names: str, optional: Collection[str] = ()
+) -> None:
+    """Raise ``SchemaMismatch`` unless the tables have their declared columns.
 
     Reading with a declared schema turns a missing column into nulls. Jobs that publish a model
-    call this first, so that a renamed export column stops them.
+    call this first, so that a renamed export column stops them. Files must have the declared types
+    too; a DataFrame is cast.
     """
     problems = []
     for name in names:
-        stored = spark.read.parquet(table_path(data_dir, name))
-        types = {column.lower(): kind for column, kind in stored.dtypes}
-        headers = schemas.OTHER_HEADERS.get(name, {})
+        source = table_source(data_dir, name)
+        is_cast = isinstance(source, DataFrame)
+        found = _find_columns(source if is_cast else spark.read.parquet(source), name)
         for column, declared in schemas.TABLES[name].items():
-            found = types.get(column) or types.get(headers.get(column))
-            if found is None:
+            _, kind = found.get(column, (None, declared))
+            if column not in found and column not in optional:
                 problems.append(f"{name}.{column} is missing")
-            elif declared not in (found, _READABLE_AS.get(found)):
-                problems.append(f"{name}.{column} is {found}, not {declared}")
+            elif not is_cast and declared not in (kind, _READABLE_AS.get(kind)):
+                problems.append(f"{name}.{column} is {kind}, not {declared}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
 
@@ -98,3 +121,12 @@ def enabled_accounts(spark: SparkSession, data_dir: DataDir) -> list[str]:
     if len(accounts) > MAX_ACCOUNTS:
         raise ValueError(f"over {MAX_ACCOUNTS} enabled accounts; pass them to the job in groups")
     return sorted(account.account_id for account in accounts)
+
+
+def _find_columns(rows: DataFrame, name: str) -> dict[str, tuple[str, str]]:
+    """The header and type of each of the rows' columns, under its declared name."""
+    declared_as = {header: column for column, header in schemas.OTHER_HEADERS.get(name, {}).items()}
+    return {
+        declared_as.get(header.lower(), header.lower()): (header, kind)
+        for header, kind in rows.dtypes
+    }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adwinnow.sources.files import Folder
-from adwinnow.sources.tables import DataDir, load_declared, read_table, table_path
+from adwinnow.sources.tables import DataDir, load_declared, read_table, table_source
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import estimated_bytes
 
@@ -79,12 +79,12 @@ def read_stream(
 def replay(stream: TableStream, data_dir: DataDir, batches: int) -> DataFrame:
     """A stream's input table in about ``batches`` batches, to run the stream over history.
 
-    A table of many files is streamed where it lies. Of one with too few, the needed columns are
+    A folder of many files is streamed where it lies. Of any other table, the needed columns are
     first cut into pieces in their stored order, which takes no shuffle.
     """
-    spark, folder = stream.warehouse.spark, table_path(data_dir, stream.table)
+    spark, folder = stream.warehouse.spark, table_source(data_dir, stream.table)
     rows = read_table(spark, data_dir, stream.table)
-    if len(rows.inputFiles()) <= batches:
+    if isinstance(folder, DataFrame) or len(rows.inputFiles()) <= batches:
         cores = spark.sparkContext.defaultParallelism
         pieces_per_batch = max(2, min(cores, estimated_bytes(rows) // (batches * _MIN_PIECE_BYTES)))
         rows_per_piece = math.ceil(rows.count() / (batches * pieces_per_batch))

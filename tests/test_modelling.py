@@ -12,7 +12,14 @@ from adwinnow.plans.modelling import jobs
 from adwinnow.plans.raw_layer.jobs import failover_raw_layer, upsert_restated_ad_days
 from adwinnow.sources.tables import SchemaMismatch, check_tables, read_table
 from adwinnow.sources.warehouse import MONTH, Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, keyed, stopping_at, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    keyed,
+    session_options,
+    stopping_at,
+    values,
+)
 from tests.tables import ad_day
 
 JULY = DEFAULTS.updated({"today": date(2025, 7, 1)})
@@ -109,6 +116,22 @@ def test_inputs_are_checked_against_their_schemas(spark, tables):
         jobs.build_ad_fact(spark, data)
 
 
+def test_a_csv_export_with_its_own_headers_gives_the_same_fact(spark, tables, tmp_path):
+    row = ad_day("B101 - a", "2025-01-04", "1000.70", "1601.12", three_second_video_plays=5)
+    data = tables(ad_daily=[row], raw_extract=[{"ad_name": "B101 - a"}])
+    headers = {"ad_name": "Ad_Name", "three_second_video_plays": "3-second video plays"}
+    export = read_table(spark, data, "ad_daily").drop("account_id", "synced_at")
+    export.withColumnsRenamed(headers).write.csv(f"{tmp_path}/export", header=True)
+    sources = {
+        "ad_daily": spark.read.csv(f"{tmp_path}/export", header=True, inferSchema=True),
+        "raw_extract": spark.read.parquet(f"{data}/raw_extract.parquet"),
+    }
+    assert jobs.build_ad_fact(spark, sources).collect() == jobs.build_ad_fact(spark, data).collect()
+    with session_options(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        loaded_at = values(read_table(spark, sources, "raw_extract"), "loaded_at")
+    assert loaded_at == [datetime(2025, 6, 1)]
+
+
 def test_failover_never_tops_up_a_delivered_day(spark, tables, output_dir):
     loads = [("2025-01-01", "5"), ("2025-01-02", "6"), ("2025-01-02", "7"), (None, "8")]
     data = tables(
