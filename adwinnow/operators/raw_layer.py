@@ -11,7 +11,7 @@ from adwinnow.functions.measures import MONEY
 from adwinnow.functions.parsing import parse_money, parse_number
 from adwinnow.operators.creatives import creative_urls, with_creative_urls
 from adwinnow.operators.fetches import FetchRequest, backfill
-from adwinnow.operators.insights import with_base_metrics, with_list_metrics
+from adwinnow.operators.insights import normalize_insights
 from adwinnow.operators.joins import key_set
 from adwinnow.operators.ordering import first_per_key
 from adwinnow.settings import Settings
@@ -40,8 +40,11 @@ FALLBACK_NAMES = {
 def build_extract(
     insights: DataFrame, creatives: DataFrame, request: FetchRequest, settings: Settings
 ) -> DataFrame:
-    """The typed extract of a request, with each row's ``ingest_seq``."""
-    records = with_list_metrics(backfill(with_base_metrics(insights), request), settings.actions)
+    """The typed extract of a request, with each row's ``ingest_seq``.
+
+    Records are flattened first, so their action lists never enter a shuffle.
+    """
+    records = backfill(normalize_insights(insights, settings.actions), request)
     not_reported = {
         "country": F.lit(""),
         "currency": F.lit(""),

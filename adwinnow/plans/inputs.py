@@ -30,7 +30,8 @@ def read_fact(
 
 
 def read_thumbnails(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return thumbnail_lookup(read_table(spark, data_dir, "raw_extract"))
+    """The per-name URL lookup; empty as long as the fallback has never loaded anything."""
+    return thumbnail_lookup(read_table(spark, data_dir, "raw_extract", missing_ok=True))
 
 
 def read_hierarchy(spark: SparkSession, data_dir: DataDir) -> DataFrame:

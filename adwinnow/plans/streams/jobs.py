@@ -106,7 +106,8 @@ def stream_alert_acknowledgements(
 ) -> DataFrame:
     """Track each alert's attempts and deliveries, and move delivered alerts to the history."""
     warehouse = Warehouse(spark, output_dir)
-    queue, history = (warehouse.copy_of(data_dir, name) for name in (QUEUE_TABLE, HISTORY_TABLE))
+    queue = warehouse.copy_of(data_dir, QUEUE_TABLE)
+    history = warehouse.copy_of(data_dir, HISTORY_TABLE, missing_ok=True)
     stream = AcknowledgementStream(warehouse, queue, history)
     _catch_up(stream, data_dir, landing_dir, batches)
     return stream.states.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,8 +11,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from adwinnow.functions.measures import MONEY, MONEY_SUM
 from adwinnow.sources import schemas
+from adwinnow.sources.files import Folder
 from adwinnow.sources.workspace import estimated_bytes
 
+log = logging.getLogger(__name__)
+
 # A folder that holds ``<table>.parquet`` for each table, or each table's own path or DataFrame.
 DataDir = str | Mapping[str, str | DataFrame]
 
@@ -32,8 +36,16 @@ def table_source(data_dir: DataDir, name: str) -> str | DataFrame:
     return data_dir[name] if isinstance(data_dir, Mapping) else f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
-    """A table with its declared columns. Timestamps stored without a zone are taken as UTC."""
+def read_table(
+    spark: SparkSession, data_dir: DataDir, name: str, missing_ok: bool = False
+) -> DataFrame:
+    """A table with its declared columns. Timestamps stored without a zone are taken as UTC.
+
+    With ``missing_ok``, a table that does not exist yet is empty.
+    """
+    if missing_ok and not _has_table(spark, data_dir, name):
+        log.warning("there is no table %s; taking it as empty", name)
+        return cast_to_declared(spark.range(0), name)
     source = table_source(data_dir, name)
     if isinstance(source, DataFrame):
         return cast_to_declared(source, name)
@@ -123,6 +135,12 @@ def enabled_accounts(spark: SparkSession, data_dir: DataDir) -> list[str]:
     return sorted(account.account_id for account in accounts)
 
 
+def _has_table(spark: SparkSession, data_dir: DataDir, name: str) -> bool:
+    if isinstance(data_dir, Mapping):
+        return name in data_dir
+    return Folder(spark, str(data_dir)).has(f"{name}.parquet")
+
+
 def _find_columns(rows: DataFrame, name: str) -> dict[str, tuple[str, str]]:
     """The header and type of each of the rows' columns, under its declared name."""
     declared_as = {header: column for column, header in schemas.OTHER_HEADERS.get(name, {}).items()}

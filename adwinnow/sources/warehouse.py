@@ -38,11 +38,11 @@ class Warehouse:
         """``publish`` daily rows, divided by the month of their ``date``."""
         return self.publish(name, with_month(rows), MONTH).drop(MONTH)
 
-    def copy_of(self, data_dir: DataDir, name: str) -> StoredTable:
+    def copy_of(self, data_dir: DataDir, name: str, missing_ok: bool = False) -> StoredTable:
         """The working copy of an input table, made on first use."""
         table = self.table(name)
         if not table.exists():
-            table.replace(read_table(self.spark, data_dir, name))
+            table.replace(read_table(self.spark, data_dir, name, missing_ok))
         return table
 
     def current(self, data_dir: DataDir, name: str) -> DataFrame:

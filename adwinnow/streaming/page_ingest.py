@@ -54,3 +54,5 @@ class PageIngestStream(TableStream):
             if self.records.exists():
                 rows = rows.unionByName(self.records.read().where(F.col("fetch_day").isin(days)))
             self.records.append(first_per_key(rows, RECORD_KEY, ARRIVAL), label, replacing=days)
+        self.records.compact()
+        self.quarantine.compact()

@@ -58,6 +58,13 @@ def test_the_strict_merge_never_repeats_or_lowers(spark, level_2_winners, output
     assert second.isEmpty()
 
 
+def test_winners_are_queued_before_the_fallback_has_ever_run(spark, level_2_winners, caplog):
+    names = ("ad_daily", "reported_winners", "unreported_winners")
+    sources = {name: f"{level_2_winners}/{name}.parquet" for name in names}
+    assert jobs.enqueue_winners_strict(spark, sources).count() == 5
+    assert "no table raw_extract" in caplog.text
+
+
 def test_a_winner_is_alerted_exactly_once(spark, tables, output_dir):
     rows = [ad_day('say "hi"', DAY, 5000, 8000, campaign_name="Brand")]
     before = tables(ad_daily=rows, unreported_winners=[winner(None, LEVEL_2)])

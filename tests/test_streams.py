@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -17,7 +18,7 @@ from adwinnow.plans.streams.jobs import (
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.streaming.batches import read_stream
 from adwinnow.streaming.sync_monitor import SyncMonitorStream
-from tests.support import assert_matches_sql, stopping_at, values
+from tests.support import assert_matches_sql, run_side_by_side, stopping_at, values
 from tests.tables import ad_day, page, winner, write_file
 
 
@@ -50,10 +51,18 @@ def test_a_stream_stopped_within_a_batch_resumes(spark, odd_dir, output_dir, nam
     assert_matches_sql(spark, name, odd_dir, output_dir=output_dir, batches=2)
 
 
-@pytest.mark.parametrize("name", ["stream_winner_queue", "stream_campaign_daily_kpis"])
-def test_compacting_between_batches_changes_nothing(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("adwinnow.sources.stored.MAX_LIVE_WRITES", 2)
-    assert_matches_sql(spark, name, odd_dir, batches=4)
+class TestCompactingBetweenBatches:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, odd_dir):
+        with patch("adwinnow.sources.stored.MAX_LIVE_WRITES", 2):
+            return run_side_by_side(
+                request, lambda name: assert_matches_sql(spark, name, odd_dir, batches=4)
+            )
+
+    @pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
+    def test_it_changes_nothing(self, comparisons, name):
+        comparisons[name].result()
 
 
 def test_the_queue_follows_each_batch(spark, tables, tmp_path, output_dir):
