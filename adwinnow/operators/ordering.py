@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adwinnow.functions.measures import zero_if_null
 from adwinnow.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -39,9 +38,9 @@ def with_running_sums(
 ) -> DataFrame:
     """Add, for each non-null term, its sum up to and including the row within the row's key.
 
-    A plain window would sort each key in one task. Here the sorted rows are cut into ranges, each
-    range sums its own rows, and the subtotals of the ranges before it are added; only those
-    subtotals, one per partition, meet in one task.
+    A plain window would sort each key in one task. Here the sorted rows are cut into ranges, one
+    per task, and each range starts from an extra row that carries in the sums before it. Only the
+    subtotals of a key's ranges ever meet in one task.
 
     A running sum of 1 is a rank. ``order`` must leave no ties within a key, and without keys the
     sums are global. With ``totals``, each sum's last value is added as ``final_<name>``.
@@ -54,21 +53,31 @@ def with_running_sums(
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
-    part = F.struct(*keys, "_range").alias("_part")
+    finals = {f"final_{name}": name for name in terms} if totals else {}
     all_ranges = Window.partitionBy(*keys)
     earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = [zero_if_null(F.sum(name).over(earlier_ranges)).alias(name) for name in terms]
-    if totals:
-        carried += [F.sum(name).over(all_ranges).alias(f"final_{name}") for name in terms]
-    offsets = (
+    carried_in = (
         ranged.groupBy(*keys, "_range")
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        .select(part, *carried)
+        .select(
+            *keys,
+            "_range",
+            F.lit(True).alias("_is_carry"),
+            *(F.sum(name).over(earlier_ranges).alias(name) for name in terms),
+            *(F.sum(name).over(all_ranges).alias(final) for final, name in finals.items()),
+        )
     )
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy("_range", *keys)
+        .orderBy(F.desc("_is_carry"), *order)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    sums = {name: F.sum(name).over(so_far) for name in terms}
     return (
-        ranged.select("*", part)
-        .join(offsets, "_part", "left")
-        .withColumns({name: F.col(name) + F.sum(term).over(so_far) for name, term in terms.items()})
-        .drop("_part", "_range")
+        ranged.withColumns(dict(terms))
+        .unionByName(carried_in, allowMissingColumns=True)
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+        .withColumns({**sums, **{final: F.first(final).over(so_far) for final in finals}})
+        .where(F.isnull("_is_carry"))
+        .drop("_range", "_is_carry")
     )

@@ -94,4 +94,4 @@ def test_one_ranking_full_of_ties_is_shared_among_tasks(spark):
     numbers, ordered = zip(*sorted(scores, key=lambda row: -row[1]))
     expected = zip(numbers, range(1, 3001), accumulate(ordered), [sum(ordered)] * 3000)
     assert_same_rows(values(ranked, "number", "rank", "so_far", "final_so_far"), expected)
-    assert largest_task_share(ranked) < 0.3
+    assert largest_task_share(ranked) < 0.1
