@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import month_label, month_start
-from adwinnow.functions.measures import MONEY_SUM, exact
+from adwinnow.functions.measures import exact, money_sums
 from adwinnow.functions.text import null_if_empty
 from adwinnow.operators.ordering import top_per_key, with_running_sums
 from adwinnow.settings import WinnerRules
@@ -14,15 +14,17 @@ from adwinnow.settings import WinnerRules
 
 def monthly_performance(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """Spend and revenue per month and name, where the spend is enough to compete."""
-    totals = fact.groupBy(month_start("date").alias("month_start"), "ad_name").agg(
-        F.sum("spend").cast(MONEY_SUM).alias("monthly_spend"),
-        F.sum("revenue").cast(MONEY_SUM).alias("monthly_revenue"),
-    )
-    return totals.where(F.col("monthly_spend") >= exact(rules.min_monthly_spend)).select(
+    by_month = fact.groupBy(month_start("date").alias("month_start"), "ad_name")
+    return competing(by_month.agg(*money_sums("spend", "revenue")), rules)
+
+
+def competing(totals: DataFrame, rules: WinnerRules) -> DataFrame:
+    """``monthly_performance`` from figures that are already summed by name and ``month_start``."""
+    return totals.where(F.col("spend") >= exact(rules.min_monthly_spend)).select(
         month_label("month_start").alias("month_year"),
         "ad_name",
-        "monthly_spend",
-        "monthly_revenue",
+        F.col("spend").alias("monthly_spend"),
+        F.col("revenue").alias("monthly_revenue"),
     )
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adwinnow.functions.dates import month_start
 from adwinnow.functions.levels import level_bonus
 from adwinnow.functions.measures import zero_if_null
 from adwinnow.functions.sql_text import columns
 from adwinnow.operators import monthly, winners
 from adwinnow.operators.profiles import creative_profiles
 from adwinnow.settings import Settings
+from adwinnow.sources.workspace import materialize
 
 # The columns of the scorecard, in order.
 SCORECARD_COLUMNS = """
@@ -39,12 +41,19 @@ _SHOWN_AS = {
 
 
 def scorecard(fact: DataFrame, thumbnails: DataFrame, settings: Settings) -> DataFrame:
-    """The ``SCORECARD_COLUMNS`` of every name. The null name has only a profile."""
+    """The ``SCORECARD_COLUMNS`` of every name. The null name has only a profile.
+
+    The daily figures are reduced once, to outcomes per name and month. Both the lifetime results
+    and the monthly leaders come from those.
+    """
     rules = settings.winners
-    results = winners.creative_outcomes(fact, rules).select(
+    days = winners.with_level(winners.running_totals(fact), rules)
+    by_month = days.withColumn("month_start", month_start("date"))
+    months = materialize(winners.outcomes(by_month, rules, keys=["ad_name", "month_start"]))
+    results = winners.combine_outcomes(months).select(
         "ad_name", *winners.LIFETIME_TOTALS, *winners.milestone_columns("highest")
     )
-    leaders = monthly.month_leaders(monthly.monthly_performance(fact, rules))
+    leaders = monthly.month_leaders(monthly.competing(months, rules))
     return (
         creative_profiles(fact, thumbnails, settings)
         .join(results, "ad_name", "left")

@@ -23,14 +23,11 @@ from adwinnow.functions.sql_text import aggregates
 from adwinnow.settings import WinnerRules
 
 CREATIVE = ("ad_name",)
-LIFETIME_TOTALS = (
-    "total_lifetime_spend",
-    "total_lifetime_revenue",
-    "total_lifetime_conversions",
-    "lifetime_roas",
-)
 NEW_WINNER = "New Winner"
 
+_PEAKS = ("total_lifetime_spend", "total_lifetime_revenue", "total_lifetime_conversions")
+LIFETIME_TOTALS = (*_PEAKS, "lifetime_roas")
+
 # A row of ``rated_days`` as a struct that, within a level, sorts by date.
 _MILESTONE = """struct(
     level_num, date AS achieved_date, lifetime_spend AS spend_at_level,
@@ -54,13 +51,17 @@ def running_totals(fact: DataFrame, keys: Sequence[str] = CREATIVE) -> DataFrame
     )
 
 
-def rated_days(fact: DataFrame, rules: WinnerRules, keys: Sequence[str] = CREATIVE) -> DataFrame:
-    """Running totals of named creatives, with the ``level_num`` each day qualifies for or null."""
-    running = running_totals(fact.where(F.col("ad_name").isNotNull()), keys)
+def with_level(running: DataFrame, rules: WinnerRules) -> DataFrame:
+    """Add to running totals the ``level_num`` that each day qualifies for, or null."""
     level = level_earned(F.col("lifetime_spend"), F.col("lifetime_revenue"), rules)
     return running.withColumn("level_num", level)
 
 
+def rated_days(fact: DataFrame, rules: WinnerRules, keys: Sequence[str] = CREATIVE) -> DataFrame:
+    """The running totals and levels of named creatives."""
+    return with_level(running_totals(fact.where(F.col("ad_name").isNotNull()), keys), rules)
+
+
 def outcomes(
     rated: DataFrame, rules: WinnerRules, *extra: Column, keys: Sequence[str] = CREATIVE
 ) -> DataFrame:
@@ -80,9 +81,17 @@ def outcomes(
         highest=f"coalesce({', '.join(reversed(first_days))})",
     )
     totals = rated.groupBy(*keys).agg(*money_sums("spend", "revenue"), *figures, *extra)
-    return totals.withColumn(
-        "lifetime_roas", ratio("total_lifetime_revenue", "total_lifetime_spend")
+    return _with_lifetime_roas(totals)
+
+
+def combine_outcomes(parts: DataFrame) -> DataFrame:
+    """Each name's ``LIFETIME_TOTALS`` and ``highest`` milestone, from its outcomes per period."""
+    figures = aggregates(
+        **{name: f"max({name})" for name in _PEAKS},
+        highest="min_by(highest, struct(-level_num, highest.achieved_date))",
     )
+    named = parts.where(F.col("ad_name").isNotNull())
+    return _with_lifetime_roas(named.groupBy("ad_name").agg(*figures))
 
 
 def creative_outcomes(fact: DataFrame, rules: WinnerRules, *extra: Column) -> DataFrame:
@@ -189,6 +198,11 @@ def level_changes(names: DataFrame, before: DataFrame, after: DataFrame) -> Data
     )
 
 
+def _with_lifetime_roas(totals: DataFrame) -> DataFrame:
+    roas = ratio("total_lifetime_revenue", "total_lifetime_spend")
+    return totals.withColumn("lifetime_roas", roas)
+
+
 def _winner_outcomes(fact: DataFrame, rules: WinnerRules, keys: Sequence[str]) -> DataFrame:
     qualifying = rated_days(fact, rules, keys).where(F.col("level_num").isNotNull())
     return outcomes(qualifying, rules, keys=keys)
