@@ -24,8 +24,13 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     most ``MAX_BROADCAST_BYTES``. Otherwise adaptive execution splits the hot partitions of the
     join, which it cannot do while one side is still an aggregate.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *keys)) + BYTES_PER_ENTRY
-    stored, size = materialize_summing(rows.select(*keys).dropna().distinct(), row_bytes)
+    distinct = rows.select(*keys).dropna().distinct()
+    return measured_lookup(distinct, F.octet_length(F.concat_ws("", *keys)))
+
+
+def measured_lookup(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Store the small side of a join, and mark it for broadcast if its rows turn out to fit."""
+    stored, size = materialize_summing(rows, F.lit(BYTES_PER_ENTRY) + row_bytes)
     return broadcast_within_bound(stored, size)
 
 

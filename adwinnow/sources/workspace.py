@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from adwinnow.sources.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -32,6 +37,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this package. One that was submitted zipped is there."""
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    prefix = f"{package.name}-code-"
+    if not package.is_dir() or any(prefix in file for file in context.listFiles):
+        return
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+        for file in package.rglob("*.py"):
+            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+    folder, name = new_folder(spark, "code"), f"{prefix}{uuid.uuid4().hex}.zip"
+    Folder(spark, folder).create(name, content.getvalue())
+    context.addPyFile(f"{folder}/{name}")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which the optimizer decides whether to broadcast the rows."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
