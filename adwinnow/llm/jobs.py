@@ -14,11 +14,27 @@ from pyspark.sql import functions as F
 from adwinnow.llm import warc
 from adwinnow.llm.exact_dedup import find_copies
 from adwinnow.llm.mixing import Mix, deal_schedules, plan_mix
+from adwinnow.llm.near_dedup import Similarity, find_near_copies
+from adwinnow.llm.packing import pack_pieces
 from adwinnow.llm.personal_data import FORMS, find_personal_data
+from adwinnow.llm.quality_classifier import fit_quality_classifier
 from adwinnow.llm.quality_rules import judge_documents
+from adwinnow.llm.substring_dedup import remove_repeats
+from adwinnow.llm.token_counts import count_tokens
+from adwinnow.llm.tokenizer_files import tokenizer_path
+from adwinnow.llm.tokenizing import token_pieces
 from adwinnow.operators.joins import key_set
 from adwinnow.sources.workspace import new_folder
 
+MIN_QUALITY = 0.3
+
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
+
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
 # Weights that average 5, 2 and 1. Training starts broad and leans on the heavy sources at its end.
 CURRICULUM = ((4.0, 6.0), (2.5, 1.5), (1.5, 0.5))
 
@@ -46,6 +62,30 @@ def training_mix(docs: DataFrame) -> Mix:
     return Mix(deal_schedules(docs, CURRICULUM), budget=1.5, max_epochs=2)
 
 
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences, with a checksum of its ids."""
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among texts that share 85% of their three-word shingles."""
+    return find_near_copies(read_corpus_table(spark, data_dir), Similarity(words=3, percent=85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 400 bytes that occur twice are removed."""
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return remove_repeats(read_corpus_table(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the training mix takes, and at which positions."""
     docs = read_corpus_table(spark, data_dir)
@@ -54,6 +94,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds ``TOKEN_LIMIT``."""
+    tokenizer = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
+    counts = count_tokens(read_corpus_table(spark, data_dir), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from the documents labelled good and the raw corpus."""
+    docs = read_corpus_table(spark, data_dir)
+    score = fit_quality_classifier(docs, trusted_ids(spark, data_dir)).score()
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one with the largest id, which stays."""
     return find_copies(read_corpus_table(spark, data_dir))
@@ -108,3 +163,10 @@ def archived_pages(
         warc.field(header, "WARC-Type").alias("record_type"),
         warc.field(header, warc.REFERRED_PAGE_FIELD).cast("long").alias("refers_to"),
     )
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents packed into as few sequences of ``SEQUENCE_TOKENS`` as best fit finds."""
+    return sequence_layout(read_corpus_table(spark, data_dir), tokenizer_dir)

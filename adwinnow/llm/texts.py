@@ -8,6 +8,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adwinnow.operators.joins import narrow_to
+from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,3 +63,21 @@ def distinct_texts(summaries: DataFrame) -> DataFrame:
 def numbered(rows: DataFrame) -> DataFrame:
     """Give each row a ``node`` number. Storing the rows keeps it fixed when tasks run again."""
     return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the ``text`` to rows with a document's ``key``."""
+    texts = narrow_to(docs.select(document_key(), whole_text().alias("text")), wanted, "key")
+    return texts.dropDuplicates(["key"]).join(wanted, "key")
+
+
+def keep_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One whole row for each wanted ``key``."""
+    rows = docs.select(document_key(), F.struct("*").alias("row"), row_hash().alias("content"))
+    once = first_per_key(rows, ["key"], ["content"])
+    return once.join(wanted.select("key"), "key", "left_semi").select("row.*")
+
+
+def row_hash() -> Column:
+    """A hash of all columns, to choose among rows that tie otherwise."""
+    return F.xxhash64(F.struct("*").cast("string"))
