@@ -7,6 +7,7 @@ Each job takes a session and the folder that holds ``documents.parquet`` (doc_id
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def expected_sql(job: str) -> str:
+    """A plain DuckDB query with the job's result, from the file of its name beside this one."""
+    return resources.files(__package__).joinpath(f"{job}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """The fifth of the documents whose labels no model may learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
