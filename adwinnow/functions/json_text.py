@@ -2,11 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A code point that Unicode reserves for a program's own use.
+_MARK = "\ufdd0"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_OTHER_NUMBER = (
+    rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+)
+
+
+def keep_number_texts(text: Column) -> Column:
+    """Turn the numbers that a parser would respell, such as 12.50 and 1e2, into marked strings.
+
+    Damaged JSON stays damaged. Pass the parsed values through ``restored``.
+    """
+    return F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def restored(value: Column) -> Column:
+    """A value parsed after ``keep_number_texts``, with its numbers as they were written."""
+    as_written = F.regexp_replace(value, f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1")
+    return F.when(value.contains(_MARK), as_written).otherwise(value)
+
+
+def without_marks(text: Column) -> Column:
+    """JSON from ``keep_number_texts`` in which those numbers are ordinary strings."""
+    return F.replace(text, F.lit(_MARK))
+
+
+def flag_strings(text: Column, members: Iterable[str]) -> Column:
+    """Put a space before the members' string values, so that none passes for an array's text."""
+    return F.regexp_replace(text, rf'"(?:{"|".join(members)})"\s*+:\s*+"', "$0 ")
+
 
 def parse_json(text: Column, schema: str) -> Column:
     """Standard JSON read with a declared schema; a member of another type becomes null."""

@@ -5,18 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions.measures import MONEY_SUM, exact, money_sums, ratio, sum_where, sums
-from adwinnow.sources.workspace import cached
 
 # The forecast weighs a period's whole revenue and that of its last 7, 3 and 1 days.
 TRAILING_DAYS = (7, 3, 1)
 FEATURES = ("recent_revenue", *(f"last_{days}_days" for days in TRAILING_DAYS))
-MIN_EXAMPLES = 30
 
 
 def campaign_days(rows: DataFrame) -> DataFrame:
@@ -52,26 +49,26 @@ def revenue_periods(rows: DataFrame, origin: date, days: int) -> DataFrame:
     )
 
 
-def fit_forecast(examples: DataFrame, days: int, passes: int = 3) -> list[float]:
+def fit_forecast(
+    examples: DataFrame, days: int, passes: int = 3, prior_examples: float = 1.0
+) -> list[float]:
     """Weights of the ``FEATURES``, shared by all campaigns, for a small absolute error.
 
     Least squares is reweighted by the last pass's errors, so that a few very large campaigns do
-    not decide the fit. With too few examples the last three days' pace is carried forward.
+    not decide the fit. The weights are drawn towards carrying the last three days' pace forward,
+    as strongly as ``prior_examples`` average examples would draw them.
     """
-    weights = [days / 3 if name == "last_3_days" else 0.0 for name in FEATURES]
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    regression = LinearRegression(
-        labelCol="actual_revenue", weightCol="trust", fitIntercept=False, regParam=1e-3
-    )
-    with cached(assembled):
-        count, spread = assembled.agg(F.count("*"), F.stddev("actual_revenue")).first()
-        if count < MIN_EXAMPLES or not spread:
-            return weights
-        for _ in range(passes):
-            error = F.abs(F.col("actual_revenue") - forecast(weights))
-            model = regression.fit(assembled.withColumn("trust", 1 / (error + spread / 10)))
-            weights = model.coefficients.toArray().tolist()
-    return weights
+    prior = weights = np.array([days / 3 if name == "last_3_days" else 0.0 for name in FEATURES])
+    count, scale = examples.agg(F.count("*"), F.avg(F.abs("actual_revenue")).cast("double")).first()
+    terms = [F.col(name).cast("double") for name in (*FEATURES, "actual_revenue")]
+    for _ in range(passes if count else 0):
+        trust = 1 / (F.abs(terms[-1] - forecast(weights.tolist())) + (scale or 1.0) / 10)
+        products = [F.sum(trust * row * column) for row in terms[:-1] for column in terms]
+        moments = np.array(examples.agg(*products).first()).reshape(len(FEATURES), -1)
+        gram, target = moments[:, :-1], moments[:, -1]
+        pull = np.diag(gram.diagonal() * prior_examples / count)
+        weights = prior + np.linalg.lstsq(gram + pull, target - gram @ prior)[0]
+    return weights.tolist()
 
 
 def forecast(weights: Sequence[float]) -> Column:

@@ -17,8 +17,7 @@ from adwinnow.sources.workspace import materialize
 
 DIMENSIONS = ("angle", "hook", "awareness")
 
-# The normal equations need the square of the number of effects in memory; L-BFGS only the effects.
-MAX_DIRECT_EFFECTS = 1024
+# The solver keeps a few vectors of all effects in the application's memory.
 MAX_EFFECTS = 2_000_000
 
 _SCHEMA = "dimension string, value string, name_count long, effect double, baseline double"
@@ -57,18 +56,15 @@ def trait_effects(observed: DataFrame, min_names: int = 5, penalty: float = 10.0
     if not common:
         return spark.createDataFrame([], _SCHEMA)
 
-    # Spark averages the errors and divides the penalty by the deviation of the target, which its
-    # two solvers define differently.
-    direct = len(common) <= MAX_DIRECT_EFFECTS
-    deviation_of = F.stddev_pop if direct else F.stddev_samp
-    size, deviation = observed.agg(F.count("*"), deviation_of("roas")).first()
+    # Spark averages the errors and divides the penalty by the deviation of the target.
+    size, deviation = observed.agg(F.count("*"), F.stddev_samp("roas")).first()
     traits, names = zip(*common)
     encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
     model = LinearRegression(
         labelCol="roas",
         regParam=penalty * (deviation or 0.0) / size,
         standardization=False,
-        solver="normal" if direct else "l-bfgs",
+        solver="l-bfgs",
         tol=1e-15,
         maxIter=2000,
     ).fit(encoder.transform(observed))

@@ -18,9 +18,6 @@ from adwinnow.settings import Amount
 
 FEATURES = ("ctr", "cpm", "hook_rate", "roas")
 
-# Poor local optima are common among few points and rare among many.
-FEW_POINTS, STARTS_FOR_FEW, STARTS_FOR_MANY = 400, 10, 3
-
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -74,8 +71,8 @@ def performance_profiles(
     )
 
 
-def fit_segments(profiles: DataFrame, segments: int = 5) -> Segmentation:
-    """Standardise the profiles and keep the best of several k-means runs."""
+def fit_segments(profiles: DataFrame, segments: int = 5, starts: int = 10) -> Segmentation:
+    """Standardise the profiles and keep the best of ``starts`` k-means runs."""
     count, means, deviations = profiles.agg(
         F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
@@ -84,7 +81,6 @@ def fit_segments(profiles: DataFrame, segments: int = 5) -> Segmentation:
         return Segmentation(means if count else origin, origin, [origin])
     point = array_to_vector(Segmentation(means, deviations).scaled())
     points = profiles.select(point.alias("features"))
-    starts = STARTS_FOR_FEW if count < FEW_POINTS else STARTS_FOR_MANY
 
     @inheritable_thread_target(profiles.sparkSession)
     def run(seed: int) -> tuple[float, list[list[float]]]:

@@ -34,20 +34,18 @@ def current_ad_days(
     return first_per_key(rows.where(has_ad_day()), keys, [F.desc(name) for name in precedence])
 
 
-def merge_ad_days(stored: DataFrame | None, arriving: DataFrame) -> DataFrame:
+def merge_ad_days(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Upsert import rows into a table of current ad-days, whatever order they come in.
 
     Adds ``change`` ('kept', 'inserted' or 'updated') and, for updates, the stored spend and
-    revenue. Without a stored table every ad-day is inserted.
+    revenue.
     """
     order = _import_precedence()
     old, new = F.col("old"), F.col("new")
     latest = current_ad_days(arriving, precedence=order)
-    both = latest.select(*AD_DAY, F.struct(*order).alias("new"))
-    if stored is None:
-        both = both.withColumn("old", F.when(F.lit(False), new))
-    else:
-        both = both.join(stored.select(*AD_DAY, F.struct(*order).alias("old")), AD_DAY, "full")
+    both = latest.select(*AD_DAY, F.struct(*order).alias("new")).join(
+        stored.select(*AD_DAY, F.struct(*order).alias("old")), AD_DAY, "full"
+    )
     change = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
     replaced = F.when(new.isNotNull(), old)
     return both.withColumn("current", F.greatest(old, new)).select(

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions.levels import labelled_level
 from adwinnow.functions.measures import zero_if_null
-from adwinnow.operators.joins import join_lookup
 from adwinnow.operators.ordering import first_per_key
 from adwinnow.operators.winners import creative_outcomes
 from adwinnow.settings import WinnerRules
 from adwinnow.sources.schemas import QUEUE
-from adwinnow.sources.workspace import materialize
 
 ALERT = ["ad_name", "winner_type"]
 ALERT_DETAILS = (
@@ -68,7 +66,7 @@ def pending_alerts(queue: DataFrame, history: DataFrame, receipts: DataFrame) ->
     )
     return (
         earliest.join(alert_status(history, receipts), ALERT, "left")
-        .where(_is_pending())
+        .where("delivered_at IS NULL AND is_reported IS NOT TRUE")
         .select(
             *ALERT,
             *ALERT_DETAILS,
@@ -79,41 +77,31 @@ def pending_alerts(queue: DataFrame, history: DataFrame, receipts: DataFrame) ->
     )
 
 
-def with_alert_status(queue: DataFrame, history: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Every queue row with its ``alert_status``, stored for the two writes that follow."""
-    status = alert_status(history, receipts)
-    return materialize(join_lookup(queue, status, ALERT, spread_by=["ad_id", "achieved_date"]))
+def unacknowledged(queue: DataFrame, history: DataFrame) -> DataFrame:
+    """The queue rows whose alert is not in the history."""
+    return queue.join(history.select(*ALERT), ALERT, "left_anti").select(*queue.columns)
 
 
-def rows_to_report(queue_with_status: DataFrame) -> DataFrame:
-    """The distinct queue rows that were delivered but are not in the history, as history rows."""
-    delivered = queue_with_status.where(F.col("delivered_at").isNotNull() & ~F.col("is_reported"))
-    return delivered.select(*QUEUE, F.col("delivered_at").alias("reported_at")).distinct()
+def rows_to_report(queue: DataFrame, history: DataFrame, states: DataFrame) -> DataFrame:
+    """The distinct queue rows that ``states`` show as delivered, as the history rows it lacks."""
+    delivered = states.where("delivered_at IS NOT NULL").select(*ALERT, "delivered_at")
+    rows = queue.distinct().join(unacknowledged(delivered, history), ALERT)
+    return rows.select(*QUEUE, F.col("delivered_at").alias("reported_at"))
 
 
-def rows_still_pending(queue_with_status: DataFrame) -> DataFrame:
-    return queue_with_status.where(_is_pending()).select(*QUEUE)
-
-
-def alert_states(events: DataFrame) -> DataFrame:
-    """Each alert's attempts, deliveries and ``state``.
-
-    ``events`` are receipts, of which equal ones are one attempt, and rows without ``sent_at`` that
-    say an alert was queued.
-    """
+def alert_states(receipts: DataFrame) -> DataFrame:
+    """Each alert's attempts, deliveries and ``state``. Equal receipts are one attempt."""
     state = (
-        F.when(F.col("attempts") == 0, "waiting")
-        .when(F.col("deliveries") == 0, "failing")
+        F.when(F.col("deliveries") == 0, "failing")
         .when(F.col("deliveries") == 1, "delivered")
         .otherwise("delivered_again")
     )
     return (
-        events.select(*ALERT, "status", "sent_at")
+        receipts.select(*ALERT, "status", "sent_at")
         .distinct()
         .groupBy(*ALERT)
         .agg(
-            F.bool_or(F.isnull("sent_at")).alias("was_queued"),
-            F.count("sent_at").alias("attempts"),
+            F.count("*").alias("attempts"),
             F.count_if(is_delivery()).alias("deliveries"),
             F.min("sent_at").alias("first_attempt_at"),
             F.min(F.when(is_delivery(), F.col("sent_at"))).alias("delivered_at"),
@@ -122,6 +110,13 @@ def alert_states(events: DataFrame) -> DataFrame:
     )
 
 
+def with_queued_alerts(states: DataFrame, queue: DataFrame) -> DataFrame:
+    """Add ``was_queued`` to ``alert_states``, and the queued alerts without an attempt."""
+    queued = queue.where(names_an_alert()).select(*ALERT, F.lit(True).alias("was_queued"))
+    untried = {"was_queued": False, "attempts": 0, "deliveries": 0, "state": "waiting"}
+    return queued.distinct().join(states, ALERT, "full").fillna(untried)
+
+
 def audit_history(history: DataFrame, fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """Check each reported name and level against today's figures."""
     level = labelled_level(F.col("winner_type"), rules)
@@ -142,7 +137,3 @@ def audit_history(history: DataFrame, fact: DataFrame, rules: WinnerRules) -> Da
         zero_if_null("level_num").alias("current_level"),
         verdict.alias("verdict"),
     )
-
-
-def _is_pending() -> Column:
-    return F.col("delivered_at").isNull() & ~F.col("is_reported").eqNullSafe(True)

@@ -7,7 +7,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.functions.json_text import parse_json, parse_whole_object
+from adwinnow.functions.json_text import keep_number_texts, parse_json, parse_whole_object, restored
 from adwinnow.functions.measures import zero_if_null
 from adwinnow.functions.text import is_filled, null_if_empty
 from adwinnow.operators.ordering import first_per_key
@@ -32,12 +32,11 @@ def creative_urls(creatives: DataFrame, platform: Platform) -> DataFrame:
     answered = F.col("status") == HTTPStatus.OK.value
     is_whole = parse_whole_object(body, "id string").isNotNull()
     latest = first_per_key(creatives.where(is_filled("ad_id")), ["ad_id"], [F.desc("response_id")])
-    parsed = latest.select(
-        "ad_id", F.when(answered & is_whole, parse_json(body, REPLY_SCHEMA)).alias("reply")
-    )
+    reply = parse_json(keep_number_texts(body), REPLY_SCHEMA)
+    parsed = latest.select("ad_id", F.when(answered & is_whole, reply).alias("reply"))
 
     def member(path: str) -> Column:
-        return null_if_empty(f"reply.creative.{path}")
+        return null_if_empty(restored(F.col(f"reply.creative.{path}")))
 
     link = F.coalesce(
         member("object_story_spec.link_data.link"),

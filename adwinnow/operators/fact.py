@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import utc_date, week_start
-from adwinnow.functions.measures import MONEY_SUM, zero_if_null
+from adwinnow.functions.measures import MONEY_SUM, money_sums, sums
 from adwinnow.functions.parsing import is_moment_by, parse_moment
+from adwinnow.functions.sql_text import aggregates
 from adwinnow.functions.text import null_if_empty, strip
 from adwinnow.operators.joins import join_lookup
 from adwinnow.operators.taxonomy import with_campaign_taxonomy, with_name_attributes
@@ -30,6 +31,8 @@ IMPORT_NAMES = {
     "video_plays": "video_play_actions_video_view",
 }
 
+CREATIVE_AGE = "days_till_creative_launched"
+
 # The columns of the fact table, in order.
 FACT_COLUMNS = """
     ad_id ad_name campaign_id campaign_name adset_id adset_name adset_created_time
@@ -71,46 +74,46 @@ def fact_rows(ad_daily: DataFrame, today: date) -> DataFrame:
     ``_fixed`` URLs are so far the row's own, null where blank.
     """
     launched = with_own_urls(with_fact_names(ad_daily.where(is_launched(today))))
-    age = F.datediff(F.lit(today), utc_date("ad_created_time"))
     timed = launched.withColumn("ad_created_time", F.expr(parse_moment("ad_created_time")))
-    return timed.withColumns(
-        {
-            "adset_created_time": F.col("ad_created_time"),
-            "days_till_creative_launched": age.cast("long"),
-            "week_first_day": week_start("date"),
-        }
+    return with_creative_age(timed, today).withColumns(
+        {"adset_created_time": F.col("ad_created_time"), "week_first_day": week_start("date")}
     )
 
 
+def with_creative_age(fact: DataFrame, today: date) -> DataFrame:
+    age = F.datediff(F.lit(today), utc_date("ad_created_time"))
+    return fact.withColumn(CREATIVE_AGE, age.cast("long"))
+
+
 def first_created_dates(ad_daily: DataFrame, today: date) -> DataFrame:
-    """Each name's earliest creation date among its launched import rows; null is a name too.
+    """Each name's earliest creation date among its launched import rows, and its ``name_rows``.
 
-    An ad repeats its creation time on every day, so each distinct text is parsed only once.
+    Null is a name too. An ad repeats its creation time on every day, so each distinct text is
+    parsed only once.
     """
     earliest = utc_date(f"min({parse_moment('ad_created_time')})")
     return (
-        ad_daily.select("ad_name", "ad_created_time")
-        .distinct()
+        ad_daily.groupBy("ad_name", "ad_created_time")
+        .count()
         .groupBy("ad_name")
-        .agg(F.when(earliest <= today, earliest).alias("adset_first_created_time"))
+        .agg(
+            F.when(earliest <= today, earliest).alias("adset_first_created_time"),
+            F.sum("count").alias("name_rows"),
+        )
     )
 
 
-def join_per_name(
-    rows: DataFrame, per_name: DataFrame, count_from: DataFrame | None = None
-) -> DataFrame:
+def join_per_name(rows: DataFrame, per_name: DataFrame) -> DataFrame:
     """Put values computed per name on daily rows, spreading evergreen names over many tasks.
 
-    The values are stored first: if they turn out small, the daily rows need no shuffle at all.
+    The values are stored first: if they turn out small, the daily rows need no shuffle at all. If
+    they include ``name_rows``, the daily rows need not be counted to find the evergreen names.
     """
-    return join_lookup(
-        rows,
-        materialize(per_name),
-        ["ad_name"],
-        spread_by=["ad_id", "date"],
-        match_nulls=True,
-        count_from=count_from,
-    )
+    stored = materialize(per_name)
+    has_counts = "name_rows" in stored.columns
+    counts = {"count_from": stored, "rows_each": F.col("name_rows")} if has_counts else {}
+    lookup = stored.drop("name_rows")
+    return join_lookup(rows, lookup, ["ad_name"], ["ad_id", "date"], match_nulls=True, **counts)
 
 
 def build_fact(
@@ -128,7 +131,7 @@ def build_fact(
         first_created = first_created_dates(ad_daily, settings.today)
     names = first_created.join(lookup_urls(thumbnails), "ad_name", "left")
     rows = fact_rows(ad_daily, settings.today)
-    joined = join_per_name(rows, with_name_attributes(names, settings), count_from=ad_daily)
+    joined = join_per_name(rows, with_name_attributes(names, settings))
     return with_campaign_taxonomy(fill_urls(joined)).selectExpr(*FACT_COLUMNS)
 
 
@@ -174,52 +177,54 @@ def url_repairs(ad_daily: DataFrame, thumbnails: DataFrame) -> DataFrame:
     )
 
 
+def name_summaries(fact: DataFrame, partition: str) -> DataFrame:
+    """What ``fact_changes`` needs to know of each name's fact rows, and their ``partitions``."""
+    return fact.groupBy("ad_name").agg(
+        F.count("*").alias("row_count"),
+        *money_sums("spend"),
+        F.min("date").alias("oldest_date"),
+        utc_date("min(ad_created_time)").alias("first_created"),
+        F.collect_set(partition).alias("partitions"),
+    )
+
+
+def combine_summaries(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("ad_name").agg(
+        *sums("row_count"),
+        *money_sums("spend"),
+        *aggregates(
+            oldest_date="min(oldest_date)",
+            first_created="min(first_created)",
+            partitions="array_distinct(flatten(collect_list(partitions)))",
+        ),
+    )
+
+
 def fact_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """What adding fact rows to a stored fact table means for each name that gains some.
+    """What new fact rows mean for each name that gains some, from both ``name_summaries``.
 
     New rows can move a name's earliest creation date, which all its stored rows carry;
-    ``rows_corrected`` counts the rows that go stale.
+    ``rows_corrected`` counts the rows that go stale, and ``stale_partitions`` says where they are.
     """
-    before = stored.groupBy(F.col("ad_name").alias("stored_name")).agg(
-        F.count("*").alias("stored_rows"),
-        F.sum("spend").alias("stored_spend"),
-        F.min("adset_first_created_time").alias("first_created_before"),
-    )
-    gained = added.groupBy("ad_name").agg(
-        F.count("*").alias("added_rows"),
-        F.sum("spend").alias("added_spend"),
-        F.min("date").alias("oldest_added_date"),
-        utc_date("min(ad_created_time)").alias("first_created_added"),
+    old, new = stored.selectExpr("struct(*) AS old"), added.selectExpr("struct(*) AS new")
+    first_after = "least(old.first_created, new.first_created)"
+    moved = f"old IS NOT NULL AND NOT {first_after} <=> old.first_created"
+    return new.join(old, F.expr("new.ad_name <=> old.ad_name"), "left").selectExpr(
+        "new.ad_name",
+        "coalesce(old.row_count, 0) AS rows_before",
+        "coalesce(old.row_count, 0) + new.row_count AS rows_after",
+        f"cast(coalesce(old.spend + new.spend, old.spend, new.spend) AS {MONEY_SUM}) AS spend_after",
+        "new.oldest_date AS oldest_added_date",
+        "old.first_created AS first_created_before",
+        f"{first_after} AS first_created_after",
+        f"if({moved}, old.row_count, 0) AS rows_corrected",
+        f"if({moved}, old.partitions, array()) AS stale_partitions",
     )
-    rows_before = zero_if_null("stored_rows")
-    first_after = F.least("first_created_before", "first_created_added")
-    moved = ~first_after.eqNullSafe(F.col("first_created_before"))
-    spend = F.coalesce(F.col("stored_spend") + F.col("added_spend"), "stored_spend", "added_spend")
-    return gained.join(before, F.col("ad_name").eqNullSafe(F.col("stored_name")), "left").select(
-        "ad_name",
-        rows_before.alias("rows_before"),
-        (rows_before + F.col("added_rows")).alias("rows_after"),
-        spend.cast(MONEY_SUM).alias("spend_after"),
-        "oldest_added_date",
-        "first_created_before",
-        first_after.alias("first_created_after"),
-        F.when(moved, rows_before).otherwise(0).alias("rows_corrected"),
-    )
-
-
-def moved_names(changes: DataFrame) -> DataFrame:
-    """The rows of ``fact_changes`` whose stored fact rows have gone stale."""
-    return changes.where(F.col("rows_corrected") > 0).select("ad_name", "first_created_after")
 
 
-def correct_first_created(stored: DataFrame, moved: DataFrame) -> DataFrame:
-    """Stored fact rows with the new earliest creation dates of the ``moved_names``."""
+def correct_first_created(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored fact rows with the earliest creation dates that ``fact_changes`` found."""
+    moved = changes.where(F.col("rows_corrected") > 0).select("ad_name", "first_created_after")
     joined = join_lookup(stored, moved, ["ad_name"], ["ad_id", "date"], match_nulls=True)
     corrected = F.coalesce("first_created_after", "adset_first_created_time")
     return joined.withColumn("adset_first_created_time", corrected).drop("first_created_after")
-
-
-def stale_partitions(stored: DataFrame, moved: DataFrame, partition: str) -> DataFrame:
-    """The partitions of the stored fact table that hold rows of the ``moved_names``."""
-    placed = stored.select(F.col("ad_name").alias("stored_name"), partition).distinct()
-    return placed.join(moved, F.col("stored_name").eqNullSafe(F.col("ad_name")), "left_semi")

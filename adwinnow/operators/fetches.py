@@ -39,11 +39,9 @@ class FetchRequest:
 def date_spine(spark: SparkSession, request: FetchRequest) -> DataFrame:
     """One ``(account_id, date)`` for each requested account and day."""
     accounts = F.lit(list(request.accounts)).cast("array<string>")
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(accounts).alias("account_id"))
-        .withColumn("date", F.explode(days_from_to(request.first_day, request.last_day)))
-    )
+    day = F.date_add(F.lit(request.first_day), F.col("id").cast("int"))
+    days = spark.range(max(request.day_count, 0))
+    return days.select(F.explode(accounts).alias("account_id"), day.alias("date"))
 
 
 def first_arrivals(records: DataFrame) -> DataFrame:
@@ -93,15 +91,18 @@ def backfill(records: DataFrame, request: FetchRequest) -> DataFrame:
 
     A partly loaded day is never topped up. ``backfilled`` marks the added records.
     """
-    gaps = missing_days(records, request).withColumnRenamed("day", "refetch_day")
+    gaps = missing_days(records, request).selectExpr(
+        "account_id", "day AS refetch_day", "true AS is_missing"
+    )
     bytes_per_day = sum(len(account) + BYTES_PER_ENTRY for account in request.accounts)
     gaps = broadcast_within_bound(gaps, request.day_count * bytes_per_day)
-    requested = _requested(records, request)
-    ranged = requested.where(_is_range_record(request.first_day, request.last_day))
-    refetched = requested.where(F.coalesce("day", "refetch_day") == F.col("refetch_day")).join(
-        gaps, ["account_id", "refetch_day"], "left_semi"
+    fills_a_gap = F.expr("is_missing AND coalesce(day, refetch_day) = refetch_day")
+    kept = first_arrivals(
+        _requested(records, request)
+        .join(gaps, ["account_id", "refetch_day"], "left")
+        .where(_is_range_record(request.first_day, request.last_day) | fills_a_gap)
+        .drop("is_missing")
     )
-    kept = first_arrivals(ranged.unionByName(refetched))
     return kept.withColumn("backfilled", F.col("refetch_day").isNotNull())
 
 

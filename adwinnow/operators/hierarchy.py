@@ -31,8 +31,9 @@ def current_hierarchy(ads: DataFrame, adsets: DataFrame, campaigns: DataFrame) -
         spread_by=["adset_id"],
         count_from=adsets,
     )
-    current_ads = latest(ads, "ad", "ad_name", "adset_id")
-    return join_lookup(current_ads, parents, ["adset_id"], spread_by=["ad_id"], count_from=ads)
+    # Only stored rows have a true size; that of a join is guessed as the product of its sides.
+    current_ads, parents = latest(ads, "ad", "ad_name", "adset_id"), materialize(parents)
+    return materialize(join_lookup(current_ads, parents, ["adset_id"], ["ad_id"], count_from=ads))
 
 
 def performance_daily(ad_daily: DataFrame, hierarchy: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ BASE_METRICS = ("clicks_all", "link_clicks", "amount_spent", "impressions")
 ACTION_COUNTS = ("purchases", "initiated_checkout", "add_to_cart", "three_second_video_plays")
 ACTION_VALUES = ("purchases_conversion_value", "initiated_checkout_value", "add_to_cart_value")
 VIDEO_METRICS = ("video_plays", "video_plays_at_100_percent", "video_average_play_time")
+TYPED_COLUMNS = ("day", *IDENTIFIERS, *BASE_METRICS, *ACTION_COUNTS, *ACTION_VALUES, *VIDEO_METRICS)
 
 
 def with_base_metrics(insights: DataFrame) -> DataFrame:

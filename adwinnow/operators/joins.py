@@ -55,6 +55,7 @@ def join_lookup(
     *,
     match_nulls: bool = False,
     count_from: DataFrame | None = None,
+    rows_each: Column | int = 1,
 ) -> DataFrame:
     """Left join with a lookup that has at most one row per key.
 
@@ -65,7 +66,8 @@ def join_lookup(
     again sends its rows to the same slices.
 
     ``count_from`` is a cheaper DataFrame with about the same keys as ``rows``, such as its
-    unfiltered source. With ``match_nulls`` a null key finds the lookup's null key.
+    unfiltered source, or a summary in which a row stands for ``rows_each``. With ``match_nulls`` a
+    null key finds the lookup's null key.
     """
     if any(rows.schema[key].simpleString() != lookup.schema[key].simpleString() for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides, to be hashed alike")
@@ -73,7 +75,7 @@ def join_lookup(
     equal = Column.eqNullSafe if match_nulls else Column.__eq__
     condition = [equal(F.col(key), F.col(theirs[key])) for key in keys]
     if not _will_be_broadcast(lookup):
-        hot = F.broadcast(_hot_keys(rows if count_from is None else count_from, keys))
+        hot = F.broadcast(_hot_keys(rows if count_from is None else count_from, keys, rows_each))
         slices = F.coalesce("_slices", F.lit(1))
         salt = F.xxhash64(*spread_by, F.spark_partition_id())
         rows = _with_slice(rows, hot, keys, "_slice", F.pmod(salt, slices))
@@ -89,14 +91,14 @@ def _will_be_broadcast(lookup: DataFrame) -> bool:
     return estimated_bytes(lookup) <= session_state.conf().autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_each: Column | int) -> DataFrame:
     """Hashes of the most frequent keys and their numbers of slices: two numbers each.
 
     A key that is not listed holds at most a thousandth of the rows and is joined unsalted.
     """
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .count()
+        .agg(F.sum(F.lit(rows_each)).alias("count"))
         .where(F.col("count") > ROWS_PER_SLICE)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)

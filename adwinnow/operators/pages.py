@@ -7,13 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adwinnow.functions import json_text
 from adwinnow.functions.json_text import parse_json, parse_whole_object
+from adwinnow.functions.sql_text import aggregates
+from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.schemas import ACTION_LIST, INSIGHT_PAGES, REPORT_FIELDS
+from adwinnow.sources.workspace import materialize
 
 RECORD_COLUMNS = ("page_id", "position", "account_id", "fetch_day", "page_no", *REPORT_FIELDS)
 
-# Far more than the 500 records that the platform puts on a page.
-_POSITIONS_PER_PAGE = 2**20
+FETCH = ["account_id", "fetch_day"]
+RECORD_KEY = (*FETCH, "ad_id", "day")
+ARRIVAL = ("page_id", "position")
+
+_LISTS = [name for name, kind in REPORT_FIELDS.items() if kind == ACTION_LIST]
 
 # Action lists are first taken as text, so that a list of the wrong shape spoils only itself.
 _PAGE_MEMBERS = f"data array<struct<{', '.join(f'{name}: string' for name in REPORT_FIELDS)}>>"
@@ -27,14 +34,16 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     ``bad_pages`` from it.
     """
     body, data = F.col("body"), F.col("data")
-    is_bad = data.isNull() | F.exists(data, F.isnull)
+    exact_body = json_text.flag_strings(json_text.keep_number_texts(body), _LISTS)
+    is_bad = ~_is_list_of_objects(data)
     reason = (
         F.when(body.isNull() | (F.trim(body) == ""), "empty_body")
         .when(parse_whole_object(body, "error string").isNull(), "not_a_complete_json_object")
         .when(parse_json(body, "error string")["error"].isNotNull(), "error_reply")
         .otherwise("data_is_not_a_list_of_objects")
     )
-    checked = pages.withColumn("data", parse_whole_object(body, _PAGE_MEMBERS)["data"]).withColumns(
+    parsed = pages.withColumn("data", parse_whole_object(exact_body, _PAGE_MEMBERS)["data"])
+    checked = parsed.withColumns(
         {
             "reason": F.when(is_bad, reason),
             "body": F.when(is_bad, body),
@@ -45,26 +54,74 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
         *INSIGHT_PAGES, "reason", F.posexplode_outer(data).alias("position", "record")
     )
     fields = records.selectExpr(*INSIGHT_PAGES, "reason", "bigint(position)", "record.*")
-    lists = [name for name, kind in REPORT_FIELDS.items() if kind == ACTION_LIST]
-    return fields.withColumns({name: _action_list(F.col(name)) for name in lists})
+    readers = {name: _action_list if name in _LISTS else json_text.restored for name in REPORT_FIELDS}
+    return fields.withColumns({name: read(F.col(name)) for name, read in readers.items()})
 
 
 def page_records(unpacked: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     return unpacked.where(F.col("position").isNotNull()).select(*columns)
 
 
-def as_insights(records: DataFrame) -> DataFrame:
-    """``page_records`` as one range fetch per account, numbered in their order of arrival."""
-    ingest_seq = f"page_id * {_POSITIONS_PER_PAGE} + position AS ingest_seq"
-    return records.selectExpr(ingest_seq, "account_id", "date(NULL) AS refetch_day", *REPORT_FIELDS)
+def first_records(records: DataFrame) -> DataFrame:
+    """Of typed ``page_records``, the first to arrive for each fetch, ad and day."""
+    return first_per_key(records, RECORD_KEY, ARRIVAL)
 
 
 def bad_pages(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("reason").isNotNull()).select(*INSIGHT_PAGES, "reason")
 
 
+def fetch_completeness(pages: DataFrame) -> DataFrame:
+    """For each fetch, the pages that landed or were announced but never came in good order."""
+    body = F.col("body")
+    data = parse_whole_object(json_text.keep_number_texts(body), "data array<struct<ad_id: string>>")
+    cursor = parse_json(body, "paging struct<cursors: struct<after: variant>>")["paging"]["cursors"]
+    parsed = pages.select(*FETCH, "page_no", data["data"].alias("data"), cursor["after"].alias("after"))
+    judged = materialize(
+        parsed.withColumn("is_good", _is_list_of_objects(F.col("data"))).selectExpr(
+            *(*FETCH, "page_no", "is_good"),
+            "is_good AND schema_of_variant(after) = 'STRING' AND string(after) <> '' AS announces",
+            "if(is_good, data.ad_id, NULL) AS ad_ids",
+        )
+    )
+    landed = aggregates(
+        landed_pages="count(*)",
+        bad_pages="count_if(NOT is_good)",
+        expected_pages="greatest(max(if(announces, page_no + 1, page_no)), 1)",
+    )
+    # The first number without a good page is 1, or follows one that has such a page.
+    numbers = judged.selectExpr(
+        *FETCH, "stack(3, page_no, is_good, page_no + 1, false, 1L, false) AS (number, is_good)"
+    )
+    coverage = (
+        numbers.where("number >= 1")
+        .groupBy(*FETCH, "number")
+        .agg(F.bool_or("is_good").alias("is_covered"))
+        .groupBy(*FETCH)
+        .agg(*aggregates(covered="count_if(is_covered)", gap="min(if(is_covered, NULL, number))"))
+    )
+    ads = judged.select(*FETCH, F.explode_outer("ad_ids").alias("ad_id")).groupBy(*FETCH)
+    return (
+        judged.groupBy(*FETCH)
+        .agg(*landed)
+        .join(coverage, FETCH)
+        .join(ads.agg(*aggregates(ad_count="count(DISTINCT nullif(ad_id, ''))")), FETCH)
+        .selectExpr(
+            *(*FETCH, "landed_pages", "bad_pages", "expected_pages"),
+            "expected_pages - covered AS missing_pages",
+            "if(gap <= expected_pages, gap, NULL) AS first_missing_page",
+            "ad_count",
+            "covered = expected_pages AS complete",
+        )
+    )
+
+
+def _is_list_of_objects(data: Column) -> Column:
+    return data.isNotNull() & ~F.exists(data, F.isnull)
+
+
 def _action_list(text: Column) -> Column:
     """The entries of a JSON array of objects; null for any other value."""
-    parsed = F.array(parse_json(text, ACTION_LIST))
+    parsed = F.array(parse_json(json_text.without_marks(text), ACTION_LIST))
     only_objects = F.filter(parsed, lambda entries: ~F.exists(entries, F.isnull))
     return F.when(text.startswith("["), F.get(only_objects, 0))

@@ -48,6 +48,15 @@ def first_ad(parents: Sequence[str]) -> list[Column]:
     return aggregates(ad_id=f"{row}.ad_id", first_date=f"{row}.date", **known_parents)
 
 
+def ad_versions(fact: DataFrame, *columns: str) -> DataFrame:
+    """The distinct names, ad ids and ``columns``, each with its first ``date`` and ``last_date``.
+
+    Minima and maxima of text need a sort. This hash aggregate spares the daily rows that sort.
+    """
+    days = aggregates(date="min(date)", last_date="max(date)")
+    return fact.groupBy("ad_name", "ad_id", *columns).agg(*days)
+
+
 def platform_link(link: Column, settings: Settings) -> Column:
     """The link if it points to the ad platform, else null. Only its prefix is checked."""
     return F.when(starts_with_any(link, settings.platform.link_prefixes), link)
@@ -77,14 +86,10 @@ def identify_creatives(
 
 def creative_profiles(fact: DataFrame, thumbnails: DataFrame, settings: Settings) -> DataFrame:
     """The ``PROFILE_COLUMNS`` and both repaired URLs of every name, the null name included."""
-    greatest = (
-        "date",
-        "ad_creative_link",
-        "creative_thumbnail_url_fixed",
-        "creative_facebook_url_fixed",
-    )
-    maxima = aggregates(**{name: f"max({name})" for name in greatest})
-    creatives = identify_creatives(fact, thumbnails, settings, PARENTS, *maxima)
+    urls = ("ad_creative_link", "creative_thumbnail_url_fixed", "creative_facebook_url_fixed")
+    maxima = aggregates(date="max(last_date)", **{name: f"max({name})" for name in urls})
+    versions = ad_versions(fact, *PARENTS, *urls)
+    creatives = identify_creatives(versions, thumbnails, settings, PARENTS, *maxima)
     is_named = F.col("ad_name").isNotNull()
     links = {name: F.when(is_named, F.col(name)) for name in ("ad_creative_link", "platform_url")}
     described = with_name_attributes(fill_urls(creatives), settings, _ATTRIBUTES)

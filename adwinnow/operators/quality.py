@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions import naming
 from adwinnow.functions.actions import first_positive_amount
-from adwinnow.functions.dates import is_late, month_start
+from adwinnow.functions.dates import is_late, month_start, utc_date
 from adwinnow.functions.measures import exact, ratio, sum_where, sums, zero_if_null
 from adwinnow.functions.parsing import is_integer, is_number, parse_day
 from adwinnow.functions.sql_text import aggregates
@@ -18,6 +18,7 @@ from adwinnow.operators.ad_days import PRECEDENCE, current_ad_days, has_ad_day
 from adwinnow.operators.fact import is_launched, with_fact_names
 from adwinnow.operators.insights import with_action_counts, with_action_values
 from adwinnow.operators.joins import key_set
+from adwinnow.operators.ordering import first_per_key
 from adwinnow.operators.raw_layer import SLICE, conform_extract
 from adwinnow.operators.winners import highest_levels
 from adwinnow.settings import ActionRules, Amount, NamingRules, Settings, WinnerRules
@@ -173,21 +174,39 @@ def cost_valued_revenue(records: DataFrame, rules: ActionRules) -> DataFrame:
     )
 
 
-def partly_delivered_days(ad_daily: DataFrame) -> DataFrame:
-    """Delivered account-days that lack ads which have rows on the day before and the day after."""
-    by_date = Window.partitionBy("account_id", "ad_id").orderBy("date")
-    skips_a_day = F.datediff(F.lead("date").over(by_date), "date") == 2
-    own_and_skipped = F.array_compact(F.array("date", "skipped_date"))
+def partly_delivered_days(ad_daily: DataFrame, ads: DataFrame) -> DataFrame:
+    """Delivered account-days that lack ads which have rows on an earlier and a later day.
+
+    An ad is not missed on a day by whose end its last snapshot has another status than 'ACTIVE'.
+    A gap is counted by its two ends, so its length costs nothing.
+    """
+    present = ad_daily.where(has_ad_day()).select(*SLICE, "ad_id").distinct()
+    day = ["ad_id", "date"]
+    last_syncs = first_per_key(ads.withColumn("date", utc_date("synced_at")), day, [F.desc("synced_at")])
+    statuses = last_syncs.selectExpr(*day, "coalesce(status = 'ACTIVE', true) AS is_running").join(
+        present.select("account_id", "ad_id").distinct(), "ad_id"
+    )
+    ad = Window.partitionBy("account_id", "ad_id")
+    seen = F.count("is_present")
+    is_missed = (
+        F.isnull("is_present")
+        & seen.over(ad.orderBy("date")).between(1, seen.over(ad) - 1)
+        & F.coalesce(F.last("is_running", ignorenulls=True).over(ad.orderBy("date")), F.lit(True))
+    )
+    ends = "stack(2, date, is_present, missed, until, false, -missed) AS (date, is_present, step)"
     return (
-        ad_daily.where(has_ad_day())
-        .select(*SLICE, "ad_id")
-        .distinct()
-        .withColumn("skipped_date", F.when(skips_a_day, F.date_add("date", 1)))
-        .select("account_id", F.posexplode(own_and_skipped).alias("skipped", "date"))
+        present.withColumn("is_present", F.lit(True))
+        .join(statuses, ["account_id", *day], "full")
+        .withColumn("missed", is_missed.cast("int"))
+        .withColumn("until", F.lead("date").over(ad.orderBy("date")))
+        .selectExpr("account_id", ends)
+        .where("date IS NOT NULL")
         .groupBy(*SLICE)
-        .agg(*aggregates(ads_present="sum(1 - skipped)", ads_missing="sum(skipped)"))
+        .agg(*aggregates(ads_present="count_if(is_present)", step="sum(step)"))
+        .withColumn("ads_missing", F.sum("step").over(Window.partitionBy("account_id").orderBy("date")))
         .where("ads_present > 0 AND ads_missing > 0")
         .withColumn("missing_share", ratio("ads_missing", F.expr("ads_present + ads_missing")))
+        .drop("step")
     )
 
 

@@ -13,7 +13,7 @@ from adwinnow.functions.levels import SHORT_LABEL, labelled_level
 from adwinnow.functions.text import empty_if_null
 from adwinnow.operators.fact import fact_rows
 from adwinnow.operators.joins import narrow_to
-from adwinnow.operators.profiles import first_ad, identify_creatives, platform_link
+from adwinnow.operators.profiles import ad_versions, first_ad, identify_creatives, platform_link
 from adwinnow.operators.taxonomy import with_name_attributes
 from adwinnow.operators.winners import CREATIVE, NEW_WINNER, daily_totals, highest_levels
 from adwinnow.settings import Settings, WinnerRules
@@ -67,7 +67,8 @@ def queue_rows(
     """
     winners = materialize(winners)
     fact, thumbnails = (narrow_to(rows, winners, "ad_name") for rows in (fact, thumbnails))
-    return describe_winners(winners, fact, thumbnails, settings)
+    versions = ad_versions(fact, "campaign_name", "creative_facebook_url_fixed")
+    return describe_winners(winners, versions, thumbnails, settings)
 
 
 def not_yet_reported(candidates: DataFrame, history: DataFrame, rules: WinnerRules) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from adwinnow.functions.measures import MONEY
 from adwinnow.functions.parsing import parse_money, parse_number
 from adwinnow.operators.creatives import creative_urls, with_creative_urls
-from adwinnow.operators.fetches import FetchRequest, backfill
-from adwinnow.operators.insights import normalize_insights
 from adwinnow.operators.joins import key_set
 from adwinnow.operators.ordering import first_per_key
-from adwinnow.settings import Settings
+from adwinnow.settings import Platform
 from adwinnow.sources.schemas import AD_DAILY, EXTRACT, RAW_EXTRACT
 
 SLICE = ["account_id", "date"]
 
+_LOAD_KEY = ["account_id", "ad_id", "day"]
+
 # Columns of the primary import that the fallback holds under another name.
 FALLBACK_NAMES = {
     "campaign": "campaign_name",
@@ -37,23 +37,17 @@ FALLBACK_NAMES = {
 }
 
 
-def build_extract(
-    insights: DataFrame, creatives: DataFrame, request: FetchRequest, settings: Settings
-) -> DataFrame:
-    """The typed extract of a request, with each row's ``ingest_seq``.
-
-    Records are flattened first, so their action lists never enter a shuffle.
-    """
-    records = backfill(normalize_insights(insights, settings.actions), request)
+def as_extract(records: DataFrame, creatives: DataFrame, platform: Platform, *more: str) -> DataFrame:
+    """Typed records without repeats as the extract, with their ``ingest_seq`` and ``more`` columns."""
     not_reported = {
         "country": F.lit(""),
         "currency": F.lit(""),
         "adset_creation_time": F.lit(None).cast("timestamp"),
     }
     return (
-        with_creative_urls(records, creative_urls(creatives, settings.platform))
+        with_creative_urls(records, creative_urls(creatives, platform))
         .withColumns(not_reported)
-        .select("ingest_seq", *EXTRACT)
+        .select("ingest_seq", *EXTRACT, *more)
     )
 
 
@@ -69,6 +63,15 @@ def as_next_load(extract: DataFrame, raw_extract: DataFrame, loaded_at: datetime
     return numbered.selectExpr(*(f"cast({name} AS {kind})" for name, kind in RAW_EXTRACT.items()))
 
 
+def not_yet_loaded(extract: DataFrame, raw_extract: DataFrame) -> DataFrame:
+    """The extract's ad-days whose newest load in the raw table is missing or has other values."""
+    content = f"struct({', '.join(f'cast({name} AS {RAW_EXTRACT[name]})' for name in EXTRACT)})"
+    newest = first_per_key(raw_extract, _LOAD_KEY, [F.desc("load_seq")])
+    latest = first_per_key(extract, _LOAD_KEY, [F.desc("ingest_seq")])
+    loaded = newest.selectExpr(f"{content} AS loaded")
+    return latest.join(loaded, F.expr(f"{content} = loaded"), "left_anti")
+
+
 def conform_extract(raw_extract: DataFrame) -> DataFrame:
     """The newest load of each ad and day, in the primary schema. Unreadable metrics are null."""
 
@@ -78,7 +81,7 @@ def conform_extract(raw_extract: DataFrame) -> DataFrame:
             return parse_money(source)
         return f"{kind}({parse_number(source)})" if kind in ("bigint", "double") else source
 
-    newest = first_per_key(raw_extract, ["account_id", "ad_id", "day"], [F.desc("load_seq")])
+    newest = first_per_key(raw_extract, _LOAD_KEY, [F.desc("load_seq")])
     return newest.withColumn("ad_created_time", F.lit(None).cast("string")).selectExpr(
         *(f"{conformed(name, kind)} AS {name}" for name, kind in AD_DAILY.items())
     )

@@ -29,7 +29,7 @@ _PEAKS = ("total_lifetime_spend", "total_lifetime_revenue", "total_lifetime_conv
 LIFETIME_TOTALS = (*_PEAKS, "lifetime_roas")
 
 # A row of ``rated_days`` as a struct that, within a level, sorts by date.
-_MILESTONE = """struct(
+MILESTONE = """struct(
     level_num, date AS achieved_date, lifetime_spend AS spend_at_level,
     lifetime_revenue AS revenue_at_level, lifetime_conversions AS conversions_at_level)"""
 
@@ -71,7 +71,7 @@ def outcomes(
     which refunds do not lower), ``milestones`` (the first day in each level reached, lowest level
     first), the ``highest`` of those, its ``level_num`` (0 for none) and any ``extra`` aggregates.
     """
-    first_days = [f"min({_MILESTONE}) FILTER (WHERE level_num = {n})" for n in rules.levels]
+    first_days = [f"min({MILESTONE}) FILTER (WHERE level_num = {n})" for n in rules.levels]
     figures = aggregates(
         total_lifetime_spend="max(lifetime_spend)",
         total_lifetime_revenue="max(lifetime_revenue)",
@@ -115,7 +115,7 @@ def milestone_columns(milestone: str) -> list[Column]:
 def qualifying_days(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """Every day on which a creative qualified, with the level and its cumulative figures."""
     qualifying = rated_days(fact, rules).where(F.col("level_num").isNotNull())
-    return qualifying.select("ad_name", *milestone_columns(_MILESTONE))
+    return qualifying.select("ad_name", *milestone_columns(MILESTONE))
 
 
 def milestones(fact: DataFrame, rules: WinnerRules) -> DataFrame:
@@ -134,16 +134,6 @@ def highest_levels(
     )
 
 
-def judge_stored(daily: DataFrame, rules: WinnerRules, names: DataFrame | None = None) -> DataFrame:
-    """``highest_levels`` from stored batches of ``daily_totals``, for all names or the given ones.
-
-    Such totals have no hot name left, so they go straight to their name's task in one shuffle.
-    """
-    if names is not None:
-        daily = daily.join(names.select("ad_name"), "ad_name", "left_semi")
-    return highest_levels(daily.repartition("ad_name"), rules)
-
-
 def progressions(milestone_rows: DataFrame) -> DataFrame:
     """Each milestone described against the creative's next lower one."""
     by_level = Window.partitionBy("ad_name").orderBy("level_num")

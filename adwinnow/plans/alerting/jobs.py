@@ -1,7 +1,8 @@
 """Jobs that take a winner from detection to the alert history.
 
 Given the same ``output_dir`` they share one queue, outbox and history, which start as copies of
-the input tables.
+the input tables. Queue and history are only ever appended to: a winner stops being pending when
+its alert enters the history, so acknowledging cannot undo a merge that runs at the same time.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwinnow.operators import alerts, queue
+from adwinnow.operators import alerts, latency, queue
 from adwinnow.operators.winners import highest_levels
-from adwinnow.plans.inputs import read_fact, read_thumbnails
+from adwinnow.plans.inputs import current_fact, current_thumbnails, read_fact
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.schemas import QUEUE
 from adwinnow.sources.stored import WRITE
@@ -27,6 +28,17 @@ HISTORY_TABLE = "reported_winners"
 _WINNER_FIGURES = ("winner_type", "achieved_date", "spend", "revenue", "bonus")
 
 
+def still_queued(warehouse: Warehouse, queue_rows: DataFrame) -> DataFrame:
+    """The queue rows that no acknowledgement in this warehouse has dealt with."""
+    history = warehouse.table(HISTORY_TABLE)
+    return alerts.unacknowledged(queue_rows, history.read()) if history.exists() else queue_rows
+
+
+def read_queue(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
+    """The queue as merges and acknowledgements have left it."""
+    return still_queued(warehouse, warehouse.current(data_dir, QUEUE_TABLE))
+
+
 def merge_winners(
     warehouse: Warehouse,
     data_dir: DataDir,
@@ -42,12 +54,13 @@ def merge_winners(
     unreported = queue.not_yet_reported(winners, history, settings.winners)
     candidates = queue.queue_rows(unreported, fact, thumbnails, settings)
     number = stored.append(queue.not_yet_queued(candidates, stored.read()).select(*QUEUE), label)
-    return stored.read_numbered().withColumn("inserted", F.col(WRITE) == number).drop(WRITE)
+    rows = stored.read_numbered().withColumn("inserted", F.col(WRITE) == number).drop(WRITE)
+    return still_queued(warehouse, rows)
 
 
 def fill_outbox(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
     """Publish ``pending_alerts`` and add those that are new to ``alert_outbox``."""
-    queued = warehouse.current(data_dir, QUEUE_TABLE)
+    queued = read_queue(warehouse, data_dir)
     history = warehouse.current(data_dir, HISTORY_TABLE)
     receipts = read_table(warehouse.spark, data_dir, "alert_receipts")
     warehouse.publish("unaddressable_winners", queued.where(~alerts.names_an_alert()))
@@ -62,19 +75,20 @@ def winner_candidates(
     spark: SparkSession,
     data_dir: DataDir,
     settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
     fact_table: str | None = None,
 ) -> DataFrame:
     """A dry run of the merge: every winner as a queue row, and whether it would be inserted.
 
     ``outcome`` is 'reported', 'queued' or 'new'. No table is changed.
     """
-    rules = settings.winners
-    fact = read_fact(spark, data_dir, settings, fact_table)
-    thumbnails = read_thumbnails(spark, data_dir)
+    rules, warehouse = settings.winners, Warehouse(spark, output_dir)
+    fact = current_fact(warehouse, data_dir, settings, fact_table)
+    thumbnails = current_thumbnails(warehouse, data_dir)
     return queue.merge_outcomes(
         queue.queue_rows(highest_levels(fact, rules), fact, thumbnails, settings),
-        read_table(spark, data_dir, HISTORY_TABLE),
-        read_table(spark, data_dir, QUEUE_TABLE),
+        warehouse.current(data_dir, HISTORY_TABLE),
+        warehouse.current(data_dir, QUEUE_TABLE),
         rules,
     )
 
@@ -91,9 +105,10 @@ def enqueue_new_winners(
     Meant to run hourly or daily. The merge only inserts, keyed by ad id, name, date and label.
     Returns the whole queue, with ``inserted`` true on this run's rows.
     """
-    fact = read_fact(spark, data_dir, settings, fact_table)
-    thumbnails = read_thumbnails(spark, data_dir)
-    return merge_winners(Warehouse(spark, output_dir), data_dir, fact, thumbnails, settings)
+    warehouse = Warehouse(spark, output_dir)
+    fact = current_fact(warehouse, data_dir, settings, fact_table)
+    thumbnails = current_thumbnails(warehouse, data_dir)
+    return merge_winners(warehouse, data_dir, fact, thumbnails, settings)
 
 
 def enqueue_winners_strict(
@@ -112,9 +127,9 @@ def enqueue_winners_strict(
     stored = warehouse.copy_of(data_dir, QUEUE_TABLE)
     history = warehouse.current(data_dir, HISTORY_TABLE)
     known = queue.known_levels(settings.winners, history, stored.read())
-    fact = read_fact(spark, data_dir, settings, fact_table)
+    fact = current_fact(warehouse, data_dir, settings, fact_table)
     risen = queue.above_known_level(highest_levels(fact, settings.winners), known)
-    rows = queue.queue_rows(risen, fact, read_thumbnails(spark, data_dir), settings)
+    rows = queue.queue_rows(risen, fact, current_thumbnails(warehouse, data_dir), settings)
     inserted = stored.read_write(stored.append(rows.select(*QUEUE)))
     return queue.with_known_level(inserted.select("ad_name", *_WINNER_FIGURES), known)
 
@@ -141,12 +156,12 @@ def scheduled_runs_catch_up(
     days = [first_run + timedelta(days=offset) for offset in range((last_run - first_run).days + 1)]
     labels = {day: f"catch_up-{day}" for day in days}
 
-    if due := [day for day in days if labels[day] not in stored.labels()]:
+    if due := [day for day in days if not stored.number_of(labels[day])]:
         visible = queue.visible_rows(read_table(spark, data_dir, "ad_daily"), due[0], last_run)
         winners = queue.winners_by_run(visible, settings.winners, last_run)
         history = warehouse.current(data_dir, HISTORY_TABLE)
         unreported = queue.not_yet_reported(winners, history, settings.winners)
-        thumbnails = read_thumbnails(spark, data_dir)
+        thumbnails = current_thumbnails(warehouse, data_dir)
         inserts = materialize(
             queue.inserts_by_run(unreported, visible, thumbnails, stored.read(), settings)
         )
@@ -155,7 +170,7 @@ def scheduled_runs_catch_up(
 
     runs = {stored.number_of(label): day for day, label in labels.items()}
     run_date = F.coalesce(*(F.when(F.col(WRITE) == number, day) for number, day in runs.items()))
-    inserted = stored.read_writes(list(runs))
+    inserted = stored.read_numbered().where(F.col(WRITE).isin(*runs))
     return inserted.select(run_date.alias("run_date"), "ad_name", "ad_id", *_WINNER_FIGURES)
 
 
@@ -174,19 +189,28 @@ def acknowledge_alerts(
 ) -> DataFrame:
     """Move delivered alerts from the queue to the history.
 
-    The history is written first, so a stop in between leaves rows in both tables, and the next run
-    takes them out of the queue. Returns both tables; ``state`` is 'reported' for earlier history,
-    'moved' for this run's, and 'pending' for the queue.
+    The move is a single append to the history, so a stop leaves it done or not begun. Returns both
+    tables; ``state`` is 'reported' for earlier history, 'moved' for this run's, and 'pending' for
+    the queue.
     """
     warehouse = Warehouse(spark, output_dir)
-    stored = warehouse.copy_of(data_dir, QUEUE_TABLE)
+    queued = warehouse.copy_of(data_dir, QUEUE_TABLE).read()
     history = warehouse.copy_of(data_dir, HISTORY_TABLE)
-    receipts = read_table(spark, data_dir, "alert_receipts")
-    checked = alerts.with_alert_status(stored.read(), history.read(), receipts)
-    number = history.append(alerts.rows_to_report(checked))
-    stored.replace(alerts.rows_still_pending(checked))
+    states = alerts.alert_states(read_table(spark, data_dir, "alert_receipts"))
+    number = history.append(alerts.rows_to_report(queued, history.read(), states))
 
     state = F.when(F.col(WRITE) == number, "moved").otherwise("reported")
     reported = history.read_numbered().withColumn("state", state).drop(WRITE)
-    pending = stored.read().withColumn("state", F.lit("pending"))
+    pending = read_queue(warehouse, data_dir).withColumn("state", F.lit("pending"))
     return reported.unionByName(pending, allowMissingColumns=True)
+
+
+def winner_alert_latency(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How timely each winner level was: achieved, first shown by delivered data, and alerted.
+
+    Levels that later rows took away again are listed too; ``still_earned`` tells them apart.
+    """
+    receipts = read_table(spark, data_dir, "alert_receipts")
+    return latency.alert_latency(read_fact(spark, data_dir, settings), receipts, settings.winners)

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import utc_midnight
 from adwinnow.operators.alerts import ALERT
-from adwinnow.operators.fact import build_fact
-from adwinnow.operators.raw_layer import failover
-from adwinnow.operators.thumbnails import thumbnail_lookup
+from adwinnow.operators.fact import CREATIVE_AGE, build_fact
 from adwinnow.plans.alerting.jobs import QUEUE_TABLE, fill_outbox, merge_winners
-from adwinnow.plans.ingestion.jobs import load_fallback
-from adwinnow.plans.inputs import month_to_date
+from adwinnow.plans.ingestion.jobs import load_fallback, requested_records
+from adwinnow.plans.inputs import current_fact, current_import, current_thumbnails, month_to_date
+from adwinnow.plans.raw_layer.jobs import failover_raw_layer
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.stored import WRITE
-from adwinnow.sources.tables import DataDir, check_tables, read_table
+from adwinnow.sources.tables import DataDir, check_tables
 from adwinnow.sources.warehouse import Warehouse
 
 # A stage returns the rows that it wrote and, if there is anything to report, a note.
@@ -37,16 +36,15 @@ class DailyRun:
 
     def run(self) -> None:
         """Do the stages that ``run_log`` does not list for this day yet."""
-        finished = self.run_log.labels()
         for stage in (self.fallback_load, self.raw_layer, self.ad_fact, self.queue, self.outbox):
             label = f"{self.label}-{stage.__name__}"
-            if label not in finished:
+            if not self.run_log.number_of(label):
                 self._run_and_record(stage, label)
 
     def fallback_load(self) -> StageResult:
         request = month_to_date(self.spark, self.data_dir, self.settings)
         loaded_at = utc_midnight(self.settings.today)
-        records = read_table(self.spark, self.data_dir, "insights")
+        records = requested_records(self.spark, self.data_dir, request, self.settings)
         load = load_fallback(
             self.warehouse, self.data_dir, records, request, self.settings, loaded_at, self.label
         )
@@ -55,17 +53,16 @@ class DailyRun:
         return load.rows, None
 
     def raw_layer(self) -> StageResult:
-        combined = failover(read_table(self.spark, self.data_dir, "ad_daily"), self._raw_extract())
-        return self.warehouse.publish_by_month("raw_layer", combined), None
+        return failover_raw_layer(self.spark, self.data_dir, self.warehouse.path), None
 
     def ad_fact(self) -> StageResult:
-        rows = self.warehouse.table("raw_layer").read()
-        fact = build_fact(rows, thumbnail_lookup(self._raw_extract()), self.settings)
-        return self.warehouse.publish_by_month("ad_fact", fact), None
+        rows = current_import(self.warehouse, self.data_dir)
+        fact = build_fact(rows, current_thumbnails(self.warehouse, self.data_dir), self.settings)
+        return self.warehouse.publish_by_month("ad_fact", fact, ignoring=[CREATIVE_AGE]), None
 
     def queue(self) -> StageResult:
-        fact = self.warehouse.table("ad_fact").read()
-        thumbnails = thumbnail_lookup(self._raw_extract())
+        fact = current_fact(self.warehouse, self.data_dir, self.settings)
+        thumbnails = current_thumbnails(self.warehouse, self.data_dir)
         merged = merge_winners(
             self.warehouse, self.data_dir, fact, thumbnails, self.settings, self.label
         )
@@ -90,9 +87,6 @@ class DailyRun:
             .fillna({"newly_queued": True})
         )
 
-    def _raw_extract(self) -> DataFrame:
-        return self.warehouse.current(self.data_dir, "raw_extract")
-
     def _run_and_record(self, stage: Callable[[], StageResult], label: str) -> None:
         rows, note = stage()
         entry = rows.agg(
@@ -114,7 +108,9 @@ def daily_run_end_to_end(
 
     Each finished stage is recorded in ``run_log`` with its row count, and a restart resumes at the
     first unfinished one. A blocked fallback load is noted there, and the run goes on with the
-    earlier loads. Returns the pending alerts.
+    earlier loads. Later days append only the fallback rows that are new, and rewrite only the months
+    that have changed; other months keep the creative age of the day that wrote them. Returns the
+    pending alerts.
     """
     check_tables(spark, data_dir, "ad_daily", "raw_extract")
     daily_run = DailyRun(Warehouse(spark, output_dir), data_dir, settings)

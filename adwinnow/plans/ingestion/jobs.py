@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 
 from adwinnow.operators import creatives, fetches, insights, pages, raw_layer
 from adwinnow.operators.fetches import FetchRequest
+from adwinnow.operators.ordering import with_running_sums
 from adwinnow.plans.inputs import month_to_date
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.tables import (
-    DataDir,
-    enabled_accounts,
-    read_landed_pages,
-    read_table,
-    use_all_cores,
-)
+from adwinnow.sources.stored import WRITE
+from adwinnow.sources.tables import DataDir, enabled_accounts, read_landed_pages, read_table
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.sources.workspace import cached
+from adwinnow.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +31,14 @@ class FallbackLoad:
     blocked_by: Sequence[str]
 
 
+def requested_records(
+    spark: SparkSession, data_dir: DataDir, request: FetchRequest, settings: Settings
+) -> DataFrame:
+    """A request's records, backfilled. They are flattened first, so no action list is shuffled."""
+    typed = insights.normalize_insights(read_table(spark, data_dir, "insights"), settings.actions)
+    return fetches.backfill(typed, request)
+
+
 def load_fallback(
     warehouse: Warehouse,
     data_dir: DataDir,
@@ -44,9 +48,13 @@ def load_fallback(
     loaded_at: datetime,
     label: str | None = None,
 ) -> FallbackLoad:
-    """Write a request's extract files, then append them to the raw table, once per ``label``."""
+    """Write typed records as a request's extract files, then append them to the raw table.
+
+    A ``label`` marks a scheduled load. It is made once, and leaves out the rows that the stored raw
+    table has already.
+    """
     replies = read_table(warehouse.spark, data_dir, "creatives")
-    extract = raw_layer.build_extract(records, replies, request, settings)
+    extract = raw_layer.as_extract(records, replies, settings.platform)
     name = f"extracts/{request.first_day}_{request.last_day}"
     files = warehouse.table(name, partition_by="account_id", compression="zstd")
     # Spark reads the folder of an empty id back as null.
@@ -57,6 +65,11 @@ def load_fallback(
     if blocked_by:
         log.warning("fallback load blocked: no records for accounts %s", ", ".join(blocked_by))
     else:
+        if label and (stored := warehouse.table("raw_extract")).exists():
+            is_earlier = ~F.col(WRITE).eqNullSafe(stored.number_of(label))
+            in_range = F.col("day").between(request.first_day, request.last_day) | F.isnull("day")
+            earlier = stored.read_numbered().where(is_earlier & in_range)
+            written = materialize(raw_layer.not_yet_loaded(written, earlier))
         raw_extract = warehouse.copy_of(data_dir, "raw_extract")
         raw_extract.append(raw_layer.as_next_load(written, raw_extract.read(), loaded_at), label)
     return FallbackLoad(written.drop("ingest_seq"), blocked_by)
@@ -83,7 +96,8 @@ def fallback_extract_load(
         first_day or settings.month_start,
         last_day or settings.today,
     )
-    warehouse, records = Warehouse(spark, output_dir), read_table(spark, data_dir, "insights")
+    warehouse = Warehouse(spark, output_dir)
+    records = requested_records(spark, data_dir, request, settings)
     return load_fallback(warehouse, data_dir, records, request, settings, datetime.now(UTC)).rows
 
 
@@ -107,10 +121,10 @@ def ingest_insight_pages(
         landed = read_table(spark, data_dir, "insight_pages")
     if records.exists():
         landed = landed.join(records.read().where(F.col("position") == 0), "page_id", "left_anti")
-    with cached(pages.unpack_pages(use_all_cores(landed, "page_id"))) as unpacked:
+    with cached(pages.unpack_pages(records.clustered(landed))) as unpacked:
         bad = pages.bad_pages(unpacked)
         quarantine.append(bad.subtract(quarantine.read()) if quarantine.exists() else bad)
-        records.append(pages.page_records(unpacked))
+        records.append(pages.page_records(unpacked), is_clustered=True)
     return records.read()
 
 
@@ -126,18 +140,28 @@ def load_insight_pages(
     """Take JSON report pages all the way into the fallback's raw table.
 
     This is ``ingest_insight_pages`` followed by ``fallback_extract_load`` of the enabled accounts'
-    records, by default for the previous month. Returns the typed rows.
+    records, by default for the previous month. Repeats are dropped within each one-day fetch, so
+    undated records of different fetches all count. Returns the typed rows.
     """
     last_day = last_day or settings.month_start - timedelta(days=1)
     accounts = enabled_accounts(spark, data_dir)
     request = FetchRequest(accounts, first_day or last_day.replace(day=1), last_day)
     warehouse = Warehouse(spark, output_dir)
     stored = ingest_insight_pages(spark, data_dir, warehouse.path, landing_dir)
-    asked_for = F.col("fetch_day").between(request.first_day, request.last_day)
-    records = pages.as_insights(stored.where(asked_for))
+    days = (F.col("fetch_day"), F.coalesce("day", "fetch_day"))
+    asked, dated = (day.between(request.first_day, request.last_day) for day in days)
+    typed = insights.normalize_insights(stored.where(F.col("account_id").isin(accounts)), settings.actions)
+    first = pages.first_records(typed.where(asked & dated))
+    first = materialize(first.select("account_id", *pages.ARRIVAL, *insights.TYPED_COLUMNS))
+    records = with_running_sums(first, [], pages.ARRIVAL, {"ingest_seq": F.lit(1)})
     return load_fallback(warehouse, data_dir, records, request, settings, datetime.now(UTC)).rows
 
 
+def page_fetch_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each one-day fetch's chain of pages, to find the fetches that lost records to a bad page."""
+    return pages.fetch_completeness(read_table(spark, data_dir, "insight_pages"))
+
+
 def insight_base_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each report record's identifiers, day, spend, clicks and impressions."""
     return _records(spark, data_dir).select(
@@ -172,8 +196,7 @@ def insight_video_metrics(
 
 def action_type_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Conversions and their values per campaign, day and action type, for every reported type."""
-    records = use_all_cores(read_table(spark, data_dir, "insights"), "ingest_seq")
-    return insights.action_type_totals(records)
+    return insights.action_type_totals(read_table(spark, data_dir, "insights"))
 
 
 def dedupe_insight_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:

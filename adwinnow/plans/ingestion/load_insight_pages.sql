@@ -1,12 +1,6 @@
--- uses: ingest_insight_pages
-WITH insights AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY page_id, position) AS ingest_seq,
-           NULL::DATE AS refetch_day
-    FROM ingest_insight_pages
-    WHERE fetch_day BETWEEN '2025-11-01' AND '2025-11-30'
-)
-SELECT DISTINCT ON (account_id, ad_id, day) * EXCLUDE (ingest_seq)
-FROM {typed_records}
+-- uses: first_page_records
+SELECT * EXCLUDE (ingest_seq, fetch_day)
+FROM first_page_records
 WHERE account_id IN (SELECT account_id FROM ad_accounts WHERE enabled)
+  AND fetch_day BETWEEN '2025-11-01' AND '2025-11-30'
   AND (day IS NULL OR day BETWEEN '2025-11-01' AND '2025-11-30')
-ORDER BY ingest_seq

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from adwinnow.operators.fact import fact_rows, is_launched, with_fact_names
+from adwinnow.operators.fact import fact_rows, with_creative_age, with_fact_names
 from adwinnow.operators.fetches import FetchRequest
 from adwinnow.operators.hierarchy import current_hierarchy
 from adwinnow.operators.thumbnails import thumbnail_lookup
 from adwinnow.settings import Settings
-from adwinnow.sources.increments import SyncBatch
+from adwinnow.sources.schemas import AD_DAILY
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.tables import DataDir, enabled_accounts, read_table
+from adwinnow.sources.warehouse import Warehouse
 
 
 def read_import(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -20,12 +20,8 @@ def read_import(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return with_fact_names(read_table(spark, data_dir, "ad_daily"))
 
 
-def read_fact(
-    spark: SparkSession, data_dir: DataDir, settings: Settings, fact_table: str | None = None
-) -> DataFrame:
-    """Fact rows: from a stored fact table if its path is given, else straight from the import."""
-    if fact_table:
-        return StoredTable(spark, fact_table).read()
+def read_fact(spark: SparkSession, data_dir: DataDir, settings: Settings) -> DataFrame:
+    """Fact rows straight from the import."""
     return fact_rows(read_table(spark, data_dir, "ad_daily"), settings.today)
 
 
@@ -34,6 +30,32 @@ def read_thumbnails(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return thumbnail_lookup(read_table(spark, data_dir, "raw_extract", missing_ok=True))
 
 
+def current_thumbnails(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
+    """``read_thumbnails``, with the loads that the fallback has stored in the warehouse."""
+    return thumbnail_lookup(warehouse.current(data_dir, "raw_extract", missing_ok=True))
+
+
+def current_import(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
+    """The warehouse's raw layer if there is one, else the primary import alone."""
+    raw_layer = warehouse.table("raw_layer")
+    if raw_layer.exists():
+        return raw_layer.read().select(*AD_DAILY)
+    return read_table(warehouse.spark, data_dir, "ad_daily")
+
+
+def current_fact(
+    warehouse: Warehouse, data_dir: DataDir, settings: Settings, fact_table: str | None = None
+) -> DataFrame:
+    """The fact table at the given path or in the warehouse, else rows from ``current_import``.
+
+    The creative age is worked out for today, so stored months need no daily rewrite for it.
+    """
+    stored = StoredTable(warehouse.spark, fact_table) if fact_table else warehouse.table("ad_fact")
+    if fact_table or stored.exists():
+        return with_creative_age(stored.read(), settings.today)
+    return fact_rows(current_import(warehouse, data_dir), settings.today)
+
+
 def read_hierarchy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return current_hierarchy(
         *(read_table(spark, data_dir, name) for name in ("ads", "adsets", "campaigns"))
@@ -43,12 +65,3 @@ def read_hierarchy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def month_to_date(spark: SparkSession, data_dir: DataDir, settings: Settings) -> FetchRequest:
     """The fallback's usual request: the enabled accounts, from the start of the month to today."""
     return FetchRequest(enabled_accounts(spark, data_dir), settings.month_start, settings.today)
-
-
-def unapplied_rows(ad_daily: DataFrame, batch: SyncBatch, last_label: str) -> DataFrame:
-    """A batch's import rows, and earlier ones whose ad had not launched by the last run's day."""
-    rows, last = batch.rows_of(ad_daily), SyncBatch.from_label(last_label)
-    if batch.today == last.today:
-        return rows
-    held_back = ad_daily.where((F.col("synced_at") < last.end) & ~is_launched(last.today))
-    return rows.unionByName(held_back)

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwinnow.functions.naming import NAME_FIELDS, NAME_TAGS
-from adwinnow.operators import ad_days, fact, hierarchy, taxonomy
-from adwinnow.plans.inputs import read_hierarchy, read_thumbnails, unapplied_rows
+from adwinnow.operators import ad_days, fact, hierarchy, history, taxonomy
+from adwinnow.plans.inputs import (
+    current_import,
+    current_thumbnails,
+    read_hierarchy,
+    read_thumbnails,
+)
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.increments import first_batch, next_batch
+from adwinnow.sources.increments import Batch, apply_new_rows
 from adwinnow.sources.schemas import BOOKKEEPING
-from adwinnow.sources.tables import DataDir, check_tables, read_table, use_all_cores
-from adwinnow.sources.warehouse import MONTH, Warehouse, partitions_of, with_month
+from adwinnow.sources.state import CELL, partitions_of
+from adwinnow.sources.tables import DataDir, check_tables, read_table
+from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import materialize
 
 
@@ -24,11 +30,15 @@ def build_ad_fact(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish ``ad_fact``: launched rows with taxonomy, repaired URLs and calendar columns."""
+    """Publish ``ad_fact``: launched rows with taxonomy, repaired URLs and calendar columns.
+
+    The raw layer and the fallback's loads are taken from ``output_dir`` if they are stored there.
+    """
     check_tables(spark, data_dir, "ad_daily", "raw_extract", optional=BOOKKEEPING)
-    ad_daily = read_table(spark, data_dir, "ad_daily")
-    rows = _whole_fact(ad_daily, read_thumbnails(spark, data_dir), settings)
-    return Warehouse(spark, output_dir).publish_by_month("ad_fact", rows)
+    warehouse = Warehouse(spark, output_dir)
+    thumbnails = current_thumbnails(warehouse, data_dir)
+    rows = fact.build_fact(current_import(warehouse, data_dir), thumbnails, settings)
+    return warehouse.publish_by_month("ad_fact", rows)
 
 
 def refresh_fact_incrementally(
@@ -41,35 +51,43 @@ def refresh_fact_incrementally(
     """Add newly synced rows to ``incremental_ad_fact`` and return what changed for each name.
 
     The first run builds the table from the rows synced before ``cutoff``, by default the start of
-    the month. New rows are appended; a stored month is rewritten only if it holds a name whose
+    the month. New rows are appended; a partition is rewritten only if it holds a name whose
     earliest creation date has moved. Stored rows keep the creative age and the thumbnails of the
     run that added them.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("incremental_ad_fact", MONTH)
+    stored = warehouse.state("incremental_ad_fact", "ad_name", by_month=True)
+    names = warehouse.state("ad_fact_names", "ad_name")
     change_log = warehouse.table("ad_fact_changes")
-    ad_daily = read_table(spark, data_dir, "ad_daily")
-    thumbnails = materialize(read_thumbnails(spark, data_dir))
-    if not table.exists():
-        first = first_batch(cutoff or settings.month_start, settings.today)
-        built = _whole_fact(first.rows_of(ad_daily), thumbnails, settings)
-        table.replace(with_month(built), first.label)
-
-    batch = next_batch(ad_daily, settings.today, change_log.labels(), table.labels())
-    settings = settings.updated({"today": batch.today})
-    rows = unapplied_rows(ad_daily, batch, table.labels()[-1])
-    stored = table.read()
-    changes = fact.fact_changes(stored, fact.fact_rows(rows, settings.today))
-    changes = change_log.read_write(change_log.append(changes, batch.label))
-    first_created = changes.select(
-        "ad_name", F.col("first_created_after").alias("adset_first_created_time")
+    thumbnails = materialize(current_thumbnails(warehouse, data_dir))
+
+    def apply(batch: Batch) -> None:
+        placed = stored.with_cell(fact.fact_rows(batch.rows, batch.today))
+        gained = materialize(fact.name_summaries(placed, CELL))
+        changes = fact.fact_changes(names.stored(names.cells_of(gained), gained), gained)
+        changes = change_log.read_write(change_log.append(changes, batch.label))
+
+        first_created = changes.selectExpr(
+            "ad_name",
+            "first_created_after AS adset_first_created_time",
+            "rows_after - rows_before AS name_rows",
+        )
+        as_of = settings.updated({"today": batch.today})
+        added = fact.build_fact(batch.rows, thumbnails, as_of, first_created)
+        stale = partitions_of(changes.select(F.explode("stale_partitions").alias(CELL)), CELL)
+        corrected = fact.correct_first_created(stored.stored(stale, added), changes)
+        stored.rewrite(stale, added.unionByName(corrected), batch.label)
+        names.merge(gained, fact.combine_summaries, batch.label)
+
+    batch = apply_new_rows(
+        read_table(spark, data_dir, "ad_daily").where(fact.is_launched(settings.today)),
+        warehouse.table("incremental_ad_fact_input"),
+        names.table,
+        apply,
+        cutoff=cutoff or settings.month_start,
+        today=settings.today,
     )
-    added = with_month(fact.build_fact(rows, thumbnails, settings, first_created))
-    moved = fact.moved_names(changes)
-    stale_months = partitions_of(fact.stale_partitions(stored, moved, MONTH), MONTH)
-    rewritten = fact.correct_first_created(stored.where(F.col(MONTH).isin(stale_months)), moved)
-    table.append(added.unionByName(rewritten), batch.label, replacing=stale_months)
-    return changes
+    return change_log.read_write(change_log.number_of(batch.label)).drop("stale_partitions")
 
 
 def build_performance_daily(
@@ -86,6 +104,15 @@ def build_performance_daily(
     return warehouse.publish_by_month("performance_daily", modelled)
 
 
+def build_hierarchy_history(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Publish ``hierarchy_history``: each ad's parents, budget and activity at any past moment."""
+    snapshots = (read_table(spark, data_dir, name) for name in ("ads", "adsets", "campaigns"))
+    periods = history.hierarchy_history(*snapshots)
+    return Warehouse(spark, output_dir).publish("hierarchy_history", periods)
+
+
 def launched_ad_days(
     spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -93,7 +120,7 @@ def launched_ad_days(
     ad_daily = read_table(spark, data_dir, "ad_daily")
     rows = fact.fact_rows(ad_daily, settings.today)
     first_created = fact.first_created_dates(ad_daily, settings.today)
-    return fact.join_per_name(rows, first_created, count_from=ad_daily).select(
+    return fact.join_per_name(rows, first_created).select(
         "ad_id",
         "ad_name",
         "date",
@@ -142,11 +169,5 @@ def ad_rename_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return ad_days.name_history(read_table(spark, data_dir, "ad_daily"))
 
 
-def _whole_fact(ad_daily: DataFrame, thumbnails: DataFrame, settings: Settings) -> DataFrame:
-    first_created = fact.first_created_dates(ad_daily, settings.today)
-    rows = use_all_cores(ad_daily, "date", "ad_id")
-    return fact.build_fact(rows, thumbnails, settings, first_created)
-
-
 def _names(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "ad_daily").select("ad_name").distinct()

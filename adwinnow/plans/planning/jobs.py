@@ -82,7 +82,7 @@ def forecast_campaign_revenue(
     """Each running campaign's forecast revenue for the ``recent_days`` days after ``origin``.
 
     Only rows dated up to the origin are learnt from. By default it lies one period back, so the
-    forecast can be compared with what happened; the errors go to ``revenue_forecast_errors``.
+    forecast can be compared with what happened; errors and weights go to ``revenue_forecast_errors``.
     """
     days = settings.recent_days
     origin = origin or settings.today - timedelta(days=days)
@@ -94,7 +94,8 @@ def forecast_campaign_revenue(
         "actual_revenue",
         campaigns.forecast(weights).alias("forecast_revenue"),
     )
-    errors = campaigns.forecast_errors(forecasts)
+    used = {f"weight_of_{name}": F.lit(weight) for name, weight in zip(campaigns.FEATURES, weights)}
+    errors = campaigns.forecast_errors(forecasts).withColumns(used)
     Warehouse(spark, output_dir).publish("revenue_forecast_errors", errors)
     return forecasts
 

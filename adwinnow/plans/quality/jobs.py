@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwinnow.operators import alerts, hierarchy, quality
-from adwinnow.operators.fetches import backfill
+from adwinnow.operators.fetches import FetchRequest, backfill
 from adwinnow.operators.insights import with_base_metrics
-from adwinnow.plans.inputs import month_to_date, read_fact, read_hierarchy
+from adwinnow.plans.inputs import read_fact, read_hierarchy
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.tables import DataDir, read_table, use_all_cores
+from adwinnow.sources.tables import DataDir, enabled_accounts, read_table
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import cached
 
@@ -24,7 +27,7 @@ def validate_insight_records(
     """
     warehouse = Warehouse(spark, output_dir)
     is_clean = F.size("faults") == 0
-    records = use_all_cores(read_table(spark, data_dir, "insights"), "ingest_seq")
+    records = read_table(spark, data_dir, "insights")
     with cached(quality.with_faults(records)) as checked:
         warehouse.publish("clean_insights", checked.where(is_clean).drop("faults"))
         faulty = warehouse.publish("quarantined_insights", checked.where(~is_clean))
@@ -67,17 +70,32 @@ def reported_winner_audit(
 
 
 def cost_valued_revenue(
-    spark: SparkSession, data_dir: DataDir, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: DataDir,
+    settings: Settings = DEFAULTS,
+    accounts: Sequence[str] | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """How much of each campaign's fallback revenue is cost, standing in for unreported values."""
+    """How much of each campaign's fallback revenue is cost, standing in for unreported values.
+
+    It covers the rows of ``fallback_extract_load`` with the same options: by default, the enabled
+    accounts for the month to date.
+    """
     records = with_base_metrics(read_table(spark, data_dir, "insights"))
-    request = month_to_date(spark, data_dir, settings)
+    request = FetchRequest(
+        enabled_accounts(spark, data_dir) if accounts is None else accounts,
+        first_day or settings.month_start,
+        last_day or settings.today,
+    )
     return quality.cost_valued_revenue(backfill(records, request), settings.actions)
 
 
 def partly_delivered_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Account-days on which the connector skipped running ads. Failover never tops those up."""
-    return quality.partly_delivered_days(read_table(spark, data_dir, "ad_daily"))
+    return quality.partly_delivered_days(
+        read_table(spark, data_dir, "ad_daily"), read_table(spark, data_dir, "ads")
+    )
 
 
 def repeat_inflated_winners(

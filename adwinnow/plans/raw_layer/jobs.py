@@ -11,10 +11,9 @@ from adwinnow.functions.measures import KPI_MEASURES
 from adwinnow.operators import ad_days, raw_layer
 from adwinnow.operators.fact import with_fact_names
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.increments import first_batch, next_batch
-from adwinnow.sources.stored import StoredTable
+from adwinnow.sources.increments import Batch, apply_new_rows
 from adwinnow.sources.tables import DataDir, read_table
-from adwinnow.sources.warehouse import MONTH, Warehouse, partitions_of, with_month
+from adwinnow.sources.warehouse import Warehouse
 
 
 def conform_raw_extract(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -43,35 +42,33 @@ def upsert_restated_ad_days(
     """Keep ``current_ad_days``, one row per ad and day, by upserting newly synced import rows.
 
     The first run builds the table from the rows synced before ``cutoff``, by default the start of
-    the month. Every run then applies what was synced since, rewriting only the months it touches.
+    the month. Every run then applies what has arrived since, rewriting only the parts it touches.
     Rows without an ad id or date are quarantined. Returns the table with this run's changes.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("current_ad_days", MONTH)
+    current = warehouse.state("current_ad_days", "ad_id", by_month=True)
     quarantine = warehouse.table("quarantined_import_rows")
-    ad_daily = read_table(spark, data_dir, "ad_daily")
-    if not table.exists():
-        first = first_batch(cutoff or settings.month_start, settings.today)
-        _upsert(table, quarantine, first.rows_of(ad_daily), first.label)
-    batch = next_batch(ad_daily, settings.today, quarantine.labels(), table.labels())
-    _upsert(table, quarantine, batch.rows_of(ad_daily), batch.label)
 
+    def apply(batch: Batch) -> None:
+        quarantine.append(batch.rows.where(~ad_days.has_ad_day()), batch.label)
+        cells = current.cells_of(batch.rows.where(ad_days.has_ad_day()))
+        merged = ad_days.merge_ad_days(current.stored(cells, batch.rows), batch.rows)
+        current.rewrite(cells, merged.withColumn("batch", F.lit(batch.label)), batch.label)
+
+    batch = apply_new_rows(
+        read_table(spark, data_dir, "ad_daily"),
+        warehouse.table("current_ad_days_input"),
+        current.table,
+        apply,
+        cutoff=cutoff or settings.month_start,
+        today=settings.today,
+    )
     in_this_run = F.col("batch") == batch.label
     previous = ("previous_spend", "previous_revenue")
-    return with_fact_names(table.read()).select(
+    return with_fact_names(current.read()).select(
         *ad_days.AD_DAY,
         "synced_at",
         *KPI_MEASURES,
         F.when(in_this_run, F.col("change")).otherwise("kept").alias("change"),
         *(F.when(in_this_run, F.col(name)).alias(name) for name in previous),
     )
-
-
-def _upsert(table: StoredTable, quarantine: StoredTable, rows: DataFrame, label: str) -> None:
-    quarantine.append(rows.where(~ad_days.has_ad_day()), label)
-    months, stored = [], None
-    if table.exists():
-        months = partitions_of(with_month(rows), MONTH)
-        stored = table.read().where(F.col(MONTH).isin(months))
-    merged = ad_days.merge_ad_days(stored, rows).withColumn("batch", F.lit(label))
-    table.append(with_month(merged), label, replacing=months)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adwinnow.operators.fetches import FetchRequest
+from adwinnow.operators.pages import RECORD_KEY
 from adwinnow.plans.alerting.jobs import HISTORY_TABLE, QUEUE_TABLE
-from adwinnow.plans.inputs import read_thumbnails
+from adwinnow.plans.inputs import current_thumbnails
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.tables import DataDir, enabled_accounts
 from adwinnow.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ from adwinnow.sources.workspace import materialize
 from adwinnow.streaming.acknowledgements import AcknowledgementStream
 from adwinnow.streaming.batches import TableStream, read_stream, replay
 from adwinnow.streaming.campaign_totals import CampaignTotalsStream
-from adwinnow.streaming.page_ingest import RECORD_KEY, PageIngestStream
+from adwinnow.streaming.page_ingest import PageIngestStream
 from adwinnow.streaming.sync_monitor import SyncMonitorStream
 from adwinnow.streaming.winner_queue import WinnerQueueStream
 
@@ -40,11 +41,11 @@ def stream_winner_queue(
         warehouse,
         queue=warehouse.copy_of(data_dir, QUEUE_TABLE),
         read_history=lambda: warehouse.current(data_dir, HISTORY_TABLE),
-        thumbnails=materialize(read_thumbnails(spark, data_dir)),
+        thumbnails=materialize(current_thumbnails(warehouse, data_dir)),
         settings=settings,
     )
     _catch_up(stream, data_dir, landing_dir, batches)
-    return stream.winners.read().select(
+    return stream.read().select(
         "ad_name", "ad_id", "winner_type", "achieved_date", "spend", "revenue", "bonus"
     )
 
@@ -94,7 +95,7 @@ def stream_sync_monitor(
     expected = FetchRequest(accounts, settings.history_start, settings.today)
     stream = SyncMonitorStream(warehouse, expected)
     _catch_up(stream, data_dir, landing_dir, batches)
-    return stream.status.read()
+    return stream.read()
 
 
 def stream_alert_acknowledgements(
@@ -110,7 +111,7 @@ def stream_alert_acknowledgements(
     history = warehouse.copy_of(data_dir, HISTORY_TABLE, missing_ok=True)
     stream = AcknowledgementStream(warehouse, queue, history)
     _catch_up(stream, data_dir, landing_dir, batches)
-    return stream.states.read()
+    return stream.read()
 
 
 def _catch_up(
@@ -120,4 +121,4 @@ def _catch_up(
         rows = read_stream(stream.warehouse.spark, landing_dir, stream.table)
     else:
         rows = replay(stream, data_dir, batches)
-    stream.start(rows).awaitTermination()
+    stream.catch_up(rows)

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwinnow.operators import kpis, monthly, profiles, scorecard, winner_studies, winners
-from adwinnow.operators.fact import fact_rows
-from adwinnow.operators.joins import key_set
-from adwinnow.plans.inputs import read_fact, read_thumbnails, unapplied_rows
+from adwinnow.operators.standings import WinnerStandings
+from adwinnow.plans.inputs import current_fact, current_thumbnails, read_fact, read_thumbnails
 from adwinnow.settings import DEFAULTS, Settings
-from adwinnow.sources.increments import SyncBatch, first_batch, next_batch
-from adwinnow.sources.tables import DataDir, read_table
+from adwinnow.sources.increments import Batch, apply_new_rows
+from adwinnow.sources.tables import DataDir
 from adwinnow.sources.warehouse import Warehouse
 
 
@@ -28,11 +27,13 @@ def winner_scorecard(
     """Every creative's profile, lifetime totals, winner level, bonus and months on top.
 
     The scorecard is stored as ``winner_scorecard``, and the session's view of that name shows it
-    in order of ad name, null first. ``fact_table`` is the path of a stored fact table to read.
+    in order of ad name, null first. It is built from the fact table in ``output_dir`` if there is
+    one; ``fact_table`` is the path of another.
     """
-    fact = read_fact(spark, data_dir, settings, fact_table)
-    rows = scorecard.scorecard(fact, read_thumbnails(spark, data_dir), settings)
-    ordered = Warehouse(spark, output_dir).publish("winner_scorecard", rows).orderBy("ad_name")
+    warehouse = Warehouse(spark, output_dir)
+    fact = current_fact(warehouse, data_dir, settings, fact_table)
+    rows = scorecard.scorecard(fact, current_thumbnails(warehouse, data_dir), settings)
+    ordered = warehouse.publish("winner_scorecard", rows).orderBy("ad_name")
     ordered.createOrReplaceTempView("winner_scorecard")
     return ordered
 
@@ -95,38 +96,32 @@ def refresh_winners_incrementally(
     """Update ``winner_levels`` from newly synced rows and return what changed for each name.
 
     The first run builds the table from the rows synced before ``cutoff``, by default the start of
-    the month. Only names that gain rows are judged again, from their stored daily totals; a late
+    the month. Only names that gain rows are judged again, from their earliest new day on; a late
     row can move, raise, lower or revoke a level.
     """
     warehouse = Warehouse(spark, output_dir)
-    daily_totals = warehouse.table("creative_daily_totals")
+    standings = WinnerStandings(warehouse, "creative", settings.winners)
     change_log = warehouse.table("winner_level_changes")
-    levels = warehouse.keyed("winner_levels", ["ad_name"])
-    ad_daily = read_table(spark, data_dir, "ad_daily")
-
-    def add_daily_totals(rows: DataFrame, batch: SyncBatch) -> DataFrame:
-        named = fact_rows(rows, batch.today).where(F.col("ad_name").isNotNull())
-        number = daily_totals.append(winners.daily_totals(named), batch.label)
-        return daily_totals.read_write(number)
-
-    if not levels.exists():
-        first = first_batch(cutoff or settings.month_start, settings.today)
-        totals = add_daily_totals(first.rows_of(ad_daily), first)
-        levels.upsert(winners.judge_stored(totals, settings.winners), first.label)
-
-    batch = next_batch(ad_daily, settings.today, daily_totals.labels(), levels.labels())
-    added = add_daily_totals(unapplied_rows(ad_daily, batch, levels.labels()[-1]), batch)
-    touched = key_set(added, ["ad_name"])
-    judged = winners.judge_stored(daily_totals.read(), settings.winners, touched)
-    changes = winners.level_changes(touched, levels.read(only=touched), judged)
-    changes = change_log.read_write(change_log.append(changes, batch.label))
-    is_or_was_winner = (F.col("level_num") > 0) | (F.col("old_level") > 0)
-    levels.upsert(
-        changes.where(is_or_was_winner).select(*judged.columns),
-        batch.label,
-        remove_where=F.col("level_num") == 0,
+    levels = warehouse.state("winner_levels", "ad_name")
+
+    def apply(batch: Batch) -> None:
+        judged = standings.add(batch.rows, batch.label)
+        touched = batch.rows.select("ad_name").distinct()
+        before = levels.stored(levels.cells_of(batch.rows), judged)
+        number = change_log.append(winners.level_changes(touched, before, judged), batch.label)
+        changed = change_log.read_write(number).where("level_num > 0 OR old_level > 0")
+        levels.upsert(changed.select(*judged.columns), ["ad_name"], batch.label, "level_num > 0")
+
+    named = read_fact(spark, data_dir, settings).where(F.col("ad_name").isNotNull())
+    batch = apply_new_rows(
+        named.select("ad_name", "date", "spend", "revenue", "purchases", "synced_at"),
+        warehouse.table("winner_levels_input"),
+        levels.table,
+        apply,
+        cutoff=cutoff or settings.month_start,
+        today=settings.today,
     )
-    return changes.select(
+    return change_log.read_write(change_log.number_of(batch.label)).select(
         "ad_name",
         "old_level",
         F.col("level_num").alias("new_level"),

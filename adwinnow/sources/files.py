@@ -11,14 +11,25 @@ class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        context = spark.sparkContext
-        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._context = spark.sparkContext
+        self._path_class = self._hadoop("Path")
         self._root = self._path_class(path)
-        self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
+        files = self._root.getFileSystem(self._context._jsc.hadoopConfiguration())
+        # Hadoop gives each local file a checksum file, and the two cannot be swapped together.
+        self._is_local = files.getScheme() == "file"
+        self._files = files.getRawFileSystem() if self._is_local else files
+
+    def exists(self) -> bool:
+        return self._files.isDirectory(self._root)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the paths that match a pattern such as ``2025/*.parquet``."""
+        matches = self._files.globStatus(self._child(pattern)) or ()
+        return [match.getPath().getName() for match in matches]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -31,17 +42,36 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a new file, which readers see whole or not at all."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        self.rename(self._draft(name, content), name)
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Put a file in the place of an earlier one by renaming, which HDFS and POSIX do at once."""
+        draft, target = self._child(self._draft(name, text.encode())), self._child(name)
+        if not (self._is_local and self._files.rename(draft, target)):
+            options = self._hadoop("Options$Rename")
+            overwrite = self._context._gateway.new_array(options, 1)
+            overwrite[0] = options.OVERWRITE
+            files = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._files.getConf())
+            files.rename(draft, target, overwrite)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"another job has written {self._child(new_name)}")
+
+    def set_modified(self, name: str, epoch_seconds: int) -> None:
+        self._files.setTimes(self._child(name), epoch_seconds * 1000, -1)
+
+    def _draft(self, name: str, content: bytes) -> str:
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"another job has written {self._child(name)}")
-
-    def set_modified(self, name: str, epoch_seconds: int) -> None:
-        self._files.setTimes(self._child(name), epoch_seconds * 1000, -1)
+        return draft
 
     def _child(self, name: str):
         return self._path_class(self._root, name)
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._context._jvm, f"org.apache.hadoop.fs.{class_name}")

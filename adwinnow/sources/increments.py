@@ -1,66 +1,79 @@
-"""Cut the import into batches by sync time, so that incremental jobs see each row once.
+"""Hand each import row to an incremental job exactly once, whenever it arrives.
 
-The connector stamps rows as it delivers them, so no row appears behind the newest ``synced_at``
-that a job has already seen. A batch's time span is the label of the writes that applied it; the
-tables themselves therefore record where to go on.
+No order of arrival is assumed: a sync can be half delivered, and rows can appear under an old
+``synced_at``. A job therefore keeps the rows that it has taken. Counting both sides per sync shows
+which days have gained rows, and only those days are compared row by row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.functions.dates import utc_midnight
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+from adwinnow.functions.dates import utc_date, utc_midnight
+from adwinnow.sources.state import partitions_of
+from adwinnow.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
-class SyncBatch:
-    """The rows synced from ``start`` up to ``end``, as applied by the run for ``today``."""
+class Batch:
+    """Stored rows to apply, the day of the run that took them, and the label for their writes."""
 
-    start: datetime | None
-    end: datetime
+    rows: DataFrame
     today: date
-
-    @property
-    def label(self) -> str:
-        start = self.start.isoformat() if self.start else ""
-        return f"{start}/{self.end.isoformat()}/{self.today}"
-
-    @classmethod
-    def from_label(cls, label: str) -> SyncBatch:
-        start, end, today = label.split("/")
-        start = datetime.fromisoformat(start) if start else None
-        return cls(start, datetime.fromisoformat(end), date.fromisoformat(today))
-
-    def rows_of(self, ad_daily: DataFrame) -> DataFrame:
-        before_end = ad_daily.where(F.col("synced_at") < self.end)
-        return before_end.where(F.col("synced_at") >= self.start) if self.start else before_end
-
-
-def first_batch(cutoff: date, today: date) -> SyncBatch:
-    """Everything synced before a day."""
-    return SyncBatch(None, utc_midnight(cutoff), today)
-
-
-def next_batch(
-    ad_daily: DataFrame, today: date, started: Sequence[str], finished: Sequence[str]
-) -> SyncBatch:
-    """The batch that a stopped run left unfinished, else everything synced since the last one.
-
-    ``started`` and ``finished`` are the labels of the tables that a job writes first and last.
+    label: str
+
+
+def apply_new_rows(
+    source: DataFrame,
+    taken: StoredTable,
+    last_written: StoredTable,
+    apply: Callable[[Batch], None],
+    *,
+    cutoff: date,
+    today: date,
+) -> Batch:
+    """Apply the rows of ``source`` that ``taken`` lacks, and return their batch.
+
+    A first run applies the rows synced before ``cutoff`` as a batch of their own. ``last_written``
+    is the table that ``apply`` writes last; a batch that did not get there is finished first, and
+    is the one returned if nothing else is new.
     """
-    if started and started[-1] not in finished:
-        return SyncBatch.from_label(started[-1])
-    last = SyncBatch.from_label(finished[-1])
-    if today < last.today:
-        raise ValueError(f"the stored tables are as of {last.today} and cannot go back to {today}")
-    newer = ad_daily.where(F.col("synced_at") >= last.end)
-    newest = newer.agg(F.unix_micros(F.max("synced_at"))).first()[0]
-    end = last.end if newest is None else _EPOCH + timedelta(microseconds=newest + 1)
-    return SyncBatch(last.end, end, today)
+    if not taken.exists():
+        taken.append(source.where(F.col("synced_at") < utc_midnight(cutoff)), f"import/0/{today}")
+    turn, batch = _last_batch(taken)
+    if today < batch.today:
+        raise ValueError(f"the stored tables are as of {batch.today} and cannot go back to {today}")
+    if was_unfinished := not last_written.number_of(batch.label):
+        apply(batch)
+
+    days = _days_with_more_rows(source, taken.read())
+    if days or not (turn and was_unfinished):
+        new = _synced_on(source, days).exceptAll(_synced_on(taken.read(), days))
+        taken.append(new, f"import/{turn + 1}/{today}")
+        _, batch = _last_batch(taken)
+        apply(batch)
+    return batch
+
+
+def _last_batch(taken: StoredTable) -> tuple[int, Batch]:
+    label = taken.last_label()
+    _, turn, today = label.split("/")
+    rows = taken.read_write(taken.number_of(label))
+    return int(turn), Batch(rows, date.fromisoformat(today), label)
+
+
+def _days_with_more_rows(source: DataFrame, taken: DataFrame) -> list[date]:
+    signed = source.selectExpr("synced_at", "1 AS rows").union(taken.selectExpr("synced_at", "-1"))
+    grown = signed.groupBy("synced_at").agg(F.sum("rows").alias("gained")).where("gained > 0")
+    days = partitions_of(grown.select(utc_date("synced_at").alias("day")), "day")
+    return [date.fromisoformat(day) for day in days]
+
+
+def _synced_on(rows: DataFrame, days: list[date]) -> DataFrame:
+    since = utc_midnight(min(days, default=date.max))
+    return rows.where((F.col("synced_at") >= since) & utc_date("synced_at").isin(days))

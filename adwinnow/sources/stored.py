@@ -1,50 +1,53 @@
-"""Output tables whose writes are all-or-nothing.
+"""Output tables that are published all-or-nothing.
 
 Spark's own save modes are not safe to stop on plain Parquet: an overwrite first deletes the old
-files, and a stopped append leaves some of its new ones. Here each write goes to a folder of its
-own, and counts only once a marker says that it finished::
+files, and a stopped append leaves some of its new ones. Here each write goes to a new folder, and
+then one small file is swapped that names the folders to read::
 
     <table>/write=1/month=2025-11/part-....parquet
     <table>/write=2/month=2025-12/part-....parquet
-    <table>/_finished/1.json
+    <table>/_current.json
 
-Nothing is deleted, so a job can replace a table that it is reading. A table has one writer at a
-time.
+No data is deleted, so a job can replace a table that it is reading.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adwinnow.sources.files import Folder
 
 WRITE = "write"
-MAX_LIVE_WRITES = 32
+POINTER = "_current.json"
 
-_REMOVED = "is_removed"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job published the table meanwhile. Nothing was changed; run the job again."""
 
 
 @dataclass(frozen=True)
-class _Write:
-    number: int
-    label: str | None
-    partition_by: str | None
-    replaces_all: bool
-    replaces: Sequence[str]
-    schema: dict
+class _Contents:
+    version: int = 0
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    labels: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """A Parquet table that is replaced or appended to, wholly or by partition.
 
-    A write with a ``label`` happens at most once. Jobs label their writes with the batch or run
-    they belong to, which makes it safe to repeat them after a stop. ``options`` go to the writer.
+    A write with a ``label`` is not done again, which makes it safe to repeat a job after a stop. Of
+    a series of labels, such as ``stream/7`` and ``stream/8``, only the last is remembered.
+    ``options`` go to the writer.
     """
 
     def __init__(
@@ -55,150 +58,106 @@ class StoredTable:
         self.partition_by = partition_by
         self._write_options = options
         self._folder = Folder(spark, path)
-        self._seen: list[_Write] = []
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return self._folder.has(POINTER)
+
+    def number_of(self, label: str | None) -> int | None:
+        """The number of the write with this label, if it was published."""
+        return self._contents().labels.get(label)
+
+    def last_label(self) -> str | None:
+        return next(reversed(self._contents().labels), None)
+
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self._contents().folders))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows. With ``partitions``, other folders are not even listed."""
+        return self.read_numbered(partitions).drop(WRITE)
 
-    def labels(self) -> list[str]:
-        """Labels of the finished writes, oldest first."""
-        return [write.label for write in self._writes() if write.label is not None]
+    def read_numbered(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """``read``, with the number of each row's write in the column ``write``."""
+        contents, wanted = self._contents(), set(partitions or ())
+        chosen = (folder for folder in contents.folders if _partition_of(folder) in wanted)
+        return self._scan(contents, contents.folders if partitions is None else chosen)
 
-    def number_of(self, label: str) -> int | None:
-        """The number of the finished write with this label, if there is one."""
-        return next((write.number for write in self._writes() if write.label == label), None)
+    def read_write(self, number: int) -> DataFrame:
+        """The rows that one write brought."""
+        return self._scan(self._contents(), [f"{WRITE}={number}"]).drop(WRITE)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make these rows the whole table. Returns the number of the write."""
-        return self._write(rows, label, replaces_all=True)
+        return self._publish(self.clustered(rows), label, None)
 
     def append(
-        self, rows: DataFrame, label: str | None = None, replacing: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        replacing: Collection[str] = (),
+        is_clustered: bool = False,
     ) -> int:
         """Add rows, dropping the earlier rows of the ``replacing`` partitions in the same step."""
-        return self._write(rows, label, replaces=replacing)
-
-    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Once ``MAX_LIVE_WRITES`` have piled up, rewrite them, or their ``fold``, as one."""
-        if self.exists() and self.live_write_count() >= MAX_LIVE_WRITES:
-            rows = self.read_numbered()
-            self.replace((fold(rows) if fold else rows).drop(WRITE))
-
-    def live_write_count(self) -> int:
-        return len(self._live_writes())
-
-    def read(self) -> DataFrame:
-        return self.read_numbered().drop(WRITE)
-
-    def read_numbered(self) -> DataFrame:
-        """The table's rows, each with the number of its write in the column ``write``."""
-        writes = self._live_writes()
-        rows = self._scan(writes)
-        last_replaced = {value: write.number for write in writes for value in write.replaces}
-        if not last_replaced:
-            return rows
-        since = F.create_map(*(F.lit(item) for pair in last_replaced.items() for item in pair))
-        partition = F.col(writes[-1].partition_by).cast("string")
-        return rows.where(F.col(WRITE) >= F.coalesce(since[partition], F.lit(0)))
-
-    def read_write(self, number: int) -> DataFrame:
-        """The rows that one write brought, even if they have been replaced since."""
-        return self.read_writes([number]).drop(WRITE)
-
-    def read_writes(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows that several writes brought, with the column ``write``."""
-        return self._scan([write for write in self._writes() if write.number in numbers])
+        return self._publish(rows if is_clustered else self.clustered(rows), label, set(replacing))
 
-    def folder_of(self, number: int) -> str:
-        return f"{self.path}/{WRITE}={number}"
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows to as many tasks as its size needs, and so to as many files."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for the storage's own clean-up."""
-        live = {write.number for write in self._live_writes()}
-        names = (f"{WRITE}={number}" for number in range(1, max(live)) if number not in live)
-        return [f"{self.path}/{name}" for name in names if self._folder.has(name)]
-
-    def _writes(self) -> list[_Write]:
-        while self._folder.has(marker := self._next_marker()):
-            self._seen.append(_Write(**json.loads(self._folder.read_text(marker))))
-        return self._seen
-
-    def _next_marker(self) -> str:
-        return f"_finished/{len(self._seen) + 1}.json"
-
-    def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        if not writes:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        start = max((index for index, write in enumerate(writes) if write.replaces_all), default=0)
-        return writes[start:]
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = StructType.fromJson(writes[-1].schema).add(WRITE, "long")
-        folders = [self.folder_of(write.number) for write in writes]
+        """Folders that the table no longer names, for the storage's own clean-up between runs."""
+        contents = self._contents()
+        named = {folder.partition("/")[0] for folder in contents.folders}
+        named.update(f"{WRITE}={number}" for number in contents.labels.values())
+        unnamed = set(self._folder.names(f"{WRITE}=*")) - named
+        return sorted(f"{self.path}/{name}" for name in unnamed)
+
+    def _contents(self) -> _Contents:
+        return _Contents(**json.loads(self._folder.read_text(POINTER)) if self.exists() else {})
+
+    def _scan(self, contents: _Contents, folders: Iterable[str]) -> DataFrame:
+        if not contents.schema:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        schema = StructType.fromJson(contents.schema).add(WRITE, "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _write(
-        self,
-        rows: DataFrame,
-        label: str | None,
-        replaces_all: bool = False,
-        replaces: Sequence[str] = (),
-    ) -> int:
-        if label is not None and (number := self.number_of(label)):
-            return number
-        writes = self._writes()
-        number = writes[-1].number + 1 if writes else 1
-        while self._folder.has(f"{WRITE}={number}"):
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _publish(self, rows: DataFrame, label: str | None, replacing: set[str] | None) -> int:
+        before = self._contents()
+        if label in before.labels:
+            return before.labels[label]
+        number = before.version + 1
+        while self._folder.has(name := f"{WRITE}={number}"):
             number += 1
-        writer = rows.write.options(**self._write_options)
-        writer.parquet(self.folder_of(number), partitionBy=self.partition_by)
-        schema = rows.schema.jsonValue()
-        write = _Write(number, label, self.partition_by, replaces_all, list(replaces), schema)
-        self._folder.create_text(self._next_marker(), json.dumps(asdict(write)))
+        folders = self._write(rows, name)
+
+        if replacing is not None:
+            folders += [kept for kept in before.folders if _partition_of(kept) not in replacing]
+        labels = before.labels
+        if label:
+            others = {old: n for old, n in labels.items() if _series_of(old) != _series_of(label)}
+            labels = {**others, label: number}
+        after = _Contents(before.version + 1, rows.schema.jsonValue(), folders, labels)
+        if self._contents().version != before.version:
+            raise ConcurrentWrite(f"{self.path} was published by another job during this write")
+        self._folder.replace_text(POINTER, json.dumps(asdict(after)))
         return number
 
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        """Write the rows under a new name, and list the folders that have any."""
+        path = f"{self.path}/{name}"
+        if self.partition_by:
+            rows.write.options(**self._write_options).parquet(path, partitionBy=self.partition_by)
+            return [f"{name}/{part}" for part in self._folder.names(f"{name}/{self.partition_by}=*")]
+        counted = rows.observe(written := Observation(), F.count("*").alias("rows"))
+        counted.write.options(**self._write_options).parquet(path)
+        return [name] if written.get["rows"] else []
 
-class KeyedTable:
-    """A table of one row per key, changed by batches that are small beside it.
 
-    An upsert writes only the changed rows, and reading keeps the newest row of each key.
-    """
+def _partition_of(folder: str) -> str:
+    return unquote(folder.partition("/")[2].partition("=")[2]).replace(_NO_VALUE, "")
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self._changes = StoredTable(spark, path)
 
-    def exists(self) -> bool:
-        return self._changes.exists()
-
-    def labels(self) -> list[str]:
-        return self._changes.labels()
-
-    def upsert(
-        self, rows: DataFrame, label: str | None = None, remove_where: Column | None = None
-    ) -> int:
-        """Store one row per key, at most once per label. Rows that meet ``remove_where`` delete."""
-        self._changes.compact(self._current)
-        removed = F.lit(False) if remove_where is None else remove_where.eqNullSafe(True)
-        return self._changes.append(rows.withColumn(_REMOVED, removed), label)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those whose key occurs in that DataFrame."""
-        rows = self._changes.read_numbered()
-        if only is not None:
-            wanted = only.select(*(F.col(key).alias(f"wanted_{key}") for key in self.keys))
-            same_key = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self.keys]
-            rows = rows.join(wanted, same_key, "left_semi")
-        return self._current(rows).drop(WRITE, _REMOVED)
-
-    def read_write(self, number: int) -> DataFrame:
-        """The rows that one upsert inserted or updated."""
-        return self._changes.read_write(number).where(~F.col(_REMOVED)).drop(_REMOVED)
-
-    def _current(self, changes: DataFrame) -> DataFrame:
-        if self._changes.live_write_count() > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(WRITE)))
-            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return changes.where(~F.col(_REMOVED))
+def _series_of(label: str) -> str:
+    return label.partition("/")[0]

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamReader
 from adwinnow.functions.measures import MONEY, MONEY_SUM
 from adwinnow.sources import schemas
 from adwinnow.sources.files import Folder
-from adwinnow.sources.workspace import estimated_bytes
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +20,6 @@ DataDir = str | Mapping[str, str | DataFrame]
 
 MAX_ACCOUNTS = 100_000
 
-_MIN_TASK_BYTES = 96 * 2**10
-_MIN_SPLIT_BYTES = 4 * 2**20
-
 # Stored types that the Parquet reader turns into a declared type without loss.
 _READABLE_AS = {"timestamp_ntz": "timestamp", "int": "bigint", "float": "double", MONEY: MONEY_SUM}
 
@@ -77,17 +73,6 @@ def load_declared(reader: DataFrameReader | DataStreamReader, path: str, name: s
     return rows
 
 
-def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a freshly read table by ranges of keys if its scan is too small to occupy every core.
-
-    A few megabytes of Parquet can hold much parsing and writing. Larger tables are not shuffled.
-    """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    is_worthwhile = tasks > 1 and size < cores * _MIN_SPLIT_BYTES
-    return rows.repartitionByRange(tasks, *keys) if is_worthwhile else rows
-
-
 def check_tables(
     spark: SparkSession, data_dir: DataDir, *names: str, optional: Collection[str] = ()
 ) -> None:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import month_label
-from adwinnow.sources.stored import KeyedTable, StoredTable
+from adwinnow.sources.state import StateTable, partitions_of
+from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.tables import DataDir, read_table
 from adwinnow.sources.workspace import new_folder
 
@@ -25,8 +26,8 @@ class Warehouse:
     def table(self, name: str, partition_by: str | None = None, **options: object) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", partition_by, **options)
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys)
+    def state(self, name: str, key: str, by_month: bool = False) -> StateTable:
+        return StateTable(self.spark, f"{self.path}/{name}", key, by_month)
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table with the rows and return them as stored."""
@@ -34,21 +35,31 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def publish_by_month(self, name: str, rows: DataFrame) -> DataFrame:
-        """``publish`` daily rows, divided by the month of their ``date``."""
-        return self.publish(name, with_month(rows), MONTH).drop(MONTH)
+    def publish_by_month(self, name: str, rows: DataFrame, ignoring: Collection[str] = ()) -> DataFrame:
+        """``publish`` daily rows, divided by the month of their ``date``.
+
+        Of a stored table only the months are written again whose rows, told by their number and
+        checksum, have changed in other columns than those of ``ignoring``.
+        """
+        table, rows = self.table(name, MONTH), with_month(rows)
+        if table.exists() and table.read().dtypes == rows.dtypes:
+            months = _changed_months(table.read().drop(*ignoring), rows.drop(*ignoring))
+            table.append(rows.where(F.col(MONTH).isin(months)), replacing=months)
+        else:
+            table.replace(rows)
+        return table.read().drop(MONTH)
 
     def copy_of(self, data_dir: DataDir, name: str, missing_ok: bool = False) -> StoredTable:
         """The working copy of an input table, made on first use."""
         table = self.table(name)
         if not table.exists():
-            table.replace(read_table(self.spark, data_dir, name, missing_ok))
+            table.replace(read_table(self.spark, data_dir, name, missing_ok), "copy")
         return table
 
-    def current(self, data_dir: DataDir, name: str) -> DataFrame:
+    def current(self, data_dir: DataDir, name: str, missing_ok: bool = False) -> DataFrame:
         """An input table as jobs have left it: its working copy if there is one."""
         table = self.table(name)
-        return table.read() if table.exists() else read_table(self.spark, data_dir, name)
+        return table.read() if table.exists() else read_table(self.spark, data_dir, name, missing_ok)
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -56,6 +67,14 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.coalesce(month_label("date"), F.lit("undated")))
 
 
-def partitions_of(rows: DataFrame, column: str) -> list[str]:
-    """The values of a day or month column, as text. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(F.col(column).cast("string"))).first()[0])
+def _changed_months(before: DataFrame, after: DataFrame) -> list[str]:
+    # A hash skips nulls, so it must be told where they are.
+    content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in after.columns)
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        checksum = f"{sign} * cast(xxhash64({content}) AS decimal(20, 0)) AS checksum"
+        return rows.selectExpr(MONTH, f"{sign} AS sign", checksum)
+
+    months = signed(before, -1).union(signed(after, 1)).groupBy(MONTH)
+    compared = months.agg(F.expr("sum(sign) <> 0 OR sum(checksum) <> 0 AS differs"))
+    return partitions_of(compared.where("differs"), MONTH)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 
 from adwinnow.operators import alerts
 from adwinnow.operators.alerts import ALERT
-from adwinnow.operators.joins import narrow_to
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.warehouse import Warehouse
+from adwinnow.sources.workspace import cached
 from adwinnow.streaming.batches import TableStream
 
 
 class AcknowledgementStream(TableStream):
-    """Keeps the ``states`` of alerts, and moves delivered ones from the queue to the history.
+    """Keeps the ``states`` of the alerts in each batch, and adds delivered ones to the history.
 
-    An attempt can be logged again any number of days later, so attempts are remembered in a table
-    rather than behind a watermark.
+    That takes them out of the pending winners; the queue itself is only read. An attempt can be
+    logged again any number of days later, so attempts are remembered in a table rather than behind
+    a watermark.
     """
 
     name = "acknowledgements"
@@ -27,23 +28,21 @@ class AcknowledgementStream(TableStream):
         super().__init__(warehouse)
         self.queue = queue
         self.history = history
-        self.events = warehouse.table("live_alert_events")
-        self.states = warehouse.keyed("alert_states", ALERT)
+        self.attempts = warehouse.state("live_alert_attempts", "ad_name")
+        self.states = warehouse.state("alert_states", "ad_name")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns)
+        return rows.where(alerts.names_an_alert()).select(*self.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        queue = self.queue.read()
-        new = batch.unionByName(queue.select(*ALERT), allowMissingColumns=True)
-        number = self.events.append(new.where(alerts.names_an_alert()).distinct(), label)
-        events = narrow_to(self.events.read(), self.events.read_write(number), "ad_name")
-        self.states.upsert(alerts.alert_states(events), label)
-
-        history = narrow_to(self.history.read(), queue, "ad_name")
-        checked = alerts.with_alert_status(queue, history, events)
-        self.history.append(alerts.rows_to_report(checked), label)
-        self.queue.replace(alerts.rows_still_pending(checked), label)
-
-        self.events.compact(lambda rows: rows.select(*self.columns).distinct())
-        self.history.compact()
+        with cached(batch):
+            cells = self.attempts.merge(batch, lambda both: both.distinct(), label)
+            touched = self.attempts.read(cells).join(batch.select(*ALERT), ALERT, "left_semi")
+            with cached(alerts.alert_states(touched)) as states:
+                self.states.upsert(states, ALERT, label)
+                moved = alerts.rows_to_report(self.queue.read(), self.history.read(), states)
+                self.history.append(moved, label)
+
+    def read(self) -> DataFrame:
+        """The state of every alert that was ever queued or attempted."""
+        return alerts.with_queued_alerts(self.states.read(), self.queue.read())

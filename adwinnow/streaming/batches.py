@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -11,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adwinnow.sources.files import Folder
-from adwinnow.sources.tables import DataDir, load_declared, read_table, table_source
+from adwinnow.sources.tables import (
+    DataDir,
+    cast_to_declared,
+    load_declared,
+    read_table,
+    table_source,
+)
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.sources.workspace import estimated_bytes
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_PIECE_BYTES = 2**19
+_SOURCE_FILE = "replayed_from"
 
 
 class TableStream(ABC):
@@ -28,11 +33,10 @@ class TableStream(ABC):
     name: str
     table: str
     columns: Sequence[str]
-    output_mode = "append"
-    state_partitions: int | None = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self.checkpoint = f"{warehouse.path}/_checkpoints/{self.name}"
 
     @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -42,27 +46,31 @@ class TableStream(ABC):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store a batch of transformed rows. A replayed batch comes with the same label."""
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as '5 minutes'; without one, stop once caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+    def start(self, rows: DataFrame, every: str) -> StreamingQuery:
+        """Keep running, at an interval such as '5 minutes'."""
+        self.apply_silence()
+        return self._start(rows, processingTime=every)
+
+    def catch_up(self, rows: DataFrame) -> None:
+        """Process what has arrived, even if that is nothing, and stop."""
+        query = self._start(rows, availableNow=True)
+        query.awaitTermination()
+        if not any(progress.numInputRows for progress in query.recentProgress):
+            self.apply_silence()
+
+    def apply_silence(self) -> None:
+        """Apply an empty batch: the tables then exist, and show what follows from time passing."""
+        nothing = self.transform(cast_to_declared(self.warehouse.spark.range(0), self.table))
+        self.apply(nothing, f"{self.name}-silence/{uuid.uuid4().hex}")
+
+    def _start(self, rows: DataFrame, **trigger: object) -> StreamingQuery:
+        return (
             self.transform(rows)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.apply(batch, f"{self.name}-{number}"))
-            .option("checkpointLocation", f"{self.warehouse.path}/_checkpoints/{self.name}")
+            .writeStream.foreachBatch(lambda batch, n: self.apply(batch, f"{self.name}/{n}"))
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
+            .start()
         )
-        if self.state_partitions is None:
-            return writer.start()
-
-        # A query copies the session's settings as it starts, and its state is never coalesced.
-        conf = rows.sparkSession.conf
-        partitions = conf.get(_SHUFFLE_PARTITIONS)
-        try:
-            conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-            return writer.start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, partitions)
 
 
 def read_stream(
@@ -77,25 +85,40 @@ def read_stream(
 
 
 def replay(stream: TableStream, data_dir: DataDir, batches: int) -> DataFrame:
-    """A stream's input table in about ``batches`` batches, to run the stream over history.
+    """What is new in a stream's input table, in up to ``batches`` batches.
 
-    A folder of many files is streamed where it lies. Of any other table, the needed columns are
-    first cut into pieces in their stored order, which takes no shuffle.
+    A folder is streamed where it lies. Spark cannot follow a single file or a DataFrame, so their
+    rows are copied to a folder in pieces; a later run copies only the rows that the folder lacks.
     """
-    spark, folder = stream.warehouse.spark, table_source(data_dir, stream.table)
+    spark, source = stream.warehouse.spark, table_source(data_dir, stream.table)
     rows = read_table(spark, data_dir, stream.table)
-    if isinstance(folder, DataFrame) or len(rows.inputFiles()) <= batches:
-        cores = spark.sparkContext.defaultParallelism
-        pieces_per_batch = max(2, min(cores, estimated_bytes(rows) // (batches * _MIN_PIECE_BYTES)))
-        rows_per_piece = math.ceil(rows.count() / (batches * pieces_per_batch))
-        copy = stream.warehouse.table(f"replayed/{stream.name}", maxRecordsPerFile=rows_per_piece)
-        folder = copy.folder_of(copy.replace(rows.select(*stream.columns), "history"))
-        rows = copy.read()
-        _date_in_name_order(Folder(spark, folder), rows.inputFiles())
-    return read_stream(spark, folder, stream.table, math.ceil(len(rows.inputFiles()) / batches))
-
-
-def _date_in_name_order(folder: Folder, files: list[str]) -> None:
-    """A file stream takes the oldest files first."""
-    for second, file in enumerate(sorted(files), start=int(time.time()) - len(files)):
-        folder.set_modified(file.rpartition("/")[2], second)
+    copies = f"{stream.warehouse.path}/replayed/{stream.name}"
+    is_folder = not isinstance(source, DataFrame) and Folder(spark, source).exists()
+    if is_folder and not Folder(spark, copies).exists():
+        origin, files = source, len(rows.inputFiles())
+    else:
+        origin, source = "copied rows", f"{copies}/rows-*"
+        files = _copy_new_rows(rows.select(*stream.columns), copies, batches)
+
+    checkpoint = Folder(spark, stream.checkpoint)
+    if not checkpoint.has(_SOURCE_FILE):
+        checkpoint.create_text(_SOURCE_FILE, origin)
+    if (earlier := checkpoint.read_text(_SOURCE_FILE)) != origin:
+        raise ValueError(f"{stream.name} follows {earlier}; another source needs a new output_dir")
+    return read_stream(spark, source, stream.table, math.ceil(files / batches))
+
+
+def _copy_new_rows(rows: DataFrame, path: str, pieces: int) -> int:
+    """Add a folder of the rows that are not there yet, in their order. Returns its file count."""
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    folder = Folder(spark, path)
+    if folder.names("rows-*"):
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(f"{path}/rows-*"))
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+    writer.parquet(f"{path}/draft-{name}")
+    files = sorted(folder.names(f"draft-{name}/*.parquet"))
+    # A file stream takes the oldest files first.
+    for second, file in enumerate(files, start=int(time.time()) - len(files)):
+        folder.set_modified(f"draft-{name}/{file}", second)
+    folder.rename(f"draft-{name}", f"rows-{name}")
+    return len(files)

@@ -9,9 +9,8 @@ from adwinnow.functions.measures import KPI_MEASURES, standard_ratios, sums
 from adwinnow.operators.ad_days import AD_DAY, PRECEDENCE, current_ad_days, has_ad_day
 from adwinnow.operators.fact import IMPORT_NAMES, with_fact_names
 from adwinnow.operators.kpis import kpi_sums
-from adwinnow.sources.stored import WRITE
-from adwinnow.sources.warehouse import MONTH, Warehouse, partitions_of, with_month
-from adwinnow.sources.workspace import materialize
+from adwinnow.sources.warehouse import Warehouse
+from adwinnow.sources.workspace import cached
 from adwinnow.streaming.batches import TableStream
 
 CAMPAIGN_DAY = ["campaign_id", "date"]
@@ -30,24 +29,21 @@ class CampaignTotalsStream(TableStream):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.ad_days = warehouse.table("live_ad_day_versions", partition_by=MONTH)
-        self.totals = warehouse.keyed("live_campaign_totals", CAMPAIGN_DAY)
+        self.ad_days = warehouse.state("live_ad_days", "ad_id", by_month=True)
+        self.totals = warehouse.state("live_campaign_totals", "campaign_id", by_month=True)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return with_fact_names(rows).where(has_ad_day()).select(*AD_DAY, *_PRECEDENCE)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        number = self.ad_days.append(with_month(_current(batch)), label)
-        arrived = self.ad_days.read_write(number)
-        earlier = self.ad_days.read_numbered().where(
-            (F.col(WRITE) < number) & F.col(MONTH).isin(partitions_of(arrived, MONTH))
-        )
-        changes = _signed(arrived, 1).unionByName(_signed(_losers(arrived, earlier), -1))
-        if self.totals.exists():
-            changes = materialize(_add_up(changes))
-            changes = changes.unionByName(self.totals.read(only=changes))
-        self.totals.upsert(_add_up(changes), label, remove_where=F.col("ad_count") == 0)
-        self.ad_days.compact(_current)
+        """The totals go first, while the stored ad-days are still those before the batch."""
+        with cached(_current(batch)) as arrived:
+            cells = self.ad_days.cells_of(arrived)
+            earlier = self.ad_days.stored(cells, arrived)
+            signed = _signed(arrived, 1).unionByName(_signed(_losers(arrived, earlier), -1))
+            with cached(_add_up(signed)) as changes:
+                self.totals.merge(changes, lambda both: _add_up(both).where("ad_count > 0"), label)
+            self.ad_days.rewrite(cells, _current(arrived.unionByName(earlier)), label)
 
     def read(self) -> DataFrame:
         """The totals and standard ratios of every campaign-day that has a current row."""
@@ -64,11 +60,10 @@ def _current(rows: DataFrame) -> DataFrame:
 
 
 def _losers(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """For each ad-day on both sides, the lesser of the arrived row and the current earlier one."""
+    """For each ad-day on both sides, the lesser of the arrived row and the earlier one."""
     new = arrived.select(*AD_DAY, F.struct(*_PRECEDENCE).alias("new"))
-    contested = _current(earlier.join(new, AD_DAY))
     loser = F.least("new", F.struct(*_PRECEDENCE))
-    return contested.withColumn("loser", loser).select("date", "loser.*")
+    return earlier.join(new, AD_DAY).withColumn("loser", loser).select("date", "loser.*")
 
 
 def _signed(ad_days: DataFrame, sign: int) -> DataFrame:

@@ -3,26 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adwinnow.operators import insights, pages
-from adwinnow.operators.ordering import first_per_key
 from adwinnow.settings import ActionRules
 from adwinnow.sources.schemas import INSIGHT_PAGES
-from adwinnow.sources.warehouse import Warehouse, partitions_of
+from adwinnow.sources.state import partitions_of
+from adwinnow.sources.warehouse import Warehouse
 from adwinnow.sources.workspace import cached
 from adwinnow.streaming.batches import TableStream
 
-RECORD_KEY = ("account_id", "fetch_day", "ad_id", "day")
-ARRIVAL = ("page_id", "position")
-RECORD_COLUMNS = (
-    *("account_id", "fetch_day", "day", *ARRIVAL),
-    *insights.IDENTIFIERS,
-    *insights.BASE_METRICS,
-    *insights.ACTION_COUNTS,
-    *insights.ACTION_VALUES,
-    *insights.VIDEO_METRICS,
-)
+RECORD_COLUMNS = (*pages.FETCH, *pages.ARRIVAL, *insights.TYPED_COLUMNS)
 
 
 class PageIngestStream(TableStream):
@@ -52,7 +42,5 @@ class PageIngestStream(TableStream):
             rows = pages.page_records(batch, RECORD_COLUMNS)
             days = partitions_of(rows, "fetch_day")
             if self.records.exists():
-                rows = rows.unionByName(self.records.read().where(F.col("fetch_day").isin(days)))
-            self.records.append(first_per_key(rows, RECORD_KEY, ARRIVAL), label, replacing=days)
-        self.records.compact()
-        self.quarantine.compact()
+                rows = rows.unionByName(self.records.read(days))
+            self.records.append(pages.first_records(rows), label, replacing=days)

@@ -6,51 +6,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import is_late
+from adwinnow.functions.sql_text import aggregates
 from adwinnow.operators.fetches import FetchRequest, date_spine
 from adwinnow.operators.raw_layer import SLICE
 from adwinnow.sources.warehouse import Warehouse
+from adwinnow.sources.workspace import cached
 from adwinnow.streaming.batches import TableStream
 
+REQUESTS_TABLE = "fallback_requests"
+
 
 class SyncMonitorStream(TableStream):
-    """Keeps the ``status`` of each expected account-day, and ``requests`` for the missing ones.
+    """Counts the ``deliveries`` of each account-day, and keeps ``requests`` for the missing ones.
 
-    Spark's state store holds one row per delivered account-day, so it needs no watermark, and a
-    row clears its day however late it is. Days that are not expected yet are counted too, since a
-    later run may expect more accounts or days.
+    The status of a day follows from the counts and from what is expected, so silence shows without
+    any batch. There is no watermark: a row clears its day however late it is. Days that are not
+    expected yet are counted too, since a later run may expect more accounts or days.
     """
 
     name = "sync_monitor"
     table = "ad_daily"
     columns = (*SLICE, "synced_at")
-    output_mode = "complete"
-    state_partitions = 4
 
     def __init__(self, warehouse: Warehouse, expected: FetchRequest) -> None:
         super().__init__(warehouse)
         self.expected = expected
-        self.status = warehouse.table("sync_status")
-        self.requests = warehouse.table("fallback_requests")
+        self.deliveries = warehouse.state("sync_deliveries", "account_id", by_month=True)
+        self.requests = warehouse.table(REQUESTS_TABLE)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SLICE).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_late("synced_at", "date")).alias("late_rows"),
-            F.min("synced_at").alias("first_synced_at"),
-            F.max("synced_at").alias("last_synced_at"),
+        return rows.select(
+            *SLICE,
+            F.lit(1).alias("row_count"),
+            is_late("synced_at", "date").eqNullSafe(True).cast("int").alias("late_rows"),
+            F.col("synced_at").alias("first_synced_at"),
+            F.col("synced_at").alias("last_synced_at"),
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Each batch brings the complete totals, so doing this twice is harmless."""
+        with cached(_add_up(batch)) as counts:
+            self.deliveries.merge(counts, _add_up, label)
+        self.requests.replace(self.read().where(F.col("status") == "missing").select(*SLICE))
+
+    def read(self) -> DataFrame:
+        """Every expected account-day with its deliveries and its ``status``."""
         status = (
             F.when(F.col("row_count") == 0, "missing")
             .when(F.col("late_rows") == F.col("row_count"), "late")
             .otherwise("on_time")
         )
-        self.status.replace(
+        return (
             date_spine(self.warehouse.spark, self.expected)
-            .join(batch, SLICE, "left")
+            .join(self.deliveries.read(), SLICE, "left")
             .fillna(0, ["row_count", "late_rows"])
             .withColumn("status", status)
         )
-        self.requests.replace(self.status.read().where(F.col("status") == "missing").select(*SLICE))
+
+
+def _add_up(deliveries: DataFrame) -> DataFrame:
+    totals = aggregates(
+        row_count="sum(row_count)",
+        late_rows="sum(late_rows)",
+        first_synced_at="min(first_synced_at)",
+        last_synced_at="max(last_synced_at)",
+    )
+    return deliveries.groupBy(*SLICE).agg(*totals)

@@ -1,7 +1,7 @@
 """Continuous winner detection.
 
 One late row can move every later running total of its creative, so there is no watermark. Each
-batch adds its daily totals to a stored history, and only the names it touches are judged again.
+batch is added to stored standings, and only the names it touches are judged again.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.operators.fact import IMPORT_NAMES, is_launched, with_fact_names, with_own_urls
-from adwinnow.operators.joins import narrow_to
+from adwinnow.operators.fact import IMPORT_NAMES, with_fact_names, with_own_urls
+from adwinnow.operators.launch_gate import LaunchGate
 from adwinnow.operators.queue import (
     describe_winners,
     identity_digest,
     not_yet_queued,
     not_yet_reported,
 )
-from adwinnow.operators.winners import daily_totals, judge_stored
+from adwinnow.operators.standings import WinnerStandings
 from adwinnow.settings import Settings
 from adwinnow.sources.schemas import QUEUE
 from adwinnow.sources.stored import StoredTable
@@ -28,13 +28,14 @@ from adwinnow.sources.warehouse import Warehouse
 from adwinnow.streaming.batches import TableStream
 
 _COLUMNS = ("ad_name", "ad_id", "campaign_name", "date", "spend", "revenue", "purchases")
+_IDENTITY = ("ad_name", "ad_id", "campaign_name", "date", "creative_facebook_url_fixed")
 
 
 class WinnerQueueStream(TableStream):
-    """Keeps ``winners``, the unreported winners of the moment, and adds new ones to the queue.
+    """Adds each batch's new winners to the queue.
 
-    Rows of ads created after today are dropped. A query that runs for days therefore needs a
-    ``clock``, such as ``lambda: datetime.now(UTC).date()``, in place of ``settings.today``.
+    Rows of ads created after today wait until that day. A query that runs for days therefore needs
+    a ``clock``, such as ``lambda: datetime.now(UTC).date()``, in place of ``settings.today``.
     """
 
     name = "winner_queue"
@@ -56,9 +57,9 @@ class WinnerQueueStream(TableStream):
         self.thumbnails = thumbnails
         self.settings = settings
         self.clock = clock or (lambda: settings.today)
-        self.daily_totals = warehouse.table("live_daily_totals")
-        self.identities = warehouse.table("live_identities")
-        self.winners = warehouse.keyed("live_winners", ["ad_name"])
+        self.gate = LaunchGate(warehouse, "live_arrivals")
+        self.standings = WinnerStandings(warehouse, "live", settings.winners)
+        self.identities = warehouse.state("live_identities", "ad_name")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         named = with_own_urls(with_fact_names(rows)).where(F.col("ad_name").isNotNull())
@@ -66,22 +67,26 @@ class WinnerQueueStream(TableStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Each step reads what the ones before it stored, so a replay resumes between any two."""
-        rules = self.settings.winners
-        batch = batch.where(is_launched(self.clock()))
-        self.daily_totals.append(daily_totals(batch), label)
-        number = self.identities.append(identity_digest(batch, self.settings), label)
-        touched = self.identities.read_write(number).select("ad_name")
-
-        winners = judge_stored(self.daily_totals.read(), rules, touched)
-        unreported = not_yet_reported(winners, self.read_history(), rules)
-        identities = narrow_to(self.identities.read(), touched, "ad_name")
-        candidates = describe_winners(unreported, identities, self.thumbnails, self.settings)
-        judged = touched.distinct().join(candidates, "ad_name", "left").select(*QUEUE)
-        number = self.winners.upsert(judged, label, remove_where=F.isnull("winner_type"))
-
-        new = not_yet_queued(self.winners.read_write(number), self.queue.read())
-        self.queue.append(new.select(*QUEUE), label)
-
-        self.daily_totals.compact(daily_totals)
-        self.identities.compact(lambda digests: identity_digest(digests, self.settings))
-        self.queue.compact()
+        self._count_released()
+        self.gate.admit(batch, self.clock(), label)
+        self._count_released()
+
+    def read(self) -> DataFrame:
+        """The unreported winners of the moment, as queue rows."""
+        return self._queue_rows(self.standings.winners(), self.identities.read())
+
+    def _count_released(self) -> None:
+        label = self.gate.table.last_label()
+        if label is None or self.queue.number_of(label):
+            return
+        rows = self.gate.released()
+        winners = self.standings.add(rows, label)
+        cells = self.identities.merge(
+            rows.select(*_IDENTITY), lambda both: identity_digest(both, self.settings), label
+        )
+        candidates = self._queue_rows(winners, self.identities.read(cells))
+        self.queue.append(not_yet_queued(candidates, self.queue.read()).select(*QUEUE), label)
+
+    def _queue_rows(self, winners: DataFrame, identities: DataFrame) -> DataFrame:
+        unreported = not_yet_reported(winners, self.read_history(), self.settings.winners)
+        return describe_winners(unreported, identities, self.thumbnails, self.settings).select(*QUEUE)

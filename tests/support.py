@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from adwinnow.operators import joins
 from adwinnow.plans.catalog import expected_sql, jobs
 from adwinnow.sources.files import Folder
 from adwinnow.sources.schemas import TABLES
+from adwinnow.sources.stored import POINTER
 
 
 def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
@@ -77,14 +79,15 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at(table: str, write: int = 1):
     """Expect a job to be stopped when it has written, but not finished, a table's nth write."""
-    create_text = Folder.create_text
+    replace_text = Folder.replace_text
 
-    def stop_or_create(folder, name, text):
-        if str(folder._child(name)).endswith(f"/{table}/_finished/{write}.json"):
+    def stop_or_replace(folder, name, text):
+        is_table = str(folder._child(name)).endswith(f"/{table}/{POINTER}")
+        if is_table and json.loads(text)["version"] == write:
             raise Stopped("stopped on purpose")
-        create_text(folder, name, text)
+        replace_text(folder, name, text)
 
-    with patch.object(Folder, "create_text", stop_or_create):
+    with patch.object(Folder, "replace_text", stop_or_replace):
         with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
             yield
 
