@@ -180,36 +180,48 @@ def partly_delivered_days(ad_daily: DataFrame, ads: DataFrame) -> DataFrame:
     An ad is not missed on a day by whose end its last snapshot has another status than 'ACTIVE'.
     A gap is counted by its two ends, so its length costs nothing.
     """
-    present = ad_daily.where(has_ad_day()).select(*SLICE, "ad_id").distinct()
-    day = ["ad_id", "date"]
-    last_syncs = first_per_key(ads.withColumn("date", utc_date("synced_at")), day, [F.desc("synced_at")])
-    statuses = last_syncs.selectExpr(*day, "coalesce(status = 'ACTIVE', true) AS is_running").join(
-        present.select("account_id", "ad_id").distinct(), "ad_id"
-    )
     ad = Window.partitionBy("account_id", "ad_id")
-    seen = F.count("is_present")
+    by_date, seen = ad.orderBy("date"), F.count_if("is_present")
     is_missed = (
-        F.isnull("is_present")
-        & seen.over(ad.orderBy("date")).between(1, seen.over(ad) - 1)
-        & F.coalesce(F.last("is_running", ignorenulls=True).over(ad.orderBy("date")), F.lit(True))
+        ~F.col("is_present")
+        & seen.over(by_date).between(1, seen.over(ad) - 1)
+        & F.coalesce(F.last("is_running", ignorenulls=True).over(by_date), F.lit(True))
     )
     ends = "stack(2, date, is_present, missed, until, false, -missed) AS (date, is_present, step)"
+    open_gaps = F.sum("step").over(Window.partitionBy("account_id").orderBy("date"))
     return (
-        present.withColumn("is_present", F.lit(True))
-        .join(statuses, ["account_id", *day], "full")
-        .withColumn("missed", is_missed.cast("int"))
-        .withColumn("until", F.lead("date").over(ad.orderBy("date")))
+        _turning_days(ad_daily, ads)
+        .withColumns({"missed": is_missed.cast("int"), "until": F.lead("date").over(by_date)})
         .selectExpr("account_id", ends)
         .where("date IS NOT NULL")
         .groupBy(*SLICE)
         .agg(*aggregates(ads_present="count_if(is_present)", step="sum(step)"))
-        .withColumn("ads_missing", F.sum("step").over(Window.partitionBy("account_id").orderBy("date")))
+        .withColumn("ads_missing", open_gaps)
         .where("ads_present > 0 AND ads_missing > 0")
         .withColumn("missing_share", ratio("ads_missing", F.expr("ads_present + ads_missing")))
         .drop("step")
     )
 
 
+def _turning_days(ad_daily: DataFrame, ads: DataFrame) -> DataFrame:
+    """The days on which an ad has rows, the days after those, and the days of its snapshots."""
+    ad = ["account_id", "ad_id"]
+    present = ad_daily.where(has_ad_day())
+    synced = ads.withColumn("date", utc_date("synced_at"))
+    statuses = (
+        first_per_key(synced, ["ad_id", "date"], [F.desc("synced_at")])
+        .selectExpr("ad_id", "date", "coalesce(status = 'ACTIVE', true) AS is_running")
+        .join(present.select(*ad).distinct(), "ad_id")
+    )
+    states = aggregates(is_present="bool_or(is_present) IS TRUE", is_running="bool_or(is_running)")
+    return (
+        present.selectExpr(*ad, "stack(2, date, true, date + 1, false) AS (date, is_present)")
+        .unionByName(statuses, allowMissingColumns=True)
+        .groupBy(*ad, "date")
+        .agg(*states)
+    )
+
+
 def repeat_inflated_winners(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """Creatives whose level or its date changes once each ad-day counts only its current row.
 

@@ -6,6 +6,7 @@ import json
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import date
 from decimal import Decimal
 from operator import itemgetter
 from pathlib import Path
@@ -48,6 +49,20 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_rows(rows, columns: str, *expected: tuple) -> None:
+    """Compare the named columns with literal rows, in which days and times are text."""
+
+    def literal(value):
+        if isinstance(value, date):
+            return str(value).removesuffix(" 00:00:00")
+        is_number = isinstance(value, (int, float, Decimal)) and not isinstance(value, bool)
+        return round(float(value), 9) + 0.0 if is_number else value
+
+    found = rows.select(*columns.split()).collect()
+    got, wanted = ([tuple(map(literal, row)) for row in side] for side in (found, expected))
+    assert sorted(got, key=repr) == sorted(wanted, key=repr)
+
+
 def run_side_by_side(request, check) -> dict[str, Future]:
     """Run ``check(name)`` for all selected cases of a test class, several at a time.
 
@@ -94,14 +109,17 @@ def stopping_at(table: str, write: int = 1):
 
 @contextmanager
 def session_options(spark, options: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in options}
+    before = {name: spark.conf.get(name, None) for name in options}
     try:
         for name, value in options.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

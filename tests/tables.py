@@ -58,6 +58,25 @@ def write_file(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.table(columns), path)
 
 
+class Landing:
+    """A folder where files of one table keep arriving."""
+
+    def __init__(self, parent: Path, table: str) -> None:
+        self.folder, self.table, self.files = parent / "landing", table, 0
+        self.folder.mkdir()
+
+    def deliver(self, *rows: dict) -> str:
+        self.files += 1
+        write_file(self.folder / "_arriving", self.table, list(rows))
+        (self.folder / "_arriving").rename(self.folder / f"{self.files}.parquet")
+        return str(self.folder)
+
+    def among(self, data_dir: str) -> dict[str, str]:
+        """The tables of a folder, with this one in the place of its namesake."""
+        others = {name: f"{data_dir}/{name}.parquet" for name in schemas.TABLES}
+        return {**others, self.table: str(self.folder)}
+
+
 def _typed(value, kind: str):
     if value is None:
         return None
