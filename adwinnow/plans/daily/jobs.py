@@ -16,7 +16,7 @@ from adwinnow.plans.inputs import current_fact, current_import, current_thumbnai
 from adwinnow.plans.raw_layer.jobs import failover_raw_layer
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.stored import WRITE
-from adwinnow.sources.tables import DataDir, check_tables
+from adwinnow.sources.tables import DataDir, check_tables, read_table
 from adwinnow.sources.warehouse import Warehouse
 
 # A stage returns the rows that it wrote and, if there is anything to report, a note.
@@ -44,7 +44,8 @@ class DailyRun:
     def fallback_load(self) -> StageResult:
         request = month_to_date(self.spark, self.data_dir, self.settings)
         loaded_at = utc_midnight(self.settings.today)
-        records = requested_records(self.spark, self.data_dir, request, self.settings)
+        fetched = read_table(self.spark, self.data_dir, "insights")
+        records = requested_records(fetched, request, self.settings)
         load = load_fallback(
             self.warehouse, self.data_dir, records, request, self.settings, loaded_at, self.label
         )

@@ -31,12 +31,9 @@ class FallbackLoad:
     blocked_by: Sequence[str]
 
 
-def requested_records(
-    spark: SparkSession, data_dir: DataDir, request: FetchRequest, settings: Settings
-) -> DataFrame:
+def requested_records(fetched: DataFrame, request: FetchRequest, settings: Settings) -> DataFrame:
     """A request's records, backfilled. They are flattened first, so no action list is shuffled."""
-    typed = insights.normalize_insights(read_table(spark, data_dir, "insights"), settings.actions)
-    return fetches.backfill(typed, request)
+    return fetches.backfill(insights.normalize_insights(fetched, settings.actions), request)
 
 
 def load_fallback(
@@ -97,7 +94,7 @@ def fallback_extract_load(
         last_day or settings.today,
     )
     warehouse = Warehouse(spark, output_dir)
-    records = requested_records(spark, data_dir, request, settings)
+    records = requested_records(read_table(spark, data_dir, "insights"), request, settings)
     return load_fallback(warehouse, data_dir, records, request, settings, datetime.now(UTC)).rows
 
 

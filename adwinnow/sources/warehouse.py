@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import month_label
-from adwinnow.sources.state import StateTable, partitions_of
+from adwinnow.sources.state import CELL, StateTable, partitions_of
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.tables import DataDir, read_table
 from adwinnow.sources.workspace import new_folder
@@ -29,6 +29,10 @@ class Warehouse:
     def state(self, name: str, key: str, by_month: bool = False) -> StateTable:
         return StateTable(self.spark, f"{self.path}/{name}", key, by_month)
 
+    def read(self, name: str) -> DataFrame:
+        """Any stored table, without the columns that only divide it into folders."""
+        return self.table(name).read().drop(CELL, MONTH)
+
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table with the rows and return them as stored."""
         table = self.table(name, partition_by)
@@ -47,7 +51,7 @@ class Warehouse:
             table.append(rows.where(F.col(MONTH).isin(months)), replacing=months)
         else:
             table.replace(rows)
-        return table.read().drop(MONTH)
+        return self.read(name)
 
     def copy_of(self, data_dir: DataDir, name: str, missing_ok: bool = False) -> StoredTable:
         """The working copy of an input table, made on first use."""

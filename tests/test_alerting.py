@@ -2,14 +2,16 @@
 
 import json
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from adwinnow import DEFAULTS
+from adwinnow.operators import alerts
 from adwinnow.plans.alerting import jobs
 from adwinnow.plans.daily.jobs import daily_run_end_to_end
 from adwinnow.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, stopping_at, values
+from tests.support import assert_matches_sql, assert_rows, stopping_at, values
 from tests.tables import ad_day, winner, write_tables
 
 LEVEL_2 = "Level 2 Winner"
@@ -47,6 +49,27 @@ def test_which_winners_are_queued(spark, level_2_winners, output_dir):
     assert second.count() == 3 + 7 + 1
 
 
+def test_a_dry_run_tells_what_the_next_merge_inserts(spark, level_2_winners, output_dir):
+    for new, queued in ((7, 1), (1, 7)):
+        candidates = jobs.winner_candidates(spark, level_2_winners, output_dir=output_dir)
+        counts = dict(candidates.groupBy("outcome").count().collect())
+        assert counts == {"new": new, "queued": queued, "reported": 3}
+        merged = jobs.enqueue_new_winners(spark, level_2_winners, output_dir=output_dir)
+        inserted = merged.where("inserted").drop("inserted").collect()
+        assert_rows(candidates.where("outcome = 'new'").drop("outcome"), "*", *inserted)
+
+
+def test_a_queue_row_has_the_figures_of_the_winning_day(spark, tables):
+    link = "https://social.example/1"
+    rows = [
+        ad_day("B101 - x", DAY, 5000, 9000, ad_id="9", campaign_name="Brand", link_url=f" {link}"),
+        ad_day("B101 - x", "2025-01-11", 1, 1, link_url="https://zoo.example"),
+    ]
+    figures = ("9", "B101 - x", 5000, 9000, "Brand", 1.8, "B", "B", "Default", link, DAY, LEVEL_2)
+    queued = jobs.enqueue_new_winners(spark, tables(ad_daily=rows))
+    assert_rows(queued, "*", (*figures, 50, False, False, None, None, None, "New Winner", True))
+
+
 def test_the_strict_merge_never_repeats_or_lowers(spark, level_2_winners, output_dir):
     first, second = (
         jobs.enqueue_winners_strict(spark, level_2_winners, output_dir=output_dir) for _ in range(2)
@@ -76,7 +99,7 @@ def test_a_winner_is_alerted_exactly_once(spark, tables, output_dir):
         assert jobs.dispatch_winner_alerts(spark, before, output_dir).count() == 1
     assert warehouse.table("unaddressable_winners").read().count() == 1
 
-    with stopping_at("unreported_winners", write=3):
+    with stopping_at("reported_winners", write=2):
         jobs.acknowledge_alerts(spark, after, output_dir)
     for _ in range(2):
         states = values(jobs.acknowledge_alerts(spark, after, output_dir), "state", "ad_name")
@@ -88,6 +111,44 @@ def test_a_winner_is_alerted_exactly_once(spark, tables, output_dir):
     assert message.items() >= {"ad_name": 'say "hi"', "campaign_name": "Brand", "roas": 1.6}.items()
 
 
+def test_a_winner_queued_during_an_acknowledgement_stays_pending(spark, tables, output_dir):
+    data = tables(
+        ad_daily=[ad_day("meanwhile", DAY, 5000, 8000)],
+        unreported_winners=[winner("sent", LEVEL_2)],
+        alert_receipts=[winner("sent", LEVEL_2, status=200)],
+    )
+    rows_to_report = alerts.rows_to_report
+
+    def after_a_merge(*tables_as_read):
+        jobs.enqueue_new_winners(spark, data, output_dir=output_dir)
+        return rows_to_report(*tables_as_read)
+
+    with patch.object(alerts, "rows_to_report", after_a_merge):
+        both = jobs.acknowledge_alerts(spark, data, output_dir)
+    assert_rows(both, "ad_name state", ("sent", "moved"), ("meanwhile", "pending"))
+    assert values(jobs.dispatch_winner_alerts(spark, data, output_dir), "ad_name") == ["meanwhile"]
+
+
+def test_latency_counts_from_the_sync_that_first_showed_a_level(spark, tables):
+    rows = [
+        ad_day("a", DAY, 1000, 2000, synced_at="2025-01-11T23:00"),
+        ad_day("a", "2025-01-05", 4000, 6000, synced_at="2025-02-01"),
+        *[ad_day("revoked", DAY, 2500, 4000, synced_at="2025-01-12")] * 2,
+        ad_day("revoked", DAY, 1, synced_at="2025-01-13"),
+    ]
+    receipts = [
+        winner("a", "Level 1 Winner", status=500, sent_at="2025-01-11T23:30"),
+        winner("a", "Level 1", status=200, sent_at="2025-01-12"),
+    ]
+    assert_rows(
+        jobs.winner_alert_latency(spark, tables(ad_daily=rows, alert_receipts=receipts)),
+        "*",
+        ("a", 1, DAY, "2025-01-11 23:00:00", "2025-01-12", 1, 1, True),
+        ("a", 2, DAY, "2025-02-01", None, 22, None, True),
+        ("revoked", 2, DAY, "2025-01-12", None, 2, None, False),
+    )
+
+
 def test_catching_up_sees_each_days_data_and_resumes(spark, tables, output_dir):
     data = tables(
         ad_daily=[
@@ -103,7 +164,7 @@ def test_catching_up_sees_each_days_data_and_resumes(spark, tables, output_dir):
     with stopping_at("unreported_winners", write=5):
         jobs.scheduled_runs_catch_up(spark, data, output_dir=output_dir)
     queue = Warehouse(spark, output_dir).table("unreported_winners")
-    assert queue.labels()[-1] == "catch_up-2025-12-27"
+    assert queue.last_label() == "catch_up-2025-12-27"
 
     inserted = jobs.scheduled_runs_catch_up(spark, data, output_dir=output_dir).collect()
     assert sorted((row.run_date.day, row.ad_name, row.bonus) for row in inserted) == [
@@ -140,7 +201,7 @@ def test_a_daily_run_goes_on_after_a_blocked_load(spark, tables, output_dir):
     data = tables(ad_accounts=[{}], raw_extract=[{"ad_name": "from fallback", **earlier_load}])
     for day, newly_queued in ((30, True), (31, False)):
         settings = DEFAULTS.updated({"today": date(2025, 12, day)})
-        alerts = daily_run_end_to_end(spark, data, settings, output_dir)
-        assert values(alerts, "ad_name", "newly_queued") == [("from fallback", newly_queued)]
+        pending = daily_run_end_to_end(spark, data, settings, output_dir)
+        assert values(pending, "ad_name", "newly_queued") == [("from fallback", newly_queued)]
     notes = values(Warehouse(spark, output_dir).table("run_log").read().dropna(), "note")
     assert notes == ["not loaded: no records for accounts 007"] * 2

@@ -12,7 +12,7 @@ from adwinnow import DEFAULTS
 from adwinnow.operators.fetches import FetchRequest, date_spine
 from adwinnow.plans.ingestion import jobs
 from adwinnow.sources.warehouse import Warehouse
-from tests.support import keyed, stopping_at, values
+from tests.support import assert_rows, keyed, stopping_at, values
 from tests.tables import entries, page
 
 THREE_DAYS = DEFAULTS.updated({"today": date(2025, 1, 3)})
@@ -122,6 +122,48 @@ def test_only_wholly_missing_days_are_backfilled(spark, tables):
     ]
 
 
+def test_repeats_and_gaps_are_reported_per_fetch(spark, tables):
+    refetched = record("2025-01-02", "4", refetch_day="2025-01-02")
+    insights = [record("2025-01-01", "1"), record("2025-01-01", "2"), refetched, refetched]
+    insights += [record("", "x", ad_id=None), record(None, "0", ad_id="")]
+    data = tables(insights=insights, ad_accounts=[{}, {"account_id": "silent"}])
+    assert_rows(
+        jobs.dedupe_insight_records(spark, data),
+        "ingest_seq ad_id day amount_spent copies spend_differs",
+        (1, "1", "2025-01-01", 1, 2, True),
+        (3, "1", "2025-01-02", 4, 2, False),
+        (5, "", None, 0, 2, False),
+    )
+    missing = jobs.missing_account_days(spark, data, THREE_DAYS)
+    assert_rows(missing, "*", ("007", "2025-01-02", 2), ("007", "2025-01-03", 0))
+
+
+def test_action_types_are_totalled_as_spelled(spark, tables):
+    lists = {"actions": entries("a=2, a=-1, a=1.0, A=5"), "action_values": entries("a=0.5, b=x")}
+    assert_rows(
+        jobs.action_type_totals(spark, tables(insights=[lists, lists])),
+        "*",
+        ("", None, "a", 2, 1, 8, 2),
+        ("", None, "A", 10, 0, 2, 0),
+        ("", None, "b", 0, 0, 2, 2),
+    )
+
+
+def test_the_last_reply_decides_whether_to_ask_again(spark, tables):
+    replies = [("1", 500), ("1", 200), ("2", 200), ("2", None), ("unused", 200)]
+    data = tables(
+        insights=[{"ad_id": ad_id} for ad_id in ("1", "1", "2", " 1", "", None)],
+        creatives=[{"ad_id": ad_id, "status": status} for ad_id, status in replies],
+    )
+    assert_rows(
+        jobs.creative_fetch_list(spark, data),
+        "ad_id record_count reply_count last_status outcome",
+        ("1", 2, 2, 200, "answered"),
+        ("2", 1, 2, None, "failed"),
+        (" 1", 1, 0, None, "never_asked"),
+    )
+
+
 def test_date_spine_is_inclusive_and_empty_when_reversed(spark):
     first, last = date(2024, 2, 28), date(2024, 3, 1)
     assert date_spine(spark, FetchRequest(["a", "b"], first, last)).count() == 6
@@ -185,3 +227,55 @@ def test_landed_pages_are_ingested_once(spark, tmp_path, output_dir):
         None: "empty_body",
         '{"page_id": 9, "bo': "not_a_complete_json_object",
     }
+
+
+def test_unquoted_values_keep_their_spelling(spark, tables):
+    texts = ["12.50", "1e2", "12345678.5", "-0.0", "7", "1E+400", "true", '{"a":[1.50]}']
+    records = ", ".join(f'{{"spend": {text}, "ad_name": "say \\"1.50\\", 2.0]"}}' for text in texts)
+    replies = [
+        {"ad_id": text, "status": 200, "body": f'{{"creative": {{"image_url": {text}}}}}'}
+        for text in texts
+    ]
+    data = tables(insight_pages=[{"body": f'{{"data": [{records}]}}'}], creatives=replies)
+    ingested, urls = jobs.ingest_insight_pages(spark, data), jobs.creative_urls(spark, data)
+    assert_rows(ingested, "spend ad_name", *((text, 'say "1.50", 2.0]') for text in texts))
+    assert_rows(urls, "ad_id creative_thumbnail_url", *zip(texts, texts))
+
+
+def test_only_an_array_of_objects_is_an_action_list(spark, tables):
+    bought = entries("purchase=3")
+    lists = [json.dumps(bought), bought[0], [*bought, 1], [], [{"value": 1.5}], bought]
+    data = tables(insight_pages=[page(*({"actions": actions} for actions in lists))])
+    found = values(jobs.ingest_insight_pages(spark, data).orderBy("position"), "actions")
+    assert found == [None, None, None, [], [(None, "1.5")], [("purchase", "3")]]
+
+
+def test_undated_records_of_different_fetches_are_all_loaded_in_order(spark, tables, output_dir):
+    pages = [
+        page(record("", str(n)), record("", "99"), fetch_day=f"2025-11-2{n}", page_id=2**62 + n)
+        for n in (3, 1, 2)
+    ]
+    data = tables(insight_pages=pages, ad_accounts=[{}])
+    loaded = jobs.load_insight_pages(spark, data, output_dir=output_dir)
+    assert_rows(loaded, "day amount_spent", (None, 1), (None, 2), (None, 3))
+    stored = Warehouse(spark, output_dir).read("raw_extract")
+    assert_rows(stored, "load_seq amount_spent", *((n, f"{n}.000000") for n in (1, 2, 3)))
+
+
+def test_a_fetch_is_complete_when_every_announced_page_came_in_good_order(spark, tables):
+    def linked(fetch, number, after, ad_id="1"):
+        body = {"data": [{"ad_id": ad_id}], "paging": {"cursors": {"after": after}}}
+        return {"account_id": fetch, "page_no": number, "body": json.dumps(body)}
+
+    pages = [
+        *(linked("whole", 1, "next"), linked("whole", 2, 5, ad_id="2"), {"account_id": "whole"}),
+        *(linked("cut", 1, "next"), linked("cut", 1, "", ad_id=""), linked("cut", 3, "next")),
+        {"account_id": "lost", "page_no": 2, "body": '{"error": {}}'},
+    ]
+    assert_rows(
+        jobs.page_fetch_completeness(spark, tables(insight_pages=pages)).drop("fetch_day"),
+        "*",
+        ("whole", 3, 1, 2, 0, None, 2, True),
+        ("cut", 3, 0, 4, 2, 2, 1, False),
+        ("lost", 1, 1, 2, 2, 1, 0, False),
+    )

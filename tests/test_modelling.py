@@ -9,11 +9,16 @@ import pytest
 from adwinnow import DEFAULTS
 from adwinnow.operators.taxonomy import with_name_attributes
 from adwinnow.plans.modelling import jobs
-from adwinnow.plans.raw_layer.jobs import failover_raw_layer, upsert_restated_ad_days
+from adwinnow.plans.raw_layer.jobs import (
+    conform_raw_extract,
+    failover_raw_layer,
+    upsert_restated_ad_days,
+)
 from adwinnow.sources.tables import SchemaMismatch, check_tables, read_table
-from adwinnow.sources.warehouse import MONTH, Warehouse
+from adwinnow.sources.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
+    assert_rows,
     assert_same_rows,
     keyed,
     session_options,
@@ -62,6 +67,20 @@ def test_naming_rules_can_be_changed(spark, tables):
     assert row.ad_launch_date == date(2030, 1, 8)
 
 
+def test_fields_and_tags_have_one_row_per_name(spark, tables):
+    data = tables(ad_daily=[{"ad_name": name} for name in [None, "", "B123 -  - nn - WK2"] * 2])
+    assert_rows(
+        jobs.ad_name_fields(spark, data),
+        "brief_number hook parent_brief_id na_col",
+        *[(None, None, None, None), ("", None, None, None), ("B123", "", "WK2", "NA")],
+    )
+    assert_rows(
+        jobs.ad_name_tags(spark, data),
+        "iteration_x_netnew editor ad_launch_date",
+        *[("NN", None, None), ("NN", None, None), ("NN", "B", "2025-01-08")],
+    )
+
+
 def test_campaign_tokens_keep_their_spaces(spark, tables):
     expected = {
         ("US > Prospecting > Video", " Prospecting ", " Video", 1),
@@ -102,6 +121,49 @@ def test_blank_urls_come_from_the_lookup(spark, tables):
     assert len(repaired) == len(own)
 
 
+def test_both_urls_of_a_name_come_from_one_row(spark, tables):
+    pairs = [("t2", ""), ("t1", "link"), ("t1", "link")]
+    rows = [{"creative_thumbnail_url": one, "creative_facebook_url": other} for one, other in pairs]
+    assert_rows(jobs.thumbnail_lookup(spark, tables(raw_extract=rows)), "*", ("", "t2", "", 3, 2))
+
+
+def test_returning_to_an_earlier_name_starts_a_new_period(spark, tables):
+    names = [(1, "a"), (3, "a"), (4, "A"), (4, ""), (5, "A"), (5, "a")]
+    rows = [ad_day(name, f"2025-03-0{day}") for day, name in names]
+    rows.append(ad_day("z", "2025-03-04", synced_at="2025-03-05"))
+    assert_rows(
+        jobs.ad_rename_history(spark, tables(ad_daily=rows)),
+        "version ad_name valid_from valid_to days_reported",
+        (1, "a", "2025-03-01", "2025-03-04", 2),
+        (2, "A", "2025-03-04", "2025-03-05", 1),
+        (3, "a", "2025-03-05", None, 1),
+    )
+
+
+def test_each_fallback_metric_finds_its_fact_column(spark, tables):
+    metrics = {
+        "amount_spent": (" 1.0000005", "spend", 1.000001),
+        "purchases_conversion_value": ("2e0", "revenue", 2),
+        "clicks_all": ("3.9", "clicks", 3),
+        "link_clicks": ("1e-05", "link_clicks", 0),
+        "impressions": ("nan", "impressions", None),
+        "add_to_cart": ("4", "add_to_cart", 4),
+        "initiated_checkout": ("5", "initiate_checkout", 5),
+        "purchases": ("6", "purchases", 6),
+        "three_second_video_plays": ("7", "three_second_video_plays", 7),
+        "video_average_play_time": ("8.5", "average_play_time", 8.5),
+        "video_plays_at_100_percent": ("9", "videoplaysat100", 9),
+        "video_plays": ("10", "video_plays", 10),
+        "campaign_name": ("None", "campaign_name", "None"),
+        "creative_facebook_url": (" u", "ad_creative_link", " u"),
+    }
+    newest = {source: text for source, (text, _, _) in metrics.items()}
+    data = tables(raw_extract=[{"amount_spent": "99"}, newest])
+    sources = {"ad_daily": conform_raw_extract(spark, data), "raw_extract": f"{data}/raw_extract.parquet"}
+    _, columns, expected = zip(*metrics.values())
+    assert_rows(jobs.build_ad_fact(spark, sources), " ".join(columns), expected)
+
+
 def test_inputs_are_checked_against_their_schemas(spark, tables):
     data = tables(ad_daily=[ad_day("a", None, three_second_video_plays=5)])
     file = Path(data, "ad_daily.parquet")
@@ -151,7 +213,7 @@ def test_a_stopped_fact_refresh_ends_as_a_full_build(spark, odd_dir, output_dir)
 
     warehouse = Warehouse(spark, output_dir)
     assert not warehouse.table("ad_fact_changes").read().where("rows_corrected > 0").isEmpty()
-    refreshed = warehouse.table("incremental_ad_fact").read().drop(MONTH)
+    refreshed = warehouse.read("incremental_ad_fact")
     assert_same_rows(refreshed.collect(), jobs.build_ad_fact(spark, odd_dir).collect())
 
 

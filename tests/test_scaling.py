@@ -2,6 +2,7 @@
 
 import re
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -48,6 +49,29 @@ def test_requested_accounts_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(jobs()["backfill_missing_days"](spark, sample_dir))
     assert all("In(account_id" in filters for filters in re.findall(r"PushedFilters: (.*)", plan))
     assert "action_values" not in plan
+    assert plan.count("ReadSchema") == 2
+
+
+def test_profiles_sort_versions_of_ads_and_not_daily_rows(spark, sample_dir, plan_of):
+    plan = plan_of(jobs()["ad_profile"](spark, sample_dir))
+    steps = re.findall(r"^\(\d+\) (Exchange|\w*Aggregate|Sort)$", plan, re.MULTILINE)
+    assert steps[:4] == ["HashAggregate", "Exchange", "HashAggregate", "Sort"]
+
+
+@pytest.mark.parametrize("name", ["build_ad_fact", "build_performance_daily", "failover_raw_layer"])
+def test_files_follow_the_size_of_a_month_and_not_the_number_of_tasks(spark, sample_dir, name):
+    def files_per_month(target_size):
+        options = {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_size,
+        }
+        with session_options(spark, options):
+            files = jobs()[name](spark, sample_dir).inputFiles()
+        return len(files) / len({Path(file).parent for file in files})
+
+    assert files_per_month("64m") == 1 < files_per_month("8k")
 
 
 @pytest.mark.parametrize(

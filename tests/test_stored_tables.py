@@ -1,13 +1,15 @@
 """Stored tables and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import functions as F
 
-from adwinnow.sources.stored import KeyedTable, StoredTable
+from adwinnow.sources.state import BUCKETS_SETTING, StateTable
+from adwinnow.sources.stored import POINTER, ConcurrentWrite, StoredTable
 from adwinnow.sources.workspace import materialize, shared_folder
-from tests.support import stopping_at, values
+from tests.support import session_options, stopping_at, values
 
 
 def pairs(spark, text):
@@ -51,15 +53,35 @@ def test_partitions_are_replaced_emptied_or_appended_to(spark, output_dir):
     assert table.read().isEmpty()
 
 
-def test_upserts_survive_compaction(spark, output_dir, monkeypatch):
-    monkeypatch.setattr("adwinnow.sources.stored.MAX_LIVE_WRITES", 2)
-    table = KeyedTable(spark, output_dir, ["k"])
-    batches = ["('a', 1), ('b', 1), (NULL, 1)", "('a', 2), ('b', -1)", "(NULL, 3), ('c', NULL)"]
-    for batch in [*batches, batches[0]]:
-        table.upsert(pairs(spark, batch), label=batch, remove_where=F.col("v") < 0)
-    assert dict(table.read().collect()) == {"a": 2, None: 3, "c": None}
-    assert values(table.read(only=pairs(spark, "(NULL, 0), ('b', 0)")), "v") == [3]
-    assert StoredTable(spark, output_dir).superseded_folders()
+def test_a_write_that_was_overtaken_is_refused(spark, output_dir):
+    table, other = StoredTable(spark, output_dir), StoredTable(spark, output_dir)
+    write = table._write
+
+    def overtaken(rows, name):
+        folders = write(rows, name)
+        other.append(spark.range(2))
+        return folders
+
+    with patch.object(table, "_write", overtaken), pytest.raises(ConcurrentWrite):
+        table.replace(spark.range(5))
+    assert table.read().count() == 2
+
+
+def test_opening_a_table_costs_the_same_however_often_it_was_written(spark, output_dir):
+    table, sizes = StoredTable(spark, output_dir, partition_by="k"), set()
+    for turn in range(5):
+        table.append(pairs(spark, f"('a', {turn})"), f"stream/{turn}", replacing=["a"])
+        sizes.add(Path(output_dir, POINTER).stat().st_size)
+    assert len(sizes) == len(table.read().inputFiles()) == 1
+
+
+def test_an_upsert_replaces_and_removes_keys_and_leaves_other_cells_alone(spark, output_dir):
+    state = StateTable(spark, output_dir, "k")
+    batches = ["('a', 1), ('b', 1), ('c', 1)", "('a', 2), ('b', -1)"]
+    with session_options(spark, {BUCKETS_SETTING: "1000"}):
+        for batch in [*batches, batches[0]]:
+            state.upsert(pairs(spark, batch), ["k"], label=batch, keep="v > 0")
+    assert sorted(values(state.table.read_numbered(), "k", "v", "write")) == [("a", 2, 2), ("c", 1, 1)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

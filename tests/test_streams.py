@@ -2,12 +2,12 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 
 from adwinnow import DEFAULTS
 from adwinnow.operators.fetches import FetchRequest
+from adwinnow.plans.alerting.jobs import read_queue
 from adwinnow.plans.catalog import jobs
 from adwinnow.plans.streams.jobs import (
     stream_alert_acknowledgements,
@@ -18,31 +18,33 @@ from adwinnow.plans.streams.jobs import (
 from adwinnow.sources.warehouse import Warehouse
 from adwinnow.streaming.batches import read_stream
 from adwinnow.streaming.sync_monitor import SyncMonitorStream
-from tests.support import assert_matches_sql, run_side_by_side, stopping_at, values
-from tests.tables import ad_day, page, winner, write_file
-
-
-class Landing:
-    """A folder where files of one table keep arriving."""
-
-    def __init__(self, parent: Path, table: str) -> None:
-        self.folder, self.table, self.files = parent / "landing", table, 0
+from tests.odd_tables import odd_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    run_side_by_side,
+    stopping_at,
+    values,
+)
+from tests.tables import Landing, ad_day, page, winner, write_file
 
-    def deliver(self, *rows: dict) -> str:
-        self.files += 1
-        write_file(self.folder / "_arriving", self.table, list(rows))
-        (self.folder / "_arriving").rename(self.folder / f"{self.files}.parquet")
-        return str(self.folder)
+STREAMED_TABLES = {
+    "stream_winner_queue": "ad_daily",
+    "stream_page_ingest": "insight_pages",
+    "stream_campaign_daily_kpis": "ad_daily",
+    "stream_sync_monitor": "ad_daily",
+    "stream_alert_acknowledgements": "alert_receipts",
+}
 
 
 @pytest.mark.parametrize(
     ("name", "table", "write"),
     [
-        ("stream_winner_queue", "live_winners", 2),
+        ("stream_winner_queue", "live_standings", 2),
         ("stream_page_ingest", "live_insight_records", 2),
-        ("stream_campaign_daily_kpis", "live_campaign_totals", 2),
+        ("stream_campaign_daily_kpis", "live_ad_days", 2),
         ("stream_sync_monitor", "fallback_requests", 1),
-        ("stream_alert_acknowledgements", "unreported_winners", 2),
+        ("stream_alert_acknowledgements", "reported_winners", 2),
     ],
 )
 def test_a_stream_stopped_within_a_batch_resumes(spark, odd_dir, output_dir, name, table, write):
@@ -51,20 +53,47 @@ def test_a_stream_stopped_within_a_batch_resumes(spark, odd_dir, output_dir, nam
     assert_matches_sql(spark, name, odd_dir, output_dir=output_dir, batches=2)
 
 
-class TestCompactingBetweenBatches:
+class TestAsItsFolderGrows:
     @pytest.fixture(scope="class")
     @classmethod
-    def comparisons(cls, request, spark, odd_dir):
-        with patch("adwinnow.sources.stored.MAX_LIVE_WRITES", 2):
-            return run_side_by_side(
-                request, lambda name: assert_matches_sql(spark, name, odd_dir, batches=4)
-            )
-
-    @pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
-    def test_it_changes_nothing(self, comparisons, name):
+    def comparisons(cls, request, spark, odd_dir, tmp_path_factory):
+        all_rows = odd_tables(request.config.getoption("--odd-seed"))
+
+        def compare(name):
+            folder, table = tmp_path_factory.mktemp(name), STREAMED_TABLES[name]
+            landing, job = Landing(folder, table), jobs()[name]
+            for file in range(5):
+                landing.deliver(*all_rows[table][file::5])
+                rerun = job(spark, landing.among(odd_dir), output_dir=f"{folder}/output")
+            assert_same_rows(rerun.collect(), job(spark, odd_dir, batches=1).collect())
+            assert not Path(folder, "output", "replayed").exists()
+
+        return run_side_by_side(request, compare)
+
+    @pytest.mark.parametrize("name", STREAMED_TABLES)
+    def test_a_rerun_equals_a_fresh_run(self, comparisons, name):
         comparisons[name].result()
 
 
+def test_rows_added_to_a_single_file_count_once(spark, tables, tmp_path, output_dir):
+    data, row = tables(), ad_day("a", "2025-03-01", 1000, 2000)
+    for copies in (1, 2, 2):
+        write_file(Path(data, "ad_daily.parquet"), "ad_daily", [row] * copies)
+        winners = stream_winner_queue(spark, data, output_dir=output_dir)
+        assert values(winners, "spend") == [1000 * copies]
+    with pytest.raises(ValueError, match="another source"):
+        stream_winner_queue(spark, Landing(tmp_path, "ad_daily").among(data), output_dir=output_dir)
+
+
+def test_a_row_counts_from_the_day_on_which_its_ad_launches(spark, tables, output_dir):
+    data = tables(ad_daily=[ad_day("a", "2025-12-31", 1000, 1600, ad_created_time="2026-01-01")])
+    queue = Warehouse(spark, output_dir).table("unreported_winners")
+    for today, spends in (("2025-12-31", []), ("2026-01-01", [1000]), ("2026-01-02", [1000])):
+        settings = DEFAULTS.updated({"today": date.fromisoformat(today)})
+        winners = stream_winner_queue(spark, data, settings, output_dir)
+        assert values(winners, "spend") == values(queue.read(), "spend") == spends
+
+
 def test_the_queue_follows_each_batch(spark, tables, tmp_path, output_dir):
     landing = Landing(tmp_path, "ad_daily")
     queue = Warehouse(spark, output_dir).table("unreported_winners")
@@ -106,16 +135,6 @@ def test_an_earlier_page_wins_even_if_it_lands_later(spark, tables, tmp_path, ou
         assert values(records, "page_id", "amount_spent") == [(kept, kept)]
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, output_dir):
-    landing = Landing(tmp_path, "ad_daily")
-    for spend in (1, 4, 3, 2):
-        folder = landing.deliver(ad_day("a", "2025-03-01", spend))
-    totals = stream_campaign_daily_kpis(spark, {"ad_daily": folder}, output_dir, batches=2)
-    assert values(totals, "spend") == [4]
-    assert len(Warehouse(spark, output_dir).table("live_campaign_totals").labels()) == 2
-    assert not Path(output_dir, "replayed").exists()
-
-
 def test_delivered_alerts_leave_the_queue(spark, tables, output_dir):
     data = tables(
         unreported_winners=[winner(name, "Level 1 Winner") for name in "abc"],
@@ -123,7 +142,7 @@ def test_delivered_alerts_leave_the_queue(spark, tables, output_dir):
     )
     stream_alert_acknowledgements(spark, data, output_dir)
     warehouse = Warehouse(spark, output_dir)
-    assert sorted(values(warehouse.table("unreported_winners").read(), "ad_name")) == ["b", "c"]
+    assert sorted(values(read_queue(warehouse, data), "ad_name")) == ["b", "c"]
     assert values(warehouse.table("reported_winners").read(), "ad_name") == ["a"]
 
 
@@ -141,4 +160,4 @@ def test_a_running_monitor_withdraws_a_request_when_rows_arrive(spark, tmp_path,
     finally:
         query.stop()
     assert monitor.requests.read().isEmpty()
-    assert values(monitor.status.read().orderBy("date"), "status") == ["on_time", "late"]
+    assert values(monitor.read().orderBy("date"), "status") == ["on_time", "late"]

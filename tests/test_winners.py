@@ -140,7 +140,7 @@ def test_late_rows_move_raise_lower_and_revoke_levels(spark, tables, output_dir)
         refresh()
     assert dict(values(refresh(), "ad_name", "change")) == {name: name for name in stored_and_late}
     assert refresh().isEmpty()
-    levels = Warehouse(spark, output_dir).keyed("winner_levels", ["ad_name"]).read()
+    levels = Warehouse(spark, output_dir).read("winner_levels")
     assert_same_rows(levels.collect(), jobs.highest_winner_level(spark, data).collect())
 
 
