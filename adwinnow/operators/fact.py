@@ -207,13 +207,14 @@ def fact_changes(stored: DataFrame, added: DataFrame) -> DataFrame:
     ``rows_corrected`` counts the rows that go stale, and ``stale_partitions`` says where they are.
     """
     old, new = stored.selectExpr("struct(*) AS old"), added.selectExpr("struct(*) AS new")
+    spend_after = "coalesce(old.spend + new.spend, old.spend, new.spend)"
     first_after = "least(old.first_created, new.first_created)"
     moved = f"old IS NOT NULL AND NOT {first_after} <=> old.first_created"
     return new.join(old, F.expr("new.ad_name <=> old.ad_name"), "left").selectExpr(
         "new.ad_name",
         "coalesce(old.row_count, 0) AS rows_before",
         "coalesce(old.row_count, 0) + new.row_count AS rows_after",
-        f"cast(coalesce(old.spend + new.spend, old.spend, new.spend) AS {MONEY_SUM}) AS spend_after",
+        f"cast({spend_after} AS {MONEY_SUM}) AS spend_after",
         "new.oldest_date AS oldest_added_date",
         "old.first_created AS first_created_before",
         f"{first_after} AS first_created_after",

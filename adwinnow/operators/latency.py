@@ -82,10 +82,11 @@ def _first_sightings(spells: DataFrame, rules: WinnerRules) -> DataFrame:
         "*", "stack(2, spell.since, 1, spell.until, -1) AS (moment, step)"
     ).where("moment IS NOT NULL")
     so_far = Window.partitionBy("ad_name").orderBy("moment")
-    held = [
-        F.when(F.sum(F.when(F.col("spell.level_num") == level, F.col("step"))).over(so_far) > 0, level)
+    open_spells = {
+        level: F.sum(F.when(F.col("spell.level_num") == level, F.col("step"))).over(so_far)
         for level in reversed(rules.levels)
-    ]
+    }
+    held = [F.when(count > 0, level) for level, count in open_spells.items()]
     sightings = ", ".join(
         f"struct({n}L AS level_num, min(moment) FILTER (WHERE held = {n}) AS detectable_at)"
         for n in rules.levels

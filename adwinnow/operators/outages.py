@@ -1,4 +1,4 @@
-"""Serve requests for account-days that the primary connector missed, from the fallback's records."""
+"""Serve requests for account-days that the primary connector missed from the fallback's records."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def serving_records(
     landed_pages: DataFrame,
     rules: ActionRules,
 ) -> DataFrame:
-    """Typed records for the requests, numbered in order, with their request's ``date`` and ``outcome``.
+    """Typed records, numbered in order, each with the ``date`` and ``outcome`` of its request.
 
     A request is served by the range fetch ``fetched`` if that has anything for it. Only the pages
     of the remaining requests are parsed.
@@ -53,7 +53,9 @@ def serving_records(
     return with_running_sums(both, [], ["outcome", "arrival"], {"ingest_seq": F.lit(1)})
 
 
-def request_outcomes(requests: DataFrame, recovered: DataFrame, raw_extract: DataFrame) -> DataFrame:
+def request_outcomes(
+    requests: DataFrame, recovered: DataFrame, raw_extract: DataFrame
+) -> DataFrame:
     """Each request's ``outcome``, and the totals of the rows recovered for it."""
     totals = {
         "loaded_rows": "count(*)",
@@ -62,9 +64,11 @@ def request_outcomes(requests: DataFrame, recovered: DataFrame, raw_extract: Dat
         "revenue": f"cast(sum(purchases_conversion_value) AS {MONEY_SUM})",
         "purchases": "sum(purchases)",
     }
+    served = recovered.groupBy(*SLICE, "outcome").agg(*aggregates(**totals))
+    loaded = _loaded_days(raw_extract).withColumn("before", F.lit("already_loaded"))
     return (
-        requests.join(recovered.groupBy(*SLICE, "outcome").agg(*aggregates(**totals)), SLICE, "left")
-        .join(_loaded_days(raw_extract).withColumn("before", F.lit("already_loaded")), SLICE, "left")
+        requests.join(served, SLICE, "left")
+        .join(loaded, SLICE, "left")
         .selectExpr(
             *SLICE,
             "coalesce(outcome, before, 'open') AS outcome",

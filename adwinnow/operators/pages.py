@@ -54,7 +54,7 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
         *INSIGHT_PAGES, "reason", F.posexplode_outer(data).alias("position", "record")
     )
     fields = records.selectExpr(*INSIGHT_PAGES, "reason", "bigint(position)", "record.*")
-    readers = {name: _action_list if name in _LISTS else json_text.restored for name in REPORT_FIELDS}
+    readers = dict.fromkeys(REPORT_FIELDS, json_text.restored) | dict.fromkeys(_LISTS, _action_list)
     return fields.withColumns({name: read(F.col(name)) for name, read in readers.items()})
 
 
@@ -73,10 +73,10 @@ def bad_pages(unpacked: DataFrame) -> DataFrame:
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
     """For each fetch, the pages that landed or were announced but never came in good order."""
-    body = F.col("body")
-    data = parse_whole_object(json_text.keep_number_texts(body), "data array<struct<ad_id: string>>")
-    cursor = parse_json(body, "paging struct<cursors: struct<after: variant>>")["paging"]["cursors"]
-    parsed = pages.select(*FETCH, "page_no", data["data"].alias("data"), cursor["after"].alias("after"))
+    body = json_text.keep_number_texts(F.col("body"))
+    data = parse_whole_object(body, "data array<struct<ad_id: string>>")["data"]
+    paging = parse_json(F.col("body"), "paging struct<cursors: struct<after: variant>>")["paging"]
+    parsed = pages.withColumns({"data": data, "after": paging["cursors"]["after"]})
     judged = materialize(
         parsed.withColumn("is_good", _is_list_of_objects(F.col("data"))).selectExpr(
             *(*FETCH, "page_no", "is_good"),

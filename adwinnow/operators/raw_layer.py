@@ -37,8 +37,10 @@ FALLBACK_NAMES = {
 }
 
 
-def as_extract(records: DataFrame, creatives: DataFrame, platform: Platform, *more: str) -> DataFrame:
-    """Typed records without repeats as the extract, with their ``ingest_seq`` and ``more`` columns."""
+def as_extract(
+    records: DataFrame, creatives: DataFrame, platform: Platform, *more: str
+) -> DataFrame:
+    """Typed records without repeats as the extract, with ``ingest_seq`` and ``more`` columns."""
     not_reported = {
         "country": F.lit(""),
         "currency": F.lit(""),

@@ -70,17 +70,19 @@ class WinnerStandings:
             after = F.coalesce(F.sum(name).over(later), F.lit(0)).cast(kind)
             return (F.col(f"final.{name}") - after).cast(kind)
 
-        running = {
-            total: F.when(F.isnotnull("day_name") & (so_far(f"{name}_values") > 0), so_far(name, kind))
-            for name, (kind, total) in _MEASURES.items()
-        }
+        def running_total(name: str, kind: str) -> Column:
+            has_values = F.isnotnull("day_name") & (so_far(f"{name}_values") > 0)
+            return F.when(has_values, so_far(name, kind))
+
+        running = {total: running_total(name, kind) for name, (kind, total) in _MEASURES.items()}
+        levels = self.rules.levels
+        anew = {f"level_{n}": f"min({MILESTONE}) FILTER (WHERE level_num = {n})" for n in levels}
         stands = f"{_day_number('old.achieved_date')} < coalesce(final.since, {2**31})"
         first_days = ", ".join(
-            f"""coalesce(get(filter(final.milestones, old -> old.level_num = {level} AND {stands}), 0),
-                         level_{level})"""
-            for level in self.rules.levels
+            f"""coalesce(get(filter(final.milestones, old -> old.level_num = {n} AND {stands}), 0),
+                         level_{n})"""
+            for n in levels
         )
-        anew = {f"level_{n}": f"min({MILESTONE}) FILTER (WHERE level_num = {n})" for n in self.rules.levels}
         return (
             with_level(days.withColumns(running), self.rules)
             .groupBy("ad_name")

@@ -109,9 +109,9 @@ def daily_run_end_to_end(
 
     Each finished stage is recorded in ``run_log`` with its row count, and a restart resumes at the
     first unfinished one. A blocked fallback load is noted there, and the run goes on with the
-    earlier loads. Later days append only the fallback rows that are new, and rewrite only the months
-    that have changed; other months keep the creative age of the day that wrote them. Returns the
-    pending alerts.
+    earlier loads. Later days append only the fallback rows that are new, and rewrite only the
+    months that have changed; other months keep the creative age of the day that wrote them.
+    Returns the pending alerts.
     """
     check_tables(spark, data_dir, "ad_daily", "raw_extract")
     daily_run = DailyRun(Warehouse(spark, output_dir), data_dir, settings)

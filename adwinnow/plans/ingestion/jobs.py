@@ -147,7 +147,8 @@ def load_insight_pages(
     stored = ingest_insight_pages(spark, data_dir, warehouse.path, landing_dir)
     days = (F.col("fetch_day"), F.coalesce("day", "fetch_day"))
     asked, dated = (day.between(request.first_day, request.last_day) for day in days)
-    typed = insights.normalize_insights(stored.where(F.col("account_id").isin(accounts)), settings.actions)
+    enabled = stored.where(F.col("account_id").isin(accounts))
+    typed = insights.normalize_insights(enabled, settings.actions)
     first = pages.first_records(typed.where(asked & dated))
     first = materialize(first.select("account_id", *pages.ARRIVAL, *insights.TYPED_COLUMNS))
     records = with_running_sums(first, [], pages.ARRIVAL, {"ingest_seq": F.lit(1)})

@@ -82,7 +82,8 @@ def forecast_campaign_revenue(
     """Each running campaign's forecast revenue for the ``recent_days`` days after ``origin``.
 
     Only rows dated up to the origin are learnt from. By default it lies one period back, so the
-    forecast can be compared with what happened; errors and weights go to ``revenue_forecast_errors``.
+    forecast can be compared with what happened. The errors and the fitted weights are stored in
+    ``revenue_forecast_errors``.
     """
     days = settings.recent_days
     origin = origin or settings.today - timedelta(days=days)

@@ -47,14 +47,15 @@ def recover_outages(
         "today": max(last_day, settings.today),
     }
     stream_sync_monitor(spark, data_dir, settings.updated(watched), warehouse.path, batches=1)
-    requests = warehouse.table(REQUESTS_TABLE).read().where(F.col("date").between(first_day, last_day))
+    requests = warehouse.read(REQUESTS_TABLE).where(F.col("date").between(first_day, last_day))
 
     raw_extract = warehouse.copy_of(data_dir, "raw_extract")
     recovered = warehouse.table("recovered_records")
 
     def load_last_recovery() -> None:
         if label := recovered.last_label():
-            rows, loaded_at = recovered.read_write(recovered.number_of(label)), utc_midnight(settings.today)
+            rows = recovered.read_write(recovered.number_of(label))
+            loaded_at = utc_midnight(settings.today)
             raw_extract.append(raw_layer.as_next_load(rows, raw_extract.read(), loaded_at), label)
 
     load_last_recovery()
@@ -91,7 +92,7 @@ def fallback_to_scorecard(
     build_ad_fact(spark, data_dir, settings, warehouse.path)
     scorecard = winner_scorecard(spark, data_dir, settings, warehouse.path)
 
-    counts = {f"{origin}_rows": f"count_if(origin = '{origin}')" for origin in ("primary", "fallback")}
+    counts = {f"{name}_rows": f"count_if(origin = '{name}')" for name in ("primary", "fallback")}
     launched = layer.where(is_launched(settings.today))
     origins = launched.groupBy(F.col("ad_name").alias("name")).agg(*aggregates(**counts))
     primary = highest_winner_level(spark, data_dir, settings)
@@ -100,7 +101,7 @@ def fallback_to_scorecard(
         .join(primary.selectExpr("ad_name", "level_num AS primary_level_num"), "ad_name", "left")
         .select(
             *("ad_name", *counts, "lifetime_spend", "lifetime_revenue"),
-            *("highest_level_num", "highest_level_achieved_date", "bonus_amount", "primary_level_num"),
-            *("creative_thumbnail_url_fixed", "creative_facebook_url_fixed"),
+            *("highest_level_num", "highest_level_achieved_date", "bonus_amount"),
+            *("primary_level_num", "creative_thumbnail_url_fixed", "creative_facebook_url_fixed"),
         )
     )

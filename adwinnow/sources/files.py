@@ -45,13 +45,14 @@ class Folder:
         self.rename(self._draft(name, content), name)
 
     def replace_text(self, name: str, text: str) -> None:
-        """Put a file in the place of an earlier one by renaming, which HDFS and POSIX do at once."""
+        """Put a file in the place of an earlier one by a rename, atomic on HDFS and POSIX."""
         draft, target = self._child(self._draft(name, text.encode())), self._child(name)
         if not (self._is_local and self._files.rename(draft, target)):
             options = self._hadoop("Options$Rename")
             overwrite = self._context._gateway.new_array(options, 1)
             overwrite[0] = options.OVERWRITE
-            files = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._files.getConf())
+            address, configuration = self._files.getUri(), self._files.getConf()
+            files = self._hadoop("FileContext").getFileContext(address, configuration)
             files.rename(draft, target, overwrite)
 
     def rename(self, name: str, new_name: str) -> None:

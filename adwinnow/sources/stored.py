@@ -101,7 +101,7 @@ class StoredTable:
         return self._publish(rows if is_clustered else self.clustered(rows), label, set(replacing))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows to as many tasks as its size needs, and so to as many files."""
+        """Bring each partition's rows to as many tasks, and so files, as its size needs."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def superseded_folders(self) -> list[str]:
@@ -149,7 +149,8 @@ class StoredTable:
         path = f"{self.path}/{name}"
         if self.partition_by:
             rows.write.options(**self._write_options).parquet(path, partitionBy=self.partition_by)
-            return [f"{name}/{part}" for part in self._folder.names(f"{name}/{self.partition_by}=*")]
+            parts = self._folder.names(f"{name}/{self.partition_by}=*")
+            return [f"{name}/{part}" for part in parts]
         counted = rows.observe(written := Observation(), F.count("*").alias("rows"))
         counted.write.options(**self._write_options).parquet(path)
         return [name] if written.get["rows"] else []

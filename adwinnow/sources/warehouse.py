@@ -39,7 +39,9 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def publish_by_month(self, name: str, rows: DataFrame, ignoring: Collection[str] = ()) -> DataFrame:
+    def publish_by_month(
+        self, name: str, rows: DataFrame, ignoring: Collection[str] = ()
+    ) -> DataFrame:
         """``publish`` daily rows, divided by the month of their ``date``.
 
         Of a stored table only the months are written again whose rows, told by their number and
@@ -62,8 +64,9 @@ class Warehouse:
 
     def current(self, data_dir: DataDir, name: str, missing_ok: bool = False) -> DataFrame:
         """An input table as jobs have left it: its working copy if there is one."""
-        table = self.table(name)
-        return table.read() if table.exists() else read_table(self.spark, data_dir, name, missing_ok)
+        if (table := self.table(name)).exists():
+            return table.read()
+        return read_table(self.spark, data_dir, name, missing_ok)
 
 
 def with_month(rows: DataFrame) -> DataFrame:

@@ -89,4 +89,5 @@ class WinnerQueueStream(TableStream):
 
     def _queue_rows(self, winners: DataFrame, identities: DataFrame) -> DataFrame:
         unreported = not_yet_reported(winners, self.read_history(), self.settings.winners)
-        return describe_winners(unreported, identities, self.thumbnails, self.settings).select(*QUEUE)
+        described = describe_winners(unreported, identities, self.thumbnails, self.settings)
+        return described.select(*QUEUE)

@@ -131,7 +131,7 @@ def test_a_family_counts_each_descendant_once(spark, briefs):
 
 
 def test_names_are_chained_by_ids_and_thumbnails(spark, tables):
-    links = [("b", "1", None), ("c", "1", "t"), ("a", "2", "\xa0t "), ("d", "t", " "), ("e", "", "")]
+    links = zip("bcade", ["1", "1", "2", "t", ""], [None, "t", "\xa0t ", " ", ""])
     rows = [ad_day(name, DAY, 1, ad_id=ad, creative_thumbnail_url=url) for name, ad, url in links]
     assert_rows(
         lineage.creative_identity_groups(spark, tables(ad_daily=rows)),

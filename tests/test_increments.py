@@ -81,7 +81,8 @@ def test_standings_equal_the_rule_after_batches_in_any_order(spark, tables, outp
         so_far += rows
         standings.add(read_fact(spark, tables(ad_daily=rows), DEFAULTS), f"batch/{turn}")
     fact = read_fact(spark, tables(ad_daily=so_far), DEFAULTS)
-    assert_same_rows(standings.winners().collect(), highest_levels(fact, DEFAULTS.winners).collect())
+    expected = highest_levels(fact, DEFAULTS.winners)
+    assert_same_rows(standings.winners().collect(), expected.collect())
 
 
 def test_a_batch_of_one_name_reads_and_writes_little_of_a_long_history(spark, tables, output_dir):

@@ -159,7 +159,8 @@ def test_each_fallback_metric_finds_its_fact_column(spark, tables):
     }
     newest = {source: text for source, (text, _, _) in metrics.items()}
     data = tables(raw_extract=[{"amount_spent": "99"}, newest])
-    sources = {"ad_daily": conform_raw_extract(spark, data), "raw_extract": f"{data}/raw_extract.parquet"}
+    conformed = conform_raw_extract(spark, data)
+    sources = {"ad_daily": conformed, "raw_extract": f"{data}/raw_extract.parquet"}
     _, columns, expected = zip(*metrics.values())
     assert_rows(jobs.build_ad_fact(spark, sources), " ".join(columns), expected)
 

@@ -81,7 +81,8 @@ def test_an_upsert_replaces_and_removes_keys_and_leaves_other_cells_alone(spark,
     with session_options(spark, {BUCKETS_SETTING: "1000"}):
         for batch in [*batches, batches[0]]:
             state.upsert(pairs(spark, batch), ["k"], label=batch, keep="v > 0")
-    assert sorted(values(state.table.read_numbered(), "k", "v", "write")) == [("a", 2, 2), ("c", 1, 1)]
+    stored = values(state.table.read_numbered(), "k", "v", "write")
+    assert sorted(stored) == [("a", 2, 2), ("c", 1, 1)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

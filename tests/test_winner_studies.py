@@ -40,7 +40,8 @@ def test_running_totals_start_with_the_null_date_and_carry_over_nulls(spark, car
 
 
 def test_the_lifetime_return_divides_peaks_of_different_days(spark, career):
-    assert_rows(jobs.lifetime_totals(spark, career), "*", ("a", 25000, 40000, 10, 1.6, 25000, 30000))
+    totals = jobs.lifetime_totals(spark, career)
+    assert_rows(totals, "*", ("a", 25000, 40000, 10, 1.6, 25000, 30000))
 
 
 def test_a_level_can_lapse_and_come_back(spark, career):
