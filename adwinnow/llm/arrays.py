@@ -61,7 +61,7 @@ def slices(sizes: np.ndarray, limit: int) -> list[slice]:
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches that are sorted by a key so that none splits a group; add the groups' offsets."""
+    """Recut batches that are sorted by a key so that none splits a group; add the group offsets."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pa.concat_batches([rest, batch])

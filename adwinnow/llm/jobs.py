@@ -69,7 +69,7 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of the documents lies in the sequences, with a checksum of its ids."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
@@ -82,7 +82,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 400 bytes that occur twice are removed."""
-    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    size = F.col("n_bytes") - F.length("remaining")
     return remove_repeats(read_corpus_table(spark, data_dir), min_bytes=400).select(
         "doc_id",
         "n_bytes",
@@ -108,7 +108,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score, learned from the documents labelled good and the raw corpus."""
+    """Each document's quality score, learned from those labelled good and from the raw corpus."""
     docs = read_corpus_table(spark, data_dir)
     score = fit_quality_classifier(docs, trusted_ids(spark, data_dir)).score()
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))

@@ -80,7 +80,8 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = arrays.map_texts(
         partial(_sketch, width=similarity.words), whole_text(), "n_shingles long, registers binary"
     )
-    rows = materialize(docs.select(document_key(), sketch.alias("sketch")).select("key", "sketch.*"))
+    sketched = docs.select(document_key(), sketch.alias("sketch"))
+    rows = materialize(sketched.select("key", "sketch.*"))
     nodes = distinct_texts(rows.where("n_shingles > 0"))
 
     components = _components(docs, nodes, similarity)
@@ -194,7 +195,8 @@ def _screen(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
     """
     threshold, width = similarity.percent / 100, similarity.band_width
     for batch, offsets in arrays.whole_groups(batches, "tile"):
-        size, component, band = (batch[name].to_numpy() for name in ("n_shingles", "component", "band"))
+        columns = batch.select(["n_shingles", "component", "band"]).columns
+        size, component, band = map(np.asarray, columns)
         registers = arrays.flat_bytes(batch["registers"])[0].reshape(len(batch), -1)
         bands = _band_hashes(registers, width)
         is_suspect = np.zeros(len(batch), bool)
@@ -206,7 +208,9 @@ def _screen(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
             is_first = (bands[one] == bands[other]).argmax(axis=1) >= band[one]
             one, other = one[is_first], other[is_first]
 
-            joint = setsketch.JointLikelihood(registers[one], registers[other], size[one], size[other])
+            joint = setsketch.JointLikelihood(
+                registers[one], registers[other], size[one], size[other]
+            )
             odds = joint.log_at(np.minimum(joint.estimate(), threshold)) - joint.log_at(threshold)
             may_link = odds <= similarity.max_log_odds
             is_suspect[one[may_link]] = is_suspect[other[may_link]] = True
@@ -243,6 +247,8 @@ def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 def _first_reached(is_linked: np.ndarray) -> np.ndarray:
     reached = np.arange(len(is_linked))
-    while not np.array_equal(reached, step := np.where(is_linked, reached, len(reached)).min(axis=1)):
+    while True:
+        step = np.where(is_linked, reached, len(reached)).min(axis=1)
+        if np.array_equal(step, reached):
+            return reached
         reached = step[step]
-    return reached

@@ -39,7 +39,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     names are replaced. Pieces of equal length are dealt by a hash of their rows, so reruns agree,
     and each occurrence of a repeated row gets a slot. Any other length raises ``ValueError``.
     """
-    rows = materialize(pieces.select(F.struct("*").alias("row"), "length", row_hash().alias("draw")))
+    whole = F.struct("*").alias("row")
+    rows = materialize(pieces.select(whole, "length", row_hash().alias("draw")))
     length = F.col("length")
     counts = dict(rows.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in counts:

@@ -87,10 +87,11 @@ def redacted(text: Column, spans: Column) -> Column:
         so_far = F.when(span["start"] < done["end"], done["text"]).otherwise(masked)
         return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
+    def with_rest(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(
-        by_start, nothing, mask, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
+    return F.aggregate(by_start, nothing, mask, with_rest)
 
 
 def discover_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:

@@ -1,9 +1,9 @@
 """A quality classifier that needs no examples of bad text.
 
-It learns from trusted documents and from the raw corpus, which mixes good and bad ones in an unknown
-proportion. A first model only ranks; counting where all documents fall in its ranking estimates that
-proportion; and with it the final model minimises the positive-unlabelled risk. A score depends on
-nothing but the whole text.
+It learns from trusted documents and from the raw corpus, which mixes good and bad ones in an
+unknown proportion. A first model only ranks; counting where all documents fall in its ranking
+estimates that proportion; and with it the final model minimises the positive-unlabelled risk. A
+score depends on nothing but the whole text.
 """
 
 from __future__ import annotations

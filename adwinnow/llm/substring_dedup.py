@@ -164,7 +164,8 @@ def _cut_segments(
                 run = wanted[part]
                 columns = _excerpts(pieces, runs.text[run], runs.start[run], sizes[part])
                 del columns["end"]
-                yield pa.record_batch(columns | {"anchor": runs.anchor[run], "groups": groups.take(run)})
+                columns |= {"anchor": runs.anchor[run], "groups": groups.take(run)}
+                yield pa.record_batch(columns)
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -213,4 +214,5 @@ def _spans(pieces: pa.RecordBatch, row: np.ndarray, start: np.ndarray, size: np.
 def _excerpts(pieces: pa.RecordBatch, row: np.ndarray, start: np.ndarray, size: np.ndarray) -> dict:
     data, offsets = arrays.flat_bytes(pieces["data"])
     content = data[arrays.ranges(offsets[row] + start, size)]
-    return _spans(pieces, row, start, size) | {"data": arrays.as_binary(content, arrays.offsets_of(size))}
+    excerpts = arrays.as_binary(content, arrays.offsets_of(size))
+    return _spans(pieces, row, start, size) | {"data": excerpts}

@@ -1,8 +1,8 @@
 """Suffix arrays by two-stage sorting.
 
-After Itoh and Tanaka, "An Efficient Method for in Memory Construction of Suffix Arrays" (1999), with
-the suffix types of Ko and Aluru (2003). Only the suffixes that are smaller than their successors
-are compared with each other. Scanning the buckets from the left then puts the others in place.
+After Itoh and Tanaka, "An Efficient Method for in Memory Construction of Suffix Arrays" (1999),
+with the suffix types of Ko and Aluru (2003). Only the suffixes that are smaller than their
+successors are compared with each other. Scanning the buckets from the left places the others.
 """
 
 from __future__ import annotations

@@ -13,7 +13,6 @@ from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_BYTES = 72
 
 
 def whole_text() -> Column:

@@ -1,9 +1,9 @@
 """A byte-level BPE tokenizer compiled into two deterministic transducers that only count.
 
-``Splitter`` cuts characters into words, as the tokenizer's split pattern does. ``MergeCounter`` reads
-the bytes of a word, and each of its transitions carries the number of tokens that become final
-with it. Neither walks a text from end to end: they work out what each chunk does to a state, and
-compose these state maps in a parallel prefix scan.
+``Splitter`` cuts characters into words, as the tokenizer's split pattern does. ``MergeCounter``
+reads the bytes of a word, and each of its transitions carries the number of tokens that become
+final with it. Neither walks a text from end to end: they work out what each chunk does to a state,
+and compose these state maps in a parallel prefix scan.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ CHUNK_BYTES = 32
 MAX_STATES = 750_000
 
 _Kind = IntEnum("_Kind", "LETTER NUMBER MARK BLANK SPACE QUOTE STMD RV E L EDGE", start=0)
-_State = IntEnum("_State", "START LETTERS NUMBERS MARKS BLANK SPACE QUOTE QUOTE_RV QUOTE_L", start=0)
+_State = IntEnum(
+    "_State", "START LETTERS NUMBERS MARKS BLANK SPACE QUOTE QUOTE_RV QUOTE_L", start=0
+)
 # The characters of the contractions 's 't 'm 'd 're 've and 'll, which are words of their own.
 _OWN_KINDS = {" ": "SPACE", "'": "QUOTE", "stmd": "STMD", "rv": "RV", "e": "E", "l": "L"}
 _EDGE_CODE = ord(EDGE_BYTE.decode(errors="surrogateescape"))
@@ -115,18 +117,22 @@ class Splitter:
         return states
 
     def _kinds_of(self, codes: np.ndarray) -> np.ndarray:
-        """New characters are classed by the tokenizer library, whose Unicode version decides."""
         kinds = self._kinds.take(codes)
         new = np.flatnonzero(kinds == _UNKNOWN)
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        samples = {"a": _Kind.LETTER, "1": _Kind.NUMBER, "!": _Kind.MARK}
         for code in np.unique(codes[new]):
-            joined = (kind for sample, kind in samples.items() if len(split(sample + chr(code))) == 1)
-            self._kinds[code] = next(joined, _Kind.BLANK)
+            self._kinds[code] = _kind_of(chr(code))
         kinds[new] = self._kinds[codes[new]]
         return kinds
 
 
+def _kind_of(character: str) -> _Kind:
+    """Characters are classed by the tokenizer library, whose Unicode version decides."""
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    samples = {"a": _Kind.LETTER, "1": _Kind.NUMBER, "!": _Kind.MARK}
+    joined = (kind for sample, kind in samples.items() if len(split(sample + character)) == 1)
+    return next(joined, _Kind.BLANK)
+
+
 def _then(first: tuple[int, ...], second: tuple[int, ...]) -> tuple[int, ...]:
     return tuple(second[state] for state in first)
 
@@ -187,7 +193,7 @@ class MergeCounter:
         self, data: np.ndarray, starts: np.ndarray, bytes_left: np.ndarray, states: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Take all chunks through the machine side by side: their last states and their counts."""
-        states, emitted, rows = states.copy(), np.zeros(len(states), np.int64), np.arange(len(states))
+        states, emitted, rows = states.copy(), np.zeros_like(states), np.arange(len(states))
 
         def advance(rows: np.ndarray, symbols: np.ndarray | int) -> None:
             outcomes = self._outcomes(states[rows] << _SYMBOL_BITS | symbols)

@@ -18,6 +18,7 @@ from adwinnow.llm.warc import BLANK_LINE
 from adwinnow.sources.workspace import ship_library
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_SHA256 = re.compile(rb"sha256:([0-9a-f]{64})")
 _RECORDS_PER_BATCH = 256
 _RECORD = pa.schema({"head": pa.binary(), "payload": pa.binary(), "digest": pa.string()})
 
@@ -32,7 +33,7 @@ def write_warc_files(records: DataFrame, path: str, records_per_file: int = 10_0
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzipped WARC files. A task holds one file, as stored, at a time.
 
-    A revisit record's digest is null unless it states a SHA-256 in hex. A damaged file fails the job.
+    A revisit's digest is null unless it states a SHA-256 in hex. A damaged file fails the job.
     """
     ship_library(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -58,7 +59,7 @@ def _parse(stream: BinaryIO, path: str) -> Iterator[tuple[bytes, bytes | None, s
             raise ValueError(f"{path} has a damaged record before byte {stream.tell()}")
 
         if fields.get(b"warc-type") == b"revisit":
-            stated = re.fullmatch(rb"sha256:([0-9a-f]{64})", fields.get(b"warc-payload-digest", b""))
+            stated = _SHA256.fullmatch(fields.get(b"warc-payload-digest", b""))
             yield header + block, None, stated and stated[1].decode()
         else:
             if fields.get(b"content-type", b"").startswith(b"application/http"):

@@ -34,12 +34,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the documents in training order: twice, once or not at all, as their source's weight asks."""
+    """List the documents in training order: twice, once or not at all, as the weights ask."""
     return mix_documents(docs, jobs.training_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every row its place in a sequence. A document taken twice is packed twice."""
+    """Give each piece of every row its place in a sequence. A row taken twice is packed twice."""
     return jobs.sequence_layout(docs)
 
 

@@ -15,7 +15,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 
 
 def write_corpus(spark, folder, rows, labels=()):
-    with_clashing_columns(frame(spark, rows, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -15,7 +15,14 @@ ROWS = [
     (701, "never asked for", "unscheduled"),
     (702, "", "wordless"),
 ]
-SCHEDULES = {"hot": [9, 1], "Zebra": [0, 0, 1], "äpfel": [3], None: [0.1], "odd": [1], "wordless": [1]}
+SCHEDULES = {
+    "hot": [9, 1],
+    "Zebra": [0, 0, 1],
+    "äpfel": [3],
+    None: [0.1],
+    "odd": [1],
+    "wordless": [1],
+}
 MIX = Mix(SCHEDULES, budget=1.5, max_epochs=2)
 
 
@@ -32,7 +39,8 @@ def test_schedules_are_dealt_by_code_point_with_null_last(spark):
 
 def test_sources_come_within_half_a_document_of_their_targets(spark):
     plan = plan_mix(with_clashing_columns(frame(spark, ROWS, SCHEMA)), MIX).collect()
-    assert bag(row[:3] for row in plan) == bag((n, source, len(words_in(t))) for n, t, source in ROWS)
+    sizes = [(doc_id, source, len(words_in(text))) for doc_id, text, source in ROWS]
+    assert bag(row[:3] for row in plan) == bag(sizes)
     targets = {row.source: row.target for row in plan}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in plan))
     assert targets["unscheduled"] == targets["wordless"] == 0

@@ -48,10 +48,12 @@ def masked(spark, texts, **options):
 
 def test_seeds_are_those_of_the_plain_rules(spark):
     draw = random.Random(1)
-    fragments = [*"a_.@+- (é\U0001f600", "1", "25", "256", "1.2.3.4", "b@c.d", "4111 1111 1111 1111"]
+    fragments = [*"a_.@+- (é\U0001f600", "1", "25", "256"]
+    fragments += ["1.2.3.4", "b@c.d", "4111 1111 1111 1111"]
     texts = [
         *("".join(draw.choices([*fragments, "+49 30 5550"], k=25)) for _ in range(600)),
-        *("a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0000000000001.2.3.4", "1" * 30 + ".1.1.1"),
+        *("a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4"),
+        *("0000000000001.2.3.4", "1" * 30 + ".1.1.1"),
         *("1 4111111111111111", "4111111111111112", "+1 234 5678", "+1 234 56789"),
     ]
     rows = [*enumerate(texts), *[(None, "x@y.example")] * 2, (1, "8.8.8.8"), *ODD_ROWS]
@@ -64,7 +66,8 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
     size = 300_000
     runs = ["a" * size, "7" * size, "1 " * (size // 2), "+1" * (size // 2), "a." * (size // 2)]
     texts = [*(f"{run}, a@b.example" for run in runs), "a@b" + ".c" * size, "a@b.c " * 20_000]
-    found = {row.doc_id: seeds(row) for row in find_personal_data(frame(spark, [*enumerate(texts)])).collect()}
+    rows = find_personal_data(frame(spark, [*enumerate(texts)])).collect()
+    found = {row.doc_id: seeds(row) for row in rows}
     assert [found[number] for number in range(5)] == [[("email", size + 2, size + 13)]] * 5
     assert found[5] == [("email", 0, 3 + 2 * size)]
     assert found[6] == [("email", 6 * number, 6 * number + 5) for number in range(20_000)]

@@ -16,7 +16,8 @@ def fit(spark, rows, trusted=TRUSTED, **options):
 
 
 def scores(spark, classifier, texts):
-    return [row[0] for row in frame(spark, list(enumerate(texts))).select(classifier.score()).collect()]
+    docs = frame(spark, list(enumerate(texts)))
+    return [score for (score,) in docs.select(classifier.score()).collect()]
 
 
 @pytest.fixture(scope="module")

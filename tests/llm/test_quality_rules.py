@@ -44,7 +44,8 @@ def test_statistics_and_base_rules_match_brute_force(spark):
     half = distinct_words(15, "r")
     texts = [
         *("".join(draw.choices("ab#é  \n\r", k=draw.randint(0, 400))) for _ in range(100)),
-        *("a a a", "a a a a", "ab c d a bc d", "x\n \n \nx\nx\r\nx", prose(100_000, 1), "go " * 10**5),
+        *("a a a", "a a a a", "ab c d a bc d", "x\n \n \nx\nx\r\nx"),
+        *(prose(100_000, 1), "go " * 10**5),
         *(distinct_words(count) for count in (49, 50)),
         *(f"{half} {distinct_words(count)} {half}" for count in (29, 30)),
     ]

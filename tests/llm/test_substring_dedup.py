@@ -72,7 +72,9 @@ def test_windows_shorter_than_an_anchor_are_refused(spark):
         remove_repeats(frame(spark, []), 7)
 
 
-@given(st.lists(st.tuples(st.sampled_from(b"\0ab\xff"), st.booleans()), min_size=1), st.integers(1, 70))
+@given(
+    st.lists(st.tuples(st.sampled_from(b"\0ab\xff"), st.booleans()), min_size=1), st.integers(1, 70)
+)
 def test_suffix_order_and_common_prefixes(marked, depth):
     text, is_wanted = bytes(byte for byte, _ in marked), np.array([mark for _, mark in marked])
     data = np.frombuffer(text, np.uint8)

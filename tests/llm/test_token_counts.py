@@ -62,7 +62,8 @@ def test_forgetting_compiled_states_changes_no_count():
 
 
 def test_every_row_is_counted_whole(spark):
-    rows = [(1, prose(200_000, 1)), (2, "a<|endoftext|> <|endoftext|>"), (3, "x" * 10**5), *ODD_ROWS]
+    texts = [prose(200_000, 1), "a<|endoftext|> <|endoftext|>", "x" * 10**5]
+    rows = [*enumerate(texts), *ODD_ROWS]
     counts = count_tokens(with_clashing_columns(frame(spark, rows)), PATH)
     expected = [(n, len((text or "").encode()), library_count(text)) for n, text in rows]
     assert bag(counts.collect()) == bag(expected)

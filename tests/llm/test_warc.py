@@ -58,10 +58,8 @@ def test_a_revisit_names_the_record_it_refers_to(spark):
 
 
 def test_foreign_records_keep_their_exact_headers(spark, tmp_path):
-    originals = [
-        b"WARC/1.0\r\nwarc-type:  resource\r\nX-Note: %d\r\ncontent-length: 3\r\n\r\n\xff\0\xfe\r\n\r\n" % n
-        for n in range(3)
-    ]
+    head = b"WARC/1.0\r\nwarc-type:  resource\r\nX-Note: %d\r\ncontent-length: 3\r\n\r\n"
+    originals = [head % number + b"\xff\0\xfe\r\n\r\n" for number in range(3)]
     (tmp_path / "in.warc.gz").write_bytes(b"".join(map(gzip.compress, originals)))
     warc.write_archive(read_warc_files(spark, f"{tmp_path}/in.warc.gz"), f"{tmp_path}/archive")
     restored = warc.read_archive(spark, f"{tmp_path}/archive").select(warc.record_bytes())
