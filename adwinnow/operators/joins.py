@@ -16,6 +16,8 @@ ROWS_PER_SLICE = 10_000
 MAX_SLICES = 65_536
 MAX_HOT_KEYS = 1_000
 
+FILTER_WORDS = 2**20
+
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct non-null keys, ready to be the right side of a semi or anti join.
@@ -39,12 +41,29 @@ def broadcast_within_bound(rows: DataFrame, size_in_bytes: int) -> DataFrame:
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key is not wanted, if that needs no shuffle; otherwise keep them all.
+    """Drop all or most of the rows whose key is not wanted, without shuffling any.
 
     This saves work ahead of an aggregation whose result is joined with ``wanted`` anyway.
     """
     keys = wanted.select(key)
-    return rows.join(keys, key, "left_semi") if _will_be_broadcast(keys) else rows
+    if _will_be_broadcast(keys):
+        return rows.join(keys, key, "left_semi")
+    return sift(rows, keys, key)[0]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be wanted, and those whose key surely is not. Null is a key too.
+
+    A broadcast Bloom filter decides, in which a key sets four bits of one 64-bit word. It has at
+    most ``FILTER_WORDS`` words for any number of keys. Ten million keys let about one other row in
+    twenty through, and beyond that it sifts out less and less.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"(1L << int(xxhash64({key}) >>> {n}))" for n in (40, 46, 52, 58)))
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    are_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, are_set, "left_semi"), rows.join(words, are_set, "left_anti")
 
 
 def join_lookup(

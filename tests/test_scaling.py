@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adwinnow.operators import joins
-from adwinnow.operators.joins import join_lookup, key_set, narrow_to
+from adwinnow.operators.joins import join_lookup, key_set, narrow_to, sift
 from adwinnow.operators.ordering import with_running_sums
 from adwinnow.plans.catalog import jobs
 from tests.support import assert_same_rows, large_scale_plans, session_options, values
@@ -103,10 +103,20 @@ def test_keys_are_broadcast_only_within_their_bound(spark, plan_of, monkeypatch)
         assert "Broadcast" in plan_of(rows.join(key_set(rows, ["id"]), "id", "left_anti"))
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
         assert "Broadcast" not in plan_of(rows.join(key_set(rows, ["id"]), "id", "left_anti"))
-        assert narrow_to(rows, spark.range(3), "id") is rows
+        assert narrow_to(rows, spark.range(3), "id").count() == 3
     assert narrow_to(rows, spark.range(3), "id").count() == 3
 
 
+@pytest.mark.parametrize(("words", "most_let_through"), [(1, 10_000), (100, 1_700), (10**6, 1_000)])
+def test_a_filter_of_any_size_loses_no_row(spark, monkeypatch, words, most_let_through):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS id")
+    wanted = rows.where("coalesce(id, 0) % 10 = 0").selectExpr("int(id)")
+    maybe, others = (values(part, "id") for part in sift(rows, wanted, "id"))
+    assert set(values(wanted, "id")) <= set(maybe) and len(maybe) <= most_let_through
+    assert len(maybe + others) == len({*maybe, *others}) == 10_000
+
+
 @pytest.mark.usefixtures("sixteen_tasks")
 def test_one_ranking_full_of_ties_is_shared_among_tasks(spark):
     random = Random(0)
