@@ -6,15 +6,19 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from adwinnow.plans.catalog import jobs
 from adwinnow.session import start_session
 from adwinnow.settings import DEFAULTS, Settings
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _RESULT_FORMATS = ("parquet", "orc", "json", "csv")
 
 # How an option is read, by the annotation of the job's parameter.
@@ -22,16 +26,17 @@ _OPTION_TYPES = {
     "str": {"type": str},
     "int": {"type": int},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MMZ"},
     "Sequence[str]": {"type": str, "nargs": "+"},
     "Sequence[int]": {"type": int, "nargs": "+"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs, program: str = "adwinnow") -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="adwinnow", description="Ad-performance jobs on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -54,8 +59,12 @@ def load_settings(path: Path | None, today: date | None) -> Settings:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    run_one_of(jobs(), "adwinnow", arguments)
+
+
+def run_one_of(offered: Jobs, program: str, arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    parser = build_parser()
+    parser = build_parser(offered, program)
     options = vars(parser.parse_args(arguments))
     job, result, result_format = (options.pop(name) for name in ("job", "result", "format"))
     if "settings" in options:
@@ -63,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options["settings"] = load_settings(options["settings"], options.pop("today"))
         except (OSError, TypeError, ValueError) as problem:
             parser.exit(2, f"{parser.prog}: error: --settings: {problem}\n")
-    rows = jobs()[job](start_session(), **options)
+    rows = offered[job](start_session(), **options)
     if result:
         rows.write.format(result_format).option("header", True).save(result)
     else:

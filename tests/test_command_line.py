@@ -10,13 +10,13 @@ from tests.tables import ad_day
 
 
 def test_every_job_is_a_command():
-    listing = cli.build_parser().format_help()
+    listing = cli.build_parser(jobs()).format_help()
     assert all(name in listing for name in jobs())
 
 
 def test_job_parameters_become_options():
     arguments = "fallback_extract_load tables --accounts 007 8 --first-day 2025-03-01".split()
-    options = cli.build_parser().parse_args(arguments)
+    options = cli.build_parser(jobs()).parse_args(arguments)
     assert (options.accounts, options.first_day) == (["007", "8"], date(2025, 3, 1))
 
 
