@@ -176,3 +176,17 @@ def packed_sequences(
 ) -> DataFrame:
     """All documents packed into as few sequences of ``SEQUENCE_TOKENS`` as best fit finds."""
     return sequence_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
+
+
+JOBS = (
+    near_duplicates,
+    repeated_passages,
+    source_mix,
+    token_counts,
+    quality_scores,
+    exact_duplicates,
+    quality_verdicts,
+    personal_data_spans,
+    archived_pages,
+    packed_sequences,
+)

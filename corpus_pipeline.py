@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adwinnow.cli import run_one_of
 from adwinnow.llm import jobs
 from adwinnow.llm.exact_dedup import drop_copies
 from adwinnow.llm.mixing import mix_documents
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_one_of({"run": run}, "corpus_pipeline")

@@ -1,3 +1,4 @@
+import runpy
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -57,6 +58,13 @@ def test_reports_summarise_the_operators_outputs(spark, tmp_path):
     assert keyed(jobs.token_counts(spark, folder), "doc_id")[3][1:] == (2050, 1025, True)
 
 
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, [(1, "A", "s"), (2, "a", "s")])
+    monkeypatch.setattr("sys.argv", ["", "exact_duplicates", folder, "--result", f"{folder}/out"])
+    runpy.run_module("adwinnow.llm")
+    assert values(spark.read.parquet(f"{folder}/out"), "keep_id") == [2, 2]
+
+
 def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows = [
         *((number, prose(100 + number % 100, number), "abc"[number % 3]) for number in range(900)),
