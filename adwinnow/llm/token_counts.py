@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from adwinnow.llm import arrays
 from adwinnow.llm.texts import whole_text
-from adwinnow.llm.tokenizer_files import broadcast_tokenizer
+from adwinnow.llm.tokenizer_files import BYTE_SPELLING, broadcast_tokenizer
 from adwinnow.llm.transducers import EDGE_BYTE, MergeCounter, Splitter
 
-# The bytes that a byte-level vocabulary spells as themselves; it numbers the others from 256 on.
-_PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
-
 
 def count_tokens(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row, repeated ones included.
@@ -44,9 +41,9 @@ class TokenCounter:
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        others = [byte for byte in range(256) if byte not in _PRINTABLE]
-        unspell = dict(enumerate(others, start=256))
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        unspell = {code: byte for byte, code in enumerate(BYTE_SPELLING)}
+        merges = spec["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
         self._merges = MergeCounter(
             tuple(part.translate(unspell).encode("latin-1") for part in pair) for pair in pairs
         )

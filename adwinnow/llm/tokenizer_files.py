@@ -8,6 +8,11 @@ from pathlib import Path
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+# The bytes that a byte-level vocabulary spells as themselves; it numbers the others from 256 on.
+_PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_SPELLING = [byte if byte in _PRINTABLE else 256 + _OTHERS.index(byte) for byte in range(256)]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
@@ -15,5 +20,5 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | Path) -> Broadcast[str]:
-    """The JSON of a ``tokenizers`` file. Its size is that of the vocabulary, whatever the corpus."""
+    """The JSON of a ``tokenizers`` file, whose size does not depend on the corpus."""
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from functools import lru_cache
 from pathlib import Path
 from string import whitespace
@@ -14,13 +16,15 @@ from tokenizers import Tokenizer
 
 from adwinnow.llm import arrays
 from adwinnow.llm.texts import whole_text
-from adwinnow.llm.tokenizer_files import broadcast_tokenizer
+from adwinnow.llm.tokenizer_files import BYTE_SPELLING, broadcast_tokenizer
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 600_000
 
-_WORDS_PER_CALL = 2_000
 _LONGEST_REMEMBERED = 32
+_MARKS = ".,;:!?"
+# Latin-1 letters, and the punctuation after them.
+_PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_MARKS}]*)")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | Path, max_length: int, end_id: int) -> DataFrame:
@@ -54,49 +58,68 @@ def token_pieces(docs: DataFrame, tokenizer: str | Path, max_length: int, end_id
 class Encoder:
     """Encodes batches of texts.
 
-    Where the tokenizer drops white space, a text's ids are those of its words. Each distinct word
-    is then encoded once, which is many times faster than encoding every occurrence.
+    Where the tokenizer drops white space and case, a text's ids are those of its words. Each
+    distinct word is then encoded once, which is many times faster than encoding every occurrence.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._goes_by_words = all(len(token.content.split()) == 1 for token in added) and all(
-            self._ids(f"{word}{blank}{word}") == 2 * self._ids(word)
-            for word in ("a", "1", "!")
-            for blank in whitespace
-        )
+        self._word_ids = _WordIds(self._tokenizer)
+        self._goes_by_words = self._word_ids.agree_with_tokenizer()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if not self._goes_by_words:
-            return _flat_ids([self._ids(text) for text in texts.to_pylist()])
+            return _flat_ids([_ids_of(self._tokenizer, text) for text in texts.to_pylist()])
         words = arrays.split_words(texts)
-        ids, offsets = _flat_ids(self._word_ids(words.vocabulary.to_numpy(zero_copy_only=False)))
+        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
+        ids, offsets = _flat_ids(list(map(self._word_ids.__getitem__, distinct)))
         lengths = np.diff(offsets)[words.codes]
         in_order = ids[arrays.ranges(offsets[words.codes], lengths)]
         return in_order, arrays.offsets_of(lengths)[words.offsets]
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _word_ids(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for low in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[low : low + _WORDS_PER_CALL]
-            new = words[places].tolist()
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            encoded = arrays.as_binary(np.array(encoding.ids, ID_TYPE), offsets)
-            for place, word, ids in zip(places, new, encoded.to_numpy(zero_copy_only=False)):
-                found[place] = ids
-                if len(self._remembered) < MAX_REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                    self._remembered[word] = ids
-        return found
+
+class _WordIds(dict[str, bytes]):
+    """The ids of any word, of which a bounded number are remembered.
+
+    Normalising and splitting take most of a tokenizer's time. A plain word needs neither, so its
+    lower-case letters go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            ids = _ids_of(self._tokenizer, word)
+        elif (letters := plain[1].lower()) != word:
+            return self[letters] + self[plain[2]]
+        else:
+            spelled = word.encode().decode("latin-1").translate(BYTE_SPELLING)
+            ids = _packed([token.id for token in self._model.tokenize(spelled)])
+        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def agree_with_tokenizer(self) -> bool:
+        """Whether every plain letter, mark and blank is treated here as the tokenizer treats it."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(len(token.split()) > 1 or _PLAIN_WORD.fullmatch(f"a{token}") for token in added):
+            return False
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        words = [*"11!!", *(f"a{character * 2}" for character in (*letters, *_MARKS))]
+        by_words = b"".join(self[word] for word in words)
+        return all(_ids_of(self._tokenizer, blank.join(words)) == by_words for blank in whitespace)
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _flat_ids(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
