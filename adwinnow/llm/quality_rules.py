@@ -3,7 +3,8 @@
 Two base rules reject texts that are too short or mostly repetition. The rest is judged by how much
 more likely its words and word pairs are in trusted texts than in the raw corpus. Both are modelled
 as multinomials over hash buckets, as in Xie et al., "Data Selection for Language Models via
-Importance Resampling" (2023), so the model's size does not depend on the corpus.
+Importance Resampling" (2023), so the model's size does not depend on the corpus. A fifth of the
+trusted texts stays out of their model, to show what good text scores and so to set the threshold.
 """
 
 from __future__ import annotations
@@ -22,21 +23,24 @@ SYMBOL = "[#*$%&|<>]"
 # Log ratios are whole numbers of this unit, which makes their sums exact.
 _UNITS_PER_NAT = 10_000
 _PLACE_BITS = 31
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class Rules:
-    """``min_log_ratio`` is in nats per n-gram; at 0 a text fits both models equally well.
+    """A text may score ``max_deviations`` standard deviations below unseen trusted texts.
 
     The trusted counts are smoothed with ``prior_per_bucket`` n-grams per bucket that follow the raw
-    corpus. Little trusted text therefore rejects little, and none rejects nothing.
+    corpus, and the deviation with one text that is ``prior_deviation`` nats per n-gram off the
+    mean. Little trusted text therefore rejects little, and none rejects nothing.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.1
+    max_deviations: float = 3.5
     buckets: int = 2**15
     prior_per_bucket: float = 4.0
+    prior_deviation: float = 0.1
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -48,7 +52,11 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules())
     A null or empty text has zeros throughout. Repeated rows count in the models each time, and
     values that tie with a limit pass.
     """
-    ratios = log_ratios(_bucket_counts(trusted, rules), _bucket_counts(docs, rules), rules)
+    is_spared = F.pmod(F.xxhash64(whole_text()), _FOLDS) == 0
+    trusted_counts = _bucket_counts(trusted.where(~is_spared), rules)
+    ratios = log_ratios(trusted_counts, _bucket_counts(docs, rules), rules)
+    threshold = _threshold(trusted.where(is_spared), ratios, rules)
+
     text, words = F.col("text"), F.col("words")
     counts = {
         "n_words": F.size(words),
@@ -65,7 +73,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules())
     )
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | is_repetitive
-    kept = ~failed & (F.col("log_ratio") >= rules.min_log_ratio)
+    kept = ~failed & (F.col("log_ratio") >= threshold)
     verdicts = [failed.alias("base_failed"), kept.alias("kept")]
     return measured.select("doc_id", *counts, *verdicts, "log_ratio")
 
@@ -81,6 +89,22 @@ def log_ratios(trusted: Sequence[int], raw: Sequence[int], rules: Rules) -> list
     ]
 
 
+def _threshold(spared: DataFrame, ratios: Sequence[float], rules: Rules) -> float:
+    """The lowest log ratio that passes. Sums of decimals make it the same in every run."""
+    words = F.col("words")
+    ratio = _mean_ratio(_ngram_buckets(words, rules), ratios).cast("decimal(9,6)")
+    count, total, squares = (
+        spared.select(words_of(whole_text()).alias("words"))
+        .select(F.explode(F.when(F.size(words) >= rules.min_words, F.array(ratio))).alias("ratio"))
+        .selectExpr("count(*)", "double(sum(ratio))", "double(sum(ratio * ratio))")
+        .first()
+    )
+    if not count:
+        return -math.inf
+    variance = (max(squares - total**2 / count, 0) + rules.prior_deviation**2) / count
+    return total / count - rules.max_deviations * math.sqrt(variance)
+
+
 def _ngram_buckets(words: Column, rules: Rules) -> Column:
     singles = F.transform(words, lambda word: F.pmod(F.xxhash64(word), rules.buckets))
     pairs = F.transform(

@@ -65,6 +65,13 @@ def test_junk_that_passes_the_base_rules_is_rejected_and_untrusted_prose_is_kept
     assert {doc_id for doc_id, row in verdicts.items() if row.kept} == set(range(900))
 
 
+@pytest.mark.parametrize("trusted", [3, 30])
+def test_few_trusted_texts_reject_no_good_ones(spark, trusted):
+    good = [(number, prose(50 + number, number)) for number in range(300)]
+    verdicts = judge_documents(frame(spark, good), frame(spark, good[:trusted]))
+    assert all(row.kept for row in verdicts.collect())
+
+
 def test_the_ratio_does_not_grow_with_length(spark):
     rows = [(1, "good " * 100), (2, "good " * 10_000), (3, "bad " * 10_000)]
     verdicts = keyed(judge_documents(frame(spark, rows), frame(spark, rows[:2])), "doc_id")
