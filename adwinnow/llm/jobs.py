@@ -93,11 +93,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words the training mix takes, and at which positions."""
+    """How many of each document's words the training mix takes, and at which of its steps."""
     docs = read_corpus_table(spark, data_dir)
-    taken = (F.col("size") * F.size("positions")).alias("taken")
+    taken = (F.col("size") * F.size("steps")).alias("taken")
     plan = plan_mix(docs, training_mix(docs))
-    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
+    return plan.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "positions", "steps"
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -49,46 +49,32 @@ class Mix:
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For every row, its ``size`` in words and the ``positions`` at which training reads it.
 
-    With them come ``doc_id``, ``source``, that source's ``source_size`` and ``target``, and the
-    row's ``key``. Documents are taken whole, so a source misses its target by at most half of one.
-    Null is a source of its own. Sources without a schedule and texts without words are never
-    taken. Each occurrence of a repeated row is a document.
+    ``steps`` are the places of those readings in the training order, counted from 1. With them come
+    ``doc_id``, ``source``, and that source's ``source_size`` and ``target``. Documents are taken
+    whole, so a source misses its target by at most half of one. Null is a source of its own.
+    Sources without a schedule and texts without words are never taken. Each occurrence of a
+    repeated row is a document, and readings at one position go by source.
     """
-    size = F.size(words_of(whole_text())).cast("long").alias("size")
-    sized = materialize(docs.select(_row_key(), "source", size))
-    turn = [F.xxhash64("key", F.lit(mix.seed)), "key"]
-    queued = with_running_sums(sized, ["source"], turn, {"through": F.col("size")})
-
-    sizes = dict(_per_source(sized, F.sum("size")))
-    demand = [
-        (source, sizes[source], target, _phases(mix.schedules.get(source, [0]), target))
-        for source, target in source_targets(sizes, mix).items()
-    ]
-    demands = F.broadcast(docs.sparkSession.createDataFrame(demand, _DEMAND))
-    middles = F.transform(
-        F.sequence(F.lit(0), F.lit(mix.max_epochs - 1)),
-        lambda epoch: epoch * F.col("source_size") + F.col("through") - F.col("size") / 2,
-    )
-    taken = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-    return queued.join(demands, F.expr("source <=> demanded")).select(
-        "key.doc_id",
-        "source",
-        "size",
-        "source_size",
-        "target",
-        F.transform(taken, _position).alias("positions"),
-        "key",
+    ordered = with_running_sums(_readings(docs, mix), [], _training_order(), {"step": F.lit(1)})
+    step = F.when(F.isnotnull("position"), F.col("step"))
+    return (
+        ordered.groupBy("key.doc_id", "source", "size", "source_size", "target", "turn")
+        .agg(
+            F.sort_array(F.collect_list("position")).alias("positions"),
+            F.sort_array(F.collect_list(step)).alias("steps"),
+        )
+        .drop("turn")
     )
 
 
 def mix_documents(docs: DataFrame, mix: Mix, position: str | None = None) -> DataFrame:
-    """The documents in training order, each as often as ``plan_mix`` takes it.
+    """The documents range-sorted into training order: one row for each step of ``plan_mix``.
 
     ``position`` names a column to hold the position. Without it the columns stay as they are.
     """
-    turns = plan_mix(docs, mix).select("key", F.explode("positions").alias("position"))
+    readings = _readings(docs, mix).where("position IS NOT NULL")
     rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    ordered = rows.join(turns.hint("shuffle_hash"), "key").orderBy("position", "key")
+    ordered = rows.join(readings.hint("shuffle_hash"), "key").orderBy(*_training_order())
     if position:
         ordered = ordered.withColumn("row", F.col("row").withField(position, F.col("position")))
     return ordered.select("row.*")
@@ -116,6 +102,35 @@ def source_targets(sizes: Mapping[Source, int], mix: Mix) -> dict[Source, float]
     return targets
 
 
+def _readings(docs: DataFrame, mix: Mix) -> DataFrame:
+    """A row for each ``position`` of a document, or one with null. ``turn`` is its queue place."""
+    size = F.size(words_of(whole_text())).cast("long").alias("size")
+    sized = materialize(docs.select(_row_key(), "source", size))
+    drawn = [F.xxhash64("key", F.lit(mix.seed)), "key"]
+    terms = {"turn": F.lit(1), "through": F.col("size")}
+    queued = with_running_sums(sized, ["source"], drawn, terms)
+
+    sizes = dict(_per_source(sized, F.sum("size")))
+    demand = [
+        (source, sizes[source], target, _phases(mix.schedules.get(source, [0]), target))
+        for source, target in source_targets(sizes, mix).items()
+    ]
+    demands = F.broadcast(docs.sparkSession.createDataFrame(demand, _DEMAND))
+    middles = F.transform(
+        F.sequence(F.lit(0), F.lit(mix.max_epochs - 1)),
+        lambda epoch: epoch * F.col("source_size") + F.col("through") - F.col("size") / 2,
+    )
+    taken = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
+    return queued.join(demands, F.expr("source <=> demanded")).select(
+        *("key", "source", "turn", "size", "source_size", "target"),
+        F.explode_outer(F.transform(taken, _position)).alias("position"),
+    )
+
+
+def _training_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("position", "source", "turn")]
+
+
 def _ramps(schedule: Schedule) -> list[tuple[float, float]]:
     return list(pairwise(schedule)) or [(schedule[0], schedule[0])]
 

@@ -1,5 +1,3 @@
-from collections import Counter
-
 import pytest
 
 from adwinnow.llm.mixing import Mix, deal_schedules, mix_documents, plan_mix, source_targets
@@ -64,12 +62,16 @@ def test_positions_invert_the_area_under_the_schedule(spark):
 
 def test_documents_follow_the_plan_however_the_input_is_partitioned(spark):
     docs = with_clashing_columns(frame(spark, ROWS, SCHEMA))
-    planned = [(at, row.doc_id) for row in plan_mix(docs, MIX).collect() for at in row.positions]
+    planned = {
+        step: (position, row.doc_id)
+        for row in plan_mix(docs, MIX).collect()
+        for step, position in zip(row.steps, row.positions, strict=True)
+    }
     with large_scale_plans(spark):
         mixed = mix_documents(docs.repartition(5), MIX, position="turn")
         assert mixed.dtypes == [*docs.dtypes, ("turn", "double")]
         rows = mixed.collect()
-    assert Counter((row.turn, row.doc_id) for row in rows) == Counter(planned)
+    assert {step: (row.turn, row.doc_id) for step, row in enumerate(rows, start=1)} == planned
     assert [row.turn for row in rows] == sorted(row.turn for row in rows)
     assert {row.position for row in rows} == {"my position"}
 
