@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adwinnow.llm.texts import lower_ascii, whole_text
+from adwinnow.llm.texts import lower_ascii, row_hash, whole_text
+from adwinnow.operators.joins import sift
 from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.workspace import materialize
 
 COUNTERS = 10_000
 
 _DIGEST = "text_sha256"
+_MERGE_GROUPS = 64
 
 
 def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -28,44 +30,58 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     A repeated row is counted and reported each time, with the same verdict.
     """
     digests = _stored_digests(docs)
-    frequent = F.broadcast(frequent_groups(digests, counters))
-    group = Window.partitionBy(_DIGEST)
-    shuffled = digests.join(frequent, _DIGEST, "left_anti").withColumns(
-        {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
-    )
-    groups = digests.join(frequent, _DIGEST).unionByName(shuffled)
+    groups = _with_groups(digests, frequent_groups(digests, counters))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return groups.select("doc_id", "keep_id", "group_size", kept, _DIGEST)
 
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The winning row of each text, with all its columns. Of repeated rows, one stays."""
-    frequent = F.broadcast(frequent_groups(_stored_digests(docs), counters))
-    contenders = (
-        docs.select(F.struct("*").alias("row"), "doc_id", _digest())
-        .join(frequent, _DIGEST, "left")
-        .where("group_size IS NULL OR doc_id <=> keep_id")
-        .select("row", "doc_id", _DIGEST, F.xxhash64(F.col("row").cast("string")).alias("content"))
+    """The winning row of each text, with all its columns. Of repeated rows, one stays.
+
+    Texts that occur once are sifted out and pass without a shuffle.
+    """
+    digests = _stored_digests(docs)
+    frequent = frequent_groups(digests, counters)
+    copied = materialize(_with_groups(digests, frequent).where("group_size > 1").select("doc_id"))
+    whole = F.struct("*").alias("row")
+    rows = docs.select(whole, "doc_id", _digest(), row_hash().alias("content"))
+    suspects, unique = sift(rows, copied, "doc_id")
+    contenders = suspects.join(frequent, _DIGEST, "left").where(
+        "group_size IS NULL OR doc_id <=> keep_id"
     )
-    order = [F.desc_nulls_last("doc_id"), "content"]
-    return first_per_key(contenders, [_DIGEST], order).select("row.*")
+    winners = first_per_key(contenders, [_DIGEST], [F.desc_nulls_last("doc_id"), "content"])
+    return unique.select("row.*").union(winners.select("row.*"))
 
 
 def frequent_groups(digests: DataFrame, counters: int) -> DataFrame:
-    """The exact ``keep_id`` and ``group_size`` of at most ``counters`` frequent digests.
+    """The exact ``keep_id`` and ``group_size`` of at most ``counters`` digests, to broadcast.
 
     Spark's ``approx_top_k`` is the mergeable Misra-Gries summary of Anderson et al., "A
     High-Performance Algorithm for Identifying Frequent Items in Data Streams" (2017). It reports
-    every digest that has more than ``6 / counters`` of the rows.
+    every digest that has more than ``6 / counters`` of the rows. The summaries of the tasks are
+    merged in two levels, so that no task reads them all.
     """
-    summary = F.expr(f"approx_top_k({_DIGEST}, {counters}, {counters})")
-    candidates = digests.agg(summary.alias("top")).select(F.explode("top.item").alias(_DIGEST))
-    return materialize(
+    summary = F.expr(f"approx_top_k_accumulate({_DIGEST}, {counters}) AS summary")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {counters})")
+    groups = digests.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    # Spark fails on a task that has no summary to combine, so one task gets them and an empty one.
+    summaries = groups.agg(summary).select("summary").union(digests.limit(0).agg(summary))
+    candidates = summaries.repartition(1).select(F.explode(top["item"]).alias(_DIGEST))
+    verified = (
         digests.join(F.broadcast(candidates), _DIGEST, "left_semi")
         .groupBy(_DIGEST)
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
+    return F.broadcast(materialize(verified))
+
+
+def _with_groups(digests: DataFrame, frequent: DataFrame) -> DataFrame:
+    group = Window.partitionBy(_DIGEST)
+    shuffled = digests.join(frequent, _DIGEST, "left_anti").withColumns(
+        {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
+    )
+    return digests.join(frequent, _DIGEST).unionByName(shuffled)
 
 
 def _digest() -> Column:
