@@ -73,7 +73,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns."""
-    return keep_rows(docs, _with_keepers(docs, similarity).where("key = keeper"))
+    verdicts = _with_keepers(docs, similarity).selectExpr("key", "key = keeper AS kept")
+    return keep_rows(docs, verdicts)
 
 
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:

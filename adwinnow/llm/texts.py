@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.operators.joins import narrow_to
+from adwinnow.operators.joins import sift
 from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.workspace import materialize
 
@@ -65,16 +65,25 @@ def numbered(rows: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the ``text`` to rows with a document's ``key``."""
-    texts = narrow_to(docs.select(document_key(), whole_text().alias("text")), wanted, "key")
+    """Add the ``text`` to rows with a document's ``key``. Other texts are sifted out as read."""
+    wanted = materialize(wanted)
+    likely, _ = sift(docs.select("doc_id", "text"), wanted.select("key.doc_id"), "doc_id")
+    texts = likely.select(document_key(), whole_text().alias("text"))
     return texts.dropDuplicates(["key"]).join(wanted, "key")
 
 
-def keep_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One whole row for each wanted ``key``."""
-    rows = docs.select(document_key(), F.struct("*").alias("row"), row_hash().alias("content"))
-    once = first_per_key(rows, ["key"], ["content"])
-    return once.join(wanted.select("key"), "key", "left_semi").select("row.*")
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row for each ``key`` that is ``kept``, given a verdict on every row.
+
+    Rows that stay and are not repeated are sifted out and pass without a shuffle.
+    """
+    disputed = materialize(verdicts.groupBy("key", "kept").count().where("count > 1 OR NOT kept"))
+    whole = F.struct("*").alias("row")
+    rows = docs.select(whole, "doc_id", document_key(), row_hash().alias("content"))
+    suspects, undisputed = sift(rows, disputed.select("key.doc_id"), "doc_id")
+    once = first_per_key(suspects, ["key"], ["content"])
+    staying = once.join(disputed.where("NOT kept"), "key", "left_anti")
+    return undisputed.select("row.*").union(staying.select("row.*"))
 
 
 def row_hash() -> Column:
