@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from adwinnow.llm import warc
 from adwinnow.llm.exact_dedup import find_copies
 from adwinnow.llm.mixing import Mix, deal_schedules, plan_mix
-from adwinnow.llm.near_dedup import Similarity, find_near_copies
+from adwinnow.llm.near_dedup import find_near_copies
 from adwinnow.llm.packing import pack_pieces
 from adwinnow.llm.personal_data import FORMS, find_personal_data
 from adwinnow.llm.quality_classifier import fit_quality_classifier
 from adwinnow.llm.quality_rules import judge_documents
+from adwinnow.llm.similarity import Similarity
 from adwinnow.llm.substring_dedup import remove_repeats
 from adwinnow.llm.token_counts import count_tokens
 from adwinnow.llm.tokenizer_files import tokenizer_path

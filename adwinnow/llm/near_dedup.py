@@ -7,54 +7,26 @@ returns a spanning forest of its links, never their list.
 
 The first pass puts each text with the others that follow the same bucket leader. That unites a
 group of near copies, however large, with work in proportion to its size. The second pass is
-exhaustive: in every bucket, each text outside the largest component meets all other texts.
+exhaustive: in every bucket, each text outside the largest component meets all possible partners.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.llm import arrays, setsketch, shingles
+from adwinnow.llm.similarity import Similarity, screen, verify
 from adwinnow.llm.texts import distinct_texts, document_key, keep_rows, texts_of, whole_text
+from adwinnow.llm.tiles import band_members, follower_tiles, remaining_tiles
 from adwinnow.operators.graphs import connected_components
-from adwinnow.operators.joins import join_lookup, measured_lookup
+from adwinnow.operators.joins import join_lookup
 from adwinnow.sources.workspace import materialize, materialize_summing
 
-# A tile joins at most two blocks, each of about this many shingles or texts.
-BLOCK_SHINGLES = 500_000
-BLOCK_TEXTS = 500
-
-_PAIRS_AT_ONCE = 2**14
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of ``words``-word shingles share ``percent`` of their union.
-
-    ``max_miss`` bounds the chance that the sketches hide a link that only just holds. For closer
-    texts that chance falls steeply, and no link is ever reported that does not hold.
-    """
-
-    words: int = 5
-    percent: int = 80
-    max_miss: float = 1e-6
-
-    @property
-    def band_width(self) -> int:
-        return setsketch.band_width(self.percent / 100, 0.99 * self.max_miss)
-
-    @property
-    def max_log_odds(self) -> float:
-        return -np.log(0.01 * self.max_miss)
-
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row.
@@ -86,100 +58,43 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = distinct_texts(rows.where("n_shingles > 0"))
 
     components = _components(docs, nodes, similarity)
-    labelled = materialize(_with_component(nodes.select("node", "key"), components))
+    linked = components.union(components.select("component", "component").distinct())
+    grouped = nodes.join(linked, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    grouped = materialize(grouped.selectExpr("key", "coalesce(component, node) AS component"))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    keepers = labelled.groupBy("component").agg(first.alias("keeper"))
-    by_text = join_lookup(labelled, keepers, ["component"], spread_by=["node"])
+    keepers = grouped.groupBy("component").agg(first.alias("keeper"))
+    by_text = join_lookup(grouped, keepers, ["component"], spread_by=["key"])
     return join_lookup(
         rows.select("key", "key.digest", "n_shingles"),
-        by_text.select("key.digest", "keeper"),
+        materialize(by_text.select("key.digest", "keeper")),
         ["digest"],
         spread_by=["key"],
     ).withColumn("keeper", F.coalesce("keeper", "key"))
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    members = _bucket_members(nodes, similarity.band_width)
-    followers = materialize(members.groupBy("node", "load").agg(F.min("leader").alias("leader")))
-    candidates = materialize(texts_of(docs, nodes.join(followers, "node", "left_semi")))
-
-    components = connected_components(_links(_follower_tiles(followers), candidates, similarity))
-    tiles = _remaining_tiles(materialize(_with_component(members, components)))
+    members = band_members(nodes, similarity.band_width)
+    followers = members.groupBy("node", "load").agg(F.min("leader").alias("leader"))
+    candidates = materialize(texts_of(docs, nodes.join(followers, "node")))
+    components = connected_components(_links(follower_tiles(candidates), candidates, similarity))
+
+    placed = members.join(components, "node", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
+    tiles = remaining_tiles(placed, candidates, similarity)
     links, count = materialize_summing(_links(tiles, candidates, similarity), F.lit(1))
-    if not count:
-        return components
-    return connected_components(links.union(components.select("node", "component")))
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-def _bucket_members(nodes: DataFrame, width: int) -> DataFrame:
-    """The members of buckets with several. ``load`` is the part of a block that a text fills."""
-    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load")
-    band = F.explode(F.sequence(F.lit(0), F.lit(setsketch.REGISTERS // width - 1))).alias("band")
-    bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
-    members = nodes.select("node", load, "registers", band).select(
-        "node", "load", "band", bucket.alias("bucket")
-    )
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = measured_lookup(buckets.where("n > 1").drop("n"), 0)
-    return materialize(members.join(shared, "bucket"))
-
-
-def _blocks(load: Column) -> Column:
-    return F.ceil(load / BLOCK_SHINGLES)
-
-
-def _follower_tiles(followers: DataFrame) -> DataFrame:
-    """Deal each leader's followers into tiles. Each goes to two, which ties the tiles together."""
-    crowds = followers.groupBy("leader").agg(_blocks(F.sum("load")).alias("blocks"))
-    split = measured_lookup(crowds.where("blocks > 1"), 0)
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = [F.xxhash64("leader", F.pmod(F.xxhash64("node", F.lit(n)), blocks)) for n in range(2)]
-    return followers.join(split, "leader", "left").select(
-        F.explode(F.array_distinct(F.array(*tiles))).alias("tile"),
-        "node",
-        F.col("node").alias("component"),
-        F.lit(0).alias("band"),
-    )
-
-
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which all members of a bucket meet, except two of its largest component."""
-    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        _blocks(F.max("load")).alias("inner"),
-        _blocks(F.sum("load") - F.max("load")).alias("outer"),
-    )
-    divided = measured_lookup(buckets.where(F.col("outer") > 0), 16)
-
-    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
-    is_inner = F.col("component") == F.col("largest")
-    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    last_met = F.when(is_inner, outer).otherwise(outer + inner) - 1
-    tiles = F.transform(
-        F.array_remove(F.sequence(F.lit(0).cast("long"), last_met), block),
-        lambda met: F.xxhash64("bucket", F.least(block, met), F.greatest(block, met)),
-    )
-    return members.join(divided, "bucket").select(
-        F.explode(tiles).alias("tile"), "node", "component", "band"
-    )
+    return connected_components(links.union(components)) if count else components
 
 
 def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     def by_tile(rows: DataFrame, *columns: str) -> DataFrame:
         joined = rows.join(candidates.select("node", *columns), "node")
-        return joined.repartition("tile").sortWithinPartitions("tile", "node")
+        return joined.repartition("tile").sortWithinPartitions("tile", "component", "node")
 
     suspects = by_tile(tiles, "n_shingles", "registers").mapInArrow(
-        partial(_screen, similarity=similarity), "tile long, node long"
+        partial(screen, similarity=similarity), "tile long, node long, component long"
     )
     return by_tile(suspects, "text").mapInArrow(
-        partial(_verify, similarity=similarity), "high long, low long"
+        partial(verify, similarity=similarity), "high long, low long"
     )
 
 
@@ -187,69 +102,3 @@ def _sketch(texts: pa.Array, width: int) -> pa.Array:
     hashes, offsets = shingles.hashed_sets(texts, width)
     registers = arrays.rows_as_binary(setsketch.sketch(hashes, offsets))
     return pa.StructArray.from_arrays([np.diff(offsets), registers], ["n_shingles", "registers"])
-
-
-def _screen(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Keep the members whose sketch does not rule out a link with another component in the tile.
-
-    A pair that also shares a band before the tile's own is left to the tile of that band.
-    """
-    threshold, width = similarity.percent / 100, similarity.band_width
-    for batch, offsets in arrays.whole_groups(batches, "tile"):
-        columns = batch.select(["n_shingles", "component", "band"]).columns
-        size, component, band = map(np.asarray, columns)
-        registers = arrays.flat_bytes(batch["registers"])[0].reshape(len(batch), -1)
-        bands = _band_hashes(registers, width)
-        is_suspect = np.zeros(len(batch), bool)
-        for one, other in _pairs_within(offsets):
-            is_open = (component[one] != component[other]) & ~(is_suspect[one] & is_suspect[other])
-            smaller, larger = np.minimum(size[one], size[other]), np.maximum(size[one], size[other])
-            is_open &= 100 * smaller >= similarity.percent * larger
-            one, other = one[is_open], other[is_open]
-            is_first = (bands[one] == bands[other]).argmax(axis=1) >= band[one]
-            one, other = one[is_first], other[is_first]
-
-            joint = setsketch.JointLikelihood(
-                registers[one], registers[other], size[one], size[other]
-            )
-            odds = joint.log_at(np.minimum(joint.estimate(), threshold)) - joint.log_at(threshold)
-            may_link = odds <= similarity.max_log_odds
-            is_suspect[one[may_link]] = is_suspect[other[may_link]] = True
-        yield batch.select(["tile", "node"]).filter(is_suspect)
-
-
-def _band_hashes(registers: np.ndarray, width: int) -> np.ndarray:
-    used = setsketch.REGISTERS // width * width
-    hashes = np.zeros((len(registers), used // width), np.uint64)
-    for place in range(width):
-        hashes = hashes * 257 + registers[:, place:used:width]
-    return hashes
-
-
-def _pairs_within(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    rows = np.arange(offsets[-1])
-    later = offsets[arrays.owners(offsets) + 1] - rows - 1
-    for part in arrays.slices(later, _PAIRS_AT_ONCE):
-        yield np.repeat(rows[part], later[part]), arrays.ranges(rows[part] + 1, later[part])
-
-
-def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Link each text with the smallest node that it reaches within its tile."""
-    for batch, offsets in arrays.whole_groups(batches, "tile"):
-        nodes, texts = batch["node"].to_numpy(), batch["text"]
-        lowest = nodes.copy()
-        for start, stop in pairwise(offsets.tolist()):
-            common = shingles.intersection_sizes(texts[start:stop], similarity.words)
-            union = np.add.outer(common.diagonal(), common.diagonal()) - common
-            is_linked = 100 * common >= similarity.percent * union
-            lowest[start:stop] = nodes[start + _first_reached(is_linked)]
-        yield pa.record_batch({"high": nodes, "low": lowest}).filter(nodes != lowest)
-
-
-def _first_reached(is_linked: np.ndarray) -> np.ndarray:
-    reached = np.arange(len(is_linked))
-    while True:
-        step = np.where(is_linked, reached, len(reached)).min(axis=1)
-        if np.array_equal(step, reached):
-            return reached
-        reached = step[step]

@@ -13,8 +13,9 @@ from adwinnow.cli import run_one_of
 from adwinnow.llm import jobs
 from adwinnow.llm.exact_dedup import drop_copies
 from adwinnow.llm.mixing import mix_documents
-from adwinnow.llm.near_dedup import Similarity, drop_near_copies
+from adwinnow.llm.near_dedup import drop_near_copies
 from adwinnow.llm.quality_classifier import fit_quality_classifier
+from adwinnow.llm.similarity import Similarity
 from adwinnow.sources.workspace import materialize
 
 

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from adwinnow.llm import near_dedup, setsketch, shingles
+from adwinnow.llm import setsketch, shingles, tiles
 from adwinnow.llm.arrays import offsets_of
-from adwinnow.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
+from adwinnow.llm.near_dedup import drop_near_copies, find_near_copies
+from adwinnow.llm.similarity import Similarity
 from tests.llm.corpus import (
     ODD_ROWS,
     bag,
@@ -21,7 +23,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_in,
 )
-from tests.support import large_scale_plans
+from tests.support import large_scale_plans, values
 
 
 def shingle_set(text, width):
@@ -72,9 +74,10 @@ def sketches(*sets):
     return setsketch.sketch(elements[chosen], offsets_of([len(members) for members in sets]))
 
 
-def test_components_match_brute_force_when_buckets_span_many_tiles(spark):
+@pytest.mark.parametrize(("block", "crowded"), [(25, 2), (4, 1000)], ids=["shingles", "blocks"])
+def test_components_match_brute_force_when_buckets_span_many_tiles(spark, block, crowded):
     similarity = Similarity(words=3, percent=85)
-    with large_scale_plans(spark), patch.multiple(near_dedup, BLOCK_TEXTS=4):
+    with large_scale_plans(spark), patch.multiple(tiles, BLOCK_TEXTS=block, CROWDED_BLOCKS=crowded):
         report = find_near_copies(with_clashing_columns(frame(spark, corpus())), similarity)
         assert bag(report.collect()) == bag(brute_force(corpus(), similarity))
 
@@ -88,6 +91,16 @@ def test_one_whole_row_of_each_component_stays(spark):
     assert bag(kept.select("doc_id", "text").collect()) == bag(expected)
 
 
+def test_texts_that_only_share_a_passage_do_not_meet(spark):
+    passage = prose(300, 1)
+    rows = [(node, f"{passage} {prose(100, node)}", 396) for node in range(200)]
+    rows.append((200, rows[7][1] + "!", 396))
+    texts = frame(spark, rows, "node long, text string, n_shingles long")
+    members = texts.selectExpr("node", "node AS component", "1L AS bucket", "0 AS band")
+    crowd = members.withColumn("load", F.lit(tiles.BLOCK_SHINGLES // 10))
+    assert set(values(tiles.remaining_tiles(crowd, texts, Similarity()), "node")) == {7, 200}
+
+
 def test_no_documents(spark):
     assert find_near_copies(frame(spark, [])).collect() == []
 
