@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adwinnow.llm.texts import WORD, let, whole_text, words_of
 
 SYMBOL = "[#*$%&|<>]"
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Log ratios are whole numbers of this unit, which makes their sums exact.
 _UNITS_PER_NAT = 10_000
@@ -43,39 +44,60 @@ class Rules:
     prior_deviation: float = 0.1
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Every row's statistics and verdict. ``trusted`` needs only the column ``text``.
-
-    The columns are ``doc_id``, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
-    ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
-    three-word windows that occur more than once), ``base_failed``, ``kept`` and ``log_ratio``.
-    A null or empty text has zeros throughout. Repeated rows count in the models each time, and
-    values that tie with a limit pass.
-    """
+@dataclass(frozen=True)
+class FittedRules:
+    """The rules with each bucket's log ratio, and the lowest mean of those that passes."""
+
+    rules: Rules
+    ratios: Sequence[float]
+    threshold: float
+
+    def verdict(self) -> Column:
+        """The statistics of the column ``text`` and its verdict, as a struct.
+
+        Its fields are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
+        ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
+        three-word windows that occur more than once), ``base_failed``, ``kept`` and ``log_ratio``.
+        A null or empty text has zeros throughout, and values that tie with a limit pass.
+        """
+        return let(let(words_of(whole_text()), self._measured), self._judged)
+
+    def _measured(self, words: Column) -> Column:
+        counts = (
+            F.size(words),
+            F.length(F.concat_ws("", words)),
+            F.regexp_count(whole_text(), F.lit(SYMBOL)),
+            _repeated_lines(whole_text()),
+            _repeated_words(words),
+        )
+        return F.struct(
+            *(count.cast("long").alias(name) for name, count in zip(COUNTS, counts, strict=True)),
+            _mean_ratio(_ngram_buckets(words, self.rules), self.ratios).alias("log_ratio"),
+        )
+
+    def _judged(self, measured: Column) -> Column:
+        words, rules = measured["n_words"], self.rules
+        is_repetitive = 100 * measured["n_repeat_words"] > rules.max_repeat_percent * words
+        failed = (words < rules.min_words) | is_repetitive
+        return F.struct(
+            *(measured[name].alias(name) for name in COUNTS),
+            failed.alias("base_failed"),
+            (~failed & (measured["log_ratio"] >= self.threshold)).alias("kept"),
+            measured["log_ratio"].alias("log_ratio"),
+        )
+
+
+def fit_rules(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> FittedRules:
+    """Count the n-grams of both corpora, which need only ``text``. Repeated rows count again."""
     is_spared = F.pmod(F.xxhash64(whole_text()), _FOLDS) == 0
     trusted_counts = _bucket_counts(trusted.where(~is_spared), rules)
     ratios = log_ratios(trusted_counts, _bucket_counts(docs, rules), rules)
-    threshold = _threshold(trusted.where(is_spared), ratios, rules)
-
-    text, words = F.col("text"), F.col("words")
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(words),
-    }
-    split = docs.select("doc_id", whole_text().alias("text"), words_of(whole_text()).alias("words"))
-    measured = split.select(
-        "doc_id",
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        _mean_ratio(_ngram_buckets(words, rules), ratios).alias("log_ratio"),
-    )
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    failed = (F.col("n_words") < rules.min_words) | is_repetitive
-    kept = ~failed & (F.col("log_ratio") >= threshold)
-    verdicts = [failed.alias("base_failed"), kept.alias("kept")]
-    return measured.select("doc_id", *counts, *verdicts, "log_ratio")
+    return FittedRules(rules, ratios, _threshold(trusted.where(is_spared), ratios, rules))
+
+
+def judge_documents(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Every row's ``doc_id`` and the fields of its ``FittedRules.verdict``."""
+    return docs.select("doc_id", F.inline(F.array(fit_rules(docs, trusted, rules).verdict())))
 
 
 def log_ratios(trusted: Sequence[int], raw: Sequence[int], rules: Rules) -> list[float]:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from adwinnow.llm.quality_rules import Rules, judge_documents, log_ratios
+from adwinnow.llm.quality_rules import Rules, fit_rules, judge_documents, log_ratios
 from tests.llm.corpus import (
     ODD_ROWS,
     bag,
@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_in,
 )
-from tests.support import keyed
+from tests.support import keyed, values
 
 
 def statistics(doc_id, text):
@@ -72,6 +72,12 @@ def test_few_trusted_texts_reject_no_good_ones(spark, trusted):
     assert all(row.kept for row in verdicts.collect())
 
 
+def test_filtering_by_the_verdict_splits_a_long_text_only_once(spark):
+    docs = with_clashing_columns(frame(spark, [(1, prose(100_000, 1)), (2, "too short")]))
+    kept = docs.where(fit_rules(docs, docs).verdict()["kept"])
+    assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [1]
+
+
 def test_the_ratio_does_not_grow_with_length(spark):
     rows = [(1, "good " * 100), (2, "good " * 10_000), (3, "bad " * 10_000)]
     verdicts = keyed(judge_documents(frame(spark, rows), frame(spark, rows[:2])), "doc_id")
