@@ -33,6 +33,13 @@ IDENTIFIER = (
     r"\w++(?:[.@+-]\w++|(?<=[0-9])\)?\x20?[0-9]\w*+)*+"
 )
 IDENTIFIER_LENGTHS = (6, 128)
+# What an identifier must at least look like to be taken for one of a kind.
+OUTLINES = {
+    "email": r"@|[A-Za-z][._]",
+    "ip": r"[0-9][.-][0-9]++[.-][0-9]",
+    "card": r"\A[0-9Xx][0-9Xx\x20.-]{11,}\z",
+    "phone": r"\A(?:[^0-9A-Za-z]*+[0-9]){6,15}\z",
+}
 
 _CONTEXT_CHARS = 64
 _GAP = r"[^\p{L}\p{N}]{0,4}"
@@ -108,8 +115,9 @@ def discover_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     def spread_from(judged_links: DataFrame) -> tuple[DataFrame, int]:
         votes = seed_links.unionByName(judged_links, allowMissingColumns=True)
         patterns = materialize(_reliable_patterns(votes, bootstrap))
-        pointed_at = join_lookup(open_links, patterns, ["pattern"], spread_by=["value"]).dropna()
-        best = pointed_at.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        pointed_at = join_lookup(open_links, patterns, ["pattern"], spread_by=["value"])
+        plausible = pointed_at.where(_fits_outline(F.col("kind"), F.col("value")))
+        best = plausible.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         return materialize_summing(best.select("value", "best.*"), F.lit(1))
 
     (learned, count), count_before = spread_from(open_links), 0
@@ -195,6 +203,10 @@ def _is_valid(kind: Column, value: Column) -> Column:
     )
 
 
+def _fits_outline(kind: Column, value: Column) -> Column:
+    return F.coalesce(*(F.when(kind == name, value.rlike(form)) for name, form in OUTLINES.items()))
+
+
 def _passes_luhn(digits: Column) -> Column:
     from_right = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0)
     terms = F.transform(from_right, lambda digit, place: digit.cast("int") * (place % 2 + 1))

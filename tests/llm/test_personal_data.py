@@ -82,6 +82,7 @@ def directory():
         *(f"Hotline (030) 555 02{number:02}" for number in range(20)),
         *(f"Invoice 2024-00{number:02} {prose(3, number)}" for number in range(30)),
         *("Invoice +49 30 5550 999", "Hotline 0800-555-333.", "Dial (030) 555 0201 at night"),
+        "Telephone model4711",
     ]
 
 
@@ -91,6 +92,7 @@ def test_patterns_discover_identifiers_that_no_rule_knows(spark, directory):
     assert result["Telephone: (030) 555 0200"] == "Telephone: <phone>"
     assert result["Dial (030) 555 0201 at night"] == "Dial <phone> at night"
     assert result["Hotline 0800-555-333."] == "Hotline <phone>."
+    assert result["Telephone model4711"] == "Telephone model4711"
     assert all(after == text for text, after in result.items() if text.startswith("Invoice 2024"))
 
 
