@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.functions.sql_text import aggregates
+from adwinnow.functions.sql_text import aggregates, columns
 from adwinnow.functions.text import starts_with_any
-from adwinnow.operators.fact import fill_urls
 from adwinnow.operators.taxonomy import with_name_attributes
 from adwinnow.operators.thumbnails import lookup_urls
 from adwinnow.operators.winners import CREATIVE
@@ -85,12 +84,21 @@ def identify_creatives(
 
 
 def creative_profiles(fact: DataFrame, thumbnails: DataFrame, settings: Settings) -> DataFrame:
-    """The ``PROFILE_COLUMNS`` and both repaired URLs of every name, the null name included."""
-    urls = ("ad_creative_link", "creative_thumbnail_url_fixed", "creative_facebook_url_fixed")
-    maxima = aggregates(date="max(last_date)", **{name: f"max({name})" for name in urls})
+    """The ``PROFILE_COLUMNS`` and greatest repaired URLs of every name, the null name included."""
+    thumbnail, link = "creative_thumbnail_url_fixed", "creative_facebook_url_fixed"
+    urls = ("ad_creative_link", thumbnail, link)
+    extra = aggregates(
+        date="max(last_date)",
+        lacks_a_thumbnail=f"bool_or({thumbnail} IS NULL)",
+        **{name: f"max({name})" for name in urls},
+    )
     versions = ad_versions(fact, *PARENTS, *urls)
-    creatives = identify_creatives(versions, thumbnails, settings, PARENTS, *maxima)
-    is_named = F.col("ad_name").isNotNull()
-    links = {name: F.when(is_named, F.col(name)) for name in ("ad_creative_link", "platform_url")}
-    described = with_name_attributes(fill_urls(creatives), settings, _ATTRIBUTES)
-    return described.withColumns(links).withColumnsRenamed(_RENAMED)
+    creatives = identify_creatives(versions, thumbnails, settings, PARENTS, *extra)
+    links = {
+        thumbnail: f"greatest({thumbnail}, if(lacks_a_thumbnail, lookup_thumbnail, NULL))",
+        link: f"greatest({link}, if(lacks_a_link, lookup_link, NULL))",
+        "ad_creative_link": "if(ad_name IS NULL, NULL, ad_creative_link)",
+        "platform_url": "if(ad_name IS NULL, NULL, platform_url)",
+    }
+    described = with_name_attributes(creatives, settings, _ATTRIBUTES)
+    return described.withColumns(columns(links)).withColumnsRenamed(_RENAMED)

@@ -15,7 +15,6 @@ SELECT ad_name, min(ad_id) FILTER (is_first) AS ad_id,
        max(date) AS date, max(link_url) FILTER (ad_name IS NOT NULL) AS ad_creative_link,
        max(creative_facebook_url_fixed) FILTER (ad_name IS NOT NULL AND regexp_matches(
            creative_facebook_url_fixed, '^https://(www\.)?social\.example')) AS platform_url,
-       coalesce(max(own_thumbnail), max(creative_thumbnail_url_fixed)) AS thumbnail,
-       coalesce(max(own_link), max(creative_facebook_url_fixed)) AS link
+       max(creative_thumbnail_url_fixed) AS thumbnail, max(creative_facebook_url_fixed) AS link
 FROM placed
 GROUP BY ad_name

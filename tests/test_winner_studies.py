@@ -2,6 +2,7 @@
 
 import pytest
 
+from adwinnow.plans.modelling.jobs import build_ad_fact
 from adwinnow.plans.winners import jobs
 from tests.support import assert_rows
 from tests.tables import ad_day, write_tables
@@ -108,11 +109,14 @@ def test_a_profile_has_the_first_ad_and_the_greatest_links(spark, linked):
     )
 
 
-def test_the_scorecard_borrows_urls_only_where_it_has_none(spark, linked):
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_the_scorecard_shows_the_greatest_repaired_urls(spark, linked, output_dir, is_stored):
+    if is_stored:
+        build_ad_fact(spark, linked, output_dir=output_dir)
     assert_rows(
-        jobs.winner_scorecard(spark, linked),
+        jobs.winner_scorecard(spark, linked, output_dir=output_dir),
         "ad_name creative_thumbnail_url_fixed creative_facebook_url_fixed",
-        (SLEEP, "own", "https://zoo.example"),
+        (SLEEP, "t", "https://zoo.example"),
         ("borrows", "t", "https://www.social.example/4"),
         ("unknown", None, None),
         (None, None, "https://social.example/3"),
