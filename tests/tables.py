@@ -42,7 +42,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def write_file(path: Path, name: str, rows: list[dict]) -> None:
+def write_file(path: Path, name: str, rows: list[dict], first_serial: int = 1) -> None:
     """Rows as a Parquet file of the named table. Dates can be text, and money any number."""
     schema = schemas.TABLES[name]
     assert all(set(row) <= set(schema) for row in rows), f"unknown columns for {name}"
@@ -51,7 +51,7 @@ def write_file(path: Path, name: str, rows: list[dict]) -> None:
         default = _DEFAULTS.get(column, "" if (name, kind) == ("raw_extract", "string") else None)
         values = [
             _typed(row.get(column, number if column in _SERIALS else default), kind)
-            for number, row in enumerate(rows, start=1)
+            for number, row in enumerate(rows, start=first_serial)
         ]
         columns[column] = pa.array(values, _ARROW_TYPES[kind])
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -62,13 +62,13 @@ class Landing:
     """A folder where files of one table keep arriving."""
 
     def __init__(self, parent: Path, table: str) -> None:
-        self.folder, self.table, self.files = parent / "landing", table, 0
+        self.folder, self.table, self.rows = parent / "landing", table, 0
         self.folder.mkdir()
 
     def deliver(self, *rows: dict) -> str:
-        self.files += 1
-        write_file(self.folder / "_arriving", self.table, list(rows))
-        (self.folder / "_arriving").rename(self.folder / f"{self.files}.parquet")
+        write_file(self.folder / "_arriving", self.table, list(rows), self.rows + 1)
+        self.rows += len(rows)
+        (self.folder / "_arriving").rename(self.folder / f"{self.rows}.parquet")
         return str(self.folder)
 
     def among(self, data_dir: str) -> dict[str, str]:

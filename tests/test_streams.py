@@ -1,6 +1,7 @@
 """Streams give the same result however they are batched, stopped and resumed."""
 
 from datetime import date
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -62,8 +63,8 @@ class TestAsItsFolderGrows:
         def compare(name):
             folder, table = tmp_path_factory.mktemp(name), STREAMED_TABLES[name]
             landing, job = Landing(folder, table), jobs()[name]
-            for file in range(5):
-                landing.deliver(*all_rows[table][file::5])
+            for rows in batched(all_rows[table], len(all_rows[table]) // 5 + 1):
+                landing.deliver(*rows)
                 rerun = job(spark, landing.among(odd_dir), output_dir=f"{folder}/output")
             assert_same_rows(rerun.collect(), job(spark, odd_dir, batches=1).collect())
             assert not Path(folder, "output", "replayed").exists()
@@ -75,14 +76,19 @@ class TestAsItsFolderGrows:
         comparisons[name].result()
 
 
-def test_rows_added_to_a_single_file_count_once(spark, tables, tmp_path, output_dir):
+def test_rows_added_to_a_single_file_count_once(spark, tables, output_dir):
     data, row = tables(), ad_day("a", "2025-03-01", 1000, 2000)
     for copies in (1, 2, 2):
         write_file(Path(data, "ad_daily.parquet"), "ad_daily", [row] * copies)
         winners = stream_winner_queue(spark, data, output_dir=output_dir)
         assert values(winners, "spend") == [1000 * copies]
+
+
+def test_a_stream_refuses_to_leave_the_folder_that_it_follows(spark, tables, tmp_path, output_dir):
+    followed = Landing(tmp_path, "insight_pages").among(data := tables())
+    assert stream_page_ingest(spark, followed, output_dir=output_dir).isEmpty()
     with pytest.raises(ValueError, match="another source"):
-        stream_winner_queue(spark, Landing(tmp_path, "ad_daily").among(data), output_dir=output_dir)
+        stream_page_ingest(spark, data, output_dir=output_dir)
 
 
 def test_a_row_counts_from_the_day_on_which_its_ad_launches(spark, tables, output_dir):
