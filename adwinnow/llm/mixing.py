@@ -17,7 +17,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.llm.texts import whole_text, words_of
+from adwinnow.llm.texts import row_hash, whole_text, words_of
 from adwinnow.operators.ordering import with_running_sums
 from adwinnow.sources.workspace import materialize
 
@@ -58,7 +58,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     ordered = with_running_sums(_readings(docs, mix), [], _training_order(), {"step": F.lit(1)})
     step = F.when(F.isnotnull("position"), F.col("step"))
     return (
-        ordered.groupBy("key.doc_id", "source", "size", "source_size", "target", "turn")
+        ordered.groupBy("doc_id", "source", "size", "source_size", "target", "turn")
         .agg(
             F.sort_array(F.collect_list("position")).alias("positions"),
             F.sort_array(F.collect_list(step)).alias("steps"),
@@ -105,7 +105,7 @@ def source_targets(sizes: Mapping[Source, int], mix: Mix) -> dict[Source, float]
 def _readings(docs: DataFrame, mix: Mix) -> DataFrame:
     """A row for each ``position`` of a document, or one with null. ``turn`` is its queue place."""
     size = F.size(words_of(whole_text())).cast("long").alias("size")
-    sized = materialize(docs.select(_row_key(), "source", size))
+    sized = materialize(docs.select(_row_key(), "doc_id", "source", size))
     drawn = [F.xxhash64("key", F.lit(mix.seed)), "key"]
     terms = {"turn": F.lit(1), "through": F.col("size")}
     queued = with_running_sums(sized, ["source"], drawn, terms)
@@ -122,7 +122,7 @@ def _readings(docs: DataFrame, mix: Mix) -> DataFrame:
     )
     taken = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
     return queued.join(demands, F.expr("source <=> demanded")).select(
-        *("key", "source", "turn", "size", "source_size", "target"),
+        *("key", "doc_id", "source", "turn", "size", "source_size", "target"),
         F.explode_outer(F.transform(taken, _position)).alias("position"),
     )
 
@@ -161,8 +161,8 @@ def _position(words: Column) -> Column:
 
 
 def _row_key() -> Column:
-    content = F.xxhash64(F.struct("*").cast("string"), "source").alias("content")
-    return F.struct("doc_id", content).alias("key")
+    """Text, as joining by a stored struct needs a cast and would shuffle the documents again."""
+    return F.concat_ws(":", "doc_id", F.xxhash64(row_hash(), "source")).alias("key")
 
 
 def _per_source(rows: DataFrame, total: Column) -> list[tuple[Source, int]]:
