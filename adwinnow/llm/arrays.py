@@ -21,6 +21,7 @@ from adwinnow.sources.workspace import ship_library
 SLICE_BYTES = 2**20
 
 _BYTES_PER_ROW = 512
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -35,23 +36,25 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
 
 
-def map_texts(
-    compute: Callable[[pa.Array], pa.Array],
-    text: Column,
-    result_type: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> Column:
-    """One result per non-null text. ``compute`` gets about ``slice_bytes`` of texts at a time."""
-    ship_library(SparkSession.active())
+def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
+    """One result per non-null text. ``compute`` gets about ``SLICE_BYTES`` of texts at a time."""
+    prepare_workers(SparkSession.active())
 
     def by_slice(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         sizes = pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW
-        return pa.concat_arrays([compute(texts[rows]) for rows in slices(sizes, slice_bytes)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in slices(sizes, SLICE_BYTES)])
 
     # Marked so that the optimizer does not copy the call into filters and compute it twice.
     return F.arrow_udf(by_slice, result_type).asNondeterministic()(text)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the Python workers this package, and batches of 4 MB unless the session sets a size."""
+    ship_library(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "4m"))
+
+
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into slices that exceed ``limit`` by at most their last item."""
     bounds = run_bounds(offsets_of(sizes)[:-1] // limit)
@@ -71,6 +74,7 @@ def whole_groups(
             yield batch[: offsets[-1]], offsets
     if rest is not None:
         yield rest, np.array([0, len(rest)])
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

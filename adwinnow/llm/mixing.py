@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import cycle, pairwise
 from statistics import fmean
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,14 @@ Schedule = Sequence[float]
 
 MAX_SOURCES = 100_000
 
-_DEMAND = (
-    "demanded string, source_size long, target double, "
-    "phases array<struct<start: double, before: double, rate: double, slope: double>>"
+_PHASE = pa.struct(dict.fromkeys(["start", "before", "rate", "slope"], pa.float64()))
+_DEMAND = pa.struct(
+    {
+        "demanded": pa.string(),
+        "source_size": pa.int64(),
+        "target": pa.float64(),
+        "phases": pa.list_(_PHASE),
+    }
 )
 
 
@@ -115,7 +121,8 @@ def _readings(docs: DataFrame, mix: Mix) -> DataFrame:
         (source, sizes[source], target, _phases(mix.schedules.get(source, [0]), target))
         for source, target in source_targets(sizes, mix).items()
     ]
-    demands = F.broadcast(docs.sparkSession.createDataFrame(demand, _DEMAND))
+    table = pa.Table.from_struct_array(pa.array(demand, _DEMAND))
+    demands = F.broadcast(docs.sparkSession.createDataFrame(table))
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(mix.max_epochs - 1)),
         lambda epoch: epoch * F.col("source_size") + F.col("through") - F.col("size") / 2,

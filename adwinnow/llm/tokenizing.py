@@ -19,7 +19,7 @@ from adwinnow.llm.texts import whole_text
 from adwinnow.llm.tokenizer_files import BYTE_SPELLING, broadcast_tokenizer
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 340_000
 
 _LONGEST_REMEMBERED = 32
 _MARKS = ".,;:!?"

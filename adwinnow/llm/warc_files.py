@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adwinnow.llm.arrays import prepare_workers
 from adwinnow.llm.warc import BLANK_LINE
-from adwinnow.sources.workspace import ship_library
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _SHA256 = re.compile(rb"sha256:([0-9a-f]{64})")
@@ -35,7 +35,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
     A revisit's digest is null unless it states a SHA-256 in hex. A damaged file fails the job.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_parse_files, "head binary, payload binary, digest string")
 
