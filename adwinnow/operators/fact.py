@@ -73,8 +73,12 @@ def fact_rows(ad_daily: DataFrame, today: date) -> DataFrame:
     This takes no shuffle, and it is all that the winner and KPI operators need. The two
     ``_fixed`` URLs are so far the row's own, null where blank.
     """
-    launched = with_own_urls(with_fact_names(ad_daily.where(is_launched(today))))
-    timed = launched.withColumn("ad_created_time", F.expr(parse_moment("ad_created_time")))
+    return _with_own_columns(ad_daily.where(is_launched(today)), today)
+
+
+def _with_own_columns(launched: DataFrame, today: date) -> DataFrame:
+    named = with_own_urls(with_fact_names(launched))
+    timed = named.withColumn("ad_created_time", F.expr(parse_moment("ad_created_time")))
     return with_creative_age(timed, today).withColumns(
         {"adset_created_time": F.col("ad_created_time"), "week_first_day": week_start("date")}
     )
@@ -116,23 +120,28 @@ def join_per_name(rows: DataFrame, per_name: DataFrame) -> DataFrame:
     return join_lookup(rows, lookup, ["ad_name"], ["ad_id", "date"], match_nulls=True, **counts)
 
 
-def build_fact(
+def with_name_columns(
     ad_daily: DataFrame,
     thumbnails: DataFrame,
     settings: Settings,
     first_created: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``FACT_COLUMNS`` for every launched import row, repeats included.
+    """Every launched import row, repeats included, with all that depends on its name.
 
-    All that depends on the name is worked out once per name and meets the rows in a single join.
-    Pass ``first_created`` when the rows are only a part of their names' history.
+    That is worked out once per name and meets the rows in a single join. Pass ``first_created``
+    when the rows are only a part of their names' history.
     """
     if first_created is None:
         first_created = first_created_dates(ad_daily, settings.today)
     names = first_created.join(lookup_urls(thumbnails), "ad_name", "left")
-    rows = fact_rows(ad_daily, settings.today)
-    joined = join_per_name(rows, with_name_attributes(names, settings))
-    return with_campaign_taxonomy(fill_urls(joined)).selectExpr(*FACT_COLUMNS)
+    launched = ad_daily.where(is_launched(settings.today))
+    return join_per_name(launched, with_name_attributes(names, settings))
+
+
+def as_fact(rows: DataFrame, today: date) -> DataFrame:
+    """The ``FACT_COLUMNS`` of rows that come from ``with_name_columns``. This takes no shuffle."""
+    repaired = fill_urls(_with_own_columns(rows, today))
+    return with_campaign_taxonomy(repaired).selectExpr(*FACT_COLUMNS)
 
 
 def fill_urls(rows: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import utc_midnight
 from adwinnow.operators.alerts import ALERT
-from adwinnow.operators.fact import CREATIVE_AGE, build_fact
+from adwinnow.operators.fact import CREATIVE_AGE
 from adwinnow.plans.alerting.jobs import QUEUE_TABLE, fill_outbox, merge_winners
 from adwinnow.plans.ingestion.jobs import load_fallback, requested_records
-from adwinnow.plans.inputs import current_fact, current_import, current_thumbnails, month_to_date
+from adwinnow.plans.inputs import current_fact, current_thumbnails, month_to_date
+from adwinnow.plans.modelling.jobs import publish_fact
 from adwinnow.plans.raw_layer.jobs import failover_raw_layer
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.stored import WRITE
@@ -57,9 +58,7 @@ class DailyRun:
         return failover_raw_layer(self.spark, self.data_dir, self.warehouse.path), None
 
     def ad_fact(self) -> StageResult:
-        rows = current_import(self.warehouse, self.data_dir)
-        fact = build_fact(rows, current_thumbnails(self.warehouse, self.data_dir), self.settings)
-        return self.warehouse.publish_by_month("ad_fact", fact, ignoring=[CREATIVE_AGE]), None
+        return publish_fact(self.warehouse, self.data_dir, self.settings, [CREATIVE_AGE]), None
 
     def queue(self) -> StageResult:
         fact = current_fact(self.warehouse, self.data_dir, self.settings)

@@ -54,10 +54,9 @@ def load_fallback(
     extract = raw_layer.as_extract(records, replies, settings.platform)
     name = f"extracts/{request.first_day}_{request.last_day}"
     files = warehouse.table(name, partition_by="account_id", compression="zstd")
+    number = files.append(extract, replacing=request.accounts)
     # Spark reads the folder of an empty id back as null.
-    written = files.read_write(files.append(extract, replacing=request.accounts)).fillna(
-        {"account_id": ""}
-    )
+    written = files.read_write(number).fillna({"account_id": ""})
     blocked_by = fetches.empty_accounts(written, request.accounts)
     if blocked_by:
         log.warning("fallback load blocked: no records for accounts %s", ", ".join(blocked_by))

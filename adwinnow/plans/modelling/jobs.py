@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,17 @@ from adwinnow.sources.schemas import BOOKKEEPING
 from adwinnow.sources.state import CELL, partitions_of
 from adwinnow.sources.tables import DataDir, check_tables, read_table
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.sources.workspace import materialize
+from adwinnow.sources.workspace import materialize, side_by_side
+
+
+def publish_fact(
+    warehouse: Warehouse, data_dir: DataDir, settings: Settings, ignoring: Collection[str] = ()
+) -> DataFrame:
+    """Bring ``ad_fact`` up to date. No month is rewritten for the ``ignoring`` columns alone."""
+    thumbnails = current_thumbnails(warehouse, data_dir)
+    rows = fact.with_name_columns(current_import(warehouse, data_dir), thumbnails, settings)
+    finish = partial(fact.as_fact, today=settings.today)
+    return warehouse.publish_by_month("ad_fact", rows, finish, ignoring)
 
 
 def build_ad_fact(
@@ -35,10 +47,7 @@ def build_ad_fact(
     The raw layer and the fallback's loads are taken from ``output_dir`` if they are stored there.
     """
     check_tables(spark, data_dir, "ad_daily", "raw_extract", optional=BOOKKEEPING)
-    warehouse = Warehouse(spark, output_dir)
-    thumbnails = current_thumbnails(warehouse, data_dir)
-    rows = fact.build_fact(current_import(warehouse, data_dir), thumbnails, settings)
-    return warehouse.publish_by_month("ad_fact", rows)
+    return publish_fact(Warehouse(spark, output_dir), data_dir, settings)
 
 
 def refresh_fact_incrementally(
@@ -73,7 +82,8 @@ def refresh_fact_incrementally(
             "rows_after - rows_before AS name_rows",
         )
         as_of = settings.updated({"today": batch.today})
-        added = fact.build_fact(batch.rows, thumbnails, as_of, first_created)
+        named = fact.with_name_columns(batch.rows, thumbnails, as_of, first_created)
+        added = fact.as_fact(named, batch.today)
         stale = partitions_of(changes.select(F.explode("stale_partitions").alias(CELL)), CELL)
         corrected = fact.correct_first_created(stored.stored(stale, added), changes)
         stored.rewrite(stale, added.unionByName(corrected), batch.label)
@@ -99,8 +109,11 @@ def build_performance_daily(
     """
     warehouse = Warehouse(spark, output_dir)
     ad_daily = read_table(spark, data_dir, "ad_daily")
-    warehouse.publish("unkeyed_import_rows", ad_daily.where(~ad_days.has_ad_day()))
-    modelled = hierarchy.performance_daily(ad_daily, read_hierarchy(spark, data_dir))
+    modelled, _ = side_by_side(
+        spark,
+        lambda: hierarchy.performance_daily(ad_daily, read_hierarchy(spark, data_dir)),
+        lambda: warehouse.publish("unkeyed_import_rows", ad_daily.where(~ad_days.has_ad_day())),
+    )
     return warehouse.publish_by_month("performance_daily", modelled)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adwinnow.sources.files import Folder
+from adwinnow.sources.workspace import NO_SUCCESS_FILE
 
 WRITE = "write"
 POINTER = "_current.json"
@@ -56,7 +57,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._write_options = options
+        self._write_options = NO_SUCCESS_FILE | options
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:

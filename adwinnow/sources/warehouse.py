@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +40,25 @@ class Warehouse:
         return table.read()
 
     def publish_by_month(
-        self, name: str, rows: DataFrame, ignoring: Collection[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        ignoring: Collection[str] = (),
     ) -> DataFrame:
         """``publish`` daily rows, divided by the month of their ``date``.
 
-        Of a stored table only the months are written again whose rows, told by their number and
-        checksum, have changed in other columns than those of ``ignoring``.
+        ``finish`` works out further columns in the writing tasks, which keeps them out of the
+        shuffle. Of a stored table only the months are written again whose rows, told by their
+        number and checksum, have changed in other columns than those of ``ignoring``.
         """
-        table, rows = self.table(name, MONTH), with_month(rows)
-        if table.exists() and table.read().dtypes == rows.dtypes:
-            months = _changed_months(table.read().drop(*ignoring), rows.drop(*ignoring))
-            table.append(rows.where(F.col(MONTH).isin(months)), replacing=months)
-        else:
-            table.replace(rows)
+        table, finished = self.table(name, MONTH), _with_month(finish(rows))
+        rows, months = _with_month(rows), table.partitions()
+        if months and table.read().dtypes == finished.dtypes:
+            months = _changed_months(table.read().drop(*ignoring), finished.drop(*ignoring))
+            rows = rows.where(F.col(MONTH).isin(months))
+        rows = _with_month(finish(table.clustered(rows)))
+        table.append(rows, replacing=months, is_clustered=True)
         return self.read(name)
 
     def copy_of(self, data_dir: DataDir, name: str, missing_ok: bool = False) -> StoredTable:
@@ -69,8 +75,7 @@ class Warehouse:
         return read_table(self.spark, data_dir, name, missing_ok)
 
 
-def with_month(rows: DataFrame) -> DataFrame:
-    """Add the partition column of daily tables."""
+def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.coalesce(month_label("date"), F.lit("undated")))
 
 
