@@ -17,6 +17,7 @@ from adwinnow.functions.sql_text import aggregates
 from adwinnow.operators.winners import MILESTONE, milestone_columns, with_level
 from adwinnow.settings import WinnerRules
 from adwinnow.sources.warehouse import Warehouse
+from adwinnow.sources.workspace import side_by_side
 
 # Each measure with its type and the name of its running total.
 _MEASURES = {
@@ -40,9 +41,23 @@ class WinnerStandings:
         """Count stored fact rows with names, once per label. Returns those names' winners."""
         values = {f"{name}_values": F.isnotnull(name).cast("long") for name in _MEASURES}
         batch = fact.select("ad_name", "date", *_MEASURES).withColumns(values)
-        touched = self.days.merge(batch, lambda rows: _add_up(rows, "date"), label)
-        recent = self.days.read(self.days.cells_since(touched))
+        touched = self.days.cells_of(batch)
+        recent = self.days.stored(self.days.cells_since(touched), batch)
+        if not self.days.table.number_of(label):
+            recent = _add_up(batch.unionByName(recent), "date")
+        merged = _add_up(batch.unionByName(self.days.stored(touched, batch)), "date")
+        winners, _ = side_by_side(
+            fact.sparkSession,
+            lambda: self._judge_again(batch, recent, label),
+            lambda: self.days.rewrite(touched, merged, label),
+        )
+        return winners
+
+    def winners(self) -> DataFrame:
+        """The same rows as ``highest_levels`` of everything counted so far."""
+        return self._winners(self.names.read())
 
+    def _judge_again(self, batch: DataFrame, recent: DataFrame, label: str) -> DataFrame:
         cells = self.names.cells_of(batch)
         gained = batch.selectExpr(
             "* EXCEPT (date)",
@@ -53,10 +68,6 @@ class WinnerStandings:
         self.names.rewrite(cells, self._judged(both, recent), label)
         return self._winners(self.names.read(cells).where("was_touched"))
 
-    def winners(self) -> DataFrame:
-        """The same rows as ``highest_levels`` of everything counted so far."""
-        return self._winners(self.names.read())
-
     def _judged(self, parts: DataFrame, recent: DataFrame) -> DataFrame:
         kept = aggregates(since="min(since)", milestones="max(milestones)")
         totals = _add_up(parts, extra=kept).selectExpr("ad_name", "struct(*) AS final")

@@ -7,6 +7,8 @@ query running, start its class from ``adwinnow.streaming`` with an interval.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adwinnow.operators.fetches import FetchRequest
@@ -16,7 +18,7 @@ from adwinnow.plans.inputs import current_thumbnails
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.tables import DataDir, enabled_accounts
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.sources.workspace import materialize
+from adwinnow.sources.workspace import materialize, side_by_side
 from adwinnow.streaming.acknowledgements import AcknowledgementStream
 from adwinnow.streaming.batches import TableStream, read_stream, replay
 from adwinnow.streaming.campaign_totals import CampaignTotalsStream
@@ -37,13 +39,13 @@ def stream_winner_queue(
 ) -> DataFrame:
     """Queue winners as import rows arrive. Returns the current winners that are unreported."""
     warehouse = Warehouse(spark, output_dir)
-    stream = WinnerQueueStream(
-        warehouse,
-        queue=warehouse.copy_of(data_dir, QUEUE_TABLE),
-        read_history=lambda: warehouse.current(data_dir, HISTORY_TABLE),
-        thumbnails=materialize(current_thumbnails(warehouse, data_dir)),
-        settings=settings,
+    queue, thumbnails = side_by_side(
+        spark,
+        lambda: warehouse.copy_of(data_dir, QUEUE_TABLE),
+        lambda: materialize(current_thumbnails(warehouse, data_dir)),
     )
+    read_history = partial(warehouse.current, data_dir, HISTORY_TABLE)
+    stream = WinnerQueueStream(warehouse, queue, read_history, thumbnails, settings)
     _catch_up(stream, data_dir, landing_dir, batches)
     return stream.read().select(
         "ad_name", "ad_id", "winner_type", "achieved_date", "spend", "revenue", "bonus"

@@ -21,7 +21,7 @@ class StateTable:
     """A stored table partitioned into cells: by a hash of ``key``, and ``by_month`` of ``date``.
 
     The number of hash buckets is fixed when the table is made: by ``BUCKETS_SETTING``, or else one
-    for every two cores of the cluster. Batches are read twice, so cache or store them first.
+    for every four cores of the cluster. Batches are read twice, so cache or store them first.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, by_month: bool = False) -> None:
@@ -79,7 +79,7 @@ class StateTable:
         spark = self.table.spark
         folder = Folder(spark, self.table.path)
         if not folder.has(_BUCKETS_FILE):
-            by_cores = max(spark.sparkContext.defaultParallelism // 2, 1)
+            by_cores = max(spark.sparkContext.defaultParallelism // 4, 1)
             folder.create_text(_BUCKETS_FILE, spark.conf.get(BUCKETS_SETTING, str(by_cores)))
         return int(folder.read_text(_BUCKETS_FILE))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from adwinnow.settings import Settings
 from adwinnow.sources.schemas import QUEUE
 from adwinnow.sources.stored import StoredTable
 from adwinnow.sources.warehouse import Warehouse
+from adwinnow.sources.workspace import side_by_side
 from adwinnow.streaming.batches import TableStream
 
 _COLUMNS = ("ad_name", "ad_id", "campaign_name", "date", "spend", "revenue", "purchases")
@@ -66,7 +68,7 @@ class WinnerQueueStream(TableStream):
         return named.select(*_COLUMNS, "ad_created_time", "creative_facebook_url_fixed")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Each step reads what the ones before it stored, so a replay resumes between any two."""
+        """Every write is made once per label, so a replay does just those that are missing."""
         self._count_released()
         self.gate.admit(batch, self.clock(), label)
         self._count_released()
@@ -79,10 +81,11 @@ class WinnerQueueStream(TableStream):
         label = self.gate.table.last_label()
         if label is None or self.queue.number_of(label):
             return
-        rows = self.gate.released()
-        winners = self.standings.add(rows, label)
-        cells = self.identities.merge(
-            rows.select(*_IDENTITY), lambda both: identity_digest(both, self.settings), label
+        rows, digest = self.gate.released(), partial(identity_digest, settings=self.settings)
+        winners, cells = side_by_side(
+            self.warehouse.spark,
+            lambda: self.standings.add(rows, label),
+            lambda: self.identities.merge(rows.select(*_IDENTITY), digest, label),
         )
         candidates = self._queue_rows(winners, self.identities.read(cells))
         self.queue.append(not_yet_queued(candidates, self.queue.read()).select(*QUEUE), label)
