@@ -9,6 +9,8 @@ import numpy as np
 
 _MIN_SPREAD = 0.05
 _ERROR_CHANCE = 0.1
+# In misjudged examples, so that singling out one text never pays, however few there are.
+_WEIGHT_COST = 4.0
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ def fit_non_negative(
 
     cut = np.quantile(ranker.margins(unlabelled), 1 - prior)
     start = LinearModel(ranker.weights, ranker.bias - cut)
-    return _descend(start, positives, unlabelled, slopes, decay=2e-4, steps=300, step_size=0.1)
+    decay = _WEIGHT_COST / len(unlabelled)
+    return _descend(start, positives, unlabelled, slopes, decay=decay, steps=300, step_size=0.1)
 
 
 def _descend(
