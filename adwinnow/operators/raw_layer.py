@@ -66,12 +66,14 @@ def as_next_load(extract: DataFrame, raw_extract: DataFrame, loaded_at: datetime
 
 
 def not_yet_loaded(extract: DataFrame, raw_extract: DataFrame) -> DataFrame:
-    """The extract's ad-days whose newest load in the raw table is missing or has other values."""
+    """The rows of the ad-days whose newest load in the raw table is missing or has other values."""
     content = f"struct({', '.join(f'cast({name} AS {RAW_EXTRACT[name]})' for name in EXTRACT)})"
     newest = first_per_key(raw_extract, _LOAD_KEY, [F.desc("load_seq")])
     latest = first_per_key(extract, _LOAD_KEY, [F.desc("ingest_seq")])
     loaded = newest.selectExpr(f"{content} AS loaded")
-    return latest.join(loaded, F.expr(f"{content} = loaded"), "left_anti")
+    ad_day = F.struct(*_LOAD_KEY)
+    same = latest.join(loaded, F.expr(f"{content} = loaded"), "left_semi")
+    return extract.join(same.select(ad_day.alias("same")), ad_day == F.col("same"), "left_anti")
 
 
 def conform_extract(raw_extract: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from adwinnow.plans.inputs import month_to_date
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.stored import WRITE
 from adwinnow.sources.tables import DataDir, enabled_accounts, read_landed_pages, read_table
-from adwinnow.sources.warehouse import Warehouse
+from adwinnow.sources.warehouse import COPY, Warehouse
 from adwinnow.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ def load_fallback(
 ) -> FallbackLoad:
     """Write typed records as a request's extract files, then append them to the raw table.
 
-    A ``label`` marks a scheduled load. It is made once, and leaves out the rows that the stored raw
-    table has already.
+    A ``label`` marks a scheduled load. It is made once, and leaves out the rows that earlier loads
+    into this warehouse have brought already.
     """
     replies = read_table(warehouse.spark, data_dir, "creatives")
     extract = raw_layer.as_extract(records, replies, settings.platform)
@@ -62,7 +62,7 @@ def load_fallback(
         log.warning("fallback load blocked: no records for accounts %s", ", ".join(blocked_by))
     else:
         if label and (stored := warehouse.table("raw_extract")).exists():
-            is_earlier = ~F.col(WRITE).eqNullSafe(stored.number_of(label))
+            is_earlier = ~F.col(WRITE).isin(stored.number_of(COPY), stored.number_of(label) or 0)
             in_range = F.col("day").between(request.first_day, request.last_day) | F.isnull("day")
             earlier = stored.read_numbered().where(is_earlier & in_range)
             written = materialize(raw_layer.not_yet_loaded(written, earlier))

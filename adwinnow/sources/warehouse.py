@@ -14,6 +14,8 @@ from adwinnow.sources.tables import DataDir, read_table
 from adwinnow.sources.workspace import new_folder
 
 MONTH = "month"
+# The label of the write with which a working copy starts.
+COPY = "copy"
 
 
 class Warehouse:
@@ -65,7 +67,7 @@ class Warehouse:
         """The working copy of an input table, made on first use."""
         table = self.table(name)
         if not table.exists():
-            table.replace(read_table(self.spark, data_dir, name, missing_ok), "copy")
+            table.replace(read_table(self.spark, data_dir, name, missing_ok), COPY)
         return table
 
     def current(self, data_dir: DataDir, name: str, missing_ok: bool = False) -> DataFrame:

@@ -101,9 +101,9 @@ def test_a_winner_is_alerted_exactly_once(spark, tables, output_dir):
 
     with stopping_at("reported_winners", write=2):
         jobs.acknowledge_alerts(spark, after, output_dir)
-    for _ in range(2):
-        states = values(jobs.acknowledge_alerts(spark, after, output_dir), "state", "ad_name")
-        assert sorted(states) == [("pending", None), ("reported", 'say "hi"')]
+    for state in ("moved", "reported"):
+        both = jobs.acknowledge_alerts(spark, after, output_dir)
+        assert_rows(both, "state ad_name", ("pending", None), (state, 'say "hi"'))
 
     assert jobs.enqueue_new_winners(spark, after, DEFAULTS, output_dir).where("inserted").isEmpty()
     assert jobs.dispatch_winner_alerts(spark, after, output_dir).isEmpty()
