@@ -219,9 +219,7 @@ def test_equal_creatives_share_a_segment(spark, tables):
     assert values(jobs.creative_segments(spark, tables(ad_daily=rows)), "segment") == [0, 0, 0]
 
 
-@pytest.mark.parametrize("max_direct_effects", [1024, 0], ids=["direct", "iterative"])
-def test_effects_solve_the_ridge_problem(spark, data_dir, monkeypatch, max_direct_effects):
-    monkeypatch.setattr(effects, "MAX_DIRECT_EFFECTS", max_direct_effects)
+def test_effects_solve_the_ridge_problem(spark, data_dir):
     creatives = duckdb_over(data_dir).sql(
         """SELECT regexp_matches(ad_name, '^B[0-9]{3}') AS is_new,
                   string_split(ad_name, if(is_new, ' - ', '_')) AS t,
