@@ -72,7 +72,7 @@ def run_one_of(offered: Jobs, program: str, arguments: Sequence[str] | None = No
             options["settings"] = load_settings(options["settings"], options.pop("today"))
         except (OSError, TypeError, ValueError) as problem:
             parser.exit(2, f"{parser.prog}: error: --settings: {problem}\n")
-    rows = offered[job](start_session(), **options)
+    rows = offered[job](start_session(), options.pop("data_dir"), **options)
     if result:
         rows.write.format(result_format).option("header", True).save(result)
     else:
