@@ -1,7 +1,7 @@
 """A quality classifier that needs no examples of bad text.
 
 It learns from trusted documents and from the raw corpus, which mixes good and bad ones in an
-unknown proportion. A first model only ranks; counting where all documents fall in its ranking
+unknown proportion. A first model only ranks; counting where all distinct texts fall in its ranking
 estimates that proportion; and with it the final model minimises the positive-unlabelled risk. A
 score depends on nothing but the whole text.
 """
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from adwinnow.llm import arrays
 from adwinnow.llm.pu_learning import LinearModel, estimate_prior, fit_non_negative, fit_ranker
 from adwinnow.llm.text_features import FEATURES, text_features
-from adwinnow.llm.texts import whole_text
+from adwinnow.llm.texts import text_digest, whole_text
 from adwinnow.operators.joins import key_set
+from adwinnow.sources.workspace import materialize
 
 MAX_EXAMPLES = 20_000
 
@@ -42,49 +43,54 @@ class QualityClassifier:
 def fit_quality_classifier(
     docs: DataFrame, trusted_ids: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> QualityClassifier:
-    """Fit on at most ``max_examples`` trusted and as many raw documents, drawn by a hash of the id.
+    """Fit on at most ``max_examples`` trusted and as many raw texts, drawn by a hash of the text.
 
-    The prior is estimated over all documents. Null, repeated and unknown trusted ids do no harm.
-    With fewer than two trusted documents there is nothing to learn, and every text scores 0.5.
+    Copies of a text count once, both in the risk and in the prior, which covers all texts. Null,
+    repeated and unknown trusted ids do no harm. With fewer than two trusted texts there is nothing
+    to learn, and every text scores 0.5.
     """
-    known = trusted_ids.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = key_set(_draw(known, max_examples), ["doc_id"])
-    positives = _examples(docs.join(drawn, "doc_id", "left_semi"), max_examples)
+    trusted = docs.select("doc_id", text_digest()).join(trusted_ids, "doc_id", "left_semi")
+    drawn = trusted.select("digest").distinct().orderBy("digest").limit(max_examples)
+    texts = _stored_features(docs)
+    positives = _examples(texts.join(key_set(drawn, ["digest"]), "digest", "semi"), max_examples)
     if len(positives) < 2:
         return QualityClassifier(LinearModel(np.zeros(FEATURES, np.float32), 0.0), 1.0)
-    drawn = key_set(_draw(docs, max_examples), ["doc_id"])
-    unlabelled = _examples(docs.join(drawn, "doc_id", "left_semi"), max_examples)
+    unlabelled = _examples(texts, max_examples)
 
     fitted, spared = np.array_split(positives, 2)
     ranker = fit_ranker(fitted, unlabelled)
-    prior = _corpus_prior(docs, ranker, ranker.margins(spared))
+    prior = _corpus_prior(texts, ranker, ranker.margins(spared))
     return QualityClassifier(fit_non_negative(positives, unlabelled, prior, ranker), prior)
 
 
-def _draw(rows: DataFrame, count: int) -> DataFrame:
-    ids = rows.select("doc_id").dropna().distinct()
-    return ids.orderBy(F.xxhash64("doc_id")).limit(count)
-
-
-def _examples(docs: DataFrame, limit: int) -> np.ndarray:
-    """The features of distinct texts, in an order that depends on the texts alone."""
+def _stored_features(docs: DataFrame) -> DataFrame:
+    """The ``digest`` and packed ``features`` of each distinct text. No text is shuffled."""
     packed = arrays.map_texts(
         lambda texts: arrays.rows_as_binary(text_features(texts).astype(np.float16)),
         whole_text(),
         "binary",
     )
-    distinct = docs.select(packed.alias("features")).distinct()
-    drawn = distinct.orderBy(F.xxhash64("features")).limit(limit).toArrow()["features"]
-    features = arrays.flat_bytes(drawn.combine_chunks())[0].view(np.float16)
-    return features.reshape(-1, FEATURES).astype(np.float32)
+    return materialize(docs.select(text_digest(), packed.alias("features")).distinct())
+
+
+def _unpacked(packed: pa.Array) -> np.ndarray:
+    return arrays.flat_bytes(packed)[0].view(np.float16).reshape(-1, FEATURES).astype(np.float32)
+
 
+def _examples(texts: DataFrame, limit: int) -> np.ndarray:
+    """The features of some texts, in an order that depends on the texts alone."""
+    drawn = texts.select("features").orderBy(F.xxhash64("features")).limit(limit)
+    return _unpacked(drawn.toArrow()["features"].combine_chunks())
 
-def _corpus_prior(docs: DataFrame, ranker: LinearModel, positive_margins: np.ndarray) -> float:
+
+def _corpus_prior(texts: DataFrame, ranker: LinearModel, positive_margins: np.ndarray) -> float:
     thresholds = np.quantile(positive_margins, _THRESHOLD_QUANTILES, method="lower")
-    reached = _from_features(
-        lambda features: np.searchsorted(thresholds, ranker.margins(features), "right"), "long"
-    )
-    counts = dict(docs.select(reached.alias("reached")).groupBy("reached").count().collect())
+
+    def levels(packed: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(thresholds, ranker.margins(_unpacked(packed)), "right"))
+
+    reached = arrays.map_texts(levels, F.col("features"), "long")
+    counts = dict(texts.select(reached.alias("reached")).groupBy("reached").count().collect())
     at_least = np.cumsum([counts.get(level, 0) for level in range(len(thresholds), -1, -1)])[::-1]
     positive_shares = (positive_margins >= thresholds[:, None]).mean(axis=1)
     total = at_least[0]

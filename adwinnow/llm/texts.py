@@ -36,13 +36,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: body(computed))[0]
 
 
+def text_digest() -> Column:
+    """``digest``, which stands for the whole text. Null has that of the empty text."""
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
 def document_key() -> Column:
     """``key``, a struct of ``doc_id`` and the text's ``digest``.
 
     Results are joined back to their documents by it, as an id alone may be null or used twice.
     """
-    digest = F.unhex(F.sha2(whole_text(), 256))
-    return F.struct("doc_id", digest.alias("digest")).alias("key")
+    return F.struct("doc_id", text_digest()).alias("key")
 
 
 def distinct_texts(summaries: DataFrame) -> DataFrame:

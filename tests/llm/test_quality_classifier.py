@@ -42,11 +42,20 @@ def test_every_text_has_a_score_and_its_end_counts(spark, classifier):
 def test_the_fit_ignores_the_order_of_rows_and_the_prior_covers_all_of_them(spark):
     one, other = (fit(spark, rows, max_examples=400) for rows in (GOOD + BAD, (GOOD + BAD)[::-1]))
     assert np.array_equal(one.model.weights, other.model.weights)
-    unnamed_junk = [(None, text) for _, text in BAD * 3]
+    unnamed_junk = [(None, junk(40 + number % 200, number)) for number in range(2000, 3800)]
     diluted = fit(spark, GOOD + BAD + unnamed_junk, max_examples=400)
     assert diluted.prior == pytest.approx(1400 / 3800, abs=0.04)
 
 
+@pytest.mark.parametrize("copied", [GOOD[7], GOOD[900], BAD[7]], ids=["trusted", "good", "junk"])
+def test_a_text_in_a_third_of_the_rows_changes_no_score(spark, classifier, copied):
+    copies = [(10_000 + number, copied[1]) for number in range(1006)]
+    crowded = fit(spark, GOOD + BAD + ODD_ROWS + copies)
+    assert crowded.prior == classifier.prior
+    texts = [text for _, text in GOOD + BAD]
+    assert scores(spark, crowded, texts) == scores(spark, classifier, texts)
+
+
 @pytest.mark.parametrize(("rows", "trusted"), [([], TRUSTED), (GOOD[:9], [])])
 def test_without_trusted_documents_nothing_is_rejected(spark, rows, trusted):
     assert scores(spark, fit(spark, rows, trusted), ["any text", None]) == [0.5, 0.5]
