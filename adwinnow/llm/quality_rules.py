@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adwinnow.llm.texts import WORD, let, whole_text, words_of
+from adwinnow.llm.texts import WORD, let, text_digest, whole_text, words_of
+from adwinnow.operators.joins import sift
+from adwinnow.sources.workspace import materialize
 
 SYMBOL = "[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -88,7 +90,8 @@ class FittedRules:
 
 
 def fit_rules(docs: DataFrame, trusted: DataFrame, rules: Rules = Rules()) -> FittedRules:
-    """Count the n-grams of both corpora, which need only ``text``. Repeated rows count again."""
+    """Count the n-grams of both corpora, which need only ``text``. Copies count once in each."""
+    docs, trusted = _each_text_once(docs), _each_text_once(trusted)
     is_spared = F.pmod(F.xxhash64(whole_text()), _FOLDS) == 0
     trusted_counts = _bucket_counts(trusted.where(~is_spared), rules)
     ratios = log_ratios(trusted_counts, _bucket_counts(docs, rules), rules)
@@ -111,6 +114,14 @@ def log_ratios(trusted: Sequence[int], raw: Sequence[int], rules: Rules) -> list
     ]
 
 
+def _each_text_once(docs: DataFrame) -> DataFrame:
+    """The distinct texts. Those without a copy are sifted out and pass without a shuffle."""
+    texts = docs.select(text_digest(), "text")
+    copied = materialize(texts.groupBy("digest").count().where("count > 1"))
+    suspects, single = sift(texts, copied, "digest")
+    return single.unionByName(suspects.dropDuplicates(["digest"])).select("text")
+
+
 def _threshold(spared: DataFrame, ratios: Sequence[float], rules: Rules) -> float:
     """The lowest log ratio that passes. Sums of decimals make it the same in every run."""
     words = F.col("words")

@@ -65,6 +65,19 @@ def test_junk_that_passes_the_base_rules_is_rejected_and_untrusted_prose_is_kept
     assert {doc_id for doc_id, row in verdicts.items() if row.kept} == set(range(900))
 
 
+@pytest.mark.parametrize("fold", [0, 1], ids=["spared", "counted"])
+def test_a_trusted_text_in_a_third_of_the_rows_changes_no_verdict(spark, fold):
+    good = [(number, prose(300, number)) for number in range(900)]
+    bad = [(number, junk(300, number)) for number in range(900, 1100)]
+    docs, trusted = frame(spark, good + bad), frame(spark, good[:400])
+    text = trusted.where(f"pmod(xxhash64(text), 5) = {fold}").first().text
+    copies = [(2000 + number, text) for number in range(550)]
+    crowded = fit_rules(frame(spark, good + bad + copies), frame(spark, good[:400] + copies[:200]))
+    kept = values(docs.where(crowded.verdict()["kept"]), "doc_id")
+    assert sorted(kept) == list(range(900))
+    assert crowded == fit_rules(docs, trusted)
+
+
 @pytest.mark.parametrize("trusted", [3, 30])
 def test_few_trusted_texts_reject_no_good_ones(spark, trusted):
     good = [(number, prose(50 + number, number)) for number in range(300)]
