@@ -1,4 +1,4 @@
-"""Linear models from positive and unlabelled examples, on feature matrices of bounded size."""
+"""Linear models from a matrix of positive examples and any number of unlabelled ones."""
 
 from __future__ import annotations
 
@@ -11,6 +11,13 @@ _MIN_SPREAD = 0.05
 _ERROR_CHANCE = 0.1
 # In misjudged examples, so that singling out one text never pays, however few there are.
 _WEIGHT_COST = 4.0
+_STEPS_PER_PASS = 15
+_CUTS = np.linspace(-32, 32, 2**14 + 1)
+
+# In these units the sums over a block of half-precision features are exact whole numbers.
+BLOCK_ROWS = 2**10
+_SCORE_UNITS = 2**16
+_FEATURE_UNITS = 2**24
 
 
 @dataclass(frozen=True)
@@ -25,14 +32,34 @@ class LinearModel:
         return _sigmoid(self.margins(features))
 
 
-def fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> LinearModel:
-    """Logistic regression of one set against the other. It orders texts well without a prior."""
+@dataclass(frozen=True)
+class Unlabelled:
+    """``count`` examples, of which only a ``sample`` is in memory.
+
+    ``total`` applies a function to all examples, at most ``BLOCK_ROWS`` at a time, and adds up the
+    vectors of whole numbers that it returns. Its second argument is their length.
+    """
+
+    sample: np.ndarray
+    count: int
+    total: Callable[[Callable[[np.ndarray], np.ndarray], int], np.ndarray]
 
-    def slopes(on_positives: np.ndarray, on_unlabelled: np.ndarray) -> tuple[np.ndarray, ...]:
-        return on_positives - 1, on_unlabelled
+    def shares_reaching(self, model: LinearModel, thresholds: np.ndarray) -> np.ndarray:
+        """For each of the ascending thresholds, the share of all margins that reach it."""
+        levels = len(thresholds) + 1
 
+        def by_level(features: np.ndarray) -> np.ndarray:
+            reached = np.searchsorted(thresholds, model.margins(features), "right")
+            return np.bincount(reached, minlength=levels)
+
+        return (self.count - np.cumsum(self.total(by_level, levels))[:-1]) / self.count
+
+
+def fit_ranker(positives: np.ndarray, unlabelled: Unlabelled) -> LinearModel:
+    """Logistic regression of one set against the other. It orders texts well without a prior."""
+    risk = _Risk(lambda scores: scores, lambda on_positives, _: (on_positives - 1, 1))
     start = LinearModel(np.zeros(positives.shape[1], np.float32), 0.0)
-    return _descend(start, positives, unlabelled, slopes, decay=0.1, steps=60, step_size=0.05)
+    return _descend(start, positives, unlabelled, risk, decay=0.1, steps=60, step_size=0.05)
 
 
 def estimate_prior(
@@ -50,7 +77,7 @@ def estimate_prior(
 
 
 def fit_non_negative(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, ranker: LinearModel
+    positives: np.ndarray, unlabelled: Unlabelled, prior: float, ranker: LinearModel
 ) -> LinearModel:
     """Minimise the non-negative risk of Kiryo et al. (2017) under the sigmoid loss.
 
@@ -60,23 +87,54 @@ def fit_non_negative(
     descent starts from the ranker, cut where the prior suggests.
     """
 
-    def slopes(on_positives: np.ndarray, on_unlabelled: np.ndarray) -> tuple[np.ndarray, ...]:
-        positive, negative = on_positives * (1 - on_positives), on_unlabelled * (1 - on_unlabelled)
-        if on_unlabelled.mean() < prior * on_positives.mean():
-            return prior * positive, -negative
-        return -2 * prior * positive, negative
+    def slope(scores: np.ndarray) -> np.ndarray:
+        return scores * (1 - scores)
+
+    def weigh(on_positives: np.ndarray, unlabelled_mean: float) -> tuple[np.ndarray, int]:
+        if unlabelled_mean < prior * on_positives.mean():
+            return prior * slope(on_positives), -1
+        return -2 * prior * slope(on_positives), 1
 
-    cut = np.quantile(ranker.margins(unlabelled), 1 - prior)
+    cut = _CUTS[np.count_nonzero(unlabelled.shares_reaching(ranker, _CUTS[1:]) >= prior)]
     start = LinearModel(ranker.weights, ranker.bias - cut)
-    decay = _WEIGHT_COST / len(unlabelled)
-    return _descend(start, positives, unlabelled, slopes, decay=decay, steps=300, step_size=0.1)
+    risk, decay = _Risk(slope, weigh), _WEIGHT_COST / unlabelled.count
+    return _descend(start, positives, unlabelled, risk, decay=decay, steps=300, step_size=0.1)
+
+
+@dataclass(frozen=True)
+class _Risk:
+    """``slope`` turns unlabelled scores into the derivative of their loss at each margin.
+
+    ``weigh`` takes the positives' scores and the mean unlabelled score. It gives the positives'
+    derivatives, and the sign with which the unlabelled loss counts.
+    """
+
+    slope: Callable[[np.ndarray], np.ndarray]
+    weigh: Callable[[np.ndarray, float], tuple[np.ndarray, int]]
+
+    def on_sample(self, model: LinearModel, sample: np.ndarray) -> np.ndarray:
+        """The gradient of the unlabelled loss, followed by the mean score."""
+        scores = model.scores(sample)
+        return np.append(_gradient(sample, self.slope(scores)), scores.mean())
+
+    def on_all(self, model: LinearModel, unlabelled: Unlabelled) -> np.ndarray:
+        """The same over all examples. Exact sums make it independent of their order."""
+
+        def sums(features: np.ndarray) -> np.ndarray:
+            scores = model.scores(features)
+            slopes, scores = np.rint(np.stack([self.slope(scores), scores]) * _SCORE_UNITS)
+            terms = np.append(slopes @ features.astype(np.float64), [slopes.sum(), scores.sum()])
+            return (terms * _FEATURE_UNITS).astype(np.int64)
+
+        total = unlabelled.total(sums, len(model.weights) + 2)
+        return total / _SCORE_UNITS / _FEATURE_UNITS / unlabelled.count
 
 
 def _descend(
     start: LinearModel,
     positives: np.ndarray,
-    unlabelled: np.ndarray,
-    slopes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]],
+    unlabelled: Unlabelled,
+    risk: _Risk,
     *,
     decay: float,
     steps: int,
@@ -84,18 +142,22 @@ def _descend(
 ) -> LinearModel:
     """Gradient steps of shrinking length, with momentum and weight decay.
 
-    ``slopes`` turns the scores of both sets into the derivative of the loss at each margin. Weights
-    are measured against the positives' own spread, so what they never show is cheap to penalise.
+    A pass over all unlabelled examples gives their risk and its gradient. Until the next pass the
+    sample only tracks how both change, as in Johnson and Zhang, "Accelerating Stochastic Gradient
+    Descent using Predictive Variance Reduction" (2013). Weights are measured against the positives'
+    own spread, so what they never show is cheap to penalise.
     """
     centre, spread = positives.mean(axis=0), positives.std(axis=0) + _MIN_SPREAD
-    model, momentum = start, 0.0
+    model, momentum, correction = start, 0.0, 0.0
     point = np.append(start.weights * spread, start.bias + start.weights @ centre)
     for step in range(steps):
-        gradient = decay * np.append(point[:-1], 0.0)
-        both = slopes(model.scores(positives), model.scores(unlabelled))
-        for features, slope in zip((positives, unlabelled), both):
-            by_feature = slope.astype(np.float32) @ features / len(slope) - slope.mean() * centre
-            gradient += np.append(by_feature / spread, slope.mean())
+        sampled = risk.on_sample(model, unlabelled.sample)
+        if step % _STEPS_PER_PASS == 0 and unlabelled.count > len(unlabelled.sample):
+            correction = risk.on_all(model, unlabelled) - sampled
+        whole = sampled + correction
+        slopes, sign = risk.weigh(model.scores(positives), whole[-1])
+        gradient = _gradient(positives, slopes) + sign * whole[:-1]
+        gradient[:-1] = (gradient[:-1] - gradient[-1] * centre) / spread + decay * point[:-1]
         momentum = 0.8 * momentum + gradient
         point -= step_size * (1 - step / steps) * momentum / (np.linalg.norm(momentum) + 1e-12)
         weights = (point[:-1] / spread).astype(np.float32)
@@ -103,5 +165,10 @@ def _descend(
     return model
 
 
+def _gradient(features: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """The mean derivative by each weight, and by the bias."""
+    return np.append(slopes.astype(np.float32) @ features / len(slopes), slopes.mean())
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))

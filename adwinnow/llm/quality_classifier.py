@@ -8,8 +8,9 @@ score depends on nothing but the whole text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwinnow.llm import arrays
-from adwinnow.llm.pu_learning import LinearModel, estimate_prior, fit_non_negative, fit_ranker
+from adwinnow.llm.pu_learning import (
+    BLOCK_ROWS,
+    LinearModel,
+    Unlabelled,
+    estimate_prior,
+    fit_non_negative,
+    fit_ranker,
+)
 from adwinnow.llm.text_features import FEATURES, text_features
 from adwinnow.llm.texts import text_digest, whole_text
 from adwinnow.operators.joins import key_set
@@ -43,23 +51,23 @@ class QualityClassifier:
 def fit_quality_classifier(
     docs: DataFrame, trusted_ids: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> QualityClassifier:
-    """Fit on at most ``max_examples`` trusted and as many raw texts, drawn by a hash of the text.
+    """Fit on all raw texts and at most ``max_examples`` trusted ones, drawn by a hash of the text.
 
-    Copies of a text count once, both in the risk and in the prior, which covers all texts. Null,
-    repeated and unknown trusted ids do no harm. With fewer than two trusted texts there is nothing
-    to learn, and every text scores 0.5.
+    Copies of a text count once, both in the risk and in the prior. Null, repeated and unknown
+    trusted ids do no harm. With fewer than two trusted texts there is nothing to learn, and every
+    text scores 0.5.
     """
     trusted = docs.select("doc_id", text_digest()).join(trusted_ids, "doc_id", "left_semi")
-    drawn = trusted.select("digest").distinct().orderBy("digest").limit(max_examples)
     texts = _stored_features(docs)
-    positives = _examples(texts.join(key_set(drawn, ["digest"]), "digest", "semi"), max_examples)
+    positives = _examples(texts, trusted.select("digest").distinct(), max_examples)
     if len(positives) < 2:
         return QualityClassifier(LinearModel(np.zeros(FEATURES, np.float32), 0.0), 1.0)
-    unlabelled = _examples(texts, max_examples)
+    sample = _examples(texts, texts.select("digest"), max_examples)
+    unlabelled = Unlabelled(sample, texts.count(), partial(_total, texts))
 
     fitted, spared = np.array_split(positives, 2)
     ranker = fit_ranker(fitted, unlabelled)
-    prior = _corpus_prior(texts, ranker, ranker.margins(spared))
+    prior = _corpus_prior(unlabelled, ranker, ranker.margins(spared))
     return QualityClassifier(fit_non_negative(positives, unlabelled, prior, ranker), prior)
 
 
@@ -77,24 +85,35 @@ def _unpacked(packed: pa.Array) -> np.ndarray:
     return arrays.flat_bytes(packed)[0].view(np.float16).reshape(-1, FEATURES).astype(np.float32)
 
 
-def _examples(texts: DataFrame, limit: int) -> np.ndarray:
-    """The features of some texts, in an order that depends on the texts alone."""
-    drawn = texts.select("features").orderBy(F.xxhash64("features")).limit(limit)
-    return _unpacked(drawn.toArrow()["features"].combine_chunks())
+def _examples(texts: DataFrame, digests: DataFrame, limit: int) -> np.ndarray:
+    """The features for at most ``limit`` digests, in an order that depends on the texts alone."""
+    drawn = key_set(digests.orderBy("digest").limit(limit), ["digest"])
+    rows = texts.join(drawn, "digest", "left_semi")
+    ordered = rows.select("features", F.xxhash64("features").alias("at")).toArrow().sort_by("at")
+    return _unpacked(ordered["features"].combine_chunks())
 
 
-def _corpus_prior(texts: DataFrame, ranker: LinearModel, positive_margins: np.ndarray) -> float:
-    thresholds = np.quantile(positive_margins, _THRESHOLD_QUANTILES, method="lower")
+def _total(texts: DataFrame, compute: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the ``size`` whole numbers that ``compute`` gives for each block of features."""
 
-    def levels(packed: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(thresholds, ranker.margins(_unpacked(packed)), "right"))
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                terms = compute(_unpacked(batch["features"][start : start + BLOCK_ROWS]))
+                places = np.flatnonzero(terms)
+                yield pa.record_batch({"place": places, "term": terms[places]})
 
-    reached = arrays.map_texts(levels, F.col("features"), "long")
-    counts = dict(texts.select(reached.alias("reached")).groupBy("reached").count().collect())
-    at_least = np.cumsum([counts.get(level, 0) for level in range(len(thresholds), -1, -1)])[::-1]
-    positive_shares = (positive_margins >= thresholds[:, None]).mean(axis=1)
-    total = at_least[0]
-    return estimate_prior(positive_shares, at_least[1:] / total, len(positive_margins), total)
+    terms = texts.select("features").mapInArrow(by_block, "place long, term long")
+    sums = terms.groupBy("place").agg(F.sum(F.col("term").cast("decimal(20,0)")))
+    totals = dict(sums.coalesce(1).collect())
+    return np.array([totals.get(place, 0) for place in range(size)], np.float64)
+
+
+def _corpus_prior(unlabelled: Unlabelled, ranker: LinearModel, spared_margins: np.ndarray) -> float:
+    thresholds = np.quantile(spared_margins, _THRESHOLD_QUANTILES, method="lower")
+    positive_shares = (spared_margins >= thresholds[:, None]).mean(axis=1)
+    shares = unlabelled.shares_reaching(ranker, thresholds)
+    return estimate_prior(positive_shares, shares, len(spared_margins), unlabelled.count)
 
 
 def _from_features(compute: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:

@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 import numpy as np
 import pytest
 
@@ -56,6 +58,25 @@ def test_a_text_in_a_third_of_the_rows_changes_no_score(spark, classifier, copie
     assert scores(spark, crowded, texts) == scores(spark, classifier, texts)
 
 
+def test_rare_junk_that_no_sample_holds_is_learned(spark):
+    # Made up for the test: prose with a number in place of one syllable.
+    spoilt = [prose(150, seed).replace("ka", "0123") for seed in range(3000, 3600)]
+    rare = sorted(spoilt, key=lambda text: sha256(text.encode()).digest())
+    fitted = fit(spark, GOOD + BAD + [(None, text) for text in rare[-60:]], max_examples=400)
+    assert np.quantile(scores(spark, fitted, rare[:200]), 0.98) < 0.3
+    assert np.quantile(scores(spark, fitted, [text for _, text in GOOD]), 0.02) > 0.5
+
+
+def test_texts_beyond_the_bound_on_examples_move_the_fit(spark):
+    last = sorted(BAD, key=lambda row: sha256(row[1].encode()).digest())[-1]
+    others = [row for row in GOOD + BAD if row != last]
+    variants = (f"{last[1]} {'$' * count}" for count in range(1, 20))
+    altered = max(variants, key=lambda text: sha256(text.encode()).digest())
+    one, other = (fit(spark, [*others, row], max_examples=100) for row in (last, (None, altered)))
+    assert one.prior == other.prior
+    assert not np.array_equal(one.model.weights, other.model.weights)
+
+
 @pytest.mark.parametrize(("rows", "trusted"), [([], TRUSTED), (GOOD[:9], [])])
 def test_without_trusted_documents_nothing_is_rejected(spark, rows, trusted):
     assert scores(spark, fit(spark, rows, trusted), ["any text", None]) == [0.5, 0.5]
