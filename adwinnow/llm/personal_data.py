@@ -4,13 +4,14 @@ Fixed rules find email addresses, IP addresses, card numbers and phone numbers.
 lexical patterns, such as ``call me _``, which link them in a graph with every other identifier-like
 token of the corpus. Scoring then alternates as in Agichtein and Gravano, "Snowball" (2000): a
 pattern is as reliable as its instances agree on one kind, and an instance as reliable as its best
-pattern. Accepted instances vouch for further patterns in the next pass, and are reported wherever
-they occur. Everything runs in Spark's own expressions.
+pattern. Accepted instances vouch for further patterns in the next pass, until nothing changes, and
+are reported wherever they occur. Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,9 +53,10 @@ class Bootstrap:
 
     Each distinct instance is one piece of evidence, or ``unknown_weight`` if its kind is not known.
     ``doubt`` is added to the evidence, so that a few chance neighbours do not make a pattern.
+    There is no limit on the number of ``passes`` unless one is given.
     """
 
-    passes: int = 3
+    passes: int | None = None
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
     doubt: float = 2.0
@@ -102,7 +104,12 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def discover_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """``(value, kind, confidence)`` of the identifiers that reliable patterns point at."""
+    """``(value, kind, confidence)`` of the identifiers that reliable patterns point at.
+
+    Passes go on until one repeats an earlier result, as told by a checksum. That covers confidences
+    too, as their growth alone can make another pattern reliable. Identifiers of different kinds may
+    unseat each other in turn; then all that such a cycle accepts are returned.
+    """
     links = materialize(
         mentions.select("value", "kind", F.explode("patterns").alias("pattern"))
         .groupBy("pattern", "value")
@@ -117,16 +124,28 @@ def discover_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         patterns = materialize(_reliable_patterns(votes, bootstrap))
         pointed_at = join_lookup(open_links, patterns, ["pattern"], spread_by=["value"])
         plausible = pointed_at.where(_fits_outline(F.col("kind"), F.col("value")))
-        best = plausible.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        return materialize_summing(best.select("value", "best.*"), F.lit(1))
-
-    (learned, count), count_before = spread_from(open_links), 0
-    for _ in range(bootstrap.passes - 1):
-        if count == count_before:
-            break
+        best = _best_per_value(plausible)
+        return materialize_summing(best, F.hash(*best.columns))
+
+    learned, checksum = spread_from(open_links)
+    # The first pass started from nothing learned, whose checksum is 0.
+    results, checksums = [learned.limit(0)], [0]
+    while checksum not in checksums:
+        if bootstrap.passes is not None and len(results) >= bootstrap.passes:
+            return learned
+        results.append(learned)
+        checksums.append(checksum)
         judged = join_lookup(open_links, learned, ["value"], spread_by=["pattern"])
-        count_before, (learned, count) = count, spread_from(judged)
-    return learned
+        learned, checksum = spread_from(judged)
+    cycle = results[checksums.index(checksum) :]
+    if len(cycle) == 1:
+        return learned
+    return materialize(_best_per_value(reduce(DataFrame.union, cycle)))
+
+
+def _best_per_value(instances: DataFrame) -> DataFrame:
+    best = instances.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    return best.select("value", "best.*")
 
 
 def _reliable_patterns(votes: DataFrame, bootstrap: Bootstrap) -> DataFrame:

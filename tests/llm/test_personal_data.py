@@ -102,6 +102,29 @@ def test_a_single_pass_follows_only_the_patterns_of_seeds(spark, directory):
     assert result["Hotline 0800-555-333."] == "Hotline 0800-555-333."
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    steps = [[f"+49 30 5550 {number:04}" for number in range(4000)]]
+    steps += [[f"(0{size}) 555 {n:04}" for n in range(size)] for size in (800, 160, 40, 1)]
+    words = ["Telephone", "Hotline", "Mobile", "Fax"]
+    texts = [f"{word} {one}" for at, word in enumerate(words) for one in steps[at] + steps[at + 1]]
+    assert masked(spark, texts) == {text: f"{text.split()[0]} <phone>" for text in texts}
+
+
+def test_a_pass_that_only_raises_confidences_is_not_the_last(spark, directory):
+    texts = [text for text in directory if text.startswith("Telephone:")]
+    texts += [*(f"Fax (030) 555 02{number:02}" for number in range(7)), "Fax 0800-555-444"]
+    assert masked(spark, texts)["Fax 0800-555-444"] == "Fax <phone>"
+
+
+def test_identifiers_that_unseat_each_other_in_turn_are_all_reported(spark):
+    texts = [f"Telephone +49 30 5550 10{number}" for number in range(6)]
+    texts += [f"Mail user{number}@host.example" for number in range(6)]
+    texts += [f"{word} {one}" for word in ("Telephone", "Mail") for one in ("555-0100", "me@home")]
+    result = masked(spark, texts)
+    assert result["Telephone 555-0100"] == "Telephone <phone>"
+    assert result["Mail me@home"] == "Mail <email>"
+
+
 def test_overlapping_spans_are_masked_together(spark):
     texts = ["é root@10.0.0.1 or +1 555 010.0.0.1!", "clean", None]
     assert masked(spark, texts) == dict(zip(texts, ["é <email> or <phone>!", "clean", None]))
