@@ -15,6 +15,7 @@ from adwinnow.functions.levels import labelled_level, level_earned
 from adwinnow.functions.measures import MONEY_SUM, money_sums, sums
 from adwinnow.functions.sql_text import aggregates
 from adwinnow.operators.alerts import is_delivery
+from adwinnow.operators.ordering import deal_out
 from adwinnow.settings import WinnerRules
 
 _MEASURES = {"spend": MONEY_SUM, "revenue": MONEY_SUM, "revenue_values": "bigint"}
@@ -40,14 +41,13 @@ def alert_latency(fact: DataFrame, receipts: DataFrame, rules: WinnerRules) -> D
 
 def _qualifying_spells(fact: DataFrame, rules: WinnerRules) -> DataFrame:
     """From when ``until`` when each day of a creative qualified in a level, as then known."""
-    arrivals = _per_day_and_sync(
-        fact.where("ad_name IS NOT NULL").selectExpr(
-            *("ad_name", "date", "synced_at"),
-            "coalesce(spend, 0) AS spend",
-            "coalesce(revenue, 0) AS revenue",
-            "int(revenue IS NOT NULL) AS revenue_values",
-        )
+    named = fact.where("ad_name IS NOT NULL").selectExpr(
+        *("ad_name", "date", "synced_at"),
+        "coalesce(spend, 0) AS spend",
+        "coalesce(revenue, 0) AS revenue",
+        "int(revenue IS NOT NULL) AS revenue_values",
     )
+    arrivals = deal_out(_per_day_and_sync(named), "ad_name", named.count())
     up_to_day = Window.partitionBy("ad_name").orderBy("date")
     final = [F.sum(name).over(up_to_day).cast(kind).alias(name) for name, kind in _MEASURES.items()]
     first_seen = F.min("synced_at").over(up_to_day.rangeBetween(0, 0)).alias("first_seen")
