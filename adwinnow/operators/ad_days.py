@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from adwinnow.functions.measures import KPI_MEASURES
 from adwinnow.functions.text import is_filled
 from adwinnow.operators.fact import IMPORT_NAMES
+from adwinnow.operators.joins import sift
 from adwinnow.operators.ordering import first_per_key
 from adwinnow.sources.schemas import AD_DAILY
+from adwinnow.sources.workspace import materialize
 
 AD_DAY = ["ad_id", "date"]
 
@@ -38,8 +40,24 @@ def merge_ad_days(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Upsert import rows into a table of current ad-days, whatever order they come in.
 
     Adds ``change`` ('kept', 'inserted' or 'updated') and, for updates, the stored spend and
-    revenue.
+    revenue. Most ad-days have a single row. Counting hashes finds the others, and only those are
+    shuffled and compared; further columns of ``arriving`` are null on compared rows.
     """
+    old, new = (
+        rows.select(*arriving.columns, F.xxhash64(*AD_DAY).alias("ad_day"))
+        for rows in (stored, arriving.where(has_ad_day()))
+    )
+    counts = old.select("ad_day").union(new.select("ad_day")).groupBy("ad_day").count()
+    contested = materialize(counts.where("count > 1").select("ad_day"))
+    old, kept = sift(old, contested, "ad_day")
+    new, inserted = sift(new, contested, "ad_day")
+    single = kept.withColumn("change", F.lit("kept")).unionByName(
+        inserted.withColumn("change", F.lit("inserted"))
+    )
+    return _compared(old, new).unionByName(single.drop("ad_day"), allowMissingColumns=True)
+
+
+def _compared(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     order = _import_precedence()
     old, new = F.col("old"), F.col("new")
     latest = current_ad_days(arriving, precedence=order)

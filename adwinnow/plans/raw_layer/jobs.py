@@ -12,6 +12,7 @@ from adwinnow.operators import ad_days, raw_layer
 from adwinnow.operators.fact import with_fact_names
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.increments import Batch, apply_new_rows
+from adwinnow.sources.stored import with_source_file
 from adwinnow.sources.tables import DataDir, read_table
 from adwinnow.sources.warehouse import Warehouse
 
@@ -52,7 +53,8 @@ def upsert_restated_ad_days(
     def apply(batch: Batch) -> None:
         quarantine.append(batch.rows.where(~ad_days.has_ad_day()), batch.label)
         cells = current.cells_of(batch.rows.where(ad_days.has_ad_day()))
-        merged = ad_days.merge_ad_days(current.stored(cells, batch.rows), batch.rows)
+        stored = current.stored(cells, batch.rows)
+        merged = ad_days.merge_ad_days(with_source_file(stored), with_source_file(batch.rows))
         current.rewrite(cells, merged.withColumn("batch", F.lit(batch.label)), batch.label)
 
     batch = apply_new_rows(

@@ -2,7 +2,7 @@
 
 No order of arrival is assumed: a sync can be half delivered, and rows can appear under an old
 ``synced_at``. A job therefore keeps the rows that it has taken. Counting both sides per sync shows
-which days have gained rows, and only those days are compared row by row.
+which days have gained rows. Only those of them that were begun before are compared row by row.
 """
 
 from __future__ import annotations
@@ -53,8 +53,7 @@ def apply_new_rows(
 
     days = _days_with_more_rows(source, taken.read())
     if days or not (turn and was_unfinished):
-        new = _synced_on(source, days).exceptAll(_synced_on(taken.read(), days))
-        taken.append(new, f"import/{turn + 1}/{today}")
+        taken.append(_not_yet_taken(source, taken.read(), days), f"import/{turn + 1}/{today}")
         _, batch = _last_batch(taken)
         apply(batch)
     return batch
@@ -70,7 +69,17 @@ def _last_batch(taken: StoredTable) -> tuple[int, Batch]:
 def _days_with_more_rows(source: DataFrame, taken: DataFrame) -> list[date]:
     signed = source.selectExpr("synced_at", "1 AS rows").union(taken.selectExpr("synced_at", "-1"))
     grown = signed.groupBy("synced_at").agg(F.sum("rows").alias("gained")).where("gained > 0")
-    days = partitions_of(grown.select(utc_date("synced_at").alias("day")), "day")
+    return _sync_days(grown)
+
+
+def _not_yet_taken(source: DataFrame, taken: DataFrame, days: list[date]) -> DataFrame:
+    begun = _sync_days(_synced_on(taken, days))
+    rest = _synced_on(source, begun).exceptAll(_synced_on(taken, begun))
+    return _synced_on(source, [day for day in days if day not in begun]).unionByName(rest)
+
+
+def _sync_days(rows: DataFrame) -> list[date]:
+    days = partitions_of(rows.select(utc_date("synced_at").alias("day")), "day")
     return [date.fromisoformat(day) for day in days]
 
 

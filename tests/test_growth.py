@@ -1,17 +1,39 @@
 """As tables grow, tasks keep their size and wide rows stay out of shuffles."""
 
 from datetime import date, timedelta
+from random import Random
 
 from adwinnow import DEFAULTS
 from adwinnow.operators import ordering
 from adwinnow.plans.catalog import jobs
+from adwinnow.sources.state import BUCKETS_SETTING
+from tests.support import assert_rows, session_options
 from tests.tables import ad_day
 
+ADS, DAYS, LINK_BYTES = 800, 30, 400
+ALL_LINK_BYTES = ADS * DAYS * LINK_BYTES
+
 
 def task_sizes(rows) -> list[int]:
     return rows.rdd.glom().map(len).collect()
 
 
+def shuffled(spark, unit: str = "Bytes") -> int:
+    """The bytes or records that the session's tasks have written to shuffles so far."""
+    sources = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    return sources.head().metricRegistry().counter(f"shuffle{unit}Written").getCount()
+
+
+def wide_month() -> list[dict]:
+    """Every day of March for each ad, with a made-up link that does not compress."""
+    links = [Random(ad).randbytes(LINK_BYTES // 2).hex() for ad in range(ADS)]
+    return [
+        ad_day(f"name {ad // 2}", date(2025, 3, day + 1), 1, ad_id=str(ad), ad_creative_link=link)
+        for day in range(DAYS)
+        for ad, link in enumerate(links)
+    ]
+
+
 def winning_days(names: int) -> list[dict]:
     days = [date(2025, 3, 1) + timedelta(days=offset) for offset in range(2)]
     return [ad_day(str(name), day, 1000, 2000) for day in days for name in range(names)]
@@ -22,3 +44,25 @@ def test_latency_takes_more_tasks_for_more_names(spark, tables, monkeypatch):
     data = tables(ad_daily=winning_days(1200))
     sizes = task_sizes(jobs()["winner_alert_latency"](spark, data, DEFAULTS))
     assert sum(sizes) == 1200 and max(sizes) < 100
+
+
+def test_upserts_shuffle_only_restated_and_scattered_rows(spark, tables):
+    later = [
+        ad_day("name 0", "2025-03-01", 5, synced_at="2025-12-02"),
+        ad_day("name 0", "2025-03-02", 3, synced_at="2025-07-01"),
+        ad_day("name 0", "2025-04-01", 7, synced_at="2025-12-02"),
+        *[ad_day("name 0", "2025-04-02", 9, synced_at="2025-12-02")] * 2,
+    ]
+    data, before = tables(ad_daily=wide_month() + later), shuffled(spark)
+    with session_options(spark, {BUCKETS_SETTING: "1"}):
+        table = jobs()["upsert_restated_ad_days"](spark, data)
+    assert 0 < shuffled(spark) - before < ALL_LINK_BYTES / 5
+    assert_rows(
+        table.groupBy("change", "spend", "previous_spend").count(),
+        "*",
+        ("kept", 1, None, ADS * DAYS - 2),
+        ("kept", 3, None, 1),
+        ("updated", 5, 1, 1),
+        ("inserted", 7, None, 1),
+        ("inserted", 9, None, 1),
+    )
