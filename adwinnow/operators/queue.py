@@ -13,6 +13,7 @@ from adwinnow.functions.levels import SHORT_LABEL, labelled_level
 from adwinnow.functions.text import empty_if_null
 from adwinnow.operators.fact import fact_rows
 from adwinnow.operators.joins import narrow_to
+from adwinnow.operators.ordering import deal_out
 from adwinnow.operators.profiles import ad_versions, first_ad, identify_creatives, platform_link
 from adwinnow.operators.taxonomy import with_name_attributes
 from adwinnow.operators.winners import CREATIVE, NEW_WINNER, daily_totals, highest_levels
@@ -161,8 +162,9 @@ def winners_by_run(visible: DataFrame, rules: WinnerRules, last_run: date) -> Da
     """
     change_days = F.collect_set("visible_from").over(Window.partitionBy("ad_name"))
     next_change = F.get("changes", F.col("change") + 1)
+    days = daily_totals(visible, ["ad_name", "visible_from"])
     per_period = (
-        daily_totals(visible, ["ad_name", "visible_from"])
+        deal_out(days, "ad_name", _rows_to_judge(visible))
         .withColumn("changes", F.sort_array(change_days))
         .select("*", F.posexplode("changes").alias("change", "first_run"))
         .where(F.col("visible_from") <= F.col("first_run"))
@@ -171,6 +173,13 @@ def winners_by_run(visible: DataFrame, rules: WinnerRules, last_run: date) -> Da
     return highest_levels(per_period, rules, ["ad_name", "first_run", "last_run"])
 
 
+def _rows_to_judge(visible: DataFrame) -> int:
+    """An upper bound: all rows of a name, for every day on which they change."""
+    changes = visible.groupBy(F.xxhash64("ad_name").alias("name"), "visible_from").count()
+    names = changes.groupBy("name").agg(F.expr("sum(count) * count(*) AS judged"))
+    return names.agg(F.sum("judged")).first()[0] or 0
+
+
 def inserts_by_run(
     winners: DataFrame,
     visible: DataFrame,

@@ -4,9 +4,10 @@ from datetime import date, timedelta
 from random import Random
 
 from adwinnow import DEFAULTS
-from adwinnow.operators import ordering
+from adwinnow.operators import ordering, queue
 from adwinnow.plans.catalog import jobs
 from adwinnow.sources.state import BUCKETS_SETTING
+from adwinnow.sources.tables import read_table
 from tests.support import assert_rows, session_options
 from tests.tables import ad_day
 
@@ -66,3 +67,11 @@ def test_upserts_shuffle_only_restated_and_scattered_rows(spark, tables):
         ("inserted", 7, None, 1),
         ("inserted", 9, None, 1),
     )
+
+
+def test_catching_up_takes_more_tasks_for_more_names(spark, tables, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 100)
+    ad_daily = read_table(spark, tables(ad_daily=winning_days(1200)), "ad_daily")
+    visible = queue.visible_rows(ad_daily, date(2025, 12, 25), DEFAULTS.today)
+    sizes = task_sizes(queue.winners_by_run(visible, DEFAULTS.winners, DEFAULTS.today))
+    assert sum(sizes) == 1200 and max(sizes) < 100
