@@ -94,13 +94,13 @@ def conform_extract(raw_extract: DataFrame) -> DataFrame:
 def failover(ad_daily: DataFrame, raw_extract: DataFrame) -> DataFrame:
     """All primary rows, plus the fallback's for account-days without any primary row.
 
-    The primary rows pass through unshuffled; ``origin`` tells the two sources apart.
+    The primary rows pass through unshuffled, with any further columns that they have, and only the
+    fallback rows that stand in are freed of repeats. ``origin`` tells the two sources apart.
     """
-    stand_ins = (
-        conform_extract(raw_extract)
-        .where(F.col("date").isNotNull())
-        .join(key_set(ad_daily, SLICE), SLICE, "left_anti")
-    )
+    account_day = ["account_id", "day"]
+    delivered = key_set(ad_daily.selectExpr("account_id", "date AS day"), account_day)
+    dated = raw_extract.where(F.col("day").isNotNull())
+    stand_ins = conform_extract(dated.join(delivered, account_day, "left_anti"))
     return ad_daily.withColumn("origin", F.lit("primary")).unionByName(
-        stand_ins.withColumn("origin", F.lit("fallback"))
+        stand_ins.withColumn("origin", F.lit("fallback")), allowMissingColumns=True
     )

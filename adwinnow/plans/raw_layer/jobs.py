@@ -13,7 +13,7 @@ from adwinnow.operators.fact import with_fact_names
 from adwinnow.settings import DEFAULTS, Settings
 from adwinnow.sources.increments import Batch, apply_new_rows
 from adwinnow.sources.stored import with_source_file
-from adwinnow.sources.tables import DataDir, read_table
+from adwinnow.sources.tables import DataDir, read_table, table_source
 from adwinnow.sources.warehouse import Warehouse
 
 
@@ -27,9 +27,10 @@ def failover_raw_layer(
 ) -> DataFrame:
     """Publish ``raw_layer``: the import, with fallback rows for undelivered account-days."""
     warehouse = Warehouse(spark, output_dir)
-    combined = raw_layer.failover(
-        read_table(spark, data_dir, "ad_daily"), warehouse.current(data_dir, "raw_extract")
-    )
+    ad_daily = read_table(spark, data_dir, "ad_daily")
+    if not isinstance(table_source(data_dir, "ad_daily"), DataFrame):
+        ad_daily = with_source_file(ad_daily)
+    combined = raw_layer.failover(ad_daily, warehouse.current(data_dir, "raw_extract"))
     return warehouse.publish_by_month("raw_layer", combined)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adwinnow.functions.dates import month_label
 from adwinnow.sources.state import CELL, StateTable, partitions_of
-from adwinnow.sources.stored import StoredTable
+from adwinnow.sources.stored import SOURCE_FILE, StoredTable
 from adwinnow.sources.tables import DataDir, read_table
 from adwinnow.sources.workspace import new_folder
 
@@ -54,7 +54,7 @@ class Warehouse:
         shuffle. Of a stored table only the months are written again whose rows, told by their
         number and checksum, have changed in other columns than those of ``ignoring``.
         """
-        table, finished = self.table(name, MONTH), _with_month(finish(rows))
+        table, finished = self.table(name, MONTH), _with_month(finish(rows)).drop(SOURCE_FILE)
         rows, months = _with_month(rows), table.partitions()
         if months and table.read().dtypes == finished.dtypes:
             months = _changed_months(table.read().drop(*ignoring), finished.drop(*ignoring))

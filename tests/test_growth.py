@@ -75,3 +75,27 @@ def test_catching_up_takes_more_tasks_for_more_names(spark, tables, monkeypatch)
     visible = queue.visible_rows(ad_daily, date(2025, 12, 25), DEFAULTS.today)
     sizes = task_sizes(queue.winners_by_run(visible, DEFAULTS.winners, DEFAULTS.today))
     assert sum(sizes) == 1200 and max(sizes) < 100
+
+
+def test_the_raw_layer_shuffles_only_stand_ins_and_scattered_rows(spark, tables, output_dir):
+    month = wide_month()
+    loaded = [
+        {"ad_id": row["ad_id"], "day": row["date"], "creative_facebook_url": row["link_url"]}
+        for row in month
+    ]
+    missed = [{"ad_id": "1", "day": "2025-03-31", "amount_spent": spend} for spend in "23"]
+    data = tables(ad_daily=[*month, ad_day("a", None, 5)], raw_extract=loaded + missed)
+    before, files = shuffled(spark), set()
+    for _ in range(2):
+        layer = jobs()["failover_raw_layer"](spark, data, output_dir)
+        files.update(layer.inputFiles())
+    assert 0 < shuffled(spark) - before < ALL_LINK_BYTES / 50
+    assert len(files) == 3
+    assert layer.columns == [*read_table(spark, data, "ad_daily").columns, "origin"]
+    assert_rows(
+        layer.groupBy("origin", "spend").count(),
+        "*",
+        ("primary", 1, ADS * DAYS),
+        ("primary", 5, 1),
+        ("fallback", 3, 1),
+    )
