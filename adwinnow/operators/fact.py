@@ -12,7 +12,7 @@ from adwinnow.functions.measures import MONEY_SUM, money_sums, sums
 from adwinnow.functions.parsing import is_moment_by, parse_moment
 from adwinnow.functions.sql_text import aggregates
 from adwinnow.functions.text import null_if_empty, strip
-from adwinnow.operators.joins import join_lookup
+from adwinnow.operators.joins import join_in_groups, join_lookup
 from adwinnow.operators.taxonomy import with_campaign_taxonomy, with_name_attributes
 from adwinnow.operators.thumbnails import lookup_urls
 from adwinnow.settings import Settings
@@ -125,17 +125,23 @@ def with_name_columns(
     thumbnails: DataFrame,
     settings: Settings,
     first_created: DataFrame | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
     """Every launched import row, repeats included, with all that depends on its name.
 
     That is worked out once per name and meets the rows in a single join. Pass ``first_created``
-    when the rows are only a part of their names' history.
+    when the rows are only a part of their names' history. With ``by_month`` the join also brings
+    each month's rows together, so that they can be stored without another shuffle.
     """
     if first_created is None:
         first_created = first_created_dates(ad_daily, settings.today)
     names = first_created.join(lookup_urls(thumbnails), "ad_name", "left")
     launched = ad_daily.where(is_launched(settings.today))
-    return join_per_name(launched, with_name_attributes(names, settings))
+    per_name = with_name_attributes(names, settings)
+    if not by_month:
+        return join_per_name(launched, per_name)
+    month = F.expr("coalesce(year(date) * 100 + month(date), 0)")
+    return join_in_groups(launched, per_name.drop("name_rows"), "ad_name", month, ["ad_id", "date"])
 
 
 def as_fact(rows: DataFrame, today: date) -> DataFrame:

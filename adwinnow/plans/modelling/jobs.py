@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,10 @@ from adwinnow.sources.schemas import BOOKKEEPING
 from adwinnow.sources.state import CELL, partitions_of
 from adwinnow.sources.tables import DataDir, check_tables, read_table
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.sources.workspace import materialize, side_by_side
+from adwinnow.sources.workspace import materialize, side_by_side, splits_of_at_most
+
+# A task sorts the import rows that it reads, which take about ten times their stored size.
+_SPLIT_BYTES = 32 * 2**20
 
 
 def publish_fact(
@@ -31,9 +33,11 @@ def publish_fact(
 ) -> DataFrame:
     """Bring ``ad_fact`` up to date. No month is rewritten for the ``ignoring`` columns alone."""
     thumbnails = current_thumbnails(warehouse, data_dir)
-    rows = fact.with_name_columns(current_import(warehouse, data_dir), thumbnails, settings)
-    finish = partial(fact.as_fact, today=settings.today)
-    return warehouse.publish_by_month("ad_fact", rows, finish, ignoring)
+    ad_daily = current_import(warehouse, data_dir)
+    named = fact.with_name_columns(ad_daily, thumbnails, settings, by_month=True)
+    rows = fact.as_fact(named, settings.today)
+    with splits_of_at_most(warehouse.spark, _SPLIT_BYTES):
+        return warehouse.publish_by_month("ad_fact", rows, ignoring, is_clustered=True)
 
 
 def build_ad_fact(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,25 +42,19 @@ class Warehouse:
         return table.read()
 
     def publish_by_month(
-        self,
-        name: str,
-        rows: DataFrame,
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        ignoring: Collection[str] = (),
+        self, name: str, rows: DataFrame, ignoring: Collection[str] = (), is_clustered: bool = False
     ) -> DataFrame:
         """``publish`` daily rows, divided by the month of their ``date``.
 
-        ``finish`` works out further columns in the writing tasks, which keeps them out of the
-        shuffle. Of a stored table only the months are written again whose rows, told by their
-        number and checksum, have changed in other columns than those of ``ignoring``.
+        Of a stored table only the months are written again whose rows, told by their number and
+        checksum, have changed in other columns than those of ``ignoring``.
         """
-        table, finished = self.table(name, MONTH), _with_month(finish(rows)).drop(SOURCE_FILE)
-        rows, months = _with_month(rows), table.partitions()
-        if months and table.read().dtypes == finished.dtypes:
-            months = _changed_months(table.read().drop(*ignoring), finished.drop(*ignoring))
+        table, rows = self.table(name, MONTH), _with_month(rows)
+        content, months = rows.drop(SOURCE_FILE), table.partitions()
+        if months and table.read().dtypes == content.dtypes:
+            months = _changed_months(table.read().drop(*ignoring), content.drop(*ignoring))
             rows = rows.where(F.col(MONTH).isin(months))
-        rows = _with_month(finish(table.clustered(rows)))
-        table.append(rows, replacing=months, is_clustered=True)
+        table.append(rows, replacing=months, is_clustered=is_clustered)
         return self.read(name)
 
     def copy_of(self, data_dir: DataDir, name: str, missing_ok: bool = False) -> StoredTable:

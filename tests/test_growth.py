@@ -99,3 +99,11 @@ def test_the_raw_layer_shuffles_only_stand_ins_and_scattered_rows(spark, tables,
         ("primary", 5, 1),
         ("fallback", 3, 1),
     )
+
+
+def test_the_fact_table_shuffles_an_ads_texts_about_once_a_month(spark, tables):
+    data, before = tables(ad_daily=wide_month()), shuffled(spark)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = jobs()["build_ad_fact"](spark, data)
+    assert 0 < shuffled(spark) - before < ALL_LINK_BYTES / 5
+    assert fact.count() == ADS * DAYS

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adwinnow.operators import joins
-from adwinnow.operators.joins import join_lookup, key_set, narrow_to, sift
+from adwinnow.operators.joins import join_in_groups, join_lookup, key_set, narrow_to, sift
 from adwinnow.operators.ordering import with_running_sums
 from adwinnow.plans.catalog import jobs
 from tests.support import assert_same_rows, large_scale_plans, session_options, values
@@ -97,6 +97,20 @@ def test_a_hot_key_is_spread_over_tasks(spark, hot_key, hot_value):
     assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.usefixtures("sixteen_tasks")
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_a_join_in_groups_spreads_a_hot_key_and_leaves_each_task_one_group(spark, hot_key):
+    rows = spark.range(12_000, numPartitions=4).selectExpr(
+        f"if(id % 2 = 0, {hot_key}, string(id)) AS key", "id AS value"
+    )
+    lookup = spark.sql("SELECT * FROM VALUES ('hot', 1), (NULL, 2), ('7', 3) AS t(key, found)")
+    with session_options(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        joined = join_in_groups(rows, lookup, "key", F.expr("int(value % 3)"), ["value"])
+    found, tasks = dict(lookup.collect()), joined.rdd.glom().collect()
+    assert_same_rows(sum(tasks, []), [(*row, found.get(row.key)) for row in rows.collect()])
+    assert all(len({row.value % 3 for row in task}) == 1 and len(task) < 1500 for task in tasks)
+
+
 def test_keys_are_broadcast_only_within_their_bound(spark, plan_of, monkeypatch):
     rows = spark.range(100)
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
