@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from adwinnow.functions.levels import level_bonus
 from adwinnow.functions.measures import MONEY_SUM
 from adwinnow.functions.sql_text import aggregates
+from adwinnow.operators.joins import sift
 from adwinnow.operators.winners import MILESTONE, milestone_columns, with_level
 from adwinnow.settings import WinnerRules
+from adwinnow.sources.stored import SOURCE_FILE, with_source_file
 from adwinnow.sources.warehouse import Warehouse
-from adwinnow.sources.workspace import side_by_side
 
 # Each measure with its type and the name of its running total.
 _MEASURES = {
@@ -42,21 +43,22 @@ class WinnerStandings:
         values = {f"{name}_values": F.isnotnull(name).cast("long") for name in _MEASURES}
         batch = fact.select("ad_name", "date", *_MEASURES).withColumns(values)
         touched = self.days.cells_of(batch)
-        recent = self.days.stored(self.days.cells_since(touched), batch)
-        if not self.days.table.number_of(label):
-            recent = _add_up(batch.unionByName(recent), "date")
-        merged = _add_up(batch.unionByName(self.days.stored(touched, batch)), "date")
-        winners, _ = side_by_side(
-            fact.sparkSession,
-            lambda: self._judge_again(batch, recent, label),
-            lambda: self.days.rewrite(touched, merged, label),
-        )
-        return winners
+        self.days.rewrite(touched, self._days_with(batch, touched), label)
+        recent, _ = sift(self.days.read(self.days.cells_since(touched)), batch, "ad_name")
+        return self._judge_again(batch, recent, label)
 
     def winners(self) -> DataFrame:
         """The same rows as ``highest_levels`` of everything counted so far."""
         return self._winners(self.names.read())
 
+    def _days_with(self, batch: DataFrame, cells: list[str]) -> DataFrame:
+        """The daily totals of the cells after the batch. Those of other names are only copied."""
+        if not self.days.table.partitions().intersection(cells):
+            return _add_up(batch, "date")
+        own, others = sift(with_source_file(self.days.read(cells)), batch, "ad_name")
+        added = _add_up(batch.unionByName(own.drop(SOURCE_FILE)), "date")
+        return added.unionByName(others, allowMissingColumns=True)
+
     def _judge_again(self, batch: DataFrame, recent: DataFrame, label: str) -> DataFrame:
         cells = self.names.cells_of(batch)
         gained = batch.selectExpr(

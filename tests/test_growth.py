@@ -5,9 +5,12 @@ from random import Random
 
 from adwinnow import DEFAULTS
 from adwinnow.operators import ordering, queue
+from adwinnow.operators.standings import WinnerStandings
 from adwinnow.plans.catalog import jobs
+from adwinnow.plans.inputs import read_fact
 from adwinnow.sources.state import BUCKETS_SETTING
 from adwinnow.sources.tables import read_table
+from adwinnow.sources.warehouse import Warehouse
 from tests.support import assert_rows, session_options
 from tests.tables import ad_day
 
@@ -107,3 +110,17 @@ def test_the_fact_table_shuffles_an_ads_texts_about_once_a_month(spark, tables):
         fact = jobs()["build_ad_fact"](spark, data)
     assert 0 < shuffled(spark) - before < ALL_LINK_BYTES / 5
     assert fact.count() == ADS * DAYS
+
+
+def test_a_late_row_shuffles_the_stored_days_of_its_own_name_only(spark, tables, output_dir):
+    history = [{**row, "ad_name": row["ad_id"]} for row in wide_month()]
+    standings = WinnerStandings(Warehouse(spark, output_dir), "t", DEFAULTS.winners)
+    with session_options(spark, {BUCKETS_SETTING: "1"}):
+        standings.add(read_fact(spark, tables(ad_daily=history), DEFAULTS), "batch/0")
+    late = read_fact(spark, tables(ad_daily=[ad_day("7", "2025-03-01", 995, 9000)]), DEFAULTS)
+    before = shuffled(spark, "Records")
+    winners = standings.add(late, "batch/1")
+    assert 0 < shuffled(spark, "Records") - before < len(history) / 4
+    assert_rows(winners, "ad_name level_num achieved_date", ("7", 1, "2025-03-05"))
+    totals = standings.days.read().selectExpr("count(*) AS days", "sum(spend) AS spend")
+    assert_rows(totals, "*", (len(history), len(history) + 995))
